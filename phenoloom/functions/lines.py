@@ -31,6 +31,6 @@ def decimal_number(text: Column) -> Column:
 
 
 def tuple_line(*fields: str) -> Column:
-    """The named columns in brackets, separated by commas, with nothing quoted."""
-    texts = [F.col(field).cast("string") for field in fields]
+    """The named columns in brackets, separated by commas, with nothing quoted. A null reads ``null``."""
+    texts = [F.coalesce(F.col(field).cast("string"), F.lit("null")) for field in fields]
     return F.concat(F.lit("("), F.concat_ws(",", *texts), F.lit(")"))

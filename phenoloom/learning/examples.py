@@ -1,7 +1,7 @@
 """The examples of all phenotypes, prepared once and shared by every fit."""
 
-import functools
 import math
+from collections import defaultdict
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,6 @@ from phenoloom.functions.numeric import indicator
 from phenoloom.functions.sparse import sparse_vector, with_vector_type
 from phenoloom.learning.specs import Fit
 from phenoloom.operators.cohorts import anchor_counts, anchor_hits, phenotypes_by_patient
-from phenoloom.operators.dictionary import each_phenotype
 from phenoloom.operators.scoring import ModelSet, labelled_scores
 from phenoloom.operators.vectors import Vocabulary, build_vocabulary, patient_entries
 from phenoloom.sources.scratch import materialize, materialize_counted
@@ -23,6 +22,7 @@ MAX_DENSE_WEIGHTS = 4_000_000
 # Below the first figure a task's overhead outweighs its arithmetic; the second is about 200 MB.
 _MIN_ENTRIES_PER_TASK = 1_000_000
 _MAX_ENTRIES_PER_TASK = 16_000_000
+_TASKS_PER_CORE = 4
 
 
 class ClassCounts(NamedTuple):
@@ -60,11 +60,13 @@ class TrainingData:
         self.features = features
         self.vocabulary = vocabulary
         self.dictionary = dictionary
-        self.max_dense_weights = max_dense_weights
         self.has_vectors = vocabulary.size <= max_dense_weights
+        self._max_dense_weights = max_dense_weights
         self._entries = entries
+        self._partitions = iteration_partitions(features, entries)
         self._members = members
         self._patients = self._store_patients()
+        self.hidden_indices = self._find_hidden_indices()
         self.counts = self._count_classes()
 
     @classmethod
@@ -82,7 +84,7 @@ class TrainingData:
     def relabelled(self, members: DataFrame) -> Self:
         """The same features with other positives."""
         return type(self)(
-            self.features, self._entries, self.vocabulary, self.dictionary, members, self.max_dense_weights
+            self.features, self._entries, self.vocabulary, self.dictionary, members, self._max_dense_weights
         )
 
     def trainable(self, each_class: int = 0) -> list[str]:
@@ -93,6 +95,11 @@ class TrainingData:
             if counts.positives and min(counts.positive_examples, counts.negative_examples) >= each_class
         )
 
+    def fits_at_once(self) -> int:
+        """Enough fits to keep every core busy and no more, since each caches a copy of its examples."""
+        busy = math.ceil(_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism / self._partitions)
+        return min(busy, self._max_dense_weights // max(self.vocabulary.size, 1)) if self.has_vectors else busy
+
     def labels(self, phenotypes: list[str]) -> DataFrame:
         """``(phenotype, patient_id, label)`` for every example of the phenotypes."""
         rows = self._patients.withColumn("phenotype", F.explode(F.lit(phenotypes).cast("array<string>")))
@@ -104,12 +111,6 @@ class TrainingData:
         chosen = rows if fit.trains_on is None else rows.where(fit.trains_on)
         return chosen.withColumn("row_weight", F.lit(1.0) if fit.row_weight is None else fit.row_weight)
 
-    @functools.cached_property
-    def hidden_indices(self) -> dict[str, list[int]]:
-        """The positions in the vocabulary that are hidden from each phenotype."""
-        hits = anchor_hits(self.vocabulary.table, self.dictionary)
-        return dict(hits.groupBy("phenotype").agg(F.collect_list("idx")).collect())
-
     def scores(self, model_set: ModelSet, patients: Column | None = None) -> DataFrame:
         """Each model's ``margin`` and ``label`` for its examples; ``patients`` filters by ``patient_id``."""
         features = self.features if patients is None else self.features.where(patients)
@@ -127,14 +128,13 @@ class TrainingData:
             patients = patients.withColumn("phenotypes", F.map_keys("anchors"))
         else:
             patients = patients.join(phenotypes_by_patient(self._members), "patient_id", "left")
-        partitions = iteration_partitions(patients, self._entries)
         arranged = (
             patients.withColumnRenamed("phenotypes", "positive_for")
             .drop("anchors", "count")
-            .repartition(partitions, "patient_id")
+            .repartition(self._partitions, "patient_id")
             .sortWithinPartitions("patient_id")
         )
-        return materialize(arranged, with_vector_type(arranged.schema)).coalesce(partitions)
+        return materialize(arranged, with_vector_type(arranged.schema)).coalesce(self._partitions)
 
     def _records(self) -> DataFrame:
         """Each patient's ``count`` of features. They are gathered only if the vocabulary is known to be small."""
@@ -144,18 +144,28 @@ class TrainingData:
         gathered = patient_entries(self.features, self.vocabulary)
         return gathered.select("patient_id", F.size("entries").alias("count"), vector.alias("features"))
 
+    def _find_hidden_indices(self) -> dict[str, list[int]]:
+        """For every phenotype, the positions of its anchors in the vocabulary. The dictionary bounds them."""
+        hits = anchor_hits(self.vocabulary.table, self.dictionary).select("phenotype", "idx")
+        listed = hits.unionByName(self.dictionary.select("phenotype"), allowMissingColumns=True)
+        return dict(listed.groupBy("phenotype").agg(F.collect_list("idx")).collect())
+
     def _count_classes(self) -> dict[str, ClassCounts]:
+        """Count the patients who are not plain negatives, and everybody under a null phenotype."""
+        concerned = "array_union(ifnull(positive_for, array()), ifnull(emptied_by, array())) || array(NULL)"
         name = F.col("phenotype")
-        positive, example, patients = _label(name) == 1, _is_example(name), F.col("count")
-        classes = (positive, positive & example, ~positive & example)
-        counted = (
-            self._patients.groupBy("positive_for", "emptied_by")
-            .count()
-            .select("*", each_phenotype(self.dictionary))
+        positive, example = _label(name) == 1, _is_example(name)
+        tallies = (
+            self._patients.withColumn("phenotype", F.explode(F.expr(concerned)))
             .groupBy("phenotype")
-            .agg(*(F.sum(indicator(member) * patients) for member in classes))
+            .agg(F.count_if(positive), F.count_if(positive & example), F.count("*"))
         )
-        return {phenotype: ClassCounts(*counts) for phenotype, *counts in counted.collect()}
+        found = defaultdict(lambda: (0, 0, 0), {row.phenotype: row[1:] for row in tallies.collect()})
+        everybody = found[None][2]
+        return {
+            phenotype: ClassCounts(*found[phenotype][:2], negative_examples=everybody - found[phenotype][2])
+            for phenotype in self.hidden_indices
+        }
 
 
 def _label(phenotype: Column) -> Column:

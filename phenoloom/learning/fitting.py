@@ -49,8 +49,7 @@ def _fit_each(data: TrainingData, fits: Sequence[Fit], save: Callable[[int, Data
         save(number, _named_weights(data, solution, hidden).withColumn("phenotype", F.lit(fit.phenotype)))
         return Model(fit.phenotype, solution.intercept, solution.objective)
 
-    at_once = data.max_dense_weights // max(data.vocabulary.size, 1) if data.has_vectors else len(fits)
-    return run_concurrently(data.spark, fit_one, range(len(fits)), at_once)
+    return run_concurrently(data.spark, fit_one, range(len(fits)), data.fits_at_once())
 
 
 def _solve(data: TrainingData, fit: Fit, hidden: list[int]) -> Solution:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from phenoloom.operators.components import connected_components
 from phenoloom.operators.cooccurrence import WIDE_RECORD, PairRule, frequent_pairs
 from phenoloom.operators.features import feature_support, patient_count
-from phenoloom.operators.joins import broadcast_if_small, lookup_join
+from phenoloom.operators.joins import broadcast_if_small, lookup_join, shuffle_partitions
+from phenoloom.operators.ordering import number_rows
 from phenoloom.sources.scratch import materialize, materialize_counted
 
 
@@ -67,40 +68,44 @@ def frequent_sets(terms: DataFrame, min_patients: int = 5, one_in: int = 200) ->
     terms = materialize(terms)
     total = terms.agg(F.count_distinct("patient_id")).first()[0]
     frequent = (F.col("patients") >= min_patients) & (F.col("patients") * one_in >= total)
-    common = materialize(feature_support(terms).where(frequent).select("feature"))
+    common, _ = number_rows(feature_support(terms).where(frequent).select("feature"), "feature", "item")
     projections = _extend(
         lookup_join(terms, common, "feature")
+        # Baskets are multiplied next, so partitions must not be merged by their present size.
+        .repartition(shuffle_partitions(terms), "patient_id")
         .groupBy("patient_id")
-        .agg(F.sort_array(F.collect_list("feature")).alias("later"))
-        .select(F.array().cast("array<string>").alias("codes"), "later")
+        .agg(F.expr("sort_array(collect_list(int(item))) AS later"))
+        .select(F.array().cast("array<int>").alias("items"), "later")
     )
     levels = []
     while True:
-        holders = projections.select("codes", F.explode("later").alias("feature"))
-        counted = holders.groupBy("codes", "feature").agg(F.count("*").alias("patients"))
+        holders = projections.select("items", F.explode("later").alias("item"))
+        counted = holders.groupBy("items", "item").agg(F.count("*").alias("patients"))
         level, found = materialize_counted(counted.where(frequent))
         levels.append(level)
         # A set of n + 1 terms has n + 1 subsets of n terms, all of them frequent.
         if found <= len(levels) + 1:
             break
-        viable = level.groupBy("codes").agg(F.sort_array(F.collect_list("feature")).alias("viable"))
-        narrowed = projections.join(broadcast_if_small(viable.where(F.size("viable") > 1)), "codes")
+        viable = level.groupBy("items").agg(F.sort_array(F.collect_list("item")).alias("viable"))
+        narrowed = projections.join(broadcast_if_small(viable.where("size(viable) > 1")), "items")
         projections = materialize(_extend(narrowed.withColumn("later", F.array_intersect("viable", "later"))))
-    return reduce(DataFrame.union, levels).select(
-        F.array_append("codes", F.col("feature")).alias("codes"),
-        (F.size("codes") + 1).alias("set_size"),
-        "patients",
-        F.try_divide("patients", F.lit(total)).alias("support"),
+    names = common.agg(F.sort_array(F.collect_list("feature"))).scalar()
+    return (
+        reduce(DataFrame.union, levels)
+        .withColumns({"items": F.array_append("items", F.col("item")), "names": names})
+        .select(
+            F.transform("items", lambda item: F.get("names", item)).alias("codes"),
+            F.size("items").alias("set_size"),
+            "patients",
+            F.try_divide("patients", F.lit(total)).alias("support"),
+        )
     )
 
 
 def _extend(projections: DataFrame) -> DataFrame:
     """Move each of the later terms into the set in turn, as long as some term follows it."""
     return (
-        projections.select("codes", "later", F.posexplode("later").alias("at", "feature"))
-        .where(F.col("at") + 1 < F.size("later"))
-        .select(
-            F.array_append("codes", F.col("feature")).alias("codes"),
-            F.slice("later", F.col("at") + 2, F.size("later")).alias("later"),
-        )
+        projections.select("items", "later", F.posexplode_outer("later").alias("position", "item"))
+        .where("position + 1 < size(later)")
+        .selectExpr("array_append(items, item) AS items", "slice(later, position + 2, size(later)) AS later")
     )

@@ -100,25 +100,19 @@ def _add_set_aside(met: DataFrame, catalog: DataFrame, wide: DataFrame, rule: Pa
     aside = wide.where("set_aside")
     spared = aside.groupBy("id").agg(F.count("*").alias("spared"), F.min("width").alias("narrowest"))
     described = materialize(catalog.join(spared, "id", "left").fillna(0, subset="spared"))
-
-    def details(name: str) -> DataFrame:
-        return broadcast_if_small(described.select(F.col("id").alias(f"id_{name}"), F.struct("*").alias(name)))
-
-    a_leads = F.expr("b.narrowest IS NULL OR a.narrowest <= b.narrowest")
-    lead, other = (F.when(a_leads, F.col(first)).otherwise(F.col(second)) for first, second in ("ab", "ba"))
-    holders = aside.select(F.col("id").alias("lead"), "patient_id")
-    found = wide.select(F.col("id").alias("other"), "patient_id", F.lit(True).alias("found"))
+    details = broadcast_if_small(described.select("id", F.struct("*")))
+    a_leads = "b.narrowest IS NULL OR a.narrowest <= b.narrowest"
+    holders = aside.selectExpr("id AS lead", "patient_id")
+    found = wide.selectExpr("id AS other", "patient_id", "true AS found")
     return (
-        met.join(details("a"), "id_a")
-        .join(details("b"), "id_b")
-        .where(F.col("met") + lead["spared"] >= rule.needed)
-        .withColumns({"lead": lead["id"], "other": other["id"]})
+        met.join(details.toDF("id_a", "a"), "id_a")
+        .join(details.toDF("id_b", "b"), "id_b")
+        .where(F.expr(f"met + IF({a_leads}, a.spared, b.spared)") >= rule.needed)
+        .selectExpr("*", f"IF({a_leads}, id_a, id_b) AS lead", f"IF({a_leads}, id_b, id_a) AS other")
         .join(broadcast_if_small(holders), "lead", "left")
         .join(broadcast_if_small(found), ["other", "patient_id"], "left")
-        .groupBy("id_a", "id_b")
-        .agg((F.max("met") + F.count("found")).alias("shared"))
-        .join(details("a"), "id_a")
-        .join(details("b"), "id_b")
+        .groupBy("id_a", "id_b", "a", "b", "met")
+        .agg(F.expr("met + count(found) AS shared"))
         .where(F.col("shared") >= rule.needed)
         .select("a", "b", "shared")
     )

@@ -16,9 +16,9 @@ AGE = "Age"
 SEX = "Sex"
 
 
-def sex_of(gender: Column) -> Column:
+def sex_of(gender: str) -> Column:
     """1 for exactly ``M``; 0 for anything else, null included."""
-    return indicator(gender == "M")
+    return indicator(F.col(gender) == "M")
 
 
 def patient_terms(events: DataFrame) -> DataFrame:
@@ -35,44 +35,33 @@ def demographics(patients: DataFrame, admissions: DataFrame) -> DataFrame:
     """Each admitted patient's greatest ``age`` in decades and greatest ``sex``, and their ``lowest_sex``.
 
     The greatest age over all registrations and admissions lies between the earliest birth and the latest
-    admission. Both sides are therefore reduced to one row per subject before they are joined.
+    admission. The two tables are therefore aggregated together, and their rows are never paired.
     """
-    sex = sex_of(F.col("gender"))
-    registered = (
-        patients.withColumn("day", readable_date("dob"))
-        .groupBy("subject_id")
+    births = patients.select("subject_id", readable_date("dob").alias("born"), sex_of("gender").alias("sex"))
+    stays = admissions.select("subject_id", readable_date("admittime").alias("admitted"))
+    # A pair with an unreadable date counts as age 0, which wins when every readable age is negative.
+    unreadable = F.expr("max(IF(born IS NULL AND admitted IS NULL, 0, NULL))")
+    age = F.greatest(decades(F.datediff(F.max("admitted"), F.min("born"))), unreadable)
+    return (
+        births.unionByName(stays, allowMissingColumns=True)
+        .withColumnRenamed("subject_id", "patient_id")
+        .groupBy("patient_id")
         .agg(
-            F.min("day").alias("first_birth"),
-            F.bool_or(F.isnull("day")).alias("unreadable_birth"),
-            F.max(sex).alias("sex"),
-            F.min(sex).alias("lowest_sex"),
+            age.alias("age"),
+            F.max("sex").alias("sex"),
+            F.min("sex").alias("lowest_sex"),
+            F.bool_or(F.isnull("sex")).alias("has_stay"),
         )
-    )
-    admitted = (
-        admissions.withColumn("day", readable_date("admittime"))
-        .groupBy("subject_id")
-        .agg(F.max("day").alias("last_stay"), F.bool_or(F.isnull("day")).alias("unreadable_stay"))
-    )
-    # A pair with an unreadable date counts as age 0, which wins when every readable age is negative.
-    floor = F.when(F.col("unreadable_birth") | F.col("unreadable_stay"), 0)
-    age = F.greatest(decades(F.datediff("last_stay", "first_birth")), floor)
-    return registered.join(admitted, "subject_id").select(
-        F.col("subject_id").alias("patient_id"), age.alias("age"), "sex", "lowest_sex"
+        .where("sex IS NOT NULL AND has_stay")
+        .drop("has_stay")
     )
 
 
 def demographic_features(people: DataFrame, every_sex: bool = False) -> DataFrame:
     """The ``Age`` and ``Sex`` rows of :func:`demographics`; with ``every_sex``, one per distinct value."""
-    rows = people.select(
-        "patient_id",
-        F.stack(
-            F.lit(3),
-            *(F.lit(AGE), "age"),
-            *(F.lit(SEX), "sex"),
-            *(F.lit(SEX), F.nullif("lowest_sex", "sex") if every_sex else F.lit(None)),
-        ).alias("feature", "value"),
-    )
-    return rows.where(F.isnotnull("value")).withColumn("value", F.col("value").cast("double"))
+    other_sex = "nullif(lowest_sex, sex)" if every_sex else "NULL"
+    pairs = f"'{AGE}', double(age), '{SEX}', double(sex), '{SEX}', double({other_sex})"
+    return people.selectExpr("patient_id", f"stack(3, {pairs}) AS (feature, value)").where("value IS NOT NULL")
 
 
 def feature_table(tables: ClinicalTables) -> DataFrame:
@@ -95,9 +84,15 @@ def features_by_source(tables: ClinicalTables) -> DataFrame:
 
 def population(tables: ClinicalTables) -> DataFrame:
     """The ``patient_id`` of everyone who has a feature, found without building the features."""
-    registered, admitted = (table.select("subject_id").distinct() for table in tables[:2])
-    with_terms = term_events(tables.diagnoses, tables.prescriptions).select("patient_id")
-    return with_terms.union(registered.join(admitted, "subject_id")).distinct()
+    with_terms = term_events(tables.diagnoses, tables.prescriptions)
+    # A term suffices, so it is counted as both a registration and an admission.
+    evidence = (
+        with_terms.selectExpr("patient_id", "true AS registered", "true AS admitted")
+        .union(tables.patients.selectExpr("subject_id", "true", "false"))
+        .union(tables.admissions.selectExpr("subject_id", "false", "true"))
+    )
+    qualified = evidence.groupBy("patient_id").agg(F.expr("bool_or(registered) AND bool_or(admitted) AS counts"))
+    return qualified.where("counts").select("patient_id")
 
 
 def patient_count(rows: DataFrame) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 10 << 20
 HOT_KEY_SHARE = 0.002
 _HOT_KEY_SAMPLE = 0.01
+# Lanes are hashed to partitions, so it takes several for each to get a similar number.
+_LANES_PER_PARTITION = 8
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -29,9 +31,10 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values that fill ``HOT_KEY_SHARE`` of a sample, and maybe others: at most ``1 / HOT_KEY_SHARE``."""
+    """The values that fill ``HOT_KEY_SHARE`` of a sample, of which there are ``1 / HOT_KEY_SHARE`` at most."""
     sample = rows.select(key).sample(_HOT_KEY_SAMPLE, seed=0).dropna()
-    return sample.freqItems([key], HOT_KEY_SHARE).first()[0]
+    hot = sample.groupBy(key).count().where(F.col("count") >= sample.agg(F.count("*")).scalar() * HOT_KEY_SHARE)
+    return [row[key] for row in hot.collect()]
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -43,7 +46,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    lanes = F.when(F.col(key).isin(hot_keys(rows, key)), shuffle_partitions(rows)).otherwise(1)
+    is_hot = F.col(key).isin(hot_keys(rows, key))
+    lanes = F.when(is_hot, _LANES_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
     salted = rows.withColumn("lane", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes))
     copies = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return salted.join(copies, [key, "lane"], how).drop("lane")

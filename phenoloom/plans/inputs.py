@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from phenoloom.operators.dictionary import select_phenotype
 from phenoloom.operators.features import demographics, feature_table, patient_terms
@@ -28,7 +29,13 @@ class Inputs:
         return read_table(self.spark, self.data_dir, name)
 
     def anchors_of(self, phenotype: str | None) -> DataFrame:
-        """One phenotype's part of the dictionary, or all of it for ``None``; an unknown name raises ``ValueError``."""
+        """One phenotype's part of the dictionary, or all of it for ``None``.
+
+        A dictionary need not have the default phenotype, which then matches nobody. Any other unknown
+        name is taken for a mistake and raises ``ValueError``.
+        """
+        if phenotype == DEFAULT_PHENOTYPE:
+            return self.dictionary.where(F.col("phenotype") == phenotype)
         return select_phenotype(self.dictionary, phenotype)
 
     @cached_property

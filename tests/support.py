@@ -1,16 +1,19 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from phenoloom.sources.tables import SCHEMAS
 
+Job = Callable[[SparkSession, str], DataFrame]
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -70,3 +73,22 @@ def text_lines(folder: str | Path) -> list[str]:
     """The lines of a folder that Spark wrote as text, in file order."""
     parts = sorted(Path(folder).glob("part-*"))
     return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
+
+
+class JobResults:
+    """The results of many jobs on one data folder.
+
+    On a few rows a job is mostly planning, which uses one core, so the jobs are run side by side.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, jobs: Iterable[Job]):
+        with ThreadPoolExecutor(6) as pool:
+            self._futures = {job: pool.submit(self._run, job, spark, data_dir) for job in jobs}
+
+    @staticmethod
+    def _run(job: Job, spark: SparkSession, data_dir: str) -> pa.Table:
+        return job(spark, data_dir).toArrow()
+
+    def __getitem__(self, job: Job) -> pa.Table:
+        """The job's rows. If it failed, its error is raised here."""
+        return self._futures[job].result()
