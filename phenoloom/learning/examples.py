@@ -7,6 +7,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phenoloom.concurrency import MAX_CONCURRENT_ACTIONS
 from phenoloom.functions.numeric import indicator
 from phenoloom.functions.sparse import sparse_vector, with_vector_type
 from phenoloom.learning.specs import Fit
@@ -22,7 +23,7 @@ MAX_DENSE_WEIGHTS = 4_000_000
 # Below the first figure a task's overhead outweighs its arithmetic; the second is about 200 MB.
 _MIN_ENTRIES_PER_TASK = 1_000_000
 _MAX_ENTRIES_PER_TASK = 16_000_000
-_TASKS_PER_CORE = 4
+_TASKS_PER_CORE = 2
 
 
 class ClassCounts(NamedTuple):
@@ -33,9 +34,8 @@ class ClassCounts(NamedTuple):
     negative_examples: int
 
 
-def iteration_partitions(frame: DataFrame, entries: int) -> int:
+def iteration_partitions(entries: int, cores: int) -> int:
     """The number of partitions for vectors with this many entries that will be passed over many times."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
     busy = min(cores, math.ceil(entries / _MIN_ENTRIES_PER_TASK))
     return max(1, busy, math.ceil(entries / _MAX_ENTRIES_PER_TASK))
 
@@ -63,7 +63,7 @@ class TrainingData:
         self.has_vectors = vocabulary.size <= max_dense_weights
         self._max_dense_weights = max_dense_weights
         self._entries = entries
-        self._partitions = iteration_partitions(features, entries)
+        self._cores = self.spark.sparkContext.defaultParallelism
         self._members = members
         self._patients = self._store_patients()
         self.hidden_indices = self._find_hidden_indices()
@@ -95,10 +95,15 @@ class TrainingData:
             if counts.positives and min(counts.positive_examples, counts.negative_examples) >= each_class
         )
 
-    def fits_at_once(self) -> int:
-        """Enough fits to keep every core busy and no more, since each caches a copy of its examples."""
-        busy = math.ceil(_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism / self._partitions)
-        return min(busy, self._max_dense_weights // max(self.vocabulary.size, 1)) if self.has_vectors else busy
+    def share_cores(self, fits: int) -> tuple[int, int]:
+        """How many of the fits should run at once, and over how many partitions each.
+
+        Small fits run side by side on a few cores each. Large ones take turns, as each caches its examples.
+        """
+        needed = math.ceil(_TASKS_PER_CORE * self._cores / iteration_partitions(self._entries, cores=1))
+        affordable = self._max_dense_weights // max(self.vocabulary.size, 1) if self.has_vectors else fits
+        at_once = max(1, min(fits, needed, affordable, MAX_CONCURRENT_ACTIONS))
+        return at_once, iteration_partitions(self._entries, math.ceil(self._cores / at_once))
 
     def labels(self, phenotypes: list[str]) -> DataFrame:
         """``(phenotype, patient_id, label)`` for every example of the phenotypes."""
@@ -131,10 +136,10 @@ class TrainingData:
         arranged = (
             patients.withColumnRenamed("phenotypes", "positive_for")
             .drop("anchors", "count")
-            .repartition(self._partitions, "patient_id")
+            .repartition(iteration_partitions(self._entries, self._cores), "patient_id")
             .sortWithinPartitions("patient_id")
         )
-        return materialize(arranged, with_vector_type(arranged.schema)).coalesce(self._partitions)
+        return materialize(arranged, with_vector_type(arranged.schema))
 
     def _records(self) -> DataFrame:
         """Each patient's ``count`` of features. They are gathered only if the vocabulary is known to be small."""

@@ -40,30 +40,30 @@ def fit_missing_models(data: TrainingData, fits: Sequence[Fit], store: ModelStor
 
 
 def _fit_each(data: TrainingData, fits: Sequence[Fit], save: Callable[[int, DataFrame], None]) -> list[Model]:
-    hidden_indices = data.hidden_indices
+    at_once, partitions = data.share_cores(len(fits))
 
     def fit_one(number: int) -> Model:
         fit = fits[number]
-        hidden = hidden_indices.get(fit.phenotype, [])
-        solution = _solve(data, fit, hidden)
-        save(number, _named_weights(data, solution, hidden).withColumn("phenotype", F.lit(fit.phenotype)))
+        solution = _solve(data, fit, partitions)
+        save(number, _named_weights(data, fit.phenotype, solution))
         return Model(fit.phenotype, solution.intercept, solution.objective)
 
-    return run_concurrently(data.spark, fit_one, range(len(fits)), data.fits_at_once())
+    return run_concurrently(data.spark, fit_one, range(len(fits)), at_once)
 
 
-def _solve(data: TrainingData, fit: Fit, hidden: list[int]) -> Solution:
-    rows = data.training_rows(fit)
+def _solve(data: TrainingData, fit: Fit, partitions: int) -> Solution:
+    rows, hidden = data.training_rows(fit), data.hidden_indices[fit.phenotype]
     if rows.isEmpty():
         return Solution(local_table(data.spark, [], "idx int, weight double"), intercept=0.0, objective=None)
     if data.has_vectors:
-        return mllib_solver.solve(rows, data.vocabulary.size, hidden, fit.settings)
+        return mllib_solver.solve(rows.coalesce(partitions), data.vocabulary.size, hidden, fit.settings)
     visible = indexed(data.features, data.vocabulary).where(~F.col("idx").isin(hidden))
     return join_solver.solve(rows, visible, fit.settings)
 
 
-def _named_weights(data: TrainingData, solution: Solution, hidden: list[int]) -> DataFrame:
+def _named_weights(data: TrainingData, phenotype: str, solution: Solution) -> DataFrame:
     """A weight for every visible name of the vocabulary, under the phenotype's own dense index."""
     named = data.vocabulary.table.join(solution.weights, "idx", "left")
-    gaps = F.from_json(F.lit(str(hidden)), "array<bigint>")
-    return without_gaps(named.withColumn("gaps", gaps)).select("feature", "idx", "weight").fillna(0.0)
+    gaps = F.from_json(F.lit(str(data.hidden_indices[phenotype])), "array<bigint>")
+    visible = without_gaps(named.withColumn("gaps", gaps))
+    return visible.select(F.lit(phenotype).alias("phenotype"), "feature", "idx", "weight").fillna(0.0)

@@ -1,6 +1,6 @@
 """Dividing a cohort into subtypes by k-means on unit-length term vectors.
 
-MLlib proposes the groups from the commonest terms, which bounds the centres that it broadcasts. Lloyd
+MLlib proposes the groups from hashed terms, which bounds the size of the centres that it broadcasts. Lloyd
 steps over the whole vocabulary, done by joins, then settle the groups and give the exact distances.
 """
 
@@ -52,10 +52,9 @@ def find_subtypes(vectors: DataFrame, k: int = 3, misplaced_share: float = 0.02,
 
 
 def _propose(vectors: DataFrame, entries: int, k: int, seed: int) -> DataFrame:
-    if not entries:
-        return vectors.select("patient_id", F.lit(0).alias("subtype"))
+    """A first ``subtype`` for each patient: the best of several k-means runs on hashed terms."""
     vector = sparse_vector(F.lit(_PROPOSAL_DIMENSIONS), F.col("entries.idx"), F.col("entries.value"))
-    partitions = iteration_partitions(vectors, entries)
+    partitions = iteration_partitions(entries, vectors.sparkSession.sparkContext.defaultParallelism)
     # A fixed layout makes the seeded choice of first centres repeatable.
     folded = (
         vectors.groupBy("patient_id", F.pmod(F.hash("feature"), _PROPOSAL_DIMENSIONS).alias("idx"))
@@ -67,7 +66,10 @@ def _propose(vectors: DataFrame, entries: int, k: int, seed: int) -> DataFrame:
         .sortWithinPartitions("patient_id")
     )
     points = materialize(folded, with_vector_type(folded.schema))
-    attempts = [KMeans(k=k, seed=seed + attempt, predictionCol="subtype") for attempt in range(_PROPOSALS)]
+    if points.select(F.hash("features")).distinct().limit(k + 1).count() <= k:
+        # MLlib fails if it finds fewer than k different centres.
+        return points.select("patient_id", F.lit(0).alias("subtype"))
+    attempts = [KMeans(k=k, seed=seed + run, initSteps=3, predictionCol="subtype") for run in range(_PROPOSALS)]
     models = run_concurrently(vectors.sparkSession, lambda attempt: attempt.fit(points), attempts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select("patient_id", "subtype")

@@ -51,7 +51,7 @@ def frequent_pairs(terms: DataFrame, rule: PairRule, wide_record: int = WIDE_REC
     )
     widths = holdings.groupBy("patient_id").agg(F.count("*").alias("width"))
     wide_patients = materialize(widths.where(F.col("width") > wide_record))
-    wide = materialize(_mark_set_aside(lookup_join(holdings, wide_patients, "patient_id"), rule))
+    wide = _mark_set_aside(materialize(lookup_join(holdings, wide_patients, "patient_id")), rule)
 
     ordinary = lookup_join(holdings, wide_patients, "patient_id", "left_anti").withColumn("tiles", F.lit(1))
     tiled = wide.where("NOT set_aside").withColumn("tiles", F.ceil(F.col("width") / wide_record).cast("int"))
@@ -67,7 +67,7 @@ def _mark_set_aside(wide: DataFrame, rule: PairRule) -> DataFrame:
         .count()
         .select("id", "width", (F.sum("count").over(widest_first) < rule.least_shared).alias("set_aside"))
     )
-    return wide.join(verdicts, ["id", "width"])
+    return materialize(wide.join(verdicts, ["id", "width"]))
 
 
 def _count_meetings(holdings: DataFrame, rule: PairRule) -> DataFrame:
