@@ -3,7 +3,7 @@
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, MapType, StructField, StructType
 
 
 def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
@@ -12,7 +12,12 @@ def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
     return F.struct(sparse, size.cast("int").alias("size"), indices.alias("indices"), values.alias("values"))
 
 
-def with_vector_type(schema: StructType) -> StructType:
-    """The schema under which a :func:`sparse_vector` column ``features`` is read from Parquet as vectors."""
-    vector = StructField("features", VectorUDT())
-    return StructType([vector if field.name == vector.name else field for field in schema])
+def with_vector_type(written: DataType) -> DataType:
+    """The schema under which Parquet files with :func:`sparse_vector` structs are read back as vectors."""
+    if isinstance(written, MapType):
+        return MapType(written.keyType, with_vector_type(written.valueType))
+    if not isinstance(written, StructType):
+        return written
+    if written.names == VectorUDT.sqlType().names:
+        return VectorUDT()
+    return StructType([StructField(field.name, with_vector_type(field.dataType)) for field in written])

@@ -1,30 +1,21 @@
 """The examples of all phenotypes, prepared once and shared by every fit."""
 
-import math
-from collections import defaultdict
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenoloom.concurrency import MAX_CONCURRENT_ACTIONS
 from phenoloom.functions.numeric import indicator
 from phenoloom.functions.sparse import sparse_vector, with_vector_type
+from phenoloom.learning.sizing import MAX_DENSE_WEIGHTS, iteration_partitions
 from phenoloom.learning.specs import Fit
-from phenoloom.operators.cohorts import anchor_counts, anchor_hits, phenotypes_by_patient
+from phenoloom.operators.cohorts import anchor_counts, anchor_hits, per_phenotype, phenotypes_by_patient
 from phenoloom.operators.scoring import ModelSet, labelled_scores
-from phenoloom.operators.vectors import Vocabulary, build_vocabulary, patient_entries
+from phenoloom.operators.vectors import Vocabulary, build_vocabulary, indexed, patient_entries
 from phenoloom.sources.scratch import materialize, materialize_counted
 
-# MLlib broadcasts a dense weight vector in each iteration and keeps some twenty more in one process.
-# Fits that run at the same time share this budget; a larger vocabulary is fitted by joins instead.
-MAX_DENSE_WEIGHTS = 4_000_000
-
-# Below the first figure a task's overhead outweighs its arithmetic; the second is about 200 MB.
-_MIN_ENTRIES_PER_TASK = 1_000_000
-_MAX_ENTRIES_PER_TASK = 16_000_000
-_TASKS_PER_CORE = 2
-
 
 class ClassCounts(NamedTuple):
     """A phenotype's ``positives``, and its examples by label. A patient with only anchors is no example."""
@@ -34,58 +25,64 @@ class ClassCounts(NamedTuple):
     negative_examples: int
 
 
-def iteration_partitions(entries: int, cores: int) -> int:
-    """The number of partitions for vectors with this many entries that will be passed over many times."""
-    busy = min(cores, math.ceil(entries / _MIN_ENTRIES_PER_TASK))
-    return max(1, busy, math.ceil(entries / _MAX_ENTRIES_PER_TASK))
-
-
+@dataclass(frozen=True)
 class TrainingData:
     """Stored features, their vocabulary, and one row per patient from which any phenotype's examples follow.
 
-    The dictionary says what is hidden from each phenotype's models. Its cohorts are also the positives,
-    unless ``members`` gives other rows of ``(phenotype, patient_id)``.
+    The dictionary says what is hidden from each phenotype's models. A row of ``patients`` lists the
+    phenotypes that the patient is ``positive_for`` and those whose anchors are all that they have
+    (``emptied_by``). If the vocabulary is small enough, it also has the patient's vector of ``features``,
+    and a ``censored`` copy of it for each phenotype that hides some of them.
     """
 
-    def __init__(
-        self,
-        features: DataFrame,
-        entries: int,
-        vocabulary: Vocabulary,
-        dictionary: DataFrame,
-        members: DataFrame | None,
-        max_dense_weights: int,
-    ):
-        self.spark = features.sparkSession
-        self.features = features
-        self.vocabulary = vocabulary
-        self.dictionary = dictionary
-        self.has_vectors = vocabulary.size <= max_dense_weights
-        self._max_dense_weights = max_dense_weights
-        self._entries = entries
-        self._cores = self.spark.sparkContext.defaultParallelism
-        self._members = members
-        self._patients = self._store_patients()
-        self.hidden_indices = self._find_hidden_indices()
-        self.counts = self._count_classes()
+    features: DataFrame
+    entries: int
+    vocabulary: Vocabulary
+    dictionary: DataFrame
+    patients: DataFrame
+    labelled_by_anchors: bool = True
 
     @classmethod
-    def prepare(
-        cls,
-        features: DataFrame,
-        dictionary: DataFrame,
-        members: DataFrame | None = None,
-        max_dense_weights: int = MAX_DENSE_WEIGHTS,
-    ) -> Self:
-        """Prepare a table with one row for each patient and feature."""
-        stored, entries = materialize_counted(features)
-        return cls(stored, entries, build_vocabulary(stored), dictionary, members, max_dense_weights)
+    def prepare(cls, features: DataFrame, dictionary: DataFrame, max_dense_weights: int = MAX_DENSE_WEIGHTS) -> Self:
+        """Prepare a table with one row for each patient and feature. Anchored patients are the positives."""
+        features, entries = materialize_counted(features)
+        vocabulary = build_vocabulary(features)
+        if vocabulary.size <= max_dense_weights:
+            patients = _patients_with_vectors(features, vocabulary, dictionary)
+        else:
+            patients = _patients_without_vectors(features, dictionary)
+        return cls(features, entries, vocabulary, dictionary, _store(patients, entries))
 
     def relabelled(self, members: DataFrame) -> Self:
-        """The same features with other positives."""
-        return type(self)(
-            self.features, self._entries, self.vocabulary, self.dictionary, members, self._max_dense_weights
+        """The same examples, with the given ``(phenotype, patient_id)`` as the positives."""
+        positives = phenotypes_by_patient(members).withColumnRenamed("phenotypes", "positive_for")
+        patients = self.patients.drop("positive_for").join(positives, "patient_id", "left")
+        return replace(self, patients=_store(patients, self.entries), labelled_by_anchors=False)
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables belong to."""
+        return self.features.sparkSession
+
+    @property
+    def has_vectors(self) -> bool:
+        """Whether each patient's features have been gathered into a vector."""
+        return "features" in self.patients.columns
+
+    @cached_property
+    def counts(self) -> dict[str, ClassCounts]:
+        """The class sizes of every phenotype in the dictionary."""
+        name = F.col("phenotype")
+        positive = _label(name) == 1
+        exceptional = F.expr("array_union(ifnull(positive_for, array()), ifnull(emptied_by, array()))")
+        everybody = self.patients.agg(F.count("*")).scalar()
+        tallies = (
+            self.patients.select("patient_id", "positive_for", "emptied_by", F.explode(exceptional).alias("phenotype"))
+            .unionByName(self.dictionary.select("phenotype"), allowMissingColumns=True)
+            .groupBy("phenotype")
+            .agg(F.count_if(positive), F.count_if(positive & _is_example(name)), everybody - F.count("patient_id"))
         )
+        return {phenotype: ClassCounts(*sizes) for phenotype, *sizes in tallies.collect()}
 
     def trainable(self, each_class: int = 0) -> list[str]:
         """The phenotypes that have a positive patient, and at least this many examples of each class."""
@@ -95,24 +92,23 @@ class TrainingData:
             if counts.positives and min(counts.positive_examples, counts.negative_examples) >= each_class
         )
 
-    def share_cores(self, fits: int) -> tuple[int, int]:
-        """How many of the fits should run at once, and over how many partitions each.
-
-        Small fits run side by side on a few cores each. Large ones take turns, as each caches its examples.
-        """
-        needed = math.ceil(_TASKS_PER_CORE * self._cores / iteration_partitions(self._entries, cores=1))
-        affordable = self._max_dense_weights // max(self.vocabulary.size, 1) if self.has_vectors else fits
-        at_once = max(1, min(fits, needed, affordable, MAX_CONCURRENT_ACTIONS))
-        return at_once, iteration_partitions(self._entries, math.ceil(self._cores / at_once))
+    def anchors_of(self, phenotype: str) -> DataFrame:
+        """One phenotype's part of the dictionary."""
+        return self.dictionary.where(F.col("phenotype") == phenotype)
 
     def labels(self, phenotypes: list[str]) -> DataFrame:
         """``(phenotype, patient_id, label)`` for every example of the phenotypes."""
-        rows = self._patients.withColumn("phenotype", F.explode(F.lit(phenotypes).cast("array<string>")))
-        return _as_examples(rows, F.col("phenotype")).select("phenotype", "patient_id", "label")
+        rows = self.patients.withColumn("phenotype", F.explode(F.lit(phenotypes).cast("array<string>")))
+        name = F.col("phenotype")
+        return rows.where(_is_example(name)).select("phenotype", "patient_id", _label(name).alias("label"))
 
     def training_rows(self, fit: Fit) -> DataFrame:
-        """A fit's ``(patient_id, label, row_weight)``, and the uncensored ``features`` if ``has_vectors``."""
-        rows = _as_examples(self._patients, F.lit(fit.phenotype))
+        """A fit's ``(patient_id, label, row_weight)``, with the censored ``features`` if there are vectors."""
+        name = F.lit(fit.phenotype)
+        columns = ["patient_id", _label(name).alias("label")]
+        if self.has_vectors:
+            columns.append(F.coalesce(F.col("censored")[name], "features").alias("features"))
+        rows = self.patients.where(_is_example(name)).select(*columns)
         chosen = rows if fit.trains_on is None else rows.where(fit.trains_on)
         return chosen.withColumn("row_weight", F.lit(1.0) if fit.row_weight is None else fit.row_weight)
 
@@ -120,58 +116,11 @@ class TrainingData:
         """Each model's ``margin`` and ``label`` for its examples; ``patients`` filters by ``patient_id``."""
         features = self.features if patients is None else self.features.where(patients)
         scores = labelled_scores(features, model_set).where("is_example")
-        if self._members is None:
+        if self.labelled_by_anchors:
             return scores
-        positives = self._patients.select("patient_id", "positive_for").dropna()
+        positives = self.patients.select("patient_id", "positive_for").dropna()
         return scores.join(positives, "patient_id", "left").withColumn("label", _label(F.col("phenotype")))
 
-    def _store_patients(self) -> DataFrame:
-        anchors = anchor_counts(self.features, self.dictionary)
-        emptied_by = F.map_keys(F.map_filter("anchors", lambda _, hidden: hidden == F.col("count")))
-        patients = self._records().join(anchors, "patient_id", "left").withColumn("emptied_by", emptied_by)
-        if self._members is None:
-            patients = patients.withColumn("phenotypes", F.map_keys("anchors"))
-        else:
-            patients = patients.join(phenotypes_by_patient(self._members), "patient_id", "left")
-        arranged = (
-            patients.withColumnRenamed("phenotypes", "positive_for")
-            .drop("anchors", "count")
-            .repartition(iteration_partitions(self._entries, self._cores), "patient_id")
-            .sortWithinPartitions("patient_id")
-        )
-        return materialize(arranged, with_vector_type(arranged.schema))
-
-    def _records(self) -> DataFrame:
-        """Each patient's ``count`` of features. They are gathered only if the vocabulary is known to be small."""
-        if not self.has_vectors:
-            return self.features.groupBy("patient_id").count()
-        vector = sparse_vector(F.lit(self.vocabulary.size), F.col("entries.idx"), F.col("entries.value"))
-        gathered = patient_entries(self.features, self.vocabulary)
-        return gathered.select("patient_id", F.size("entries").alias("count"), vector.alias("features"))
-
-    def _find_hidden_indices(self) -> dict[str, list[int]]:
-        """For every phenotype, the positions of its anchors in the vocabulary. The dictionary bounds them."""
-        hits = anchor_hits(self.vocabulary.table, self.dictionary).select("phenotype", "idx")
-        listed = hits.unionByName(self.dictionary.select("phenotype"), allowMissingColumns=True)
-        return dict(listed.groupBy("phenotype").agg(F.collect_list("idx")).collect())
-
-    def _count_classes(self) -> dict[str, ClassCounts]:
-        """Count the patients who are not plain negatives, and everybody under a null phenotype."""
-        concerned = "array_union(ifnull(positive_for, array()), ifnull(emptied_by, array())) || array(NULL)"
-        name = F.col("phenotype")
-        positive, example = _label(name) == 1, _is_example(name)
-        tallies = (
-            self._patients.withColumn("phenotype", F.explode(F.expr(concerned)))
-            .groupBy("phenotype")
-            .agg(F.count_if(positive), F.count_if(positive & example), F.count("*"))
-        )
-        found = defaultdict(lambda: (0, 0, 0), {row.phenotype: row[1:] for row in tallies.collect()})
-        everybody = found[None][2]
-        return {
-            phenotype: ClassCounts(*found[phenotype][:2], negative_examples=everybody - found[phenotype][2])
-            for phenotype in self.hidden_indices
-        }
-
 
 def _label(phenotype: Column) -> Column:
     return indicator(F.array_contains("positive_for", phenotype))
@@ -181,6 +130,39 @@ def _is_example(phenotype: Column) -> Column:
     return indicator(F.array_contains("emptied_by", phenotype)) == 0
 
 
-def _as_examples(patients: DataFrame, phenotype: Column) -> DataFrame:
-    examples = patients.where(_is_example(phenotype)).withColumn("label", _label(phenotype))
-    return examples.drop("positive_for", "emptied_by")
+def _patients_with_vectors(features: DataFrame, vocabulary: Vocabulary, dictionary: DataFrame) -> DataFrame:
+    def vector(entries: Column) -> Column:
+        return sparse_vector(F.lit(vocabulary.size), entries["idx"], entries["value"])
+
+    def visible(hidden: Column) -> Column:
+        return F.filter("entries", lambda entry: ~F.array_contains(hidden, entry["idx"]))
+
+    anchors = per_phenotype(indexed(anchor_hits(features, dictionary), vocabulary), F.collect_list("idx"))
+    return (
+        patient_entries(features, vocabulary)
+        .join(anchors, "patient_id", "left")
+        .withColumn("visible", F.transform_values("anchors", lambda _, hidden: visible(hidden)))
+        .select(
+            "patient_id",
+            F.map_keys("anchors").alias("positive_for"),
+            F.expr("map_keys(map_filter(visible, (name, kept) -> size(kept) = 0)) AS emptied_by"),
+            vector(F.col("entries")).alias("features"),
+            F.transform_values("visible", lambda _, kept: vector(kept)).alias("censored"),
+        )
+    )
+
+
+def _patients_without_vectors(features: DataFrame, dictionary: DataFrame) -> DataFrame:
+    sizes = features.groupBy("patient_id").agg(F.count("*").alias("entries"))
+    return sizes.join(anchor_counts(features, dictionary), "patient_id", "left").selectExpr(
+        "patient_id",
+        "map_keys(anchors) AS positive_for",
+        "map_keys(map_filter(anchors, (name, hidden) -> hidden = entries)) AS emptied_by",
+    )
+
+
+def _store(patients: DataFrame, entries: int) -> DataFrame:
+    """Even partitions in a fixed order, so that fits are balanced and do not depend on the input's layout."""
+    partitions = iteration_partitions(entries, patients.sparkSession.sparkContext.defaultParallelism)
+    arranged = patients.repartition(partitions, "patient_id").sortWithinPartitions("patient_id")
+    return materialize(arranged, with_vector_type(arranged.schema))

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from phenoloom.concurrency import run_concurrently
 from phenoloom.learning import join_solver, mllib_solver
 from phenoloom.learning.examples import TrainingData
+from phenoloom.learning.sizing import lay_out_fits
 from phenoloom.learning.specs import Fit, Solution
+from phenoloom.operators.cohorts import censor
 from phenoloom.operators.dictionary import anchor_features
 from phenoloom.operators.scoring import Model, ModelSet
-from phenoloom.operators.vectors import indexed, without_gaps
+from phenoloom.operators.vectors import indexed, phenotype_indexes
 from phenoloom.sources.model_store import ModelStore
 from phenoloom.sources.scratch import scratch_folder
 from phenoloom.sources.tables import local_table
@@ -21,49 +23,54 @@ _WEIGHTS_SCHEMA = "model int, phenotype string, feature string, idx bigint, weig
 
 
 def fit_models(data: TrainingData, fits: Sequence[Fit]) -> ModelSet:
-    """Fit the models and return them in the same order."""
-    folder = scratch_folder(data.spark)
+    """Fit the models and return them in the same order. Their ``idx`` is that of the whole vocabulary."""
+    paths = [scratch_folder(data.spark) for _ in fits]
 
     def keep(number: int, weights: DataFrame) -> None:
-        weights.withColumn("model", F.lit(number)).write.parquet(f"{folder}/{number}")
+        tags = {"model": F.lit(number), "phenotype": F.lit(fits[number].phenotype)}
+        weights.withColumns(tags).write.parquet(paths[number])
 
     models = _fit_each(data, fits, keep)
-    weights = read_parquet_folders(data.spark, [f"{folder}/{n}" for n in range(len(fits))], _WEIGHTS_SCHEMA)
+    weights = read_parquet_folders(data.spark, paths, _WEIGHTS_SCHEMA)
     return ModelSet(models, weights, anchor_features(data.dictionary))
 
 
 def fit_missing_models(data: TrainingData, fits: Sequence[Fit], store: ModelStore) -> list[str]:
-    """Fit those of the phenotypes that the store lacks, saving each when it is done. Returns their names."""
+    """Fit those of the phenotypes that the store lacks, and return their names.
+
+    Each is saved as soon as it is done, under the phenotype's own dense index.
+    """
     missing = [fit for fit in fits if not store.has(fit.phenotype)]
-    _fit_each(data, missing, lambda number, weights: store.save(missing[number].phenotype, weights))
+
+    def save(number: int, weights: DataFrame) -> None:
+        phenotype = missing[number].phenotype
+        index = phenotype_indexes(data.vocabulary, data.anchors_of(phenotype))
+        store.save(phenotype, index.join(weights.drop("idx"), "feature"))
+
+    _fit_each(data, missing, save)
     return [fit.phenotype for fit in missing]
 
 
 def _fit_each(data: TrainingData, fits: Sequence[Fit], save: Callable[[int, DataFrame], None]) -> list[Model]:
-    at_once, partitions = data.share_cores(len(fits))
+    """Run the fits, handing ``save`` each one's position and its ``(feature, idx, weight)``."""
+    dense_weights = data.vocabulary.size if data.has_vectors else 0
+    layout = lay_out_fits(len(fits), data.entries, dense_weights, data.spark.sparkContext.defaultParallelism)
 
     def fit_one(number: int) -> Model:
         fit = fits[number]
-        solution = _solve(data, fit, partitions)
-        save(number, _named_weights(data, fit.phenotype, solution))
+        solution = _solve(data, fit, layout.partitions)
+        names = censor(data.vocabulary.table.select("feature", "idx"), data.anchors_of(fit.phenotype))
+        save(number, names.join(solution.weights, "idx", "left").withColumn("weight", F.zeroifnull("weight")))
         return Model(fit.phenotype, solution.intercept, solution.objective)
 
-    return run_concurrently(data.spark, fit_one, range(len(fits)), at_once)
+    return run_concurrently(data.spark, fit_one, range(len(fits)), layout.at_once)
 
 
 def _solve(data: TrainingData, fit: Fit, partitions: int) -> Solution:
-    rows, hidden = data.training_rows(fit), data.hidden_indices[fit.phenotype]
+    rows = data.training_rows(fit)
     if rows.isEmpty():
         return Solution(local_table(data.spark, [], "idx int, weight double"), intercept=0.0, objective=None)
     if data.has_vectors:
-        return mllib_solver.solve(rows.coalesce(partitions), data.vocabulary.size, hidden, fit.settings)
-    visible = indexed(data.features, data.vocabulary).where(~F.col("idx").isin(hidden))
-    return join_solver.solve(rows, visible, fit.settings)
-
-
-def _named_weights(data: TrainingData, phenotype: str, solution: Solution) -> DataFrame:
-    """A weight for every visible name of the vocabulary, under the phenotype's own dense index."""
-    named = data.vocabulary.table.join(solution.weights, "idx", "left")
-    gaps = F.from_json(F.lit(str(data.hidden_indices[phenotype])), "array<bigint>")
-    visible = without_gaps(named.withColumn("gaps", gaps))
-    return visible.select(F.lit(phenotype).alias("phenotype"), "feature", "idx", "weight").fillna(0.0)
+        return mllib_solver.solve(rows.coalesce(partitions), fit.settings)
+    visible = censor(data.features, data.anchors_of(fit.phenotype))
+    return join_solver.solve(rows, indexed(visible, data.vocabulary), fit.settings)

@@ -1,121 +1,139 @@
 """Fitting by joins, for vocabularies too large for a weight vector to be held in one place.
 
-This is vector-free L-BFGS (Chen, Wang and Zhou, NIPS 2014). Weights, gradient and history are columns of a
-table with one row per feature, and only their dot products are collected. No patient's features are
-gathered into one row either.
+This is vector-free L-BFGS (Chen, Wang and Zhou, NIPS 2014). Weights, gradient and history stay in a table
+with one row per feature, and only their dot products are collected. No patient's features are gathered
+into one row either.
 """
 
 import math
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phenoloom.functions.numeric import probability
 from phenoloom.learning.specs import Settings, Solution
 from phenoloom.operators.joins import lookup_join
-from phenoloom.sources.scratch import materialize, materialize_with
+from phenoloom.sources.scratch import IterationState, materialize, materialize_with
 
-_HISTORY = 6
+_REMEMBERED_STEPS = 6
 _STEP_LENGTHS = [2.0**power for power in range(-20, 6)]
-_INTERCEPT = -1
-# A feature's array ``vectors`` holds its weight and gradient, then the change in each of the two
-# for every remembered step, newest first.
-_WEIGHT, _GRADIENT = 0, 1
+_INTERCEPT_IDX = -1
+_WEIGHTS, _GRADIENT = 0, 1
+
+
+class _Vectors(NamedTuple):
+    """The solver's vectors: weights, gradient, and the change in both for each remembered step, newest first.
+
+    ``table`` has each feature's ``idx`` and its entries of the ``vectors``. ``products`` has their dot
+    products, and ``intercepts`` their entries for the intercept.
+    """
+
+    table: DataFrame
+    products: np.ndarray
+    intercepts: np.ndarray
+
+    def squared_norm_after(self, move: np.ndarray) -> float:
+        """The squared norm of the weights, less the intercept, once a mix of the vectors is added."""
+        mix = np.eye(len(move))[_WEIGHTS] + move
+        return mix @ self.products @ mix - (mix @ self.intercepts) ** 2
 
 
 def solve(rows: DataFrame, entries: DataFrame, settings: Settings) -> Solution:
     """Fit ``(patient_id, label, row_weight)`` rows on their ``(patient_id, idx, value)`` entries."""
-    patients, design, scales = _standardized(rows, entries, settings)
-    penalty = F.when(F.col("idx") == _INTERCEPT, 0.0).otherwise(settings.reg_param)
-    start = _loss_gradient(design, patients).select("idx", F.array(F.lit(0.0), "slope").alias("vectors"))
-    state, products, intercept = _store(start, 2)
-    objective = math.log(2)
+    patients, design, scales = _standardize(rows, entries, settings.fit_intercept)
+    feature_state, patient_state = IterationState(), IterationState()
+    start = _loss_gradient(design, patients).selectExpr("idx", "array(0D, slope) AS vectors")
+    vectors, objective = _store(feature_state, start, count=2), math.log(2)
+
     for _ in range(settings.max_iter):
-        if math.sqrt(products[_GRADIENT, _GRADIENT]) <= max(settings.tol * objective, 1e-8):
+        if math.sqrt(vectors.products[_GRADIENT, _GRADIENT]) <= max(settings.tol * objective, 1e-8):
             break
-        mix = _descent_direction(products)
-        state = state.withColumn("direction", sum(F.get("vectors", at) * float(m) for at, m in enumerate(mix)))
-        patients, losses = _probe(design, patients, state)
-        penalized = settings.reg_param / 2 * (products - np.outer(intercept, intercept))
-        trials = [np.eye(len(mix))[_WEIGHT] + length * mix for length in _STEP_LENGTHS]
-        values = losses + [trial @ penalized @ trial for trial in trials]
-        if values.min() >= objective:
+        mix = _descent_direction(vectors.products)
+        direction = sum(F.get("vectors", at) * float(share) for at, share in enumerate(mix))
+        features = vectors.table.withColumn("direction", direction)
+        patients, losses = _try_steps(patient_state, design, patients, features)
+        norms = np.array([vectors.squared_norm_after(length * mix) for length in _STEP_LENGTHS])
+        outcomes = losses + settings.reg_param / 2 * norms
+        if outcomes.min() >= objective:
             break
-        objective, length = float(values.min()), _STEP_LENGTHS[values.argmin()]
+        objective, length = float(outcomes.min()), _STEP_LENGTHS[outcomes.argmin()]
         patients = patients.withColumn("margin", F.col("margin") + length * F.col("shift")).drop("shift")
-        moved = _step(state.join(_loss_gradient(design, patients), "idx"), length, penalty)
-        state, products, intercept = _store(moved, min(len(mix) + 2, 2 * _HISTORY + 2))
-    weight = F.get("vectors", _WEIGHT) / F.col("scale")
-    weights = state.join(scales, "idx").select("idx", weight.alias("weight"))
-    return Solution(weights, float(intercept[_WEIGHT]), objective)
+        moved = _step(features.join(_loss_gradient(design, patients), "idx"), length, settings.reg_param)
+        vectors = _store(feature_state, moved, count=min(len(mix), 2 * _REMEMBERED_STEPS) + 2)
+
+    weights = vectors.table.join(scales, "idx").selectExpr("idx", f"vectors[{_WEIGHTS}] / scale AS weight")
+    return Solution(weights, float(vectors.intercepts[_WEIGHTS]), objective)
 
 
-def _standardized(
-    rows: DataFrame, entries: DataFrame, settings: Settings
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The patients with their ``share`` of the loss, their scaled entries, and each feature's ``scale``."""
+def _standardize(rows: DataFrame, entries: DataFrame, intercept: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The patients with their ``share`` of the loss, their scaled entries ``x``, and each feature's ``scale``."""
     weight, value = F.col("row_weight"), F.col("value")
     rows, sums = materialize_with(rows, rows=F.count("*"), total=F.sum(weight), squares=F.sum(weight * weight))
     seen = materialize(lookup_join(entries.where(value != 0), rows.drop("label"), "patient_id"))
+
     spread = F.sum(weight * value * value) - F.sum(weight * value) ** 2 / sums["total"]
-    scale = F.sqrt(F.try_divide(spread, F.lit(sums["total"] - sums["squares"] / sums["total"])))
+    freedom = sums["total"] - sums["squares"] / sums["total"]
     varies = (F.count("*") < sums["rows"]) | (F.min(value) < F.max(value))
-    scales = materialize(seen.groupBy("idx").agg(F.when(varies & (spread > 0), scale).alias("scale")).dropna())
-    design = lookup_join(seen, scales, "idx").select("patient_id", "idx", (value / F.col("scale")).alias("x"))
-    if settings.fit_intercept:
-        design = design.union(rows.select("patient_id", F.lit(_INTERCEPT), F.lit(1.0)))
-    patients = rows.select("patient_id", "label", (weight / sums["total"]).alias("share"), F.lit(0.0).alias("margin"))
+    scale = F.when(varies & (spread > 0), F.sqrt(F.try_divide(spread, F.lit(freedom))))
+    scales = materialize(seen.groupBy("idx").agg(scale.alias("scale")).dropna())
+
+    design = lookup_join(seen, scales, "idx").selectExpr("patient_id", "idx", "value / scale AS x")
+    if intercept:
+        design = design.union(rows.select("patient_id", F.lit(_INTERCEPT_IDX), F.lit(1.0)))
+    patients = rows.withColumns({"share": weight / sums["total"], "margin": F.lit(0.0)}).drop("row_weight")
     return patients, materialize(design), scales
 
 
 def _loss_gradient(design: DataFrame, patients: DataFrame) -> DataFrame:
     residual = F.col("share") * (probability("margin") - F.col("label"))
     joined = lookup_join(design, patients.select("patient_id", residual.alias("residual")), "patient_id")
-    return joined.groupBy("idx").agg(F.sum(F.col("x") * F.col("residual")).alias("slope"))
+    return joined.groupBy("idx").agg(F.expr("sum(x * residual) AS slope"))
 
 
-def _probe(design: DataFrame, patients: DataFrame, state: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """How a unit step shifts each margin, and, from the same pass, the loss at every step length."""
+def _try_steps(
+    state: IterationState, design: DataFrame, patients: DataFrame, features: DataFrame
+) -> tuple[DataFrame, np.ndarray]:
+    """The ``shift`` that a unit step gives each margin and, from the same pass, the loss at every step length."""
     shifts = (
-        lookup_join(design, state.select("idx", "direction"), "idx")
+        lookup_join(design, features.select("idx", "direction"), "idx")
         .groupBy("patient_id")
-        .agg(F.sum(F.col("x") * F.col("direction")).alias("shift"))
+        .agg(F.expr("sum(x * direction) AS shift"))
     )
-    losses = {}
-    for number, length in enumerate(_STEP_LENGTHS):
-        error = f"(1 - 2 * label) * (margin + {length}D * shift)"
-        losses[f"loss{number}"] = F.expr(f"sum(share * (greatest({error}, 0) + log1p(exp(-abs({error})))))")
-    shifted, measured = materialize_with(patients.join(shifts, "patient_id", "left").fillna(0), **losses)
-    return shifted, np.array([measured[name] for name in losses])
+    errors = [f"(1 - 2 * label) * (margin + {length}D * shift)" for length in _STEP_LENGTHS]
+    losses = [F.expr(f"sum(share * (greatest({error}, 0) + log1p(exp(-abs({error})))))") for error in errors]
+    shifted = patients.join(shifts, "patient_id", "left").fillna(0.0, subset="shift")
+    stored, measured = state.advance(shifted, losses=F.array(*losses))
+    return stored, np.array(measured["losses"])
 
 
-def _step(state: DataFrame, length: float, penalty: Column) -> DataFrame:
+def _step(features: DataFrame, length: float, reg_param: float) -> DataFrame:
     change = length * F.col("direction")
-    weight = F.get("vectors", _WEIGHT) + change
-    gradient = F.col("slope") + penalty * weight
+    weight = F.get("vectors", _WEIGHTS) + change
+    gradient = F.col("slope") + F.when(F.col("idx") == _INTERCEPT_IDX, 0.0).otherwise(reg_param * weight)
     newest = F.array(weight, gradient, change, gradient - F.get("vectors", _GRADIENT))
-    return state.select("idx", F.concat(newest, F.slice("vectors", 3, 2 * _HISTORY - 2)).alias("vectors"))
+    older = F.slice("vectors", 3, 2 * (_REMEMBERED_STEPS - 1))
+    return features.select("idx", F.concat(newest, older).alias("vectors"))
 
 
-def _store(state: DataFrame, size: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """Store the state. Also returns the dot products of its vectors, and their entries for the intercept."""
-    pairs = list(combinations_with_replacement(range(size), 2))
+def _store(state: IterationState, features: DataFrame, count: int) -> _Vectors:
+    pairs = list(combinations_with_replacement(range(count), 2))
     sums = ", ".join(f"coalesce(sum(vectors[{first}] * vectors[{second}]), 0)" for first, second in pairs)
-    stored, measured = materialize_with(
-        state,
+    table, measured = state.advance(
+        features,
         products=F.expr(f"array({sums})"),
-        intercept=F.max(F.when(F.col("idx") == _INTERCEPT, F.col("vectors"))),
+        intercepts=F.max(F.when(F.col("idx") == _INTERCEPT_IDX, F.col("vectors"))),
     )
-    products = np.zeros((size, size))
+    products = np.zeros((count, count))
     for (first, second), product in zip(pairs, measured["products"], strict=True):
         products[first, second] = products[second, first] = product
-    return stored, products, np.array(measured["intercept"] or [0.0] * size)
+    return _Vectors(table, products, np.array(measured["intercepts"] or [0.0] * count))
 
 
 def _descent_direction(products: np.ndarray) -> np.ndarray:
-    """The L-BFGS two-loop recursion, on coefficients of the stored vectors instead of on the vectors."""
+    """The L-BFGS two-loop recursion. It gives the direction as a mix of the stored vectors."""
     mix = -np.eye(len(products))[_GRADIENT]
     history = [(step, step + 1) for step in range(2, len(products), 2) if products[step, step + 1] > 0]
     corrections = []

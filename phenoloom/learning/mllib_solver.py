@@ -5,8 +5,6 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,20 +14,16 @@ from phenoloom.learning.specs import Settings, Solution
 _CERTAIN_MARGIN = 1000.0
 
 
-def solve(rows: DataFrame, size: int, hidden: list[int], settings: Settings) -> Solution:
-    """Fit rows of ``(label, row_weight, features)``, with the ``hidden`` positions of the vectors zeroed."""
-    mask = np.ones(size)
-    mask[hidden] = 0.0
-    censor = ElementwiseProduct(scalingVec=DenseVector(mask), inputCol="features", outputCol="visible")
+def solve(rows: DataFrame, settings: Settings) -> Solution:
+    """Fit rows of ``(label, row_weight, features)``."""
     model = LogisticRegression(
-        featuresCol="visible",
         weightCol="row_weight",
         family="binomial",
         regParam=settings.reg_param,
         fitIntercept=settings.fit_intercept,
         maxIter=settings.max_iter,
         tol=settings.tol,
-    ).fit(censor.transform(rows))
+    ).fit(rows)
     intercept = model.intercept
     if math.isinf(intercept):
         intercept = math.copysign(_CERTAIN_MARGIN, intercept)

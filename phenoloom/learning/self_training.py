@@ -14,7 +14,7 @@ from phenoloom.sources.scratch import materialize
 
 def self_train(
     data: TrainingData,
-    confidence: float = 0.7,
+    confidence: float = 0.5,
     settled_growth: float = 0.01,
     max_passes: int = 5,
     each_class: int = MIN_CLASS_SIZE,

@@ -92,20 +92,18 @@ def validate_externally(data: TrainingData, external: DataFrame, each_class: int
     )
 
 
-def recover_withheld_anchor(
-    features: DataFrame, dictionary: DataFrame, min_positives: int = MIN_CLASS_SIZE
-) -> DataFrame:
+def recover_withheld_anchor(data: TrainingData, min_positives: int = MIN_CLASS_SIZE) -> DataFrame:
     """Label without each phenotype's commonest anchor, and see whether its patients still score high.
 
     The ``hidden`` examples have that anchor and no other. They train as negatives, and ``auc`` says how
     well the model ranks them above the patients who have no anchor at all.
     """
-    features = materialize(features)
-    usage = anchor_hits(features, dictionary).groupBy("phenotype", F.col("feature").alias("anchor")).count()
+    dictionary = data.dictionary
+    usage = anchor_hits(data.features, dictionary).groupBy("phenotype", F.col("feature").alias("anchor")).count()
     commonest = top_k(usage, ["phenotype"], [F.desc("count"), "anchor"], 1)
     withheld = materialize(commonest.select("phenotype", "anchor"))
     remaining = dictionary.join(broadcast_if_small(withheld), ["phenotype", "anchor"], "left_anti")
-    data = TrainingData.prepare(features, dictionary, cohorts(features, remaining))
+    data = data.relabelled(cohorts(data.features, remaining))
     positives = {name: data.counts[name].positive_examples for name in data.trainable()}
     enough = {name: count for name, count in positives.items() if count >= min_positives}
     unlabelled = data.scores(fit_models(data, [Fit(name, PENALIZED) for name in enough])).where("label = 0")

@@ -1,6 +1,6 @@
 """Weak labels: a phenotype's *cohort* is the patients who have one of its anchors."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phenoloom.functions.numeric import indicator
@@ -33,30 +33,35 @@ def matched_anchors(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     return anchor_hits(rows, dictionary).groupBy("phenotype", "patient_id").agg(matched)
 
 
-def anchor_counts(features: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Each cohort member's ``anchors``: a map from phenotype to how many of its anchors they have."""
+def per_phenotype(hits: DataFrame, aggregate: Column) -> DataFrame:
+    """Each cohort member's ``anchors``: a map from phenotype to an aggregate over their hits for it."""
     return (
-        anchor_hits(features, dictionary)
-        .groupBy("patient_id", "phenotype")
-        .count()
+        hits.groupBy("patient_id", "phenotype")
+        .agg(aggregate.alias("summary"))
         .groupBy("patient_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("phenotype", "count"))).alias("anchors"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("phenotype", "summary"))).alias("anchors"))
     )
 
 
+def anchor_counts(features: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each cohort member's ``anchors``: a map from phenotype to how many of its anchors they have."""
+    return per_phenotype(anchor_hits(features, dictionary), F.count("*"))
+
+
 def phenotypes_by_patient(members: DataFrame) -> DataFrame:
     """Each cohort member's sorted ``phenotypes``."""
     return members.groupBy("patient_id").agg(F.sort_array(F.collect_set("phenotype")).alias("phenotypes"))
 
 
-def labels(patients: DataFrame, members: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """A ``label`` of 1 or 0 for every phenotype and distinct patient. Rows multiply only after the join."""
-    return (
-        patients.join(phenotypes_by_patient(members), "patient_id", "left")
-        .select(each_phenotype(dictionary), "patient_id", "phenotypes")
-        .withColumn("label", indicator(F.array_contains("phenotypes", F.col("phenotype"))))
-        .drop("phenotypes")
-    )
+def with_phenotypes(patients: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``phenotypes``, null outside all cohorts, to a table with one row per patient."""
+    return patients.join(phenotypes_by_patient(members), "patient_id", "left")
+
+
+def labels(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Replace each row's ``phenotypes`` by a ``label`` of 1 or 0 for every ``phenotype`` of the dictionary."""
+    label = indicator(F.array_contains("phenotypes", F.col("phenotype")))
+    return rows.select(each_phenotype(dictionary), "*").withColumn("label", label).drop("phenotypes")
 
 
 def positive_counts(members: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -75,16 +80,11 @@ def prevalence(members: DataFrame, dictionary: DataFrame, patients: DataFrame) -
 
 def prevalence_by_group(members: DataFrame, dictionary: DataFrame, people: DataFrame) -> DataFrame:
     """Each phenotype's prevalence in every occurring group of ``sex`` and ``age``."""
-    alike = (
-        people.join(phenotypes_by_patient(members), "patient_id", "left")
-        .groupBy("sex", "age", "phenotypes")
-        .count()
-    )
-    positive = indicator(F.array_contains("phenotypes", F.col("phenotype")))
+    alike = with_phenotypes(people, members).groupBy("sex", "age", "phenotypes").count()
     return (
-        alike.select("*", each_phenotype(dictionary))
+        labels(alike, dictionary)
         .groupBy("phenotype", "sex", "age")
-        .agg(F.sum("count").alias("patients"), F.sum(positive * F.col("count")).alias("positives"))
+        .agg(F.sum("count").alias("patients"), F.expr("sum(label * count) AS positives"))
         .withColumn("prevalence", F.try_divide("positives", "patients"))
     )
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phenoloom.sources.scratch import materialize
+
 BROADCAST_LIMIT_BYTES = 10 << 20
 HOT_KEY_SHARE = 0.002
 _HOT_KEY_SAMPLE = 0.01
@@ -25,6 +27,11 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
+def measured(frame: DataFrame) -> DataFrame:
+    """The frame, stored first if only that can show whether it is small."""
+    return frame if is_small(frame) else materialize(frame)
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions that the session shuffles into."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -34,11 +34,11 @@ def size_percentiles(terms: DataFrame, dictionary: DataFrame, percentiles: Seque
         .agg(F.sum("count").alias("count"))
     )
     group = Window.partitionBy("phenotype", "label")
-    accumulated = histogram.withColumn("has_cohort", F.max("label").over(Window.partitionBy("phenotype")) == 1).withColumns(
-        {"patients": F.sum("count").over(group), "no_larger": F.sum("count").over(group.orderBy("record_size"))}
-    )
     return (
-        accumulated.where("has_cohort")
+        histogram.withColumn("has_cohort", F.max("label").over(Window.partitionBy("phenotype")) == 1)
+        .where("has_cohort")
+        .withColumn("patients", F.sum("count").over(group))
+        .withColumn("no_larger", F.sum("count").over(group.orderBy("record_size")))
         .withColumn("percentile", F.explode(F.lit(list(percentiles))))
         .where("(no_larger - count) * 100 < percentile * patients AND percentile * patients <= no_larger * 100")
         .select("phenotype", "label", "percentile", "patients", "record_size")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phenoloom.functions.dates import age_in_days, decades
+from phenoloom.operators.joins import lookup_join
 from phenoloom.sources.tables import ClinicalTables
 
 
@@ -39,7 +40,8 @@ def _terms(table: DataFrame, source: str, name: str) -> DataFrame:
 
 def patient_admissions(patients: DataFrame, admissions: DataFrame) -> DataFrame:
     """``(patient_id, gender, dob, admittime)`` for each registration and each admission of its subject."""
-    joined = patients.select("subject_id", "gender", "dob").join(admissions, "subject_id")
+    stays = admissions.select("subject_id", "admittime")
+    joined = lookup_join(stays, patients.select("subject_id", "gender", "dob"), "subject_id")
     return joined.select(F.col("subject_id").alias("patient_id"), "gender", "dob", "admittime")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from phenoloom.functions.numeric import as_margin, indicator, probability
 from phenoloom.operators.dictionary import anchor_features, phenotype_names
-from phenoloom.operators.joins import broadcast_if_small, lookup_join
+from phenoloom.operators.joins import broadcast_if_small, lookup_join, measured
 from phenoloom.operators.ordering import top_k
 from phenoloom.sources.scratch import materialize
 from phenoloom.sources.tables import local_table
@@ -97,7 +97,7 @@ def _score_panel(features: DataFrame, model_set: ModelSet, panel: dict[int, Mode
         for number, model in panel.items()
     ]
     by_patient = (
-        lookup_join(features, by_feature, "feature", "left")
+        lookup_join(features, measured(by_feature), "feature", "left")
         .fillna(0, subset="hidden_from")
         .groupBy("patient_id")
         .agg(

@@ -46,18 +46,16 @@ def _closing_gaps(idx: Column) -> Column:
     return idx - F.size(F.filter("gaps", lambda gap: gap < idx))
 
 
-def without_gaps(rows: DataFrame) -> DataFrame:
-    """Drop the rows whose ``idx`` is among their ``gaps``, and renumber the others to stay dense."""
-    return rows.where(~F.array_contains("gaps", F.col("idx"))).withColumn("idx", _closing_gaps(F.col("idx")))
-
-
 def phenotype_indexes(vocabulary: Vocabulary, dictionary: DataFrame) -> DataFrame:
     """For each trainable phenotype, a dense ``idx`` over the vocabulary without its own anchors.
 
     The names are sorted once. A phenotype's index follows by closing the gaps that its anchors leave.
     """
-    repeated = vocabulary.table.select("*", _each_trainable_phenotype(vocabulary, dictionary))
-    return without_gaps(repeated).select("phenotype", "feature", F.col("idx").cast("int"), "patients")
+    return (
+        vocabulary.table.select("*", _each_trainable_phenotype(vocabulary, dictionary))
+        .where(~F.array_contains("gaps", F.col("idx")))
+        .select("phenotype", "feature", _closing_gaps(F.col("idx")).cast("int").alias("idx"), "patients")
+    )
 
 
 def patient_entries(features: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -57,12 +57,13 @@ def patient_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's label, 1 or 0, for every phenotype."""
     inputs = Inputs(spark, data_dir)
     hits = cohorts.anchor_hits(inputs.events, inputs.dictionary)
-    return cohorts.labels(population(inputs.clinical), hits, inputs.dictionary)
+    patients = materialize(cohorts.with_phenotypes(population(inputs.clinical), hits))
+    return cohorts.labels(patients, inputs.dictionary)
 
 
 def label_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each phenotype's ``(patient,label)`` lines to a folder of its own, and return them."""
-    labels = materialize(patient_labels(spark, data_dir))
+    labels = patient_labels(spark, data_dir)
     write_labels(labels, phenotype_names(Inputs(spark, data_dir).dictionary), output_dir or scratch_folder(spark))
     return labels.withColumn("line_text", tuple_line("patient_id", "label"))
 

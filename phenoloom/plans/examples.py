@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from phenoloom.functions.sampling import DEFAULT_SPLIT
 from phenoloom.operators import vectors
 from phenoloom.operators.cohorts import anchor_hits, censor
+from phenoloom.operators.dictionary import phenotype_names
 from phenoloom.operators.features import feature_support, patient_count, population
 from phenoloom.operators.splitting import assign_splits
 from phenoloom.plans.inputs import DEFAULT_PHENOTYPE, Inputs
@@ -76,7 +77,9 @@ def _write_sets(
 ) -> DataFrame:
     spark = features.sparkSession
     return TrainingSets(spark, output_dir or scratch_folder(spark)).write(
-        vectors.labelled_vectors(features, vocabulary, dictionary), vectors.phenotype_indexes(vocabulary, dictionary)
+        vectors.labelled_vectors(features, vocabulary, dictionary),
+        vectors.phenotype_indexes(vocabulary, dictionary),
+        phenotype_names(dictionary),
     )
 
 

@@ -57,8 +57,8 @@ def learn_code_aware(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     covered = covered_codes(inputs.events, inputs.dictionary)
     members = widened_cohorts(inputs.events, inputs.dictionary, covered)
-    data = TrainingData.prepare(inputs.features, widened_dictionary(inputs.dictionary, covered), members)
-    return reporting.learn_report(data).where("positives > 0")
+    data = TrainingData.prepare(inputs.features, widened_dictionary(inputs.dictionary, covered))
+    return reporting.learn_report(data.relabelled(members)).where("positives > 0")
 
 
 def fitted_weights(spark: SparkSession, data_dir: str, phenotype: str = DEFAULT_PHENOTYPE) -> DataFrame:
@@ -122,8 +122,7 @@ def external_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def held_out_anchor_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether models find unlabelled cases, tested by withholding each phenotype's commonest anchor."""
-    inputs = Inputs(spark, data_dir)
-    return validation.recover_withheld_anchor(inputs.features, inputs.dictionary)
+    return validation.recover_withheld_anchor(_training_data(spark, data_dir))
 
 
 def self_training_relabel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,17 +25,12 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(frame: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute a frame once and return a scan of the result."""
-    spark = frame.sparkSession
-    path = scratch_folder(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(read_as or frame.schema).parquet(path)
+    return _write(frame, scratch_folder(frame.sparkSession), read_as)
 
 
 def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize a frame and evaluate aggregates over it in the same pass."""
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
+    return _write_observed(frame, scratch_folder(frame.sparkSession), aggregates)
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
@@ -44,6 +39,33 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["rows"]
 
 
+class IterationState:
+    """A table that every step of a long iteration replaces. Only its newest state takes up space."""
+
+    def __init__(self) -> None:
+        self._own_folder: str | None = None
+
+    def advance(self, frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :func:`materialize_with`, but the table returned by the previous call is then removed."""
+        outdated, self._own_folder = self._own_folder, scratch_folder(frame.sparkSession)
+        written = _write_observed(frame, self._own_folder, aggregates)
+        if outdated:
+            system, location = files.resolve(frame.sparkSession, outdated)
+            system.delete(location, True)
+        return written
+
+
+def _write(frame: DataFrame, path: str, read_as: StructType | None = None) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(read_as or frame.schema).parquet(path)
+
+
+def _write_observed(frame: DataFrame, path: str, aggregates: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return _write(frame.observe(observation, *named), path), observation.get
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -1,42 +1,44 @@
 """Labelled sparse vectors on disk, for learners outside this library."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from phenoloom.sources.versions import VersionedFolder, published_path
+from phenoloom.sources.exports import phenotype_folder
+from phenoloom.sources.files import folder_name
+from phenoloom.sources.versions import publish, published_path
 
 
 class TrainingSets:
-    """The examples of one or more phenotypes, with the index that gives their positions a meaning.
+    """Each phenotype's examples, with the index that gives their positions a meaning.
 
-    Both are written in one commit, so a reader never pairs new vectors with an old index.
+    All are written in one commit, so a reader never pairs new vectors with an old index.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
 
-    def write(self, examples: DataFrame, index: DataFrame) -> DataFrame:
-        """Replace the sets, and return the examples as read back, with ``features`` as a plain struct."""
-        both = examples.withColumn("part", F.lit("examples")).unionByName(
-            index.select("phenotype", "feature", "idx", F.lit("index").alias("part")), allowMissingColumns=True
-        )
-        written = VersionedFolder(self._spark, self._path).write(both.write.format("parquet").partitionBy("part"))
-        stored = self._spark.read.schema(both.schema).parquet(written)
+    def write(self, examples: DataFrame, indexes: DataFrame, phenotypes: Sequence[str]) -> DataFrame:
+        """Replace the sets, and return all examples as read back, with ``features`` as a plain struct."""
+        names = indexes.select("phenotype", "feature", "idx").withColumn("part", F.lit("index"))
+        both = examples.withColumn("part", F.lit("examples")).unionByName(names, allowMissingColumns=True)
+        stored = publish(both.withColumn("name", phenotype_folder(phenotypes)), self._path, ["name", "part"])
         return stored.where("part = 'examples'").select(*examples.columns)
 
     def examples(self, phenotype: str) -> DataFrame:
         """A phenotype's ``(patient_id, label, features)``, ready for any MLlib estimator."""
         columns = StructType.fromDDL("patient_id string, label int").add("features", VectorUDT())
-        return self._read("examples", phenotype, columns)
+        return self._read(phenotype, "examples", columns)
 
     def index(self, phenotype: str) -> DataFrame:
         """A phenotype's ``(feature, idx)``."""
-        return self._read("index", phenotype, StructType.fromDDL("feature string, idx int"))
+        return self._read(phenotype, "index", StructType.fromDDL("feature string, idx int"))
 
-    def _read(self, part: str, phenotype: str, columns: StructType) -> DataFrame:
-        schema = columns.add("phenotype", "string").add("part", "string")
-        stored = self._spark.read.schema(schema).parquet(published_path(self._spark, self._path))
-        return stored.where((F.col("part") == part) & (F.col("phenotype") == phenotype)).drop("phenotype", "part")
+    def _read(self, phenotype: str, part: str, columns: StructType) -> DataFrame:
+        reader = self._spark.read.schema(columns.add("name", "string").add("part", "string"))
+        wanted = (F.col("name") == folder_name(phenotype)) & (F.col("part") == part)
+        return reader.parquet(published_path(self._spark, self._path)).where(wanted).drop("name", "part")

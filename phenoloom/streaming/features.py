@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenoloom.operators.features import demographics
+from phenoloom.operators.joins import broadcast_if_small
 from phenoloom.sources.versions import KeyedTable
 from phenoloom.streaming.inbox import Inbox
 from phenoloom.streaming.job import StreamingJob, arriving_terms
@@ -57,7 +58,9 @@ class DemographicFeatures(StreamingJob):
         return inbox.stream("admissions").select("subject_id", "admittime")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(demographics(self._patients, batch), batch_id)
+        admitted = broadcast_if_small(batch.select("subject_id").distinct())
+        registrations = self._patients.join(admitted, "subject_id", "left_semi")
+        self._table.upsert(demographics(registrations, batch), batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()

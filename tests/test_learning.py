@@ -165,7 +165,7 @@ def test_patients_of_a_withheld_anchor_train_as_negatives(data):
     labelled = np.array([int("lung drug" in RECORDS[patient]) for patient in LUNG.patients])
     rest = labelled == 0
     auc = pairwise_auc(newton_fit(LUNG.x, labelled).probabilities(LUNG.x[rest]), LUNG.y[rest])
-    assert rows_of(validation.recover_withheld_anchor(data.features, data.dictionary)) == [
+    assert rows_of(validation.recover_withheld_anchor(data)) == [
         ("Lung", "lung code", labelled.sum(), LUNG.y[rest].sum(), pytest.approx(auc, abs=1e-3))
     ]
 

@@ -137,7 +137,7 @@ class TestAssociations:
     def test_identical_terms_are_exact_even_if_all_fingerprints_collide(self, table):
         holders = {"a": "12", "b": "13", "c": "12", "d": "13", "e": "23", "f": "13", "g": "1", "h": "123"}
         found = feature_audit.identical_terms(table(TERMS, pairs_of(holders)), patient_hash=lambda _: F.lit(0))
-        assert rows_of(found) == [("a", "a", 2, 2), ("b", "b", 3, 2), ("c", "a", 2, 2), ("d", "b", 3, 2), ("f", "b", 3, 2)]
+        assert rows_of(found) == sorted((term, group[0], len(group), 2) for group in ("ac", "bdf") for term in group)
 
 
 def test_the_anchor_cover_is_the_greedy_one(table):

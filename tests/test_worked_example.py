@@ -5,7 +5,7 @@ from pyspark.ml.linalg import SparseVector
 
 from phenoloom.operators import vectors
 from phenoloom.operators.cohorts import cohorts
-from phenoloom.operators.dictionary import select_phenotype
+from phenoloom.operators.dictionary import phenotype_names, select_phenotype
 from phenoloom.operators.features import feature_table
 from phenoloom.sources.csv_files import read_clinical_csv
 from phenoloom.sources.scratch import materialize
@@ -78,6 +78,7 @@ def test_written_examples_read_back_as_mllib_vectors(spark, features, dictionary
     sets.write(
         vectors.labelled_vectors(features, vocabulary, dictionary),
         vectors.phenotype_indexes(vocabulary, dictionary),
+        phenotype_names(dictionary),
     )
 
     names = ["008", "25000", "311", "4280", "Age", "Sex", "aspirin", "aspirin ", "ffp", "saline, flush", "v5861"]
