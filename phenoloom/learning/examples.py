@@ -11,7 +11,7 @@ from phenoloom.functions.numeric import indicator
 from phenoloom.functions.sparse import sparse_vector, with_vector_type
 from phenoloom.learning.sizing import MAX_DENSE_WEIGHTS, iteration_partitions
 from phenoloom.learning.specs import Fit
-from phenoloom.operators.cohorts import anchor_counts, anchor_hits, per_phenotype, phenotypes_by_patient
+from phenoloom.operators.cohorts import anchor_counts, anchor_hits, per_phenotype, with_phenotypes
 from phenoloom.operators.scoring import ModelSet, labelled_scores
 from phenoloom.operators.vectors import Vocabulary, build_vocabulary, indexed, patient_entries
 from phenoloom.sources.scratch import materialize, materialize_counted
@@ -27,19 +27,20 @@ class ClassCounts(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Stored features, their vocabulary, and one row per patient from which any phenotype's examples follow.
+    """Stored features, their vocabulary, and the patients' records from which any phenotype's examples follow.
 
-    The dictionary says what is hidden from each phenotype's models. A row of ``patients`` lists the
-    phenotypes that the patient is ``positive_for`` and those whose anchors are all that they have
-    (``emptied_by``). If the vocabulary is small enough, it also has the patient's vector of ``features``,
-    and a ``censored`` copy of it for each phenotype that hides some of them.
+    The dictionary says what is hidden from each phenotype's models. A row of ``records`` lists the phenotypes
+    that the patient is ``anchored_for`` and ``positive_for``, and those whose anchors are all that they have
+    (``emptied_by``). If the vocabulary is small enough, it also has the patient's vector of ``features``.
+    An anchored patient then has a further row ``censored_for`` each of their phenotypes, without its anchors,
+    while the other patients' single row serves all phenotypes.
     """
 
     features: DataFrame
     entries: int
     vocabulary: Vocabulary
     dictionary: DataFrame
-    patients: DataFrame
+    records: DataFrame
     labelled_by_anchors: bool = True
 
     @classmethod
@@ -48,16 +49,17 @@ class TrainingData:
         features, entries = materialize_counted(features)
         vocabulary = build_vocabulary(features)
         if vocabulary.size <= max_dense_weights:
-            patients = _patients_with_vectors(features, vocabulary, dictionary)
+            records = _records_with_vectors(features, vocabulary, dictionary)
         else:
-            patients = _patients_without_vectors(features, dictionary)
-        return cls(features, entries, vocabulary, dictionary, _store(patients, entries))
+            records = _records_without_vectors(features, dictionary)
+        labelled = records.withColumn("positive_for", F.col("anchored_for"))
+        return cls(features, entries, vocabulary, dictionary, _store(labelled, entries))
 
     def relabelled(self, members: DataFrame) -> Self:
         """The same examples, with the given ``(phenotype, patient_id)`` as the positives."""
-        positives = phenotypes_by_patient(members).withColumnRenamed("phenotypes", "positive_for")
-        patients = self.patients.drop("positive_for").join(positives, "patient_id", "left")
-        return replace(self, patients=_store(patients, self.entries), labelled_by_anchors=False)
+        labelled = with_phenotypes(self.records.drop("positive_for"), members)
+        records = _store(labelled.withColumnRenamed("phenotypes", "positive_for"), self.entries)
+        return replace(self, records=records, labelled_by_anchors=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -67,7 +69,12 @@ class TrainingData:
     @property
     def has_vectors(self) -> bool:
         """Whether each patient's features have been gathered into a vector."""
-        return "features" in self.patients.columns
+        return "features" in self.records.columns
+
+    @property
+    def patients(self) -> DataFrame:
+        """``(patient_id, positive_for, emptied_by)``, once for each patient."""
+        return self.records.where("censored_for IS NULL").select("patient_id", "positive_for", "emptied_by")
 
     @cached_property
     def counts(self) -> dict[str, ClassCounts]:
@@ -77,7 +84,7 @@ class TrainingData:
         exceptional = F.expr("array_union(ifnull(positive_for, array()), ifnull(emptied_by, array()))")
         everybody = self.patients.agg(F.count("*")).scalar()
         tallies = (
-            self.patients.select("patient_id", "positive_for", "emptied_by", F.explode(exceptional).alias("phenotype"))
+            self.patients.withColumn("phenotype", F.explode(exceptional))
             .unionByName(self.dictionary.select("phenotype"), allowMissingColumns=True)
             .groupBy("phenotype")
             .agg(F.count_if(positive), F.count_if(positive & _is_example(name)), everybody - F.count("patient_id"))
@@ -105,10 +112,12 @@ class TrainingData:
     def training_rows(self, fit: Fit) -> DataFrame:
         """A fit's ``(patient_id, label, row_weight)``, with the censored ``features`` if there are vectors."""
         name = F.lit(fit.phenotype)
-        columns = ["patient_id", _label(name).alias("label")]
+        rows = self.records.where(_is_example(name)).withColumn("label", _label(name))
         if self.has_vectors:
-            columns.append(F.coalesce(F.col("censored")[name], "features").alias("features"))
-        rows = self.patients.where(_is_example(name)).select(*columns)
+            own_copy = F.col("censored_for").eqNullSafe(F.when(F.array_contains("anchored_for", name), name))
+            rows = rows.where(own_copy).select("patient_id", "label", "features")
+        else:
+            rows = rows.select("patient_id", "label")
         chosen = rows if fit.trains_on is None else rows.where(fit.trains_on)
         return chosen.withColumn("row_weight", F.lit(1.0) if fit.row_weight is None else fit.row_weight)
 
@@ -130,39 +139,38 @@ def _is_example(phenotype: Column) -> Column:
     return indicator(F.array_contains("emptied_by", phenotype)) == 0
 
 
-def _patients_with_vectors(features: DataFrame, vocabulary: Vocabulary, dictionary: DataFrame) -> DataFrame:
-    def vector(entries: Column) -> Column:
-        return sparse_vector(F.lit(vocabulary.size), entries["idx"], entries["value"])
-
-    def visible(hidden: Column) -> Column:
-        return F.filter("entries", lambda entry: ~F.array_contains(hidden, entry["idx"]))
-
+def _records_with_vectors(features: DataFrame, vocabulary: Vocabulary, dictionary: DataFrame) -> DataFrame:
     anchors = per_phenotype(indexed(anchor_hits(features, dictionary), vocabulary), F.collect_list("idx"))
+    visible = F.expr("IF(hidden IS NULL, entries, filter(entries, entry -> NOT array_contains(hidden, entry.idx)))")
+    vector = sparse_vector(F.lit(vocabulary.size), F.col("visible.idx"), F.col("visible.value"))
     return (
         patient_entries(features, vocabulary)
         .join(anchors, "patient_id", "left")
-        .withColumn("visible", F.transform_values("anchors", lambda _, hidden: visible(hidden)))
-        .select(
-            "patient_id",
-            F.map_keys("anchors").alias("positive_for"),
-            F.expr("map_keys(map_filter(visible, (name, kept) -> size(kept) = 0)) AS emptied_by"),
-            vector(F.col("entries")).alias("features"),
-            F.transform_values("visible", lambda _, kept: vector(kept)).alias("censored"),
+        .selectExpr(
+            "*",
+            "map_keys(anchors) AS anchored_for",
+            "map_keys(map_filter(anchors, (name, held) -> size(held) = size(entries))) AS emptied_by",
         )
+        .withColumn("censored_for", F.explode_outer(F.expr("array_append(anchored_for, string(NULL))")))
+        .withColumn("hidden", F.expr("anchors[censored_for]"))
+        .withColumn("visible", visible)
+        .select("patient_id", "anchored_for", "emptied_by", "censored_for", vector.alias("features"))
     )
 
 
-def _patients_without_vectors(features: DataFrame, dictionary: DataFrame) -> DataFrame:
+def _records_without_vectors(features: DataFrame, dictionary: DataFrame) -> DataFrame:
     sizes = features.groupBy("patient_id").agg(F.count("*").alias("entries"))
     return sizes.join(anchor_counts(features, dictionary), "patient_id", "left").selectExpr(
         "patient_id",
-        "map_keys(anchors) AS positive_for",
-        "map_keys(map_filter(anchors, (name, hidden) -> hidden = entries)) AS emptied_by",
+        "map_keys(anchors) AS anchored_for",
+        "map_keys(map_filter(anchors, (name, held) -> held = entries)) AS emptied_by",
+        "string(NULL) AS censored_for",
     )
 
 
-def _store(patients: DataFrame, entries: int) -> DataFrame:
+def _store(records: DataFrame, entries: int) -> DataFrame:
     """Even partitions in a fixed order, so that fits are balanced and do not depend on the input's layout."""
-    partitions = iteration_partitions(entries, patients.sparkSession.sparkContext.defaultParallelism)
-    arranged = patients.repartition(partitions, "patient_id").sortWithinPartitions("patient_id")
+    partitions = iteration_partitions(entries, records.sparkSession.sparkContext.defaultParallelism)
+    keys = ["patient_id", "censored_for"]
+    arranged = records.repartition(partitions, *keys).sortWithinPartitions(*keys)
     return materialize(arranged, with_vector_type(arranged.schema))

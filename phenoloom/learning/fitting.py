@@ -71,6 +71,6 @@ def _solve(data: TrainingData, fit: Fit, partitions: int) -> Solution:
     if rows.isEmpty():
         return Solution(local_table(data.spark, [], "idx int, weight double"), intercept=0.0, objective=None)
     if data.has_vectors:
-        return mllib_solver.solve(rows.coalesce(partitions), fit.settings)
+        return mllib_solver.solve(rows, fit.settings, partitions)
     visible = censor(data.features, data.anchors_of(fit.phenotype))
     return join_solver.solve(rows, indexed(visible, data.vocabulary), fit.settings)

@@ -12,10 +12,12 @@ from phenoloom.learning.specs import Settings, Solution
 
 # Stands in for the infinite intercept of a one-class fit. It gives the same probabilities.
 _CERTAIN_MARGIN = 1000.0
+# Each partition yields a dense gradient; they are added up in a tree of about this width.
+_GRADIENTS_PER_TASK = 32
 
 
-def solve(rows: DataFrame, settings: Settings) -> Solution:
-    """Fit rows of ``(label, row_weight, features)``."""
+def solve(rows: DataFrame, settings: Settings, partitions: int) -> Solution:
+    """Fit rows of ``(label, row_weight, features)``, spread over at most this many partitions."""
     model = LogisticRegression(
         weightCol="row_weight",
         family="binomial",
@@ -23,7 +25,8 @@ def solve(rows: DataFrame, settings: Settings) -> Solution:
         fitIntercept=settings.fit_intercept,
         maxIter=settings.max_iter,
         tol=settings.tol,
-    ).fit(rows)
+        aggregationDepth=max(2, math.ceil(math.log(partitions, _GRADIENTS_PER_TASK))),
+    ).fit(rows.coalesce(partitions))
     intercept = model.intercept
     if math.isinf(intercept):
         intercept = math.copysign(_CERTAIN_MARGIN, intercept)

@@ -1,16 +1,15 @@
 """Evidence for editing the dictionary: what each anchor contributes, and which terms could join it."""
 
-from collections import Counter, defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phenoloom.operators.cohorts import cohorts, matched_anchors
 from phenoloom.operators.features import feature_support, patient_count
-from phenoloom.operators.joins import broadcast_if_small, lookup_join
+from phenoloom.operators.joins import broadcast_if_small, lookup_join, measured
 from phenoloom.operators.ordering import top_k
-from phenoloom.sources.scratch import materialize
-from phenoloom.sources.tables import local_table
+from phenoloom.sources.scratch import materialize, materialize_counted
 
 
 def coverage(events: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -33,14 +32,13 @@ def coverage(events: DataFrame, dictionary: DataFrame) -> DataFrame:
 def _cohort_term_counts(terms: DataFrame, support: DataFrame, dictionary: DataFrame) -> DataFrame:
     """For each phenotype and term: its patients ``in_cohort``, all its ``patients`` and the ``cohort_size``."""
     members = materialize(cohorts(terms, dictionary))
-    sizes = members.groupBy("phenotype").agg(F.count("*").alias("size"))
-    size_of = sizes.agg(F.map_from_entries(F.collect_list(F.struct("phenotype", "size")))).scalar()
+    sizes = members.groupBy("phenotype").agg(F.count("*").alias("cohort_size"))
     return (
         lookup_join(terms, members, "patient_id")
         .groupBy("phenotype", "feature")
         .agg(F.count("*").alias("in_cohort"))
+        .join(broadcast_if_small(measured(sizes)), "phenotype")
         .join(support, "feature")
-        .withColumn("cohort_size", F.element_at(size_of, F.col("phenotype")))
     )
 
 
@@ -67,78 +65,27 @@ def expand(terms: DataFrame, dictionary: DataFrame, steps: int = 5, one_in: int
     """Grow every anchor list by its purest candidate, ``steps`` times, relabelling in between.
 
     A candidate is held by one in ``one_in`` of the cohort and by somebody outside it. Its ``purity`` is the
-    share of its patients who are in the cohort. All phenotypes advance together, and only each step's
-    winners, one per phenotype, are collected.
+    share of its patients who are in the cohort. All phenotypes advance together, one pass per step.
     """
-    spark = terms.sparkSession
     terms = materialize(terms)
     support = materialize(feature_support(terms))
-    inside, added = F.col("in_cohort"), F.col("patients") - F.col("in_cohort")
-    chosen = []
+    anchors, additions = dictionary.select("phenotype", "anchor"), []
     for step in range(1, steps + 1):
-        grown = local_table(spark, [(row.phenotype, row.feature) for row in chosen], "p string, a string")
         eligible = (
-            _cohort_term_counts(terms, support, dictionary.select("phenotype", "anchor").union(grown))
-            .where((inside * one_in >= F.col("cohort_size")) & (added > 0))
-            .withColumn("purity", inside / F.col("patients"))
+            _cohort_term_counts(terms, support, anchors)
+            .where(f"in_cohort * {one_in} >= cohort_size AND patients > in_cohort")
+            .selectExpr(
+                "phenotype",
+                f"{step} AS round_no",
+                "feature",
+                "in_cohort / patients AS purity",
+                "patients - in_cohort AS added",
+                "cohort_size + patients - in_cohort AS cohort_size",
+            )
         )
-        winners = (
-            top_k(eligible, ["phenotype"], [F.desc("purity"), "feature"], 1)
-            .select("phenotype", F.lit(step), "feature", "purity", added, F.col("cohort_size") + added)
-            .collect()
-        )
-        if not winners:
-            break
-        chosen += winners
-    schema = "phenotype string, round_no int, feature string, purity double, added bigint, cohort_size bigint"
-    return local_table(spark, chosen, schema)
-
-
-def greedy_cover(events: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Order each phenotype's anchors by the patients that each adds, leaving out those that add none.
-
-    Choosing one anchor per pass would take as many passes as the longest list. Instead a whole order is
-    guessed, and one pass counts each anchor's patients by the anchor that covers them first under it. The
-    counts, whose number depends only on the dictionary, confirm the guess up to its first mistake and
-    suggest a better one. An order that suggests itself is exactly the greedy order.
-    """
-    spark = events.sparkSession
-    patterns = materialize(matched_anchors(events, dictionary).groupBy("phenotype", "matched").count())
-    guess: dict[str, list[str]] = {}
-    while True:
-        picks = {name: _greedy_picks(counts) for name, counts in _first_cover_counts(patterns, guess).items()}
-        suggestion = {name: [anchor for anchor, _ in steps] for name, steps in picks.items()}
-        if suggestion == guess:
+        winners, found = materialize_counted(top_k(eligible, ["phenotype"], [F.desc("purity"), "feature"], 1))
+        additions.append(winners.drop("rank"))
+        if not found:
             break
-        guess = suggestion
-    rows = [(name, step, *pick) for name, steps in picks.items() for step, pick in enumerate(steps, 1)]
-    ordered = local_table(spark, rows, "phenotype string, step int, anchor string, added bigint")
-    return ordered.withColumn("covered", F.sum("added").over(Window.partitionBy("phenotype").orderBy("step")))
-
-
-def _first_cover_counts(patterns: DataFrame, guess: dict[str, list[str]]) -> dict[str, dict[str, Counter]]:
-    """Patients by phenotype, by the anchor that covers them first, and by each anchor that they hold."""
-    orders = local_table(patterns.sparkSession, guess.items(), "phenotype string, guess array<string>")
-    first = F.coalesce(F.get(F.array_intersect("guess", "matched"), 0), F.get("matched", 0))
-    cells = (
-        patterns.join(broadcast_if_small(orders), "phenotype", "left")
-        .select("phenotype", "count", first.alias("first"), "matched")
-        .withColumn("anchor", F.explode("matched"))
-        .groupBy("phenotype", "first", "anchor")
-        .sum("count")
-    )
-    counts: dict[str, dict[str, Counter]] = defaultdict(lambda: defaultdict(Counter))
-    for phenotype, first_anchor, anchor, patients in cells.collect():
-        counts[phenotype][first_anchor][anchor] = patients
-    return counts
-
-
-def _greedy_picks(by_first_cover: dict[str, Counter]) -> list[tuple[str, int]]:
-    """Greedy ``(anchor, added)`` picks, supposing that an anchor covers just the patients filed under it."""
-    uncovered = sum(by_first_cover.values(), Counter())
-    picks = []
-    while uncovered:
-        anchor = min(uncovered, key=lambda name: (-uncovered[name], name))
-        picks.append((anchor, uncovered.pop(anchor)))
-        uncovered -= by_first_cover.get(anchor, Counter())
-    return picks
+        anchors = anchors.union(winners.select("phenotype", "feature"))
+    return reduce(DataFrame.union, additions)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from phenoloom.operators.components import connected_components
 from phenoloom.operators.cooccurrence import WIDE_RECORD, PairRule, frequent_pairs
 from phenoloom.operators.features import feature_support, patient_count
-from phenoloom.operators.joins import broadcast_if_small, lookup_join, shuffle_partitions
+from phenoloom.operators.joins import lookup_join, shuffle_partitions
 from phenoloom.operators.ordering import number_rows
 from phenoloom.sources.scratch import materialize, materialize_counted
 
@@ -79,7 +79,7 @@ def frequent_sets(terms: DataFrame, min_patients: int = 5, one_in: int = 200) ->
     )
     levels = []
     while True:
-        holders = projections.select("items", F.explode("later").alias("item"))
+        holders = projections.select("items", F.explode_outer("later").alias("item"))
         counted = holders.groupBy("items", "item").agg(F.count("*").alias("patients"))
         level, found = materialize_counted(counted.where(frequent))
         levels.append(level)
@@ -87,7 +87,7 @@ def frequent_sets(terms: DataFrame, min_patients: int = 5, one_in: int = 200) ->
         if found <= len(levels) + 1:
             break
         viable = level.groupBy("items").agg(F.sort_array(F.collect_list("item")).alias("viable"))
-        narrowed = projections.join(broadcast_if_small(viable.where("size(viable) > 1")), "items")
+        narrowed = lookup_join(projections, viable.where("size(viable) > 1"), "items")
         projections = materialize(_extend(narrowed.withColumn("later", F.array_intersect("viable", "later"))))
     names = common.agg(F.sort_array(F.collect_list("feature"))).scalar()
     return (

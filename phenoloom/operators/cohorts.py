@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 from phenoloom.functions.numeric import indicator
 from phenoloom.operators.dictionary import anchor_features, each_phenotype
 from phenoloom.operators.features import patient_count
-from phenoloom.operators.joins import broadcast_if_small, lookup_join
+from phenoloom.operators.joins import lookup_join
 
 
 def anchor_hits(rows: DataFrame, dictionary: DataFrame, how: str = "inner") -> DataFrame:
     """The rows whose ``feature`` is an anchor, once for each ``phenotype`` that has it."""
-    anchors = anchor_features(dictionary)
-    if rows.isStreaming:
-        return rows.join(broadcast_if_small(anchors), "feature", how)
-    return lookup_join(rows, anchors, "feature", how)
+    return lookup_join(rows, anchor_features(dictionary), "feature", how)
 
 
 def censor(features: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -44,11 +44,7 @@ def frequent_pairs(terms: DataFrame, rule: PairRule, wide_record: int = WIDE_REC
         .where(F.col("patients") >= rule.min_patients)
         .withColumn("id", F.monotonically_increasing_id())
     )
-    holdings = (
-        lookup_join(terms, catalog.withColumnRenamed("side", "catalog_side"), "feature")
-        .where("side = catalog_side")
-        .select("patient_id", "id", "patients", "side")
-    )
+    holdings = lookup_join(terms, catalog, ["feature", "side"]).drop("feature")
     widths = holdings.groupBy("patient_id").agg(F.count("*").alias("width"))
     wide_patients = materialize(widths.where(F.col("width") > wide_record))
     wide = _mark_set_aside(materialize(lookup_join(holdings, wide_patients, "patient_id")), rule)

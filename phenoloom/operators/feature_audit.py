@@ -84,9 +84,9 @@ def _compare(terms: DataFrame, fingerprints: DataFrame) -> DataFrame:
     )
     suspects = materialize(lookup_join(fingerprints, groups, "fingerprint"))
     held = lookup_join(terms, suspects, "feature")
-    model = held.where("feature = representative").select("representative", "patient_id", F.lit(1).alias("both"))
+    earliest = held.where("feature = representative").selectExpr("representative", "patient_id", "1 AS both")
     return (
-        held.join(model, ["representative", "patient_id"], "left")
+        lookup_join(held, materialize(earliest), ["representative", "patient_id"], "left")
         .groupBy(*suspects.columns)
         .agg((F.count("both") == F.count("*")).alias("same"))
     )

@@ -1,5 +1,7 @@
 """Joins that stay balanced whatever the size of the lookup side and the skew of the keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,13 @@ _HOT_KEY_SAMPLE = 0.01
 _LANES_PER_PARTITION = 8
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """Spark's size for a frame: that of the files for a scan, and a generous one for joins and groups."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def is_small(frame: DataFrame) -> bool:
-    """Whether a frame may be broadcast. Asking runs no job."""
-    return estimated_bytes(frame) <= BROADCAST_LIMIT_BYTES
+    """Whether a frame may be broadcast. Asking runs no job.
+
+    A scan is judged by the size of its files. Spark assumes that filters and groups keep every row and that
+    joins multiply them, so a derived frame passes only if what it comes from is small.
+    """
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -37,24 +38,29 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values that fill ``HOT_KEY_SHARE`` of a sample, of which there are ``1 / HOT_KEY_SHARE`` at most."""
-    sample = rows.select(key).sample(_HOT_KEY_SAMPLE, seed=0).dropna()
-    hot = sample.groupBy(key).count().where(F.col("count") >= sample.agg(F.count("*")).scalar() * HOT_KEY_SHARE)
-    return [row[key] for row in hot.collect()]
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, where one key may hold any share, to a lookup that has few rows per key.
 
-    A small lookup is broadcast. Otherwise the rows of hot keys are dealt over all partitions, and only
-    those keys' lookup rows are copied to each. Which keys count as hot affects balance, never the result.
-    ``rows`` is then read twice, so it should be a scan. ``how`` is ``inner`` or one of the left joins.
+    A small lookup is broadcast. Otherwise the rows of hot keys are dealt into lanes across all partitions,
+    and only those keys' lookup rows are copied to each lane. Which keys count as hot affects balance, never
+    the result. Finding them reads ``rows`` once more, so it should be cheap to compute.
+    ``how`` is ``inner`` or one of the left joins.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     if is_small(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    is_hot = F.col(key).isin(hot_keys(rows, key))
+        return rows.join(F.broadcast(lookup), keys, how)
+    if rows.isStreaming:
+        return rows.join(lookup, keys, how)
+    is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys))
     lanes = F.when(is_hot, _LANES_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
+    # The partition id spreads even identical rows, and is the same when a lost task is run again.
     salted = rows.withColumn("lane", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes))
     copies = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return salted.join(copies, [key, "lane"], how).drop("lane")
+    return salted.join(copies, [*keys, "lane"], how).drop("lane")
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that fill ``HOT_KEY_SHARE`` of a sample: ``1 / HOT_KEY_SHARE`` numbers at most."""
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
+    enough = sample.agg(F.count("*")).scalar() * HOT_KEY_SHARE
+    return [row.key for row in sample.groupBy("key").count().where(F.col("count") >= enough).collect()]

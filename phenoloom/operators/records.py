@@ -35,7 +35,8 @@ def term_events(diagnoses: DataFrame, prescriptions: DataFrame) -> DataFrame:
 
 def _terms(table: DataFrame, source: str, name: str) -> DataFrame:
     named = table.where(F.isnotnull(source)).withColumnsRenamed({"subject_id": "patient_id", source: name})
-    return named.withColumn(name, F.lower(name))
+    # The coalesce changes no value. It tells Spark that none is null, or joins would lower each term twice.
+    return named.withColumn(name, F.coalesce(F.lower(name), F.lit("")))
 
 
 def patient_admissions(patients: DataFrame, admissions: DataFrame) -> DataFrame:

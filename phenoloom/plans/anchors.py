@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenoloom.operators import anchor_curation, code_matching
+from phenoloom.operators.anchor_cover import greedy_cover
 from phenoloom.operators.cohorts import anchor_hits, cohorts, movements
 from phenoloom.operators.dictionary import apply_edits, check_dictionary
 from phenoloom.plans.inputs import Inputs
@@ -74,4 +75,4 @@ def anchor_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
 def minimal_anchor_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short list of anchors that still covers each cohort, ordered by the patients that each adds."""
     inputs = Inputs(spark, data_dir)
-    return anchor_curation.greedy_cover(inputs.events, inputs.dictionary)
+    return greedy_cover(inputs.events, inputs.dictionary)

@@ -47,17 +47,19 @@ def parse_feature_lines(lines: DataFrame) -> DataFrame:
     A ``short`` line, with under three fields, stands for a placeholder patient and feature of value 0.
     A ``bad_value`` line has a null value. The others are ``ok``; fields after the third are ignored.
     """
-    fields = F.col("fields")
-    short = F.size(fields) < 3
-    parsed = lines.withColumn("fields", line_fields("line_text")).withColumns(
-        {
-            "patient_id": F.when(short, MISSING_NAME).otherwise(F.get(fields, 0)),
-            "feature": F.when(short, MISSING_NAME).otherwise(F.get(fields, 1)),
-            "value": F.when(short, 0.0).otherwise(decimal_number(F.get(fields, 2))),
-        }
+    short = F.size("fields") < 3
+    parts = F.struct(
+        F.when(short, "short").when(F.isnull("number"), "bad_value").otherwise("ok").alias("status"),
+        F.when(short, MISSING_NAME).otherwise(F.get("fields", 0)).alias("patient_id"),
+        F.when(short, MISSING_NAME).otherwise(F.get("fields", 1)).alias("feature"),
+        F.when(short, 0.0).otherwise(F.col("number")).alias("value"),
+    )
+    return (
+        lines.withColumn("fields", line_fields("line_text"))
+        .withColumn("number", decimal_number(F.get("fields", 2)))
+        # Filters stop at a generator. Pushed further down, each would parse the line several times over.
+        .select(*lines.columns, F.inline(F.array(parts)))
     )
-    status = F.when(short, "short").when(F.isnull("value"), "bad_value").otherwise("ok")
-    return parsed.select(*lines.columns, status.alias("status"), "patient_id", "feature", "value")
 
 
 def quarantine_bad_values(parsed: DataFrame, path: str) -> DataFrame:

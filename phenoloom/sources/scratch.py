@@ -4,7 +4,6 @@ A written table cuts lineage and outlives any executor. It also has a known size
 choose between a broadcast and a shuffle on evidence.
 """
 
-import functools
 import tempfile
 import uuid
 from typing import Any
@@ -17,10 +16,16 @@ from phenoloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"phenoloom-{uuid.uuid4().hex}"
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path that nothing uses yet. What is written there is removed when the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{uuid.uuid4().hex}"
+    folder = f"{_shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"
+    system, location = files.resolve(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return f"{folder}/{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, read_as: StructType | None = None) -> DataFrame:
@@ -75,12 +80,3 @@ def _shared_folder(spark: SparkSession) -> str:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="phenoloom-"))
     return context.getCheckpointDir()
-
-
-@functools.lru_cache(maxsize=16)
-def _application_folder(spark: SparkSession, shared: str) -> str:
-    folder = f"{shared.rstrip('/')}/phenoloom-{uuid.uuid4().hex}"
-    system, location = files.resolve(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenoloom.concurrency import run_concurrently
+from phenoloom.functions.numeric import indicator
 from phenoloom.sources import files
 from phenoloom.sources.tables import SCHEMAS
 from phenoloom.sources.versions import VersionedFolder, published_path
@@ -30,7 +31,7 @@ class Inbox:
     def replay(
         self, tables: Mapping[str, DataFrame], catch_up: Callable[[], None], deliveries: int = DELIVERIES
     ) -> None:
-        """Deliver stored rows in equal spans of ``received_at``, calling ``catch_up`` after each span.
+        """Deliver stored rows in spans of ``received_at`` of similar size, calling ``catch_up`` after each.
 
         This backfills a stream in the order in which its rows first came. After a stop it goes on with
         the deliveries that are still outstanding.
@@ -52,10 +53,10 @@ class Inbox:
         unstaged = [name for name in tables if not self._staging(name).current()]
         if not unstaged:
             return
-        moment = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at)").alias("moment")
-        moments = reduce(DataFrame.union, (table.select(moment) for table in tables.values()))
-        first, last = moments.agg(F.min("moment"), F.max("moment")).fillna(0).first()
-        delivery = F.width_bucket(moment, F.lit(first), F.lit(last + 1), deliveries) - 1
+        moment = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
+        moments = reduce(DataFrame.union, (table.select(moment.alias("moment")) for table in tables.values()))
+        ends = moments.approxQuantile("moment", [(number + 1) / deliveries for number in range(deliveries)], 0.01)
+        delivery = sum((indicator(moment > end) for end in ends[:-1]), F.lit(0))
 
         def stage(name: str) -> None:
             spans = tables[name].withColumn("delivery", delivery)

@@ -9,7 +9,8 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from phenoloom.operators import anchor_curation, associations, feature_audit, joins, metrics, scoring, timeline
+from phenoloom.operators import associations, feature_audit, joins, metrics, scoring, timeline
+from phenoloom.operators.anchor_cover import greedy_cover
 from phenoloom.operators.components import connected_components
 from phenoloom.operators.ordering import number_rows, running_totals
 from phenoloom.operators.report import strongest_weights
@@ -151,7 +152,7 @@ def test_the_anchor_cover_is_the_greedy_one(table):
         while added := len(holders[best := max(sorted(holders), key=lambda a: len(holders[a] - covered))] - covered):
             covered, step = covered | holders[best], step + 1
             expected.append((name, step, best, added, len(covered)))
-    found = anchor_curation.greedy_cover(table(TERMS, pairs), table("phenotype string, anchor string", entries))
+    found = greedy_cover(table(TERMS, pairs), table("phenotype string, anchor string", entries))
     assert rows_of(found) == expected
 
 
