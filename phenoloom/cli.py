@@ -29,6 +29,7 @@ _JOB_MODULES = (ingest, features, feature_analysis, anchors, cohorts, examples,
 _JOB_OPTIONS = {
     "output_dir": "where the job keeps the files that it writes",
     "phenotype": "the exact name, for a job about one phenotype",
+    "models_dir": "models saved by fit_and_save_models, to predict with in place of the imported ones",
     "dictionary_path": "a dictionary file to check in place of the folder's anchors table",
 }
 

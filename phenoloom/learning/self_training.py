@@ -1,14 +1,16 @@
 """Growing cohorts with the patients whom their own models recognise."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phenoloom.functions.numeric import probability
 from phenoloom.learning.examples import TrainingData
 from phenoloom.learning.fitting import fit_models
 from phenoloom.learning.specs import PENALIZED, Fit
 from phenoloom.learning.validation import MIN_CLASS_SIZE
 from phenoloom.operators.cohorts import cohorts
+from phenoloom.operators.scoring import with_predictions
 from phenoloom.sources.scratch import materialize
 
 
@@ -29,14 +31,18 @@ def self_train(
     members = anchored.withColumns({"added_in_pass": F.lit(0), "probability": F.lit(None).cast("double")})
     growing, settled = data.trainable(each_class), []
     for number in range(1, max_passes + 1):
-        scores = data.scores(fit_models(data, [Fit(name, PENALIZED) for name in growing]))
-        confident = scores.withColumns({"added_in_pass": F.lit(number), "probability": probability("margin")})
-        recruits = materialize(confident.where(f"label = 0 AND probability >= {confidence}").select(*members.columns))
-        members = members.union(recruits)
-        growth = dict(recruits.groupBy("phenotype").count().collect())
-        settled += [name for name in growing if growth.get(name, 0) <= settled_growth * data.counts[name].positives]
+        recruits = _confident_negatives(data, growing, confidence)
+        members = members.unionByName(recruits.withColumn("added_in_pass", F.lit(number)))
+        growth = Counter(dict(recruits.groupBy("phenotype").count().collect()))
+        settled += [name for name in growing if growth[name] <= settled_growth * data.counts[name].positives]
         growing = [name for name in growing if name not in settled]
         if not growing or number == max_passes:
             break
         data = data.relabelled(members)
     return members.withColumn("settled", F.col("phenotype").isin(settled))
+
+
+def _confident_negatives(data: TrainingData, phenotypes: list[str], confidence: float) -> DataFrame:
+    scores = data.scores(fit_models(data, [Fit(name, PENALIZED) for name in phenotypes]))
+    negatives = with_predictions(scores.where("label = 0")).select("phenotype", "patient_id", "probability")
+    return materialize(negatives.where(F.col("probability") >= confidence))

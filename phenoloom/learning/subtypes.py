@@ -77,29 +77,39 @@ def _propose(vectors: DataFrame, entries: int, k: int, seed: int) -> DataFrame:
 
 def _measure(vectors: DataFrame, groups: DataFrame, k: int) -> tuple[DataFrame, list[int], int]:
     """Each patient's ``distance`` and ``nearest`` subtype; the subtypes' sizes; and how many are misplaced."""
-    subtypes = range(k)
-    groups, counted = materialize_with(groups, sizes=F.array(*(F.count_if(F.col("subtype") == s) for s in subtypes)))
+    members = [F.count_if(F.col("subtype") == subtype) for subtype in range(k)]
+    groups, counted = materialize_with(groups, sizes=F.array(*members))
     sizes = list(counted["sizes"])
-    coordinates = [F.expr(f"try_divide(sum(IF(subtype = {s}, value, 0)), {sizes[s]}) AS mean{s}") for s in subtypes]
-    means, norms = materialize_with(
-        lookup_join(vectors, groups, "patient_id").groupBy("feature").agg(*coordinates),
-        squared=F.array(*(F.expr(f"sum(mean{s} * mean{s})") for s in subtypes)),
-    )
-    distances = [F.abs(1 - 2 * F.expr(f"sum(value * mean{s})") + F.lit(norms["squared"][s])) for s in subtypes]
     least = F.array_min("distances")
-    nearest = F.when(least < F.col("distance") - _SAME_DISTANCE, F.array_position("distances", least) - 1)
+    nearer = F.when(least < F.col("distance") - _SAME_DISTANCE, F.array_position("distances", least) - 1)
     measured, outcome = materialize_with(
-        lookup_join(vectors, means, "feature")
-        .groupBy("patient_id")
-        .agg(F.count("*").alias("terms"), F.array(*distances).alias("distances"))
+        _distances_to_means(vectors, groups, sizes)
         .join(groups, "patient_id")
         .withColumn("distance", F.get("distances", "subtype"))
-        .withColumn("nearest", F.coalesce(nearest.cast("int"), "subtype")),
+        .withColumn("nearest", F.coalesce(nearer.cast("int"), "subtype")),
         misplaced=F.expr("count_if(nearest != subtype)"),
     )
     return measured, sizes, outcome["misplaced"]
 
 
+def _distances_to_means(vectors: DataFrame, groups: DataFrame, sizes: list[int]) -> DataFrame:
+    """Each patient's squared ``distances`` to the subtypes' means; null for a subtype without members."""
+    coordinates = {
+        f"mean{subtype}": F.expr(f"try_divide(sum(IF(subtype = {subtype}, value, 0)), {size})")
+        for subtype, size in enumerate(sizes)
+    }
+    means, squared_norms = materialize_with(
+        lookup_join(vectors, groups, "patient_id")
+        .groupBy("feature")
+        .agg(*(coordinate.alias(mean) for mean, coordinate in coordinates.items())),
+        **{mean: F.expr(f"sum({mean} * {mean})") for mean in coordinates},
+    )
+    # For a vector of length 1, the squared distance to a mean is 1 - 2 * (vector . mean) + (mean . mean).
+    distances = [F.abs(F.expr(f"1 - 2 * sum(value * {mean})") + F.lit(squared_norms[mean])) for mean in coordinates]
+    by_patient = lookup_join(vectors, means, "feature").groupBy("patient_id")
+    return by_patient.agg(F.count("*").alias("terms"), F.array(*distances).alias("distances"))
+
+
 def _outlier(measured: DataFrame) -> str | None:
     """The patient farthest from their mean, who can found an unused subtype; ``None`` if all lie on theirs."""
     apart = measured.where(F.col("distance") > _SAME_DISTANCE)

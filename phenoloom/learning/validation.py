@@ -11,7 +11,7 @@ from phenoloom.learning.examples import ClassCounts, TrainingData
 from phenoloom.learning.fitting import fit_models
 from phenoloom.learning.specs import PENALIZED, Fit
 from phenoloom.operators.cohorts import anchor_hits, cohorts
-from phenoloom.operators.joins import broadcast_if_small
+from phenoloom.operators.joins import broadcast_if_small, lookup_join
 from phenoloom.operators.metrics import hard_auc, roc_auc
 from phenoloom.operators.ordering import top_k
 from phenoloom.operators.scoring import labelled_scores
@@ -92,6 +92,13 @@ def validate_externally(data: TrainingData, external: DataFrame, each_class: int
     )
 
 
+def validate_on_newcomers(data: TrainingData, later: DataFrame, each_class: int = MIN_CLASS_SIZE) -> DataFrame:
+    """Fit on all examples, and take the ROC area on those patients of a later feature table who are new."""
+    newcomers = lookup_join(materialize(later), data.patients.select("patient_id"), "patient_id", "left_anti")
+    names = {"external_examples": "later_examples", "external_positives": "later_positives"}
+    return validate_externally(data, newcomers, each_class).withColumnsRenamed(names)
+
+
 def recover_withheld_anchor(data: TrainingData, min_positives: int = MIN_CLASS_SIZE) -> DataFrame:
     """Label without each phenotype's commonest anchor, and see whether its patients still score high.
 

@@ -1,6 +1,6 @@
 """Weak labels: a phenotype's *cohort* is the patients who have one of its anchors."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phenoloom.functions.numeric import indicator
@@ -93,26 +93,16 @@ def overlap(events: DataFrame, dictionary: DataFrame) -> DataFrame:
     and not of patients.
     """
     combinations = phenotypes_by_patient(anchor_hits(events, dictionary)).groupBy("phenotypes").count()
-    together = (
-        combinations.withColumn("phenotype_a", F.explode("phenotypes"))
-        .withColumn("other", F.explode(F.filter("phenotypes", lambda name: name >= F.col("phenotype_a"))))
-        .groupBy("phenotype_a", "other")
-        .agg(F.sum("count").alias("shared"))
-        .groupBy("phenotype_a")
-        .agg(F.map_from_entries(F.collect_list(F.struct("other", "shared"))).alias("shared_with"))
-        .withColumn("size_a", F.col("shared_with")[F.col("phenotype_a")])
-    )
-    sizes = together.agg(F.collect_list(F.struct("phenotype_a", "size_a"))).scalar()
-    size_a, size_b, shared = F.col("size_a"), F.col("size_b"), F.col("shared")
+    # No cohort shares more patients with another than with itself.
+    size_b = F.max("shared").over(Window.partitionBy("phenotype_b"))
     return (
-        together.select("*", F.inline(sizes).alias("phenotype_b", "size_b"))
-        .where("phenotype_a < phenotype_b")
-        .withColumn("shared", F.zeroifnull(F.col("shared_with")[F.col("phenotype_b")]))
-        .select(
-            *("phenotype_a", "phenotype_b", "size_a", "size_b", "shared"),
-            (shared / (size_a + size_b - shared)).alias("jaccard"),
-            (shared.cast("double") * patient_count(events) / (size_a.cast("double") * size_b)).alias("lift"),
-        )
+        labels(combinations.withColumn("phenotype_a", F.explode("phenotypes")), dictionary)
+        .groupBy("phenotype_a", F.col("phenotype").alias("phenotype_b"))
+        .agg(F.expr("sum(count) AS size_a"), F.expr("sum(label * count) AS shared"))
+        .select("phenotype_a", "phenotype_b", "size_a", size_b.alias("size_b"), "shared")
+        .where("phenotype_a < phenotype_b AND size_b > 0")
+        .withColumn("jaccard", F.expr("shared / (size_a + size_b - shared)"))
+        .withColumn("lift", F.expr("double(shared)") * patient_count(events) / F.expr("double(size_a) * size_b"))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from phenoloom.functions.numeric import probability
 from phenoloom.operators.joins import lookup_join
-from phenoloom.operators.ordering import running_totals
+from phenoloom.operators.ordering import running_totals, top_k
 from phenoloom.sources.scratch import materialize
 
 BY_PHENOTYPE = ("phenotype",)
@@ -84,18 +84,54 @@ def roc_auc(scores: DataFrame, by: Sequence[str] = BY_PHENOTYPE) -> DataFrame:
     )
 
 
+def _at_least(scores: DataFrame) -> DataFrame:
+    """The margin histogram, with the positives ``tp`` and negatives ``fp`` that reach each margin."""
+    histogram = materialize(_margin_histogram(scores, BY_PHENOTYPE))
+    amounts = {"tp": F.col("positives"), "fp": F.col("negatives")}
+    return running_totals(histogram, BY_PHENOTYPE, -_band(), [F.desc("margin")], amounts)
+
+
 def curve(scores: DataFrame) -> DataFrame:
     """Each phenotype's ROC and precision-recall point at every distinct margin."""
-    amounts = {"tp": F.col("positives"), "fp": F.col("negatives")}
-    histogram = materialize(_margin_histogram(scores, BY_PHENOTYPE))
-    return running_totals(histogram, BY_PHENOTYPE, -_band(), [F.desc("margin")], amounts).select(
+    return _at_least(scores).selectExpr(
         "phenotype",
-        F.col("margin").cast("decimal(20, 6)").alias("threshold"),
+        "CAST(margin AS decimal(20, 6)) AS threshold",
         "tp",
         "fp",
-        F.try_divide("tp", "tp_total").alias("sensitivity"),
-        F.try_divide("fp", "fp_total").alias("false_positive_rate"),
-        F.expr("tp / (tp + fp) AS ppv"),
+        "try_divide(tp, tp_total) AS sensitivity",
+        "try_divide(fp, fp_total) AS false_positive_rate",
+        "tp / (tp + fp) AS ppv",
+    )
+
+
+def best_cutoffs(points: DataFrame, min_ppv: float) -> DataFrame:
+    """Each phenotype's point of a :func:`curve` that finds the most positives at a ``ppv`` of ``min_ppv`` or more."""
+    precise = points.where(F.col("ppv") >= min_ppv)
+    return top_k(precise, BY_PHENOTYPE, [F.desc("tp"), "fp"], 1).drop("rank")
+
+
+def auc_with_error(scores: DataFrame) -> DataFrame:
+    """Each phenotype's ROC area and its ``standard_error`` (DeLong, DeLong and Clarke-Pearson, 1988).
+
+    A patient's *placement* is the share of the other class that they are correctly ordered against. The
+    area is either class's mean placement, and its variance is the sum of the variances of those two means.
+    """
+    placed = _at_least(scores).withColumns(
+        {
+            "of_positive": F.expr("1 - try_divide(fp - negatives / 2, fp_total)"),
+            "of_negative": F.expr("try_divide(tp - positives / 2, tp_total)"),
+        }
+    )
+
+    def variance_of_mean(placement: str, count: str) -> Column:
+        size, total = F.sum(count), F.expr(f"sum({count} * {placement})")
+        spread = F.expr(f"sum({count} * {placement} * {placement})") - F.try_divide(total * total, size)
+        return F.try_divide(F.try_divide(F.abs(spread), size - 1), size)
+
+    variance = variance_of_mean("of_positive", "positives") + variance_of_mean("of_negative", "negatives")
+    return placed.groupBy("phenotype").agg(
+        F.expr("try_divide(sum(positives * of_positive), sum(positives)) AS auc"),
+        F.sqrt(variance).alias("standard_error"),
     )
 
 

@@ -79,48 +79,50 @@ def score(features: DataFrame, model_set: ModelSet) -> DataFrame:
 
 
 def _score_panel(features: DataFrame, model_set: ModelSet, panel: dict[int, Model]) -> DataFrame:
-    phenotypes = sorted({model.phenotype for model in panel.values()})
-    bit = F.array_position(F.lit(phenotypes), F.col("phenotype")).cast("int")
-    hidden = model_set.hidden.withColumn("bit", bit).where("bit > 0").select("feature", "bit")
-    by_feature = (
-        model_set.weights.where(F.col("model").between(min(panel), max(panel)))
-        .select("feature", "model", "weight")
-        .unionByName(hidden, allowMissingColumns=True)
-        .groupBy("feature")
-        .agg(
-            F.expr("bit_or(shiftleft(1L, bit)) AS hidden_from"),
-            *(F.expr(f"sum(weight) FILTER (WHERE model = {number}) AS w{number}") for number in panel),
-        )
-    )
+    """Score consecutive models in one pass. A mask has a bit for each, which models of one phenotype share."""
+    phenotypes = [model.phenotype for model in panel.values()]
+    bit = (F.array_position(F.lit(phenotypes), F.col("phenotype")) - 1).cast("int")
     sums = [
-        f"sum(IF(getbit(hidden_from, {phenotypes.index(model.phenotype) + 1}) = 1, 0, w{number} * value))"
+        f"sum(IF(getbit(hidden_from, {phenotypes.index(model.phenotype)}) = 1, 0, weight{number} * value))"
         for number, model in panel.items()
     ]
     by_patient = (
-        lookup_join(features, measured(by_feature), "feature", "left")
+        lookup_join(features, measured(_weights_by_feature(model_set, list(panel), bit)), "feature", "left")
         .fillna(0, subset="hidden_from")
         .groupBy("patient_id")
         .agg(
-            F.bit_or("hidden_from").alias("some_hidden"),
-            F.bit_and("hidden_from").alias("all_hidden"),
+            F.expr("bit_or(hidden_from) AS some_hidden"),
+            F.expr("bit_and(hidden_from) AS all_hidden"),
             F.expr(f"array({', '.join(sums)}) AS totals"),
         )
     )
-
-    def of_model(values: list) -> Column:
-        return F.get(F.lit(values), "slot")
-
-    intercept = of_model([model.intercept for model in panel.values()])
+    intercept = F.get(F.lit([model.intercept for model in panel.values()]), "slot")
     return (
-        by_patient.select("*", F.posexplode("totals").alias("slot", "total"))
-        .withColumn("phenotype", of_model([model.phenotype for model in panel.values()]))
-        .select(
+        by_patient.selectExpr("*", "posexplode(totals) AS (slot, total)")
+        .withColumn("phenotype", F.get(F.lit(phenotypes), "slot"))
+        .withColumns({"bit": bit, "margin": as_margin(F.zeroifnull("total") + intercept)})
+        .selectExpr(
             "patient_id",
-            (F.col("slot") + min(panel)).alias("model"),
+            f"slot + {min(panel)} AS model",
             "phenotype",
-            as_margin(F.zeroifnull("total") + intercept).alias("margin"),
-            (F.getbit("some_hidden", bit) == 1).alias("anchored"),
-            (F.getbit("all_hidden", bit) == 0).alias("is_example"),
+            "margin",
+            "getbit(some_hidden, bit) = 1 AS anchored",
+            "getbit(all_hidden, bit) = 0 AS is_example",
+        )
+    )
+
+
+def _weights_by_feature(model_set: ModelSet, numbers: list[int], bit: Column) -> DataFrame:
+    """One row per feature, with a column for each model's weight and the mask of those it is ``hidden_from``."""
+    hidden = model_set.hidden.select("feature", bit.alias("bit")).where("bit >= 0")
+    return (
+        model_set.weights.where(F.col("model").isin(numbers))
+        .select("feature", "model", "weight")
+        .unionByName(hidden, allowMissingColumns=True)
+        .groupBy("feature")
+        .agg(
+            F.expr("bit_or(shiftleft(1L, bit)) AS hidden_from"),
+            *(F.expr(f"sum(weight) FILTER (WHERE model = {number}) AS weight{number}") for number in numbers),
         )
     )
 

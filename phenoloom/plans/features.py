@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenoloom.operators.features import (
@@ -17,7 +17,6 @@ from phenoloom.plans.inputs import Inputs
 from phenoloom.sources import feature_text
 from phenoloom.sources.feature_store import FeatureStore
 from phenoloom.sources.scratch import scratch_folder
-from phenoloom.sources.tables import ClinicalTables
 
 
 def diagnosis_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +62,10 @@ def feature_store_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, new_since: date = date(2024, 7, 1)
 ) -> DataFrame:
     """Merge the records received since a day into the store of the older ones, and show what changed."""
-    tables = Inputs(spark, data_dir).clinical
-    is_new = F.col("received_at") >= F.lit(new_since.isoformat()).cast("timestamp_ntz")
-
-    def features_of(received: Column) -> DataFrame:
-        return feature_table(ClinicalTables(tables.patients, *(table.where(received) for table in tables[1:])))
-
+    older, newer = Inputs(spark, data_dir).clinical.split_at(new_since)
     store = FeatureStore(spark, output_dir or scratch_folder(spark))
-    store.ensure(lambda: features_of(~is_new))
-    return store.merge(features_of(is_new))
+    store.ensure(lambda: feature_table(older))
+    return store.merge(feature_table(newer))
 
 
 def feature_text_export(

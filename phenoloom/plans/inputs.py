@@ -11,6 +11,7 @@ from phenoloom.operators.features import demographics, feature_table, patient_te
 from phenoloom.operators.records import term_events
 from phenoloom.operators.scoring import ModelSet, imported_models, labelled_scores
 from phenoloom.sources.feature_text import parse_feature_lines
+from phenoloom.sources.model_store import ModelStore
 from phenoloom.sources.tables import ClinicalTables, read_clinical_tables, read_table
 
 # The phenotype that jobs for a single phenotype take unless they are given another.
@@ -23,6 +24,7 @@ class Inputs:
 
     spark: SparkSession
     data_dir: str
+    models_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """One raw table."""
@@ -75,7 +77,9 @@ class Inputs:
 
     @cached_property
     def saved_models(self) -> ModelSet:
-        """The models that were supplied from outside."""
+        """The models in ``models_dir``, or else those that were supplied from outside."""
+        if self.models_dir:
+            return imported_models(ModelStore(self.spark, self.models_dir).load_all(), self.dictionary)
         return imported_models(self.table("imported_weights"), self.dictionary)
 
     @cached_property

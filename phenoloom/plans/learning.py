@@ -1,6 +1,7 @@
 """Jobs that fit phenotype models."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from phenoloom.learning.examples import TrainingData
 from phenoloom.learning.fitting import fit_missing_models, fit_models
 from phenoloom.learning.specs import PENALIZED, Fit
 from phenoloom.operators.code_matching import covered_codes, widened_cohorts, widened_dictionary
+from phenoloom.operators.features import feature_table
 from phenoloom.plans.inputs import DEFAULT_PHENOTYPE, Inputs
 from phenoloom.sources.csv_files import write_clinical_csv
 from phenoloom.sources.feature_text import parsed_features
@@ -120,6 +122,14 @@ def external_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_externally(_training_data(spark, data_dir), external)
 
 
+def temporal_validation(spark: SparkSession, data_dir: str, trained_until: date = date(2024, 1, 1)) -> DataFrame:
+    """How well models fitted on what had been received by a day rank the patients who first came after it."""
+    inputs = Inputs(spark, data_dir)
+    past, future = inputs.clinical.split_at(trained_until)
+    data = TrainingData.prepare(feature_table(past), inputs.dictionary)
+    return validation.validate_on_newcomers(data, feature_table(future))
+
+
 def held_out_anchor_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether models find unlabelled cases, tested by withholding each phenotype's commonest anchor."""
     return validation.recover_withheld_anchor(_training_data(spark, data_dir))

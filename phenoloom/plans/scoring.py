@@ -18,9 +18,14 @@ def top_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return strongest.select("phenotype", "rank", "idx", "feature", "weight")
 
 
-def predict_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the table of every model's prediction for every patient, beside the anchor label."""
-    predictions = scoring.with_predictions(Inputs(spark, data_dir).saved_scores)
+def predict_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """Replace the table of every model's prediction for every patient, beside the anchor label.
+
+    The models are the folder's imported ones, or those that ``fit_and_save_models`` left in ``models_dir``.
+    """
+    predictions = scoring.with_predictions(Inputs(spark, data_dir, models_dir).saved_scores)
     table = predictions.select("phenotype", "patient_id", "label", "margin", "probability", "prediction")
     return publish(table, output_dir or scratch_folder(spark))
 
@@ -37,6 +42,11 @@ def auc_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_every_model(inputs, metrics.roc_auc(inputs.saved_scores))
 
 
+def auc_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's ROC area with its standard error, which shows when a cohort is too small to judge by."""
+    return metrics.auc_with_error(Inputs(spark, data_dir).saved_scores)
+
+
 def approx_auc_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a fixed-size summary of each model's margins, and estimate the ROC area from it to 0.002."""
     inputs = Inputs(spark, data_dir)
@@ -71,6 +81,11 @@ def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.curve(Inputs(spark, data_dir).saved_scores)
 
 
+def screening_cutoffs(spark: SparkSession, data_dir: str, min_ppv: float = 0.5) -> DataFrame:
+    """For each model, the cut-off that finds the most positives while ``min_ppv`` of those flagged are positive."""
+    return metrics.best_cutoffs(threshold_curve(spark, data_dir), min_ppv)
+
+
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's probabilities against the share of anchored patients, in ten bands."""
     return metrics.calibration(Inputs(spark, data_dir).saved_scores)

@@ -49,6 +49,18 @@ FROM models LEFT JOIN (
     FROM scores) USING (phenotype)
 GROUP BY phenotype""")
 
+AUC_STANDARD_ERRORS = _over_scores("""
+SELECT phenotype, avg(beaten) FILTER (label = 1) AS auc,
+       sqrt(var_samp(beaten) FILTER (label = 1) / sum(label)
+            + var_samp(beaten_by) FILTER (label = 0) / sum(1 - label)) AS standard_error
+FROM (SELECT phenotype, label,
+             (sum(1 - label) OVER (model ORDER BY margin) - sum(1 - label) OVER tied / 2)
+                 / nullif(sum(1 - label) OVER model, 0) AS beaten,
+             (sum(label) OVER (model ORDER BY margin DESC) - sum(label) OVER tied / 2)
+                 / nullif(sum(label) OVER model, 0) AS beaten_by
+      FROM scores WINDOW model AS (PARTITION BY phenotype), tied AS (PARTITION BY phenotype, margin))
+GROUP BY phenotype""")
+
 MODEL_REPORT = _over_scores("""
 SELECT phenotype, row_number() OVER (PARTITION BY phenotype ORDER BY place)::INT AS rank, kind, feature, value
 FROM (
@@ -58,14 +70,20 @@ FROM (
     UNION ALL SELECT phenotype, 21, 'auc', 'AUC', auc FROM outcomes WHERE tp + fn > 0
     UNION ALL SELECT phenotype, 1, 'empty', 'Nan', 0 FROM outcomes WHERE tp + fn = 0)""")
 
-THRESHOLD_CURVE = _over_scores("""
+_CURVE = """
 SELECT phenotype, margin::DECIMAL(20, 6) AS threshold, tp, fp, tp / nullif(positives, 0) AS sensitivity,
        fp / nullif(negatives, 0) AS false_positive_rate, tp / (tp + fp) AS ppv
 FROM (SELECT DISTINCT phenotype, margin,
              (sum(label) OVER at_least)::BIGINT AS tp, (sum(1 - label) OVER at_least)::BIGINT AS fp,
              sum(label) OVER model AS positives, sum(1 - label) OVER model AS negatives
       FROM scores
-      WINDOW model AS (PARTITION BY phenotype), at_least AS (PARTITION BY phenotype ORDER BY margin DESC))""")
+      WINDOW model AS (PARTITION BY phenotype), at_least AS (PARTITION BY phenotype ORDER BY margin DESC))"""
+
+THRESHOLD_CURVE = _over_scores(_CURVE)
+
+SCREENING_CUTOFFS = _over_scores(f"""
+SELECT * FROM ({_CURVE}) WHERE tp >= fp
+QUALIFY row_number() OVER (PARTITION BY phenotype ORDER BY tp DESC, threshold DESC) = 1""")
 
 CALIBRATION_BINS = _over_scores("""
 SELECT phenotype, least(floor(probability * 10), 9)::INT AS bin, count(*) AS patients,

@@ -41,8 +41,9 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = Non
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"input file not found: {path}")
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=_read_files_whole(spark, path))
-    raw = reader.csv(path)
+    # With enforceSchema off, Spark fails on a file of a folder whose header differs from the first one's.
+    trust_header = files.is_file(spark, path)
+    raw = spark.read.csv(path, **_DIALECT, enforceSchema=trust_header, multiLine=_read_files_whole(spark, path))
     spelling = {name.lower(): name for name in raw.columns}
     wanted = columns or raw.columns
     if missing := [name for name in wanted if name.lower() not in spelling]:

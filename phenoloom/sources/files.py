@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a file and not a folder."""
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark finished writing a folder."""
     return exists(spark, f"{folder}/_SUCCESS")

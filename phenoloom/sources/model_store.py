@@ -30,5 +30,13 @@ class ModelStore:
         paths = [version.path for name in phenotypes for version in self._folder(name).current()]
         return read_parquet_folders(self._spark, paths, _SCHEMA)
 
+    def load_all(self) -> DataFrame:
+        """The weights of every completely written model; ``FileNotFoundError`` if there is none."""
+        folders = [f"{self._path}/{name}" for name in files.children(self._spark, self._path)]
+        paths = [version.path for folder in folders for version in VersionedFolder(self._spark, folder).current()]
+        if not paths:
+            raise FileNotFoundError(f"no saved models under {self._path}")
+        return read_parquet_folders(self._spark, paths, _SCHEMA)
+
     def _folder(self, phenotype: str) -> VersionedFolder:
         return VersionedFolder(self._spark, f"{self._path}/{files.folder_name(phenotype)}")

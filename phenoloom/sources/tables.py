@@ -1,10 +1,12 @@
 """The input tables: their declared schemas, and how to read them from Parquet."""
 
 from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from datetime import date
+from typing import NamedTuple, Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +32,18 @@ class ClinicalTables(NamedTuple):
     diagnoses: DataFrame
     prescriptions: DataFrame
 
+    def split_at(self, day: date) -> tuple[Self, Self]:
+        """The rows received before a day, and the rest. Both keep all registrations, which are undated."""
+        earlier = F.col("received_at") < F.lit(day.isoformat()).cast("timestamp_ntz")
+        return self._received(earlier), self._received(~earlier)
+
+    def _received(self, condition: Column) -> Self:
+        return self._replace(
+            admissions=self.admissions.where(condition),
+            diagnoses=self.diagnoses.where(condition),
+            prescriptions=self.prescriptions.where(condition),
+        )
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder of files."""

@@ -84,8 +84,10 @@ STATED_JOBS = {
     scoring.predict_labels: scoring_sql.PREDICTIONS,
     scoring.auc_hard: scoring_sql.HARD_AUC,
     scoring.auc_scores: scoring_sql.SCORE_AUC,
+    scoring.auc_standard_errors: scoring_sql.AUC_STANDARD_ERRORS,
     scoring.imported_model_report: scoring_sql.MODEL_REPORT,
     scoring.threshold_curve: scoring_sql.THRESHOLD_CURVE,
+    scoring.screening_cutoffs: scoring_sql.SCREENING_CUTOFFS,
     scoring.calibration_bins: scoring_sql.CALIBRATION_BINS,
     scoring.subgroup_performance: scoring_sql.SUBGROUP_PERFORMANCE,
     scoring.hidden_cases: scoring_sql.LIKELY_MISSED_CASES,

@@ -83,6 +83,17 @@ def test_a_ready_made_job_writes_its_result(spark, data_dirs, tmp_path):
     assert main(["run", "cohort_sizes", *arguments]) == 1
 
 
+def test_fitted_models_can_be_saved_and_then_predicted_with(spark, data_dirs, tmp_path):
+    data, models = ["--data", data_dirs["awkward"]], f"{tmp_path}/models"
+    predict = ["run", "predict_labels", *data, "--models-dir", models, "--result", f"{tmp_path}/result"]
+    assert main(predict) == 1
+    assert main(["run", "fit_and_save_models", *data, "--output-dir", models]) == 0
+    assert main(predict) == 0
+    predictions = spark.read.parquet(f"{tmp_path}/result").collect()
+    assert {row.phenotype for row in predictions} == {"Marsh lung", "marsh Lung ", "Mood"}
+    assert sum(row.prediction == row.label for row in predictions) > 0.8 * len(predictions)
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

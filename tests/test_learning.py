@@ -161,6 +161,15 @@ def test_external_patients_are_matched_by_feature_name(table, data):
     assert found[0] == ("Lung", len(external.y), external.y.sum(), pytest.approx(auc, abs=1e-3))
 
 
+def test_later_records_of_known_patients_are_not_tested_on(table, data):
+    newcomers = planted_records(150, seed=5, prefix="new")
+    later = dense_examples(newcomers, ANCHORS["Lung"], LUNG.names)
+    auc = pairwise_auc(newton_fit(LUNG.x, LUNG.y).probabilities(later.x), later.y)
+    rows = feature_rows(newcomers | planted_records(50, seed=6))
+    found = rows_of(validation.validate_on_newcomers(data, table(FEATURES, rows)))
+    assert found[0] == ("Lung", len(later.y), later.y.sum(), pytest.approx(auc, abs=1e-3))
+
+
 def test_patients_of_a_withheld_anchor_train_as_negatives(data):
     labelled = np.array([int("lung drug" in RECORDS[patient]) for patient in LUNG.patients])
     rest = labelled == 0

@@ -162,6 +162,11 @@ def test_models_carry_over_to_the_other_hospital_and_to_withheld_anchors(result,
     assert recovery.auc[recovery.positives >= 100].min() > 0.65
 
 
+def test_models_carry_over_to_later_patients(result):
+    later = result(learning.temporal_validation)
+    assert later.auc[later.later_positives >= 20].min() > 0.65
+
+
 def test_self_training_keeps_every_anchored_patient(result, sql):
     members = result(learning.self_training_relabel)
     anchored = members[members.added_in_pass == 0][["phenotype", "patient_id"]]

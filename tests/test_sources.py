@@ -12,8 +12,9 @@ from phenoloom.sources.cohort_store import CohortStore
 from phenoloom.sources.dictionary import read_dictionary
 from phenoloom.sources.feature_store import FeatureStore
 from phenoloom.sources.feature_text import write_feature_text
-from phenoloom.sources.files import folder_name
+from phenoloom.sources.files import exists, folder_name
 from phenoloom.sources.versions import KeyedTable, VersionedFolder, latest, publish, published_path
+from tests.awkward_data import EXTRACT_FILES
 from tests.support import rows_of, text_lines
 
 FEATURES = "patient_id string, feature string, value double"
@@ -37,6 +38,16 @@ class TestCsv:
         csv_files.write_csv(table("a string, b string", rows), str(tmp_path / "x.csv"))
         assert rows_of(csv_files.read_csv(spark, str(tmp_path / "x.csv"))) == sorted(rows)
 
+    def test_unnamed_and_repeated_extra_columns_and_a_byte_order_mark_are_ignored(self, spark, tmp_path):
+        (tmp_path / "x.csv").write_text("\ufeffdrug,,ward,Ward\naspirin,0,a,b\n")
+        assert rows_of(csv_files.read_csv(spark, str(tmp_path / "x.csv"), ["drug"])) == [("aspirin",)]
+
+    def test_files_of_one_folder_must_agree_on_their_header(self, spark, tmp_path):
+        (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+        (tmp_path / "2.csv").write_text("b,a\n2,1\n")
+        with pytest.raises(Exception, match="header does not conform"):
+            csv_files.read_csv(spark, str(tmp_path)).collect()
+
     def test_a_missing_file_is_named(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError, match="patients.csv"):
             csv_files.read_clinical_csv(spark, str(tmp_path))
@@ -213,6 +224,12 @@ class TestExtracts:
         assert rows_of(spark.sql("SELECT id, ward FROM visits")) == [("1", "East, annex")]
 
 
+@pytest.mark.parametrize("path", [path for path, _ in EXTRACT_FILES])
+def test_any_extract_can_be_inspected_however_damaged(spark, table, path):
+    view = extracts.register_extract(table(EXTRACTS, EXTRACT_FILES), path)
+    assert spark.table(csv_files.quoted(view)).count() < 4
+
+
 def test_dictionary_edits_update_the_stored_cohorts_once(spark, data_dirs, tmp_path):
     moved = rows_of(anchors.dictionary_edit_relabel(spark, data_dirs["awkward"], str(tmp_path)))
     stored = set(rows_of(CohortStore(spark, f"{tmp_path}/cohorts").read()))
@@ -232,6 +249,14 @@ class TestScratch:
         assert measured == {"total": 10}
         assert all(str(tmp_path) in path for path in stored.inputFiles())
 
+    def test_an_iteration_keeps_only_its_newest_state(self, spark):
+        state = scratch.IterationState()
+        first, _ = state.advance(spark.range(3), total=F.sum("id"))
+        first_files = first.inputFiles()
+        second, measured = state.advance(first.selectExpr("id + 1 AS id"), total=F.sum("id"))
+        assert (rows_of(second), measured) == ([(1,), (2,), (3,)], {"total": 6})
+        assert not any(exists(spark, path) for path in first_files)
+
     def test_a_cluster_without_a_shared_folder_is_refused(self, spark, monkeypatch):
         monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "phenoloom.test.unset")
         monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
