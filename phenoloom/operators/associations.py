@@ -1,12 +1,10 @@
-"""Terms that occur together: code-drug pairs, groups of near-duplicates, and frequent sets."""
+"""Terms that occur together: code-drug pairs and frequent sets."""
 
-from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phenoloom.operators.components import connected_components
 from phenoloom.operators.cooccurrence import WIDE_RECORD, PairRule, frequent_pairs
 from phenoloom.operators.features import feature_support, patient_count
 from phenoloom.operators.joins import lookup_join, shuffle_partitions
@@ -31,32 +29,6 @@ def code_drug_pairs(events: DataFrame, min_shared: int = 5, wide_record: int = W
     )
 
 
-def correlated_groups(
-    terms: DataFrame,
-    similarity: Fraction = Fraction(3, 5),
-    min_patients: int = 5,
-    wide_record: int = WIDE_RECORD,
-) -> DataFrame:
-    """Groups of terms connected by links, where a link is a Jaccard index of ``similarity`` or more."""
-    part, whole = similarity.as_integer_ratio()
-    rule = PairRule(
-        min_patients,
-        least_shared=F.expr(f"ceil(patients * {part} / {whole})"),
-        comparable=F.expr(
-            f"a.id < b.id AND least(a.patients, b.patients) * {whole} >= greatest(a.patients, b.patients) * {part}"
-        ),
-        needed=F.expr(f"ceil((a.patients + b.patients) * {part} / {part + whole})"),
-    )
-    pairs = frequent_pairs(materialize(terms).withColumn("side", F.lit(True)), rule, wide_record)
-    links = materialize(pairs.select(F.col("a.feature").alias("a"), F.col("b.feature").alias("b")))
-    ends = links.select(F.explode(F.array("a", "b")).alias("feature"))
-    degrees = ends.groupBy("feature").agg(F.count("*").alias("links"))
-    members = connected_components(links).toDF("feature", "representative")
-    sizes = members.groupBy("representative").agg(F.count("*").alias("group_size"))
-    sized = lookup_join(members, sizes, "representative").join(degrees, "feature")
-    return sized.select("feature", "representative", "group_size", "links")
-
-
 def frequent_sets(terms: DataFrame, min_patients: int = 5, one_in: int = 200) -> DataFrame:
     """The sets of two or more terms that ``min_patients``, and one in ``one_in`` of all patients, have.
 

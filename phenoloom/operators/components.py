@@ -1,5 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., SoCC 2014)."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +16,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     executor costs one step at most.
     """
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    while True:
-        edges = _large_star(edges)
+    for step in cycle((_large_star, _small_star)):
+        edges = step(edges)
         if _is_star_forest(edges):
-            return edges.select(F.explode(F.array("high", "low")), "low").toDF("node", "root").distinct()
-        edges = _small_star(edges)
+            break
+    return edges.selectExpr("explode(array(high, low)) AS node", "low AS root").distinct()
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:

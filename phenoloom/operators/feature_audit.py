@@ -1,7 +1,4 @@
-"""Checks on the feature space: spread, misspellings, duplicates and drift."""
-
-from collections.abc import Callable
-from functools import reduce
+"""Checks on the feature space: spread, misspellings and drift."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +6,7 @@ from pyspark.sql import functions as F
 from phenoloom.functions.codes import without_punctuation
 from phenoloom.operators.features import feature_support, patient_count
 from phenoloom.operators.joins import lookup_join
-from phenoloom.sources.scratch import materialize, materialize_with
+from phenoloom.sources.scratch import materialize
 
 
 def statistics(features: DataFrame, population: Column) -> DataFrame:
@@ -51,47 +48,6 @@ def spelling_variants(terms: DataFrame) -> DataFrame:
     return described.select("feature", "patients", "usual", "group_patients")
 
 
-def identical_terms(terms: DataFrame, patient_hash: Callable[[str], Column] = F.xxhash64) -> DataFrame:
-    """The groups of terms that are held by exactly the same patients.
-
-    Patient sets are never gathered. Terms are grouped by size and an order-free fingerprint, and each is
-    then compared with its group's earliest term by a join. Terms that merely collided are grouped anew.
-    """
-    terms = materialize(terms)
-    size = F.count("*")
-    fingerprint = F.concat_ws(":", size, F.bit_xor(patient_hash("patient_id"))).alias("fingerprint")
-    unsettled = materialize(terms.groupBy("feature").agg(size.alias("patients"), fingerprint))
-    confirmed = []
-    while True:
-        compared, outcome = materialize_with(_compare(terms, unsettled), collided=F.count_if(~F.col("same")))
-        confirmed.append(compared.where("same"))
-        if not outcome["collided"]:
-            break
-        unsettled = compared.where("NOT same").select(*unsettled.columns)
-    members = reduce(DataFrame.union, confirmed)
-    sizes = members.groupBy("representative").agg(F.count("*").alias("group_size")).where("group_size > 1")
-    sized = lookup_join(members, sizes, "representative")
-    return sized.select("feature", "representative", "group_size", "patients")
-
-
-def _compare(terms: DataFrame, fingerprints: DataFrame) -> DataFrame:
-    """Whether each term that shares its fingerprint has the ``same`` patients as the earliest that does."""
-    groups = (
-        fingerprints.groupBy("fingerprint")
-        .agg(F.min("feature").alias("representative"), F.count("*").alias("members"))
-        .where("members > 1")
-        .drop("members")
-    )
-    suspects = materialize(lookup_join(fingerprints, groups, "fingerprint"))
-    held = lookup_join(terms, suspects, "feature")
-    earliest = held.where("feature = representative").selectExpr("representative", "patient_id", "1 AS both")
-    return (
-        lookup_join(held, materialize(earliest), ["representative", "patient_id"], "left")
-        .groupBy(*suspects.columns)
-        .agg((F.count("both") == F.count("*")).alias("same"))
-    )
-
-
 def drift(terms_here: DataFrame, terms_there: DataFrame) -> DataFrame:
     """How many and what share of the patients have each term at two sites, and the ratio of the shares."""
     here = terms_here.select("patient_id", "feature", F.lit(True).alias("here"))

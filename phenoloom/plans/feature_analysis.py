@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenoloom.operators import associations, feature_audit
+from phenoloom.operators import associations, feature_audit, redundancy
 from phenoloom.operators.features import AGE, SEX, patient_count, patient_terms, population
 from phenoloom.operators.records import code_events
 from phenoloom.plans.inputs import Inputs
+from phenoloom.sources.scratch import materialize
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def feature_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes and drugs that exactly the same patients have, so that no model can tell them apart."""
-    return feature_audit.identical_terms(Inputs(spark, data_dir).terms)
+    return redundancy.identical_terms(materialize(Inputs(spark, data_dir).terms))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def code_drug_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlated_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of terms that nearly always come together, such as order sets, whose weights belong together."""
-    return associations.correlated_groups(Inputs(spark, data_dir).terms)
+    return redundancy.correlated_groups(materialize(Inputs(spark, data_dir).terms))
 
 
 def frequent_code_sets(spark: SparkSession, data_dir: str) -> DataFrame:

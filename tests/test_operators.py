@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from phenoloom.operators import associations, feature_audit, joins, metrics, scoring, timeline
+from phenoloom.operators import associations, joins, metrics, redundancy, scoring, timeline
 from phenoloom.operators.anchor_cover import greedy_cover
 from phenoloom.operators.components import connected_components
 from phenoloom.operators.ordering import number_rows, running_totals
@@ -105,6 +105,8 @@ class TestAssociations:
     @pytest.mark.parametrize(("seed", "wide_record"), [(3, 2), (4, 10)])
     def test_no_link_between_similar_terms_is_missed(self, table, seed, wide_record):
         holders = random_holders(seed)
+        holders |= {f"{copy} {term}": holders[term] for term in sorted(holders)[::4] for copy in ("a", "z")}
+        holders |= dict.fromkeys(["rare", "rare copy"], {"p1", "p2"})
         common = [term for term in holders if len(holders[term]) >= 5]
         links = [
             (a, b)
@@ -113,10 +115,15 @@ class TestAssociations:
         ]
         roots = roots_of(links)
         sizes, degrees = Counter(roots.values()), Counter(term for link in links for term in link)
-        found = associations.correlated_groups(table(TERMS, pairs_of(holders)), wide_record=wide_record)
+        found = redundancy.correlated_groups(table(TERMS, pairs_of(holders)), wide_record=wide_record)
         assert len(sizes) > 1
         assert rows_of(found) == sorted((term, root, sizes[root], degrees[term]) for term, root in roots.items())
 
+    def test_a_huge_group_of_identical_terms_is_not_paired(self, spark):
+        terms = spark.range(500_000).selectExpr("string(id % 5) AS patient_id", "string(id div 5) AS feature")
+        groups = redundancy.correlated_groups(terms).groupBy("representative", "group_size", "links").count()
+        assert rows_of(groups) == [("0", 100_000, 99_999, 100_000)]
+
     def test_components_of_a_long_chain_a_star_and_a_loop(self, table):
         chain = random.Random(5).sample(range(100), 100)
         links = [*pairwise(chain), *((199, leaf) for leaf in range(100, 199)), (200, 201), (201, 202), (202, 200)]
@@ -137,7 +144,7 @@ class TestAssociations:
 
     def test_identical_terms_are_exact_even_if_all_fingerprints_collide(self, table):
         holders = {"a": "12", "b": "13", "c": "12", "d": "13", "e": "23", "f": "13", "g": "1", "h": "123"}
-        found = feature_audit.identical_terms(table(TERMS, pairs_of(holders)), patient_hash=lambda _: F.lit(0))
+        found = redundancy.identical_terms(table(TERMS, pairs_of(holders)), patient_hash=lambda _: F.lit(0))
         assert rows_of(found) == sorted((term, group[0], len(group), 2) for group in ("ac", "bdf") for term in group)
 
 
