@@ -90,18 +90,19 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _learn(arguments: argparse.Namespace) -> None:
+    output = arguments.output.rstrip("/")
     job = ReportJob(
         read_dictionary(build_session(arguments.master), arguments.dictionary),
-        f"{arguments.output}/report",
+        f"{output}/report",
         arguments.phenotype,
         Split(arguments.seed, arguments.test_percent),
         Settings(arguments.reg_param, arguments.intercept, arguments.max_iter),
         arguments.top,
     )
     if arguments.csv:
-        job.from_csv(arguments.csv, arguments.store or f"{arguments.output}/features", arguments.refresh)
+        job.from_csv(arguments.csv, arguments.store or f"{output}/features", arguments.refresh)
     else:
-        job.from_text_store(arguments.text_store, f"{arguments.output}/quarantine")
+        job.from_text_store(arguments.text_store, f"{output}/quarantine")
     print(f"report written to {job.report_path}")
 
 
@@ -118,5 +119,4 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in available_jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in available_jobs().items()))

@@ -14,13 +14,18 @@ _HOT_KEY_SAMPLE = 0.01
 _LANES_PER_PARTITION = 8
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether a frame may be broadcast. Asking runs no job.
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's size for a frame. Asking runs no job.
 
-    A scan is judged by the size of its files. Spark assumes that filters and groups keep every row and that
-    joins multiply them, so a derived frame passes only if what it comes from is small.
+    A scan has the size of its files. Spark assumes that filters and groups keep every row and that joins
+    multiply them, so a derived frame is small only if what it comes from is.
     """
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= BROADCAST_LIMIT_BYTES
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether a frame may be broadcast."""
+    return estimated_bytes(frame) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

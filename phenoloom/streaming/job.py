@@ -1,14 +1,21 @@
 """What the streaming jobs have in common."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from phenoloom.operators.joins import estimated_bytes
 from phenoloom.operators.records import term_events
 from phenoloom.sources.tables import read_table
 from phenoloom.streaming.inbox import DELIVERIES, Inbox
 
+_INPUT_BYTES_PER_PARTITION = 1 << 30
+_STARTING = threading.Lock()
+
 
 class StreamingJob(ABC):
     """Keeps tables under ``path`` current with the records that arrive in an :class:`Inbox`.
@@ -36,24 +43,44 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
-    def start(self, inbox: Inbox, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume. ``trigger`` is for example ``availableNow=True`` or ``processingTime='1 minute'``."""
+    def start(self, inbox: Inbox, partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+        """Start or resume. ``trigger`` is for example ``availableNow=True`` or ``processingTime='1 minute'``.
+
+        ``partitions`` replaces the session's number of shuffle partitions. Spark fixes it for a stream's state
+        at the first start, and never merges those partitions however small they are.
+        """
         writer = (
             self.changes(inbox)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self.apply)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # The query copies the session's settings as it starts.
+        with _shuffle_partitions(self.spark, partitions):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def backfill(self, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
         """Stream the stored tables of a folder through the job, and return the result."""
         inbox = Inbox(self.spark, f"{self.path}/inbox")
         tables = {name: read_table(self.spark, data_dir, name) for name in self.reads}
-        inbox.replay(tables, lambda: self.start(inbox, availableNow=True).awaitTermination(), deliveries)
+        volume = sum(estimated_bytes(table) for table in tables.values())
+        partitions = max(self.spark.sparkContext.defaultParallelism, volume // _INPUT_BYTES_PER_PARTITION)
+        inbox.replay(tables, lambda: self.start(inbox, partitions, availableNow=True).awaitTermination(), deliveries)
         return self.result()
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    setting = "spark.sql.shuffle.partitions"
+    with _STARTING:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
+
+
 def arriving_terms(inbox: Inbox) -> DataFrame:
     """The codes and drugs of arriving diagnoses and prescriptions, as one stream."""
     return term_events(inbox.stream("diagnoses"), inbox.stream("prescriptions"))
