@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from phenoloom.functions.numeric import as_margin, indicator, probability
 from phenoloom.operators.dictionary import anchor_features, phenotype_names
-from phenoloom.operators.joins import broadcast_if_small, lookup_join, measured
+from phenoloom.operators.features import demographic_features, term_features
+from phenoloom.operators.joins import broadcast_if_small, is_small, lookup_join, measured
 from phenoloom.operators.ordering import top_k
 from phenoloom.sources.scratch import materialize
 from phenoloom.sources.tables import local_table
@@ -53,6 +54,10 @@ class ModelSet(NamedTuple):
         """The weights, each beside its model's intercept and objective."""
         return self.weights.join(broadcast_if_small(self.heads()), ["model", "phenotype"])
 
+    def known_features(self) -> DataFrame:
+        """The distinct names that some model weighs or hides."""
+        return self.weights.select("feature").union(self.hidden.select("feature")).dropna().distinct()
+
     def visible_weights(self) -> DataFrame:
         """The weights, without those on hidden features."""
         return self.weights.join(broadcast_if_small(self.hidden), ["phenotype", "feature"], "left_anti")
@@ -66,6 +71,30 @@ def imported_models(weights: DataFrame, dictionary: DataFrame) -> ModelSet:
     return ModelSet([Model(name) for name in names], numbered, anchor_features(dictionary))
 
 
+def known_terms(events: DataFrame, known: DataFrame) -> DataFrame:
+    """Each patient's distinct ``terms`` among the ``known`` names, plus one null if they have any others.
+
+    The number of known names bounds the list, however many records a patient has. Works on streams too.
+    """
+    names = known.withColumn("term", F.col("feature"))
+    matched = lookup_join(events.select("patient_id", "feature"), names, "feature", "left")
+    terms = F.expr("collect_set(term) || IF(bool_or(term IS NULL), array(NULL), array()) AS terms")
+    return matched.groupBy("patient_id").agg(terms)
+
+
+def features_to_score(events: DataFrame, people: DataFrame, model_set: ModelSet) -> DataFrame:
+    """A feature table that these models score exactly as they would the full one.
+
+    For small models it takes one narrow shuffle, and leaves each patient's rows together for the sums.
+    """
+    known = model_set.known_features()
+    if is_small(known):
+        terms = known_terms(events, known).selectExpr("patient_id", "explode(terms) AS feature", "1D AS value")
+    else:
+        terms = term_features(events)
+    return terms.unionByName(demographic_features(people))
+
+
 def score(features: DataFrame, model_set: ModelSet) -> DataFrame:
     """Every model's ``margin`` for every patient of a table with one row per patient and feature.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from phenoloom.operators.dictionary import select_phenotype
 from phenoloom.operators.features import demographics, feature_table, patient_terms
 from phenoloom.operators.records import term_events
-from phenoloom.operators.scoring import ModelSet, imported_models, labelled_scores
+from phenoloom.operators.scoring import ModelSet, features_to_score, imported_models, labelled_scores
 from phenoloom.sources.feature_text import parse_feature_lines
 from phenoloom.sources.model_store import ModelStore
 from phenoloom.sources.tables import ClinicalTables, read_clinical_tables, read_table
@@ -82,7 +82,12 @@ class Inputs:
             return imported_models(ModelStore(self.spark, self.models_dir).load_all(), self.dictionary)
         return imported_models(self.table("imported_weights"), self.dictionary)
 
+    @cached_property
+    def scored_features(self) -> DataFrame:
+        """The features, reduced to what the saved models can tell apart."""
+        return features_to_score(self.events, self.people, self.saved_models)
+
     @cached_property
     def saved_scores(self) -> DataFrame:
         """Every saved model's margin, and the anchor label, for every patient."""
-        return labelled_scores(self.features, self.saved_models)
+        return labelled_scores(self.scored_features, self.saved_models)

@@ -106,7 +106,7 @@ def hidden_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that pushed each positive prediction most."""
     inputs = Inputs(spark, data_dir)
-    return scoring.explain_positives(inputs.features, inputs.saved_models)
+    return scoring.explain_positives(inputs.scored_features, inputs.saved_models)
 
 
 def anchor_corrected_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from phenoloom.operators.features import AGE, SEX
 from phenoloom.operators.joins import broadcast_if_small
-from phenoloom.operators.scoring import ModelSet, score
+from phenoloom.operators.scoring import ModelSet, known_terms, score
 from phenoloom.sources.scratch import materialize
 from phenoloom.sources.versions import KeyedTable, latest
 from phenoloom.streaming.inbox import Inbox
@@ -15,7 +15,7 @@ from phenoloom.streaming.job import StreamingJob, arriving_terms
 class FlaggedPatients(StreamingJob):
     """The patients with a code or drug whose ``margin`` is above 0. They leave when it falls back.
 
-    The stream's state is each patient's set of weighted terms, which the size of the models bounds however
+    The stream's state is each patient's set of the terms that the models know, which their size bounds however
     many records the patient has. A batch rescores only the patients that it touches.
     """
 
@@ -24,7 +24,7 @@ class FlaggedPatients(StreamingJob):
     def __init__(self, spark: SparkSession, path: str, model_set: ModelSet, people: DataFrame):
         super().__init__(spark, path)
         self._model_set = model_set
-        self._weighted = materialize(model_set.weights.select("feature").dropna().distinct())
+        self._known = materialize(model_set.known_features())
         self._people = materialize(people.select("patient_id", "age", "sex"))
         self._flagged = KeyedTable(
             spark,
@@ -35,9 +35,7 @@ class FlaggedPatients(StreamingJob):
         )
 
     def changes(self, inbox: Inbox) -> DataFrame:
-        weighted = broadcast_if_small(self._weighted.withColumn("term", F.col("feature")))
-        events = arriving_terms(inbox).join(weighted, "feature", "left")
-        return events.groupBy("patient_id").agg(F.collect_set("term").alias("terms"))
+        return known_terms(arriving_terms(inbox), self._known)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         feature = F.col("feature")

@@ -16,6 +16,7 @@ from phenoloom.operators.ordering import number_rows, running_totals
 from phenoloom.operators.report import strongest_weights
 from phenoloom.plans import cohorts_sql, scoring_sql
 from phenoloom.plans.cohorts import approx_cohort_counts
+from phenoloom.plans.inputs import Inputs
 from phenoloom.plans.scoring import approx_auc_scores
 from tests.support import rows_of, run_sql
 
@@ -190,6 +191,13 @@ def test_scores_are_right_for_more_models_than_fit_one_pass(table):
     )
 
 
+def test_features_reduced_to_the_known_names_score_like_all_features(spark, data_dirs):
+    inputs = Inputs(spark, data_dirs["awkward"])
+    reduced, full = (scoring.score(rows, inputs.saved_models) for rows in (inputs.scored_features, inputs.features))
+    assert inputs.scored_features.count() < inputs.features.count()
+    assert rows_of(reduced) == rows_of(full)
+
+
 class TestMetrics:
     @pytest.fixture
     def scores(self, spark):
