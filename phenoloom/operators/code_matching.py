@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from phenoloom.functions.codes import CODE_RANGE, PLAIN_CODE, common_start, without_punctuation
 from phenoloom.operators.cohorts import anchor_hits, cohorts
-from phenoloom.operators.joins import broadcast_if_small, lookup_join
+from phenoloom.operators.joins import lookup_join
 from phenoloom.sources.scratch import materialize
 
 
@@ -36,7 +36,7 @@ def covered_codes(events: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
     prefix = F.left("code", F.length("low"))
     return materialize(
-        prefixes.join(broadcast_if_small(spans), "stem")
+        lookup_join(prefixes, spans, "stem")
         .where((F.length("code") >= F.length("low")) & prefix.between(F.col("low"), F.col("high")))
         .groupBy("phenotype", "feature")
         .agg(F.min("anchor").alias("anchor"))
