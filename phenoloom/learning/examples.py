@@ -81,6 +81,7 @@ class TrainingData:
         """The class sizes of every phenotype in the dictionary."""
         name = F.col("phenotype")
         positive = _label(name) == 1
+        # Only patients who are not plain negatives are listed by phenotype; the negatives are all the rest.
         exceptional = F.expr("array_union(ifnull(positive_for, array()), ifnull(emptied_by, array()))")
         everybody = self.patients.agg(F.count("*")).scalar()
         tallies = (
@@ -151,6 +152,7 @@ def _records_with_vectors(features: DataFrame, vocabulary: Vocabulary, dictionar
             "map_keys(anchors) AS anchored_for",
             "map_keys(map_filter(anchors, (name, held) -> size(held) = size(entries))) AS emptied_by",
         )
+        # The row with a null phenotype is the uncensored one.
         .withColumn("censored_for", F.explode_outer(F.expr("array_append(anchored_for, string(NULL))")))
         .withColumn("hidden", F.expr("anchors[censored_for]"))
         .withColumn("visible", visible)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from phenoloom.learning.examples import TrainingData
 from phenoloom.learning.fitting import fit_models
-from phenoloom.learning.specs import PENALIZED, Fit
-from phenoloom.learning.validation import MIN_CLASS_SIZE
+from phenoloom.learning.specs import MIN_CLASS_SIZE, PENALIZED, Fit
 from phenoloom.operators.cohorts import cohorts
 from phenoloom.operators.scoring import with_predictions
 from phenoloom.sources.scratch import materialize

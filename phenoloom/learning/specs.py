@@ -24,6 +24,8 @@ class Settings:
 UNPENALIZED = Settings()
 # The model to use where probabilities or comparable weights matter.
 PENALIZED = Settings(reg_param=0.1, fit_intercept=True)
+# With fewer examples of a class than this, a model is not worth validating or building on.
+MIN_CLASS_SIZE = 30
 
 
 class Fit(NamedTuple):

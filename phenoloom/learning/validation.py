@@ -2,65 +2,22 @@
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phenoloom.functions.numeric import indicator, probability
 from phenoloom.functions.sampling import DEFAULT_SPLIT, Split
-from phenoloom.learning.examples import ClassCounts, TrainingData
+from phenoloom.learning.examples import TrainingData
 from phenoloom.learning.fitting import fit_models
-from phenoloom.learning.specs import PENALIZED, Fit
+from phenoloom.learning.specs import MIN_CLASS_SIZE, PENALIZED, Fit
 from phenoloom.operators.cohorts import anchor_hits, cohorts
 from phenoloom.operators.joins import broadcast_if_small, lookup_join
-from phenoloom.operators.metrics import hard_auc, roc_auc
+from phenoloom.operators.metrics import roc_auc
 from phenoloom.operators.ordering import top_k
 from phenoloom.operators.scoring import labelled_scores
-from phenoloom.operators.splitting import stratified_cutoffs
 from phenoloom.sources.scratch import materialize
 from phenoloom.sources.tables import local_table
 
-MIN_CLASS_SIZE = 30
-
-
-def balanced_outcomes(data: TrainingData, split: Split = DEFAULT_SPLIT, each_class: int = 10) -> DataFrame:
-    """Held-out confusion counts of models in which each class carries half of the loss.
-
-    The same share of each class is held out, so even a small cohort is tested.
-    """
-    names = data.trainable(each_class)
-    cutoffs = stratified_cutoffs(data.labels(names), split).collect()
-    place = F.struct(split.draw().alias("draw"), "patient_id")
-    held_out = [_up_to(place, [row for row in cutoffs if row.phenotype == name]) for name in names]
-    fits = [
-        Fit(name, PENALIZED, ~tested, _balancing_weight(data.counts[name], split))
-        for name, tested in zip(names, held_out, strict=True)
-    ]
-    own_test_side = F.lit(False)
-    for number, tested in enumerate(held_out):
-        own_test_side |= (F.col("model") == number) & tested
-    sizes = local_table(
-        data.spark,
-        [(name, data.counts[name].positive_examples, data.counts[name].negative_examples) for name in names],
-        "phenotype string, positives bigint, negatives bigint",
-    )
-    return sizes.join(hard_auc(data.scores(fit_models(data, fits)).where(own_test_side)), "phenotype", "left")
-
-
-def _up_to(place: Column, cutoffs: list[Row]) -> Column:
-    reached = F.lit(False)
-    for cutoff in cutoffs:
-        last = F.struct(F.lit(cutoff.draw).cast("long").alias("draw"), F.lit(cutoff.patient_id).alias("patient_id"))
-        reached |= (F.col("label") == cutoff.label) & (place <= last)
-    return reached
-
-
-def _balancing_weight(counts: ClassCounts, split: Split) -> Column:
-    positives, negatives = (
-        size - size * split.test_percent // 100 for size in (counts.positive_examples, counts.negative_examples)
-    )
-    half = (positives + negatives) / 2
-    return F.when(F.col("label") == 1, half / positives).otherwise(half / negatives)
-
 
 def out_of_fold(data: TrainingData, split: Split = DEFAULT_SPLIT, each_class: int = MIN_CLASS_SIZE) -> DataFrame:
     """Every example's ``probability`` from a model that was fitted on the other folds."""
@@ -105,11 +62,11 @@ def recover_withheld_anchor(data: TrainingData, min_positives: int = MIN_CLASS_S
     The ``hidden`` examples have that anchor and no other. They train as negatives, and ``auc`` says how
     well the model ranks them above the patients who have no anchor at all.
     """
-    dictionary = data.dictionary
-    usage = anchor_hits(data.features, dictionary).groupBy("phenotype", F.col("feature").alias("anchor")).count()
+    hits = anchor_hits(data.features, data.dictionary)
+    usage = hits.groupBy("phenotype", F.col("feature").alias("anchor")).count()
     commonest = top_k(usage, ["phenotype"], [F.desc("count"), "anchor"], 1)
     withheld = materialize(commonest.select("phenotype", "anchor"))
-    remaining = dictionary.join(broadcast_if_small(withheld), ["phenotype", "anchor"], "left_anti")
+    remaining = data.dictionary.join(broadcast_if_small(withheld), ["phenotype", "anchor"], "left_anti")
     data = data.relabelled(cohorts(data.features, remaining))
     positives = {name: data.counts[name].positive_examples for name in data.trainable()}
     enough = {name: count for name, count in positives.items() if count >= min_positives}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phenoloom.functions.codes import CODE_RANGE, PLAIN_CODE, common_start, without_punctuation
-from phenoloom.operators.cohorts import anchor_hits, cohorts
+from phenoloom.operators.cohorts import cohorts
 from phenoloom.operators.joins import lookup_join
 from phenoloom.sources.scratch import materialize
 
@@ -48,14 +48,16 @@ def widened_dictionary(dictionary: DataFrame, covered: DataFrame) -> DataFrame:
     return dictionary.select("phenotype", "anchor").union(covered.select("phenotype", "feature")).distinct()
 
 
-def widened_cohorts(events: DataFrame, dictionary: DataFrame, covered: DataFrame) -> DataFrame:
-    """The patients with a covered code or an exact anchor, and whether they have an ``exact_match``."""
+def widened_cohorts(events: DataFrame, covered: DataFrame, exact_hits: DataFrame) -> DataFrame:
+    """The patients with a covered code or an exact hit, and whether they have an ``exact_match``.
+
+    Only diagnoses count as covered, even if a drug has the same name as a covered code.
+    """
     codes = events.where("is_code").select("patient_id", "feature")
-    by_code = lookup_join(codes, covered.select("phenotype", "feature"), "feature")
-    by_name = anchor_hits(events.select("patient_id", "feature"), dictionary)
     return (
-        by_code.withColumn("exact", F.lit(False))
-        .unionByName(by_name.withColumn("exact", F.lit(True)))
+        lookup_join(codes, covered.select("phenotype", "feature"), "feature")
+        .selectExpr("phenotype", "patient_id", "false AS exact")
+        .union(exact_hits.selectExpr("phenotype", "patient_id", "true"))
         .groupBy("phenotype", "patient_id")
         .agg(F.bool_or("exact").alias("exact_match"))
     )

@@ -51,7 +51,7 @@ def phenotypes_by_patient(members: DataFrame) -> DataFrame:
 
 
 def with_phenotypes(patients: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``phenotypes``, null outside all cohorts, to a table with one row per patient."""
+    """Add ``phenotypes``, null outside all cohorts, to a table with few rows per patient."""
     return patients.join(phenotypes_by_patient(members), "patient_id", "left")
 
 

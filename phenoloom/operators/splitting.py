@@ -1,6 +1,6 @@
 """Tables of who trains and who tests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phenoloom.functions.sampling import Split
@@ -19,15 +19,18 @@ def assign_splits(patients: DataFrame, split: Split) -> DataFrame:
     return counted.select(*sides.columns, (F.col("position") - 1).alias("row_id"))
 
 
+def place_in_draw(split: Split) -> Column:
+    """A key that puts patients in a random but repeatable order, without ties."""
+    return F.format_string("%010d:%s", split.draw(), "patient_id")
+
+
 def stratified_cutoffs(examples: DataFrame, split: Split) -> DataFrame:
-    """The last held-out ``(draw, patient_id)`` of each phenotype and label.
+    """For each phenotype and label, the :func:`place_in_draw` of the ``last`` example to hold out.
 
     Holding out all examples up to it takes exactly ``test_percent`` of the class, less any fraction.
     A class too small to give one up has no row.
     """
-    drawn = examples.withColumn("draw", split.draw())
-    counted = running_totals(
-        drawn, ["phenotype", "label"], split.bucket(), ["draw", "patient_id"], {"position": F.lit(1)}
-    )
-    last = F.expr(f"position = position_total * {split.test_percent} div 100")
-    return counted.where(last).select("phenotype", "label", "draw", "patient_id")
+    place = place_in_draw(split)
+    counted = running_totals(examples, ["phenotype", "label"], split.bucket(), [place], {"position": F.lit(1)})
+    last = counted.where(f"position = position_total * {split.test_percent} div 100")
+    return last.select("phenotype", "label", place.alias("last"))

@@ -36,7 +36,8 @@ def code_aware_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohorts with dotted codes, categories and ranges read as meant, and who matches exactly as well."""
     inputs = Inputs(spark, data_dir)
     covered = code_matching.covered_codes(inputs.events, inputs.dictionary)
-    return code_matching.widened_cohorts(inputs.events, inputs.dictionary, covered)
+    exact_hits = cohorts.anchor_hits(inputs.events, inputs.dictionary)
+    return code_matching.widened_cohorts(inputs.events, covered, exact_hits)
 
 
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

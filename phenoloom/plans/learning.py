@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenoloom.learning import reporting, self_training, subtypes, tuning, validation
+from phenoloom.learning import balancing, reporting, self_training, subtypes, tuning, validation
 from phenoloom.learning.examples import TrainingData
 from phenoloom.learning.fitting import fit_missing_models, fit_models
 from phenoloom.learning.specs import PENALIZED, Fit
 from phenoloom.operators.code_matching import covered_codes, widened_cohorts, widened_dictionary
+from phenoloom.operators.cohorts import anchor_hits
 from phenoloom.operators.features import feature_table
 from phenoloom.plans.inputs import DEFAULT_PHENOTYPE, Inputs
 from phenoloom.sources.csv_files import write_clinical_csv
@@ -58,8 +59,8 @@ def learn_code_aware(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the phenotypes with positives when codes and ranges are read as meant, to label and to censor."""
     inputs = Inputs(spark, data_dir)
     covered = covered_codes(inputs.events, inputs.dictionary)
-    members = widened_cohorts(inputs.events, inputs.dictionary, covered)
     data = TrainingData.prepare(inputs.features, widened_dictionary(inputs.dictionary, covered))
+    members = widened_cohorts(inputs.events, covered, anchor_hits(data.features, inputs.dictionary))
     return reporting.learn_report(data.relabelled(members)).where("positives > 0")
 
 
@@ -108,7 +109,7 @@ def weight_stability(spark: SparkSession, data_dir: str, phenotype: str = DEFAUL
 
 def learn_class_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out outcomes when both classes weigh the same, so that rare phenotypes get predicted at all."""
-    return validation.balanced_outcomes(_training_data(spark, data_dir))
+    return balancing.balanced_outcomes(_training_data(spark, data_dir))
 
 
 def out_of_fold_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

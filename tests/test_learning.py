@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phenoloom.functions.sampling import Split
-from phenoloom.learning import reporting, self_training, subtypes, tuning, validation
+from phenoloom.learning import balancing, reporting, self_training, subtypes, tuning, validation
 from phenoloom.learning.examples import ClassCounts, TrainingData
 from phenoloom.learning.fitting import fit_missing_models, fit_models
 from phenoloom.learning.specs import PENALIZED, Fit
@@ -148,7 +148,7 @@ def test_balanced_models_hold_out_a_tenth_of_each_class(data):
     exact = newton_fit(LUNG.x[~tested], y, row_weights=1 / np.bincount(y)[y])
     outcomes = list(zip(LUNG.y[tested], exact.probabilities(LUNG.x[tested]) > 0.5, strict=True))
 
-    row = validation.balanced_outcomes(data).where("phenotype = 'Lung'").first()
+    row = balancing.balanced_outcomes(data).where("phenotype = 'Lung'").first()
     assert (row.tp + row.fn, row.tn + row.fp) == (row.positives // 10, row.negatives // 10)
     assert [row.tp, row.fp, row.tn, row.fn] == [outcomes.count(pair) for pair in [(1, 1), (0, 1), (0, 0), (1, 0)]]
 
