@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phenoloom.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 10 << 20
-HOT_KEY_SHARE = 0.002
 _HOT_KEY_SAMPLE = 0.01
 # Lanes are hashed to partitions, so it takes several for each to get a similar number.
 _LANES_PER_PARTITION = 8
@@ -46,7 +45,7 @@ def shuffle_partitions(frame: DataFrame) -> int:
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, where one key may hold any share, to a lookup that has few rows per key.
 
-    A small lookup is broadcast. Otherwise the rows of hot keys are dealt into lanes across all partitions,
+    A small lookup is broadcast. Otherwise the rows of hot keys are dealt into lanes of similar size,
     and only those keys' lookup rows are copied to each lane. Which keys count as hot affects balance, never
     the result. Finding them reads ``rows`` once more, so it should be cheap to compute.
     ``how`` is ``inner`` or one of the left joins.
@@ -56,16 +55,31 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
         return rows.join(lookup, keys, how)
-    is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys))
-    lanes = F.when(is_hot, _LANES_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
+    lanes = _lanes_per_key(rows, keys)
     # The partition id spreads even identical rows, and is the same when a lost task is run again.
     salted = rows.withColumn("lane", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes))
     copies = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return salted.join(copies, [*keys, "lane"], how).drop("lane")
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that fill ``HOT_KEY_SHARE`` of a sample: ``1 / HOT_KEY_SHARE`` numbers at most."""
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
-    enough = sample.agg(F.count("*")).scalar() * HOT_KEY_SHARE
-    return [row.key for row in sample.groupBy("key").count().where(F.col("count") >= enough).collect()]
+def _lanes_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A power of two in proportion to the key's share of a sample, and 1 for all but the hot keys.
+
+    A hot key fills more than one lane, so there are fewer of them than lanes however many rows there are.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    sample = rows.selectExpr(f"{key_hash} AS key").sample(_HOT_KEY_SAMPLE, seed=0)
+    lane_size = sample.agg(F.count("*")).scalar() / (_LANES_PER_PARTITION * shuffle_partitions(rows))
+    tiers = (
+        sample.groupBy("key")
+        .count()
+        .withColumn("doublings", F.ceil(F.log2(F.col("count") / F.greatest(lane_size, F.lit(1)))))
+        .where("doublings > 0")
+        .groupBy("doublings")
+        .agg(F.collect_list("key"))
+    )
+    hot = [
+        F.when(F.expr(f"{key_hash} IN ({', '.join(map(str, hashes))})"), 1 << doublings)
+        for doublings, hashes in tiers.collect()
+    ]
+    return F.coalesce(*hot, F.lit(1))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phenoloom.plans.inputs import Inputs
 from phenoloom.sources.scratch import scratch_folder
-from phenoloom.streaming.cohorts import AnchorsOnAdmission, CohortRegistry, WeeklyAnchorCounts
+from phenoloom.streaming.admissions import AnchorsOnAdmission
+from phenoloom.streaming.cohorts import CohortRegistry, WeeklyAnchorCounts
 from phenoloom.streaming.features import DemographicFeatures, TermFeatures
 from phenoloom.streaming.scores import FlaggedPatients
 

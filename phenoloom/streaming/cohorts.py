@@ -5,9 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from phenoloom.functions.dates import readable_date, week_start
+from phenoloom.functions.dates import week_start
 from phenoloom.operators.cohorts import anchor_hits
-from phenoloom.operators.records import code_events
 from phenoloom.sources.versions import CHANGES, KeyedTable, VersionedFolder, latest, read_parquet_folders
 from phenoloom.streaming.inbox import Inbox
 from phenoloom.streaming.job import StreamingJob, arriving_terms
@@ -106,48 +105,3 @@ class WeeklyAnchorCounts(StreamingJob):
         """The hits that were not counted."""
         paths = [version.path for version in self._set_aside.current()]
         return read_parquet_folders(self.spark, paths, self._HIT_SCHEMA)
-
-
-class AnchorsOnAdmission(StreamingJob):
-    """The phenotypes whose anchor codes were charted for a stay on its first day or the next.
-
-    Either side may come first by any delay, so the join has no watermark. Its state is kept narrow
-    instead: one row per stay and day, and only those distinct diagnoses that are anchors.
-    """
-
-    reads = ("admissions", "diagnoses")
-
-    def __init__(self, spark: SparkSession, path: str, dictionary: DataFrame):
-        super().__init__(spark, path)
-        self._dictionary = dictionary
-        self._matches = KeyedTable(
-            spark,
-            f"{path}/matches",
-            "hadm_id bigint, phenotype string, patient_id string, admit_date date, first_charted timestamp_ntz",
-            keys=["hadm_id", "phenotype", "patient_id", "admit_date"],
-            merge={"first_charted": F.min},
-        )
-
-    def changes(self, inbox: Inbox) -> DataFrame:
-        stays = (
-            inbox.stream("admissions")
-            .select("hadm_id", F.col("subject_id").alias("patient_id"), readable_date("admittime").alias("admit_date"))
-            .dropna()
-            .distinct()
-            .withColumn("day", F.explode(F.array("admit_date", F.date_add("admit_date", 1))))
-        )
-        hits = (
-            anchor_hits(code_events(inbox.stream("diagnoses")), self._dictionary)
-            .select("hadm_id", "phenotype", "charttime")
-            .dropna()
-            .distinct()
-            .withColumn("day", F.col("charttime").cast("date"))
-        )
-        return stays.join(hits, ["hadm_id", "day"])
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stays = batch.groupBy("hadm_id", "phenotype", "patient_id", "admit_date")
-        self._matches.upsert(stays.agg(F.min("charttime").alias("first_charted")), batch_id)
-
-    def result(self) -> DataFrame:
-        return self._matches.read()

@@ -22,6 +22,7 @@ class StreamingJob(ABC):
 
     Each batch is written as the table version of its batch id, so a batch that is replayed after a failure
     counts once. The checkpoint lies beside the tables because the two are only valid together.
+    Rows are not matched again when a dictionary or model changes; give the job a new ``path`` then.
     """
 
     reads: tuple[str, ...] = ("diagnoses", "prescriptions")

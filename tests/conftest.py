@@ -51,6 +51,8 @@ def data_dirs(tmp_path_factory):
 def nothing_is_small(spark, monkeypatch):
     """Make every join take the path that it takes when its lookup is too large to broadcast."""
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    # The usual sample of so few rows would show no hot keys, and nothing would be salted.
+    monkeypatch.setattr(joins, "_HOT_KEY_SAMPLE", 1.0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
