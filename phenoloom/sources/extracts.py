@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from phenoloom.functions.csv_text import csv_fields, table_name, text_lines
 from phenoloom.sources import files
 from phenoloom.sources.csv_files import CLINICAL_FILES, quoted
+from phenoloom.sources.tables import ClinicalTables
 from phenoloom.sources.versions import CHANGES, VersionedFolder, read_parquet_folders
 
 LINES_PER_BLOCK = 10_000
@@ -143,6 +144,10 @@ class ExtractTables:
         columns = [F.get("fields", at).alias(column) for at, column in enumerate(CLINICAL_FILES[name])]
         return self._read(name).select(*columns, "file_path", "line_no")
 
+    def clinical(self) -> ClinicalTables:
+        """All good rows, in the form that features are built from."""
+        return ClinicalTables(*(self.table(name) for name in CLINICAL_FILES))
+
     def quarantine(self) -> DataFrame:
         """The lines that were not loaded, with the reason as ``status``."""
         return self._read(_QUARANTINE).drop("fields")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from phenoloom.operators.features import feature_table
 from phenoloom.plans import anchors, cohorts, features, ingest, scoring
 from phenoloom.sources import csv_files, extracts, scratch
 from phenoloom.sources.cohort_store import CohortStore
@@ -208,6 +209,7 @@ class TestExtracts:
             ("p2", "", "2/diagnostics.csv", 2),
         ]
         assert rows_of(tables.quarantine()) == [("1/diagnostics.csv", 3, "diagnostics", "malformed", "broken")]
+        assert rows_of(feature_table(tables.clinical())) == [("p1", "008", 1.0), ("p2", "", 1.0)]
         assert tables.table("patients").isEmpty()
 
     def test_line_numbers_run_on_across_blocks(self, table, monkeypatch):
