@@ -86,6 +86,11 @@ def regularized_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.table().select("phenotype", "feature", "weight", "intercept", "objective")
 
 
+def influential_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each phenotype's predictors ranked so that very rare terms do not crowd out those that matter."""
+    return reporting.influential_features(_training_data(spark, data_dir))
+
+
 def cross_validate(spark: SparkSession, data_dir: str, phenotype: str = DEFAULT_PHENOTYPE) -> DataFrame:
     """One phenotype's three-fold search over penalty strengths, fold by fold."""
     return tuning.search_penalties(_training_data(spark, data_dir, phenotype), phenotype)

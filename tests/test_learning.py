@@ -83,6 +83,19 @@ def test_the_report_names_the_planted_signals_and_measures_held_out_patients(dat
     assert report["Lung", 21][2:5] == ("auc", "AUC", pytest.approx(pairwise_auc(predictions, LUNG.y[tested])))
 
 
+def test_influence_puts_a_common_signal_before_a_larger_weight_on_a_rare_term(prepare):
+    records = RECORDS | {"odd one": {"lung code": 1.0, "one-off mixture": 1.0}}
+    lung = dense_examples(records, ANCHORS["Lung"])
+    exact = newton_fit(lung.x, lung.y)
+    assert lung.names[exact.weights.argmax()] == "one-off mixture"
+
+    ranked = reporting.influential_features(prepare(records), k=2).where("phenotype = 'Lung'").collect()
+    assert {row.rank: row.feature for row in ranked} == {1: "cough", 2: "wheeze"}
+    for row in ranked:
+        spread = np.std([record.get(row.feature, 0.0) for record in records.values()], ddof=1)
+        assert row.influence == pytest.approx(exact.weights[lung.names.index(row.feature)] * spread, abs=1e-3)
+
+
 def test_degenerate_cohorts_are_reported_and_do_not_fail(prepare):
     records = {"a": {"x": 1.0, "y": 1.0}, "b": {"x": 1.0, "y": 1.0}}
     data = prepare(records, {"one class": {"x"}, "nothing left": {"x", "y"}})

@@ -115,6 +115,14 @@ def test_regularized_models_attain_their_objective_and_have_converged(result, fe
     assert (gradient**2 / variance).sum() / 0.2 < 1e-6 * objective
 
 
+def test_influential_features_are_well_supported_signs_of_the_phenotype(result, features, labels):
+    ranked = result(learning.influential_features)
+    listed = ranked[ranked.phenotype == DEFAULT_PHENOTYPE].sort_values("rank")
+    assert len(listed) == 20 and listed.influence.is_monotonic_decreasing
+    assert listed.patients.median() >= 5
+    assert share_commoner_in_positives(listed.feature, features, labels) == 1
+
+
 def test_the_three_tuning_jobs_agree_and_generalize(result, labels):
     search, report = result(learning.cross_validate), result(learning.train_tuned).sort_values("rank")
     chosen = search[search.chosen]
