@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from phenoloom.plans.ingest import extract_catalog
 from phenoloom.sources.tables import SCHEMAS
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -87,7 +88,9 @@ class JobResults:
 
     @staticmethod
     def _run(job: Job, spark: SparkSession, data_dir: str) -> pa.Table:
-        return job(spark, data_dir).toArrow()
+        # The catalog registers a view under a name from the data, which another job may be using.
+        session = spark.newSession() if job is extract_catalog else spark
+        return job(session, data_dir).toArrow()
 
     def __getitem__(self, job: Job) -> pa.Table:
         """The job's rows. If it failed, its error is raised here."""
