@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,7 +24,7 @@ def run_concurrently[Item, Result](
     pool = ThreadPoolExecutor(max(1, min(at_once, MAX_CONCURRENT_ACTIONS)))
     try:
         # Each action is wrapped anew so that it gets its own copy of the thread-local properties.
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phenoloom.operators.joins import lookup_join
-from phenoloom.sources.scratch import materialize
+from phenoloom.sources.scratch import materialize, self_cleaning
 
 
+@self_cleaning
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for both ends of every ``(a, b)`` link; a component's root is its least node.
 

@@ -1,6 +1,8 @@
 """Joins that stay balanced whatever the size of the lookup side and the skew of the keys."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ BROADCAST_LIMIT_BYTES = 10 << 20
 _HOT_KEY_SAMPLE = 0.01
 # Lanes are hashed to partitions, so it takes several for each to get a similar number.
 _LANES_PER_PARTITION = 8
+# A stream cannot be sampled, so all its keys are split alike.
+_LANES_FOR_UNKNOWN_KEYS = 8
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -42,22 +46,24 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+) -> DataFrame:
     """Join rows, where one key may hold any share, to a lookup that has few rows per key.
 
     A small lookup is broadcast. Otherwise the rows of hot keys are dealt into lanes of similar size,
     and only those keys' lookup rows are copied to each lane. Which keys count as hot affects balance, never
-    the result. Finding them reads ``rows`` once more, so it should be cheap to compute.
-    ``how`` is ``inner`` or one of the left joins.
+    the result. Finding them reads the keys of ``rows`` once more; where that is costly, or ``rows`` is a stream,
+    ``keys_like`` gives a frame with similar keys. ``how`` is ``inner`` or one of the left joins.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    if rows.isStreaming:
-        return rows.join(lookup, keys, how)
-    lanes = _lanes_per_key(rows, keys)
+    sampled = rows if keys_like is None else keys_like
+    lanes = F.lit(_LANES_FOR_UNKNOWN_KEYS) if sampled.isStreaming else _lanes_per_key(sampled, keys)
     # The partition id spreads even identical rows, and is the same when a lost task is run again.
-    salted = rows.withColumn("lane", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salted = rows.withColumn("lane", F.pmod(F.hash(F.spark_partition_id(), *hashable), lanes))
     copies = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return salted.join(copies, [*keys, "lane"], how).drop("lane")
 
@@ -68,18 +74,17 @@ def _lanes_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     A hot key fills more than one lane, so there are fewer of them than lanes however many rows there are.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
+    all_lanes = _LANES_PER_PARTITION * shuffle_partitions(rows)
     sample = rows.selectExpr(f"{key_hash} AS key").sample(_HOT_KEY_SAMPLE, seed=0)
-    lane_size = sample.agg(F.count("*")).scalar() / (_LANES_PER_PARTITION * shuffle_partitions(rows))
-    tiers = (
-        sample.groupBy("key")
-        .count()
-        .withColumn("doublings", F.ceil(F.log2(F.col("count") / F.greatest(lane_size, F.lit(1)))))
-        .where("doublings > 0")
-        .groupBy("doublings")
-        .agg(F.collect_list("key"))
-    )
+    # The rollup's row for the whole sample has a null key and comes first.
+    commonest = sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(all_lanes + 1).collect()
+    tiers = defaultdict(list)
+    for key, count in commonest[1:]:
+        lane_size = max(1, commonest[0]["count"] / all_lanes)
+        if count > lane_size:
+            tiers[ceil(log2(count / lane_size))].append(key)
     hot = [
         F.when(F.expr(f"{key_hash} IN ({', '.join(map(str, hashes))})"), 1 << doublings)
-        for doublings, hashes in tiers.collect()
+        for doublings, hashes in tiers.items()
     ]
     return F.coalesce(*hot, F.lit(1))

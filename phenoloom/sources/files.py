@@ -13,6 +13,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host spelt out, so that it means the same outside Spark."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = resolve(spark, path)

@@ -6,6 +6,10 @@ choose between a broadcast and a shuffle on evidence.
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _OWN_FOLDER = f"phenoloom-{uuid.uuid4().hex}"
 
+_folders_in_scope: ContextVar[list[str]] = ContextVar("folders_in_scope")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path that nothing uses yet. What is written there is removed when the application ends."""
@@ -25,7 +31,35 @@ def scratch_folder(spark: SparkSession) -> str:
     system, location = files.resolve(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return f"{folder}/{uuid.uuid4().hex}"
+    path = f"{folder}/{uuid.uuid4().hex}"
+    _folders_in_scope.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the scratch folders that were taken inside. Nothing may read them afterwards."""
+    own_folders: list[str] = []
+    token = _folders_in_scope.set(own_folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(token)
+        for folder in own_folders:
+            _remove(spark, folder)
+
+
+def self_cleaning(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a frame or a session store its result, and free the tables that led to it."""
+
+    @wraps(build)
+    def run(source: DataFrame | SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        spark = source if isinstance(source, SparkSession) else source.sparkSession
+        result_folder = scratch_folder(spark)
+        with scratch_scope(spark):
+            return _write(build(source, *arguments, **options), result_folder)
+
+    return run
 
 
 def materialize(frame: DataFrame, read_as: StructType | None = None) -> DataFrame:
@@ -55,17 +89,23 @@ class IterationState:
         outdated, self._own_folder = self._own_folder, scratch_folder(frame.sparkSession)
         written = _write_observed(frame, self._own_folder, aggregates)
         if outdated:
-            system, location = files.resolve(frame.sparkSession, outdated)
-            system.delete(location, True)
+            _remove(frame.sparkSession, outdated)
         return written
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = files.resolve(spark, own_folder)
+    system.delete(location, True)
+
+
 def _write(frame: DataFrame, path: str, read_as: StructType | None = None) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(read_as or frame.schema).parquet(path)
 
 
 def _write_observed(frame: DataFrame, path: str, aggregates: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    if not aggregates:
+        return _write(frame, path), {}
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return _write(frame.observe(observation, *named), path), observation.get
