@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from math import ceil, log2
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,24 +52,68 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows, where one key may hold any share, to a lookup that has few rows per key.
 
-    A small lookup is broadcast. Otherwise the rows of hot keys are dealt into lanes of similar size,
-    and only those keys' lookup rows are copied to each lane. Which keys count as hot affects balance, never
-    the result. Finding them reads the keys of ``rows`` once more; where that is costly, or ``rows`` is a stream,
-    ``keys_like`` gives a frame with similar keys. ``how`` is ``inner`` or one of the left joins.
+    A small lookup is broadcast; any other goes to :func:`salted_join`. ``how`` is ``inner`` or one of the left joins.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how, keys_like)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+) -> DataFrame:
+    """A shuffle join in which the rows of hot keys are dealt into lanes of similar size.
+
+    Only those keys' lookup rows are copied to each lane. Which keys count as hot affects balance, never the
+    result. Finding them reads the keys of ``rows`` once more; where that is costly, ``keys_like`` gives a frame
+    with similar keys.
+    """
     sampled = rows if keys_like is None else keys_like
-    lanes = F.lit(_LANES_FOR_UNKNOWN_KEYS) if sampled.isStreaming else _lanes_per_key(sampled, keys)
-    # The partition id spreads even identical rows, and is the same when a lost task is run again.
+    lanes = F.lit(_LANES_FOR_UNKNOWN_KEYS) if sampled.isStreaming else lanes_per_key(sampled, keys)
+    return in_lanes(rows, lanes).join(_in_every_lane(lookup, lanes), [*keys, "lane"], how).drop("lane")
+
+
+class RepeatedJoin:
+    """Stored rows that one lookup after another is joined to, as by :func:`lookup_join`.
+
+    For lookups too large to broadcast, the rows are salted and shuffled once and kept that way until closed.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._rows = rows
+        self._keys = [key, "lane"]
+        self._lanes: Column | None = None
+        self._arranged: DataFrame | None = None
+
+    def join(self, lookup: DataFrame) -> DataFrame:
+        """The inner join of the rows with a lookup."""
+        if is_small(lookup):
+            return self._rows.join(F.broadcast(lookup), self._keys[0])
+        if self._arranged is None:
+            self._lanes = lanes_per_key(self._rows, self._keys[:1])
+            dealt = in_lanes(self._rows, self._lanes).repartition(shuffle_partitions(lookup), *self._keys)
+            self._arranged = dealt.sortWithinPartitions(*self._keys).persist(StorageLevel.DISK_ONLY)
+        return self._arranged.join(_in_every_lane(lookup, self._lanes), self._keys).drop("lane")
+
+    def close(self) -> None:
+        """Free the kept rows."""
+        if self._arranged is not None:
+            self._arranged.unpersist()
+
+
+def in_lanes(rows: DataFrame, lanes: Column) -> DataFrame:
+    """Deal each row into a ``lane`` below ``lanes``."""
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    salted = rows.withColumn("lane", F.pmod(F.hash(F.spark_partition_id(), *hashable), lanes))
-    copies = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return salted.join(copies, [*keys, "lane"], how).drop("lane")
+    # The partition id spreads even identical rows, and is the same when a lost task is run again.
+    return rows.withColumn("lane", F.pmod(F.hash(F.spark_partition_id(), *hashable), lanes))
+
+
+def _in_every_lane(lookup: DataFrame, lanes: Column) -> DataFrame:
+    return lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
 
 
-def _lanes_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+def lanes_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A power of two in proportion to the key's share of a sample, and 1 for all but the hot keys.
 
     A hot key fills more than one lane, so there are fewer of them than lanes however many rows there are.
