@@ -35,16 +35,20 @@ def table(spark):
     return lambda schema, rows: local_table(spark, rows, schema)
 
 
+class _DataFolders(dict):
+    """Looks for the generated samples only when a test asks for one."""
+
+    def __missing__(self, name):
+        return str(Path(os.environ["TEST_DATA_DIR"]) / {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}[name])
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Data folders by name: two that the tests build, and the generated samples."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **AWKWARD_TABLES),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-        "small": str(samples / "sf0.001"),
-        "medium": str(samples / "sf0.01"),
-    }
+    return _DataFolders(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **AWKWARD_TABLES),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture
