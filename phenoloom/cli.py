@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 
 from phenoloom.functions.sampling import DEFAULT_SPLIT, Split
@@ -22,14 +23,16 @@ from phenoloom.plans import (
     streams,
 )
 from phenoloom.session import build_session
+from phenoloom.sources.csv_files import CsvOptions
 from phenoloom.sources.dictionary import read_dictionary
-from phenoloom.workflow import ReportJob
+from phenoloom.sources.exports import report_lines_path
+from phenoloom.workflow import ReportJob, TunedJob
 
 _JOB_MODULES = (ingest, features, feature_analysis, anchors, cohorts, examples, learning, scoring, streams)
 _JOB_OPTIONS = {
     "output_dir": "where the job keeps the files that it writes",
     "phenotype": "the exact name, for a job about one phenotype",
-    "models_dir": "models saved by fit_and_save_models, to predict with in place of the imported ones",
+    "models_dir": "a folder of saved models, to predict with in place of the imported ones",
     "dictionary_path": "a dictionary file to check in place of the folder's anchors table",
 }
 
@@ -49,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (FileExistsError, FileNotFoundError, ValueError) as problem:
+    except (FileExistsError, FileNotFoundError, ValueError, SparkRuntimeException) as problem:
         print(f"phenoloom: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -68,6 +71,9 @@ def _parser() -> argparse.ArgumentParser:
     learn.add_argument("--output", required=True, metavar="DIR", help="the report goes to DIR/report")
     learn.add_argument("--store", metavar="DIR", help="the feature store; by default OUTPUT/features")
     learn.add_argument("--refresh", action="store_true", help="rebuild the feature store even if complete")
+    learn.add_argument("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
+    learn.add_argument("--quarantine", action="store_true", help="set damaged CSV records aside instead of failing")
+    learn.add_argument("--tuned", action="store_true", help="cross-validate the penalty; keep labels and models too")
     learn.add_argument("--phenotype", help="learn only the phenotype with exactly this name")
     learn.add_argument("--seed", type=int, default=DEFAULT_SPLIT.seed)
     learn.add_argument("--test-percent", type=int, default=DEFAULT_SPLIT.test_percent)
@@ -77,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     learn.add_argument("--top", type=int, default=REPORTED_WEIGHTS, help="weights to report per phenotype")
     learn.set_defaults(command=_learn)
 
-    run = commands.add_parser("run", help="run a ready-made job on a folder of Parquet tables")
+    run = commands.add_parser("run", help="run a ready-made job on a folder of Parquet or CSV tables")
     run.add_argument("job", choices=available_jobs(), metavar="JOB", help="one of those that 'jobs' lists")
     run.add_argument("--data", required=True, metavar="DIR")
     run.add_argument("--result", metavar="DIR", help="write the result as Parquet instead of showing it")
@@ -91,19 +97,24 @@ def _parser() -> argparse.ArgumentParser:
 
 def _learn(arguments: argparse.Namespace) -> None:
     output = arguments.output.rstrip("/")
-    job = ReportJob(
-        read_dictionary(build_session(arguments.master), arguments.dictionary),
-        f"{output}/report",
+    spark = build_session(arguments.master)
+    settings = Settings(arguments.reg_param, arguments.intercept, arguments.max_iter)
+    if arguments.tuned and settings != UNPENALIZED:
+        raise ValueError("--tuned chooses the model itself, and takes no --reg-param, --intercept or --max-iter")
+    job = (TunedJob if arguments.tuned else ReportJob)(
+        read_dictionary(spark, arguments.dictionary),
+        output,
         arguments.phenotype,
         Split(arguments.seed, arguments.test_percent),
-        Settings(arguments.reg_param, arguments.intercept, arguments.max_iter),
+        settings,
         arguments.top,
     )
     if arguments.csv:
-        job.from_csv(arguments.csv, arguments.store or f"{output}/features", arguments.refresh)
+        options = CsvOptions(arguments.multiline, f"{output}/quarantine" if arguments.quarantine else None)
+        job.from_csv(arguments.csv, arguments.store, arguments.refresh, options)
     else:
-        job.from_text_store(arguments.text_store, f"{output}/quarantine")
-    print(f"report written to {job.report_path}")
+        job.from_text_store(arguments.text_store)
+    print(f"report written to {report_lines_path(spark, job.report_path)}")
 
 
 def _run(arguments: argparse.Namespace) -> None:

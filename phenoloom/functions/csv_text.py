@@ -1,4 +1,4 @@
-"""CSV files that arrive as cells of a table, each with a header of its own.
+"""Strict CSV parsing as column expressions.
 
 ``from_csv`` needs one schema for all rows and forgives broken quoting, so these use patterns instead.
 """
@@ -21,6 +21,12 @@ def text_lines(text: Column | str) -> Column:
     return F.split(text, r"\r?\n")
 
 
+def csv_records(text: Column | str) -> Column:
+    """The records of a whole file that are not blank. A line break inside quotes does not end one."""
+    records = F.regexp_extract_all(text, F.lit(r'(?:\A\uFEFF)?+((?:"[^"]*+"|[^"\r\n]++|")++)'), 1)
+    return F.filter(records, lambda record: record.rlike(r"[^\x00-\x20]"))
+
+
 def csv_fields(line: Column) -> Column:
     """The unquoted fields of one line, or null if its quoting is broken."""
     well_formed = line.rlike(rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z")

@@ -7,14 +7,19 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenoloom.functions.numeric import indicator
+from phenoloom.functions.numeric import as_margin, indicator
+from phenoloom.functions.sampling import Split
 from phenoloom.functions.sparse import sparse_vector, with_vector_type
-from phenoloom.learning.sizing import MAX_DENSE_WEIGHTS, iteration_partitions
+from phenoloom.learning.sizing import MAX_DENSE_WEIGHTS, gathering_partitions
 from phenoloom.learning.specs import Fit
-from phenoloom.operators.cohorts import anchor_counts, anchor_hits, per_phenotype, with_phenotypes
-from phenoloom.operators.scoring import ModelSet, labelled_scores
-from phenoloom.operators.vectors import Vocabulary, build_vocabulary, indexed, patient_entries
-from phenoloom.sources.scratch import materialize, materialize_counted
+from phenoloom.learning.units import Units
+from phenoloom.operators.cohorts import anchor_counts, with_phenotypes
+from phenoloom.operators.dictionary import phenotypes_by_anchor
+from phenoloom.operators.joins import lookup_join
+from phenoloom.operators.scoring import Model, ModelSet, score
+from phenoloom.operators.vectors import Vocabulary, build_vocabulary, indexed, sorted_entries
+from phenoloom.sources.feature_store import FeatureStore
+from phenoloom.sources.scratch import materialize, materialize_with
 
 
 class ClassCounts(NamedTuple):
@@ -41,25 +46,47 @@ class TrainingData:
     vocabulary: Vocabulary
     dictionary: DataFrame
     records: DataFrame
-    labelled_by_anchors: bool = True
+    units: Units
 
     @classmethod
     def prepare(cls, features: DataFrame, dictionary: DataFrame, max_dense_weights: int = MAX_DENSE_WEIGHTS) -> Self:
         """Prepare a table with one row for each patient and feature. Anchored patients are the positives."""
-        features, entries = materialize_counted(features)
-        vocabulary = build_vocabulary(features)
+        stored, measured = materialize_with(features, entries=F.count("*"), largest=F.max(F.abs("value")))
+        return cls._of_stored(stored, stored, dictionary, max_dense_weights, **measured)
+
+    @classmethod
+    def from_store(cls, store: FeatureStore, dictionary: DataFrame, max_dense_weights: int = MAX_DENSE_WEIGHTS) -> Self:
+        """Prepare the features of a store, without copying them or shuffling them to merge their repeats."""
+        rows = store.rows()
+        entries, largest = rows.agg(F.count("*"), F.max(F.abs("value"))).first()
+        return cls._of_stored(store.read(), rows, dictionary, max_dense_weights, entries, largest)
+
+    @classmethod
+    def _of_stored(
+        cls,
+        features: DataFrame,
+        rows: DataFrame,
+        dictionary: DataFrame,
+        max_dense_weights: int,
+        entries: int,
+        largest: float | None,
+    ) -> Self:
+        """``rows`` are stored and may repeat a patient's feature; ``features`` has the greatest value of each."""
+        vocabulary, units = build_vocabulary(rows), Units.of(rows, largest)
         if vocabulary.size <= max_dense_weights:
-            records = _records_with_vectors(features, vocabulary, dictionary)
+            marked = lookup_join(units.divide(rows, "value"), phenotypes_by_anchor(dictionary), "feature", "left")
+            records = _records_with_vectors(_by_patient(indexed(marked, vocabulary), entries), vocabulary.size)
         else:
+            features = features if features is rows else materialize(features)
             records = _records_without_vectors(features, dictionary)
         labelled = records.withColumn("positive_for", F.col("anchored_for"))
-        return cls(features, entries, vocabulary, dictionary, _store(labelled, entries))
+        return cls(features, entries, vocabulary, dictionary, _store(labelled), units)
 
     def relabelled(self, members: DataFrame) -> Self:
         """The same examples, with the given ``(phenotype, patient_id)`` as the positives."""
         labelled = with_phenotypes(self.records.drop("positive_for"), members)
-        records = _store(labelled.withColumnRenamed("phenotypes", "positive_for"), self.entries)
-        return replace(self, records=records, labelled_by_anchors=False)
+        records = _by_patient(labelled.withColumnRenamed("phenotypes", "positive_for"), self.entries)
+        return replace(self, records=_store(records))
 
     @property
     def spark(self) -> SparkSession:
@@ -122,14 +149,48 @@ class TrainingData:
         chosen = rows if fit.trains_on is None else rows.where(fit.trains_on)
         return chosen.withColumn("row_weight", F.lit(1.0) if fit.row_weight is None else fit.row_weight)
 
-    def scores(self, model_set: ModelSet, patients: Column | None = None) -> DataFrame:
-        """Each model's ``margin`` and ``label`` for its examples; ``patients`` filters by ``patient_id``."""
-        features = self.features if patients is None else self.features.where(patients)
-        scores = labelled_scores(features, model_set).where("is_example")
-        if self.labelled_by_anchors:
-            return scores
-        positives = self.patients.select("patient_id", "positive_for").dropna()
-        return scores.join(positives, "patient_id", "left").withColumn("label", _label(F.col("phenotype")))
+    def coordinates(self, features: DataFrame) -> DataFrame:
+        """Some of the features as ``(patient_id, idx, value)``, in the units that they are fitted in."""
+        return indexed(self.units.divide(features, "value"), self.vocabulary)
+
+    def scores(self, model_set: ModelSet, patients: Column | None = None, by_fold: Split | None = None) -> DataFrame:
+        """The ``margin`` and ``label`` of each fitted model for its examples; ``patients`` filters by id.
+
+        With ``by_fold``, the models come in runs of one for each fold, and each scores only its own ``fold``.
+        """
+        folds = by_fold.folds if by_fold else 1
+        chosen = self.records.where("censored_for IS NULL").withColumn("fold", by_fold.fold() if by_fold else F.lit(0))
+        chosen = chosen if patients is None else chosen.where(patients)
+        # A run of models is scored as one model, to which a feature in each fold is a feature of its own.
+        features = self._entries_of(chosen).selectExpr("patient_id", f"idx * {folds}L + fold AS feature", "value")
+        weights = self.units.multiply(model_set.weights, "weight").selectExpr(
+            f"model div {folds} AS model", "phenotype", f"idx * {folds}L + model % {folds} AS feature", "weight"
+        )
+        runs = ModelSet([Model(model.phenotype) for model in model_set.models[::folds]], weights, weights.limit(0))
+        intercepts = F.lit([model.intercept for model in model_set.models]).cast("array<double>")
+        name, model = F.col("phenotype"), F.col("model") * folds + F.col("fold")
+        return (
+            score(features, runs)
+            .join(chosen.drop("features"), "patient_id")
+            .where(_is_example(name))
+            .select(
+                "patient_id",
+                model.alias("model"),
+                "phenotype",
+                "fold",
+                as_margin(F.col("margin") + F.get(intercepts, model)).alias("margin"),
+                (indicator(F.array_contains("anchored_for", name)) == 1).alias("anchored"),
+                _label(name).alias("label"),
+            )
+        )
+
+    def _entries_of(self, records: DataFrame) -> DataFrame:
+        """``(patient_id, fold, idx, value)`` for the features of some uncensored records."""
+        if not self.has_vectors:
+            return lookup_join(self.coordinates(self.features), records.select("patient_id", "fold"), "patient_id")
+        vector = F.unwrap_udt("features")
+        entries = F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("idx", "value")
+        return records.select("patient_id", "fold", entries)
 
 
 def _label(phenotype: Column) -> Column:
@@ -140,22 +201,29 @@ def _is_example(phenotype: Column) -> Column:
     return indicator(F.array_contains("emptied_by", phenotype)) == 0
 
 
-def _records_with_vectors(features: DataFrame, vocabulary: Vocabulary, dictionary: DataFrame) -> DataFrame:
-    anchors = per_phenotype(indexed(anchor_hits(features, dictionary), vocabulary), F.collect_list("idx"))
-    visible = F.expr("IF(hidden IS NULL, entries, filter(entries, entry -> NOT array_contains(hidden, entry.idx)))")
-    vector = sparse_vector(F.lit(vocabulary.size), F.col("visible.idx"), F.col("visible.value"))
+def _records_with_vectors(entries: DataFrame, size: int) -> DataFrame:
+    """Gather rows of ``(patient_id, idx, value, anchor_of)``. Of repeated positions the greatest value stays."""
+
+    def anchors_for(phenotype: str) -> str:
+        return f"filter(hits, hit -> array_contains(hit.anchor_of, {phenotype})).idx"
+
+    hits = F.collect_set(F.when(F.isnotnull("anchor_of"), F.struct(F.col("idx").cast("int").alias("idx"), "anchor_of")))
+    visible = "IF(size(hidden) = 0, entries, filter(entries, entry -> NOT array_contains(hidden, entry.idx)))"
+    vector = sparse_vector(F.lit(size), F.col("visible.idx"), F.col("visible.value"))
     return (
-        patient_entries(features, vocabulary)
-        .join(anchors, "patient_id", "left")
+        entries.groupBy("patient_id")
+        .agg(sorted_entries().alias("listed"), hits.alias("hits"))
         .selectExpr(
-            "*",
-            "map_keys(anchors) AS anchored_for",
-            "map_keys(map_filter(anchors, (name, held) -> size(held) = size(entries))) AS emptied_by",
+            "patient_id",
+            "hits",
+            "filter(listed, (entry, at) -> NOT entry.idx <=> get(listed, at + 1).idx) AS entries",
+            "array_sort(array_distinct(flatten(hits.anchor_of))) AS anchored_for",
         )
+        .withColumn("emptied_by", F.expr(f"filter(anchored_for, name -> size({anchors_for('name')}) = size(entries))"))
         # The row with a null phenotype is the uncensored one.
-        .withColumn("censored_for", F.explode_outer(F.expr("array_append(anchored_for, string(NULL))")))
-        .withColumn("hidden", F.expr("anchors[censored_for]"))
-        .withColumn("visible", visible)
+        .withColumn("censored_for", F.explode(F.expr("array_append(anchored_for, string(NULL))")))
+        .withColumn("hidden", F.expr(anchors_for("censored_for")))
+        .withColumn("visible", F.expr(visible))
         .select("patient_id", "anchored_for", "emptied_by", "censored_for", vector.alias("features"))
     )
 
@@ -170,9 +238,12 @@ def _records_without_vectors(features: DataFrame, dictionary: DataFrame) -> Data
     )
 
 
-def _store(records: DataFrame, entries: int) -> DataFrame:
-    """Even partitions in a fixed order, so that fits are balanced and do not depend on the input's layout."""
-    partitions = iteration_partitions(entries, records.sparkSession.sparkContext.defaultParallelism)
-    keys = ["patient_id", "censored_for"]
-    arranged = records.repartition(partitions, *keys).sortWithinPartitions(*keys)
+def _by_patient(rows: DataFrame, entries: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(gathering_partitions(entries, cores), "patient_id")
+
+
+def _store(records: DataFrame) -> DataFrame:
+    """Store records in a fixed order, so that fits do not depend on the input's layout."""
+    arranged = records.sortWithinPartitions("patient_id", "censored_for")
     return materialize(arranged, with_vector_type(arranged.schema))

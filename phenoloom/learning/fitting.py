@@ -13,10 +13,9 @@ from phenoloom.learning.specs import Fit, Solution
 from phenoloom.operators.cohorts import censor
 from phenoloom.operators.dictionary import anchor_features
 from phenoloom.operators.scoring import Model, ModelSet
-from phenoloom.operators.vectors import indexed, phenotype_indexes
+from phenoloom.operators.vectors import phenotype_indexes
 from phenoloom.sources.model_store import ModelStore
-from phenoloom.sources.scratch import scratch_folder
-from phenoloom.sources.tables import local_table
+from phenoloom.sources.scratch import scratch_folder, scratch_scope
 from phenoloom.sources.versions import read_parquet_folders
 
 _WEIGHTS_SCHEMA = "model int, phenotype string, feature string, idx bigint, weight double"
@@ -26,8 +25,8 @@ def fit_models(data: TrainingData, fits: Sequence[Fit]) -> ModelSet:
     """Fit the models and return them in the same order. Their ``idx`` is that of the whole vocabulary."""
     paths = [scratch_folder(data.spark) for _ in fits]
 
-    def keep(number: int, weights: DataFrame) -> None:
-        tags = {"model": F.lit(number), "phenotype": F.lit(fits[number].phenotype)}
+    def keep(number: int, model: Model, weights: DataFrame) -> None:
+        tags = {"model": F.lit(number), "phenotype": F.lit(model.phenotype)}
         weights.withColumns(tags).write.parquet(paths[number])
 
     models = _fit_each(data, fits, keep)
@@ -41,36 +40,46 @@ def fit_missing_models(data: TrainingData, fits: Sequence[Fit], store: ModelStor
     Each is saved as soon as it is done, under the phenotype's own dense index.
     """
     missing = [fit for fit in fits if not store.has(fit.phenotype)]
+    _fit_each(data, missing, lambda _, model, weights: _save(data, store, model, weights))
+    return [fit.phenotype for fit in missing]
 
-    def save(number: int, weights: DataFrame) -> None:
-        phenotype = missing[number].phenotype
-        index = phenotype_indexes(data.vocabulary, data.anchors_of(phenotype))
-        store.save(phenotype, index.join(weights.drop("idx"), "feature"))
 
-    _fit_each(data, missing, save)
-    return [fit.phenotype for fit in missing]
+def save_models(data: TrainingData, fitted: ModelSet, store: ModelStore) -> None:
+    """Save models of different phenotypes in place of any earlier ones, each under its own dense index."""
+
+    def save(number: int) -> None:
+        weights = fitted.weights.where(F.col("model") == number)
+        _save(data, store, fitted.models[number], weights)
+
+    run_concurrently(data.spark, save, range(len(fitted.models)))
+
+
+def _save(data: TrainingData, store: ModelStore, model: Model, weights: DataFrame) -> None:
+    index = phenotype_indexes(data.vocabulary, data.anchors_of(model.phenotype))
+    store.save(model.phenotype, index.join(weights.select("feature", "weight"), "feature"), model.intercept)
 
 
-def _fit_each(data: TrainingData, fits: Sequence[Fit], save: Callable[[int, DataFrame], None]) -> list[Model]:
-    """Run the fits, handing ``save`` each one's position and its ``(feature, idx, weight)``."""
+def _fit_each(data: TrainingData, fits: Sequence[Fit], save: Callable[[int, Model, DataFrame], None]) -> list[Model]:
+    """Run the fits, handing ``save`` each one's position, its model and its ``(feature, idx, weight)``."""
     dense_weights = data.vocabulary.size if data.has_vectors else 0
     layout = lay_out_fits(len(fits), data.entries, dense_weights, data.spark.sparkContext.defaultParallelism)
 
     def fit_one(number: int) -> Model:
         fit = fits[number]
-        solution = _solve(data, fit, layout.partitions)
         names = censor(data.vocabulary.table.select("feature", "idx"), data.anchors_of(fit.phenotype))
-        save(number, names.join(solution.weights, "idx", "left").withColumn("weight", F.zeroifnull("weight")))
-        return Model(fit.phenotype, solution.intercept, solution.objective)
+        with scratch_scope(data.spark):
+            solution = _solve(data, fit, layout.partitions)
+            model = Model(fit.phenotype, solution.intercept, solution.objective)
+            weights = names.join(solution.weights, "idx", "left").withColumn("weight", F.zeroifnull("weight"))
+            save(number, model, data.units.divide(weights, "weight"))
+        return model
 
     return run_concurrently(data.spark, fit_one, range(len(fits)), layout.at_once)
 
 
 def _solve(data: TrainingData, fit: Fit, partitions: int) -> Solution:
     rows = data.training_rows(fit)
-    if rows.isEmpty():
-        return Solution(local_table(data.spark, [], "idx int, weight double"), intercept=0.0, objective=None)
     if data.has_vectors:
         return mllib_solver.solve(rows, fit.settings, partitions)
     visible = censor(data.features, data.anchors_of(fit.phenotype))
-    return join_solver.solve(rows, indexed(visible, data.vocabulary), fit.settings)
+    return join_solver.solve(rows, data.coordinates(visible), fit.settings)

@@ -3,23 +3,33 @@
 This is vector-free L-BFGS (Chen, Wang and Zhou, NIPS 2014). Weights, gradient and history stay in a table
 with one row per feature, and only their dot products are collected. No patient's features are gathered
 into one row either.
+
+Without a penalty, rare features can separate the classes, and the weights then depend on the optimizer's path.
+So this solver takes MLlib's path: the same scaling, start, history, line search and stopping rules.
 """
 
 import math
+from collections.abc import Callable
+from contextlib import closing
+from functools import cache
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phenoloom.functions.numeric import probability
-from phenoloom.learning.specs import Settings, Solution
-from phenoloom.operators.joins import lookup_join
+from phenoloom.learning.line_search import Trial, wolfe_step
+from phenoloom.learning.specs import CERTAIN_MARGIN, Settings, Solution
+from phenoloom.operators.joins import RepeatedJoin, lookup_join
 from phenoloom.sources.scratch import IterationState, materialize, materialize_with
 
-_REMEMBERED_STEPS = 6
-_STEP_LENGTHS = [2.0**power for power in range(-20, 6)]
+_REMEMBERED_STEPS = 10
+# The fit has converged when this many successive objectives lie within the tolerance.
+_COMPARED_OBJECTIVES = 20
+_SMALLEST_GRADIENT = 1e-8
+_SMALLEST_STEP = 1e-10
+
 _INTERCEPT_IDX = -1
 _WEIGHTS, _GRADIENT = 0, 1
 
@@ -27,109 +37,171 @@ _WEIGHTS, _GRADIENT = 0, 1
 class _Vectors(NamedTuple):
     """The solver's vectors: weights, gradient, and the change in both for each remembered step, newest first.
 
-    ``table`` has each feature's ``idx`` and its entries of the ``vectors``. ``products`` has their dot
-    products, and ``intercepts`` their entries for the intercept.
+    ``table`` has each feature's ``idx``, its entries of the ``vectors``, and the ``centre`` that its values are
+    measured from. The intercept is a feature without values whose centre is -1. ``products`` has the vectors'
+    dot products, ``offsets`` their dot products with the centres, and ``intercepts`` their intercept entries.
     """
 
     table: DataFrame
     products: np.ndarray
+    offsets: np.ndarray
     intercepts: np.ndarray
 
-    def squared_norm_after(self, move: np.ndarray) -> float:
-        """The squared norm of the weights, less the intercept, once a mix of the vectors is added."""
-        mix = np.eye(len(move))[_WEIGHTS] + move
-        return mix @ self.products @ mix - (mix @ self.intercepts) ** 2
+    def penalized_product(self, one: np.ndarray, other: np.ndarray) -> float:
+        """The dot product of two mixes of the vectors, without the intercept."""
+        return float(one @ self.products @ other - (one @ self.intercepts) * (other @ self.intercepts))
+
+
+class _Losses(NamedTuple):
+    """Sums over the patients after a step: the loss, its derivative by the step's length, and the residuals."""
+
+    loss: float
+    slope: float
+    residual: float
 
 
 def solve(rows: DataFrame, entries: DataFrame, settings: Settings) -> Solution:
     """Fit ``(patient_id, label, row_weight)`` rows on their ``(patient_id, idx, value)`` entries."""
-    patients, design, scales = _standardize(rows, entries, settings.fit_intercept)
-    feature_state, patient_state = IterationState(), IterationState()
-    start = _loss_gradient(design, patients).selectExpr("idx", "array(0D, slope) AS vectors")
-    vectors, objective = _store(feature_state, start, count=2), math.log(2)
-
-    for _ in range(settings.max_iter):
-        if math.sqrt(vectors.products[_GRADIENT, _GRADIENT]) <= max(settings.tol * objective, 1e-8):
-            break
-        mix = _descent_direction(vectors.products)
-        direction = sum(F.get("vectors", at) * float(share) for at, share in enumerate(mix))
-        features = vectors.table.withColumn("direction", direction)
-        patients, losses = _try_steps(patient_state, design, patients, features)
-        norms = np.array([vectors.squared_norm_after(length * mix) for length in _STEP_LENGTHS])
-        outcomes = losses + settings.reg_param / 2 * norms
-        if outcomes.min() >= objective:
-            break
-        objective, length = float(outcomes.min()), _STEP_LENGTHS[outcomes.argmin()]
-        patients = patients.withColumn("margin", F.col("margin") + length * F.col("shift")).drop("shift")
-        moved = _step(features.join(_loss_gradient(design, patients), "idx"), length, settings.reg_param)
-        vectors = _store(feature_state, moved, count=min(len(mix), 2 * _REMEMBERED_STEPS) + 2)
-
-    weights = vectors.table.join(scales, "idx").selectExpr("idx", f"vectors[{_WEIGHTS}] / scale AS weight")
-    return Solution(weights, float(vectors.intercepts[_WEIGHTS]), objective)
-
-
-def _standardize(rows: DataFrame, entries: DataFrame, intercept: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The patients with their ``share`` of the loss, their scaled entries ``x``, and each feature's ``scale``."""
+    weight = F.col("row_weight")
+    classes = {name: F.sum(F.when(F.col("label") == label, weight)) for label, name in enumerate(("no", "yes"))}
+    rows, sums = materialize_with(rows, rows=F.count("*"), total=F.sum(weight), squares=F.sum(weight**2), **classes)
+    if not sums["rows"]:
+        return Solution.constant(rows.sparkSession, intercept=0.0, objective=None)
+    if settings.fit_intercept and not (sums["yes"] and sums["no"]):
+        return Solution.constant(rows.sparkSession, CERTAIN_MARGIN if sums["yes"] else -CERTAIN_MARGIN, objective=0.0)
+
+    design, scales = _standardize(rows, entries, sums, settings.fit_intercept)
+    log_odds = math.log(sums["yes"] / sums["no"]) if settings.fit_intercept else 0.0
+    patients = rows.withColumns({"share": weight / sums["total"], "margin": F.lit(log_odds)}).drop("row_weight")
+    start = scales.withColumn("weight", F.when(F.col("idx") == _INTERCEPT_IDX, log_odds).otherwise(0.0))
+    with closing(RepeatedJoin(design, "idx")) as by_feature, closing(RepeatedJoin(design, "patient_id")) as by_patient:
+        vectors, objective = _Descent(by_feature, by_patient, patients, settings).run(start)
+    weights = vectors.table.join(scales.dropna(), "idx").selectExpr("idx", f"vectors[{_WEIGHTS}] / scale AS weight")
+    return Solution(weights, 0.0 - float(vectors.offsets[_WEIGHTS]), objective)
+
+
+def _standardize(rows: DataFrame, entries: DataFrame, sums: dict, intercept: bool) -> tuple[DataFrame, DataFrame]:
+    """The scaled entries ``x``, and the ``scale`` and ``centre`` of each feature that varies."""
     weight, value = F.col("row_weight"), F.col("value")
-    rows, sums = materialize_with(rows, rows=F.count("*"), total=F.sum(weight), squares=F.sum(weight * weight))
     seen = materialize(lookup_join(entries.where(value != 0), rows.drop("label"), "patient_id"))
 
     spread = F.sum(weight * value * value) - F.sum(weight * value) ** 2 / sums["total"]
     freedom = sums["total"] - sums["squares"] / sums["total"]
     varies = (F.count("*") < sums["rows"]) | (F.min(value) < F.max(value))
     scale = F.when(varies & (spread > 0), F.sqrt(F.try_divide(spread, F.lit(freedom))))
-    scales = materialize(seen.groupBy("idx").agg(scale.alias("scale")).dropna())
-
-    design = lookup_join(seen, scales, "idx").selectExpr("patient_id", "idx", "value / scale AS x")
+    centre = F.sum(weight * value) / sums["total"] / scale if intercept else F.lit(0.0)
+    scales = seen.groupBy("idx").agg(scale.alias("scale"), centre.alias("centre")).dropna()
     if intercept:
-        design = design.union(rows.select("patient_id", F.lit(_INTERCEPT_IDX), F.lit(1.0)))
-    patients = rows.withColumns({"share": weight / sums["total"], "margin": F.lit(0.0)}).drop("row_weight")
-    return patients, materialize(design), scales
-
-
-def _loss_gradient(design: DataFrame, patients: DataFrame) -> DataFrame:
-    residual = F.col("share") * (probability("margin") - F.col("label"))
-    joined = lookup_join(design, patients.select("patient_id", residual.alias("residual")), "patient_id")
-    return joined.groupBy("idx").agg(F.expr("sum(x * residual) AS slope"))
-
-
-def _try_steps(
-    state: IterationState, design: DataFrame, patients: DataFrame, features: DataFrame
-) -> tuple[DataFrame, np.ndarray]:
-    """The ``shift`` that a unit step gives each margin and, from the same pass, the loss at every step length."""
-    shifts = (
-        lookup_join(design, features.select("idx", "direction"), "idx")
-        .groupBy("patient_id")
-        .agg(F.expr("sum(x * direction) AS shift"))
-    )
-    errors = [f"(1 - 2 * label) * (margin + {length}D * shift)" for length in _STEP_LENGTHS]
-    losses = [F.expr(f"sum(share * (greatest({error}, 0) + log1p(exp(-abs({error})))))") for error in errors]
-    shifted = patients.join(shifts, "patient_id", "left").fillna(0.0, subset="shift")
-    stored, measured = state.advance(shifted, losses=F.array(*losses))
-    return stored, np.array(measured["losses"])
-
-
-def _step(features: DataFrame, length: float, reg_param: float) -> DataFrame:
-    change = length * F.col("direction")
-    weight = F.get("vectors", _WEIGHTS) + change
-    gradient = F.col("slope") + F.when(F.col("idx") == _INTERCEPT_IDX, 0.0).otherwise(reg_param * weight)
-    newest = F.array(weight, gradient, change, gradient - F.get("vectors", _GRADIENT))
-    older = F.slice("vectors", 3, 2 * (_REMEMBERED_STEPS - 1))
-    return features.select("idx", F.concat(newest, older).alias("vectors"))
-
-
-def _store(state: IterationState, features: DataFrame, count: int) -> _Vectors:
-    pairs = list(combinations_with_replacement(range(count), 2))
-    sums = ", ".join(f"coalesce(sum(vectors[{first}] * vectors[{second}]), 0)" for first, second in pairs)
-    table, measured = state.advance(
-        features,
-        products=F.expr(f"array({sums})"),
-        intercepts=F.max(F.when(F.col("idx") == _INTERCEPT_IDX, F.col("vectors"))),
-    )
-    products = np.zeros((count, count))
-    for (first, second), product in zip(pairs, measured["products"], strict=True):
-        products[first, second] = products[second, first] = product
-    return _Vectors(table, products, np.array(measured["intercepts"] or [0.0] * count))
+        scales = scales.union(rows.sparkSession.range(1).selectExpr(str(_INTERCEPT_IDX), "double(NULL)", "-1D"))
+    scales = materialize(scales)
+    return materialize(lookup_join(seen, scales, "idx").selectExpr("patient_id", "idx", "value / scale AS x")), scales
+
+
+class _Descent:
+    """One minimization. An iteration joins the design twice; the line search reads only the patients' margins."""
+
+    def __init__(self, by_feature: RepeatedJoin, by_patient: RepeatedJoin, patients: DataFrame, settings: Settings):
+        self._by_feature, self._by_patient = by_feature, by_patient
+        self._patients = patients
+        self._settings = settings
+        self._feature_state, self._patient_state = IterationState(), IterationState()
+
+    def run(self, start: DataFrame) -> tuple[_Vectors, float]:
+        """Descend from each feature's ``weight``, and return the last vectors and their objective."""
+        at_start = _Losses(*self._patients.withColumn("shift", F.lit(0.0)).agg(_losses_at(0.0)).first()[0])
+        vectors = self._store(self._with_gradient(start, at_start), F.array("weight", "gradient"), count=2)
+        objective, recent = at_start.loss, [math.inf]
+        iteration, retrying = 0, False
+        while iteration < self._settings.max_iter and not self._has_converged(vectors, recent):
+            known = 2 if retrying else len(vectors.products)
+            step = self._step(vectors, known, is_first=iteration == 0)
+            # After a failed search the history is forgotten, and a second failure in a row ends the fit.
+            if step is None and retrying:
+                break
+            retrying = step is None
+            if step is not None:
+                vectors, objective = step
+                recent = [*recent, objective][-_COMPARED_OBJECTIVES:]
+                iteration += 1
+        return vectors, objective
+
+    def _has_converged(self, vectors: _Vectors, recent: list[float]) -> bool:
+        tolerance = self._settings.tol
+        is_flat = math.sqrt(vectors.products[_GRADIENT, _GRADIENT]) <= max(tolerance, _SMALLEST_GRADIENT)
+        return is_flat or (len(recent) > 1 and max(recent) - recent[-1] <= tolerance)
+
+    def _step(self, vectors: _Vectors, known: int, is_first: bool) -> tuple[_Vectors, float] | None:
+        """Take a step that uses the first ``known`` vectors, unless no length is acceptable."""
+        mix = np.zeros(len(vectors.products))
+        mix[:known] = _descent_direction(vectors.products[:known, :known])
+        direction = " + ".join(f"vectors[{at}] * double('{share}')" for at, share in enumerate(mix))
+        features = vectors.table.withColumn("direction", F.expr(direction))
+        first_length = 1 / math.sqrt(mix @ vectors.products @ mix) if is_first else 1.0
+        losses = self._shift_patients(features, float(mix @ vectors.offsets), first_length)
+
+        def trial(length: float) -> Trial:
+            weights, strength = np.eye(len(mix))[_WEIGHTS] + length * mix, self._settings.reg_param
+            value = losses(length).loss + strength / 2 * vectors.penalized_product(weights, weights)
+            return Trial(length, value, losses(length).slope + strength * vectors.penalized_product(weights, mix))
+
+        taken = wolfe_step(trial, first_length)
+        if taken is None or taken.length * math.sqrt(vectors.products[_GRADIENT, _GRADIENT]) < _SMALLEST_STEP:
+            return None
+        self._patients = self._patients.withColumn("margin", F.col("margin") + taken.length * F.col("shift"))
+        change = taken.length * F.col("direction")
+        moved = features.withColumn("weight", F.get("vectors", _WEIGHTS) + change)
+        newest = F.array("weight", "gradient", change, F.col("gradient") - F.get("vectors", _GRADIENT))
+        older = min(known, 2 * _REMEMBERED_STEPS) - 2
+        history = F.concat(newest, F.slice("vectors", 3, older))
+        return self._store(self._with_gradient(moved, losses(taken.length)), history, count=4 + older), taken.value
+
+    def _shift_patients(self, features: DataFrame, offset: float, first_length: float) -> Callable[[float], _Losses]:
+        """Store the ``shift`` that a unit step gives each margin. The lengths tried first cost no further pass."""
+        shifts = self._by_feature.join(features.select("idx", "direction")).groupBy("patient_id")
+        shifted = (
+            self._patients.drop("shift")
+            .join(shifts.agg(F.expr("sum(x * direction) AS shift")), "patient_id", "left")
+            .withColumn("shift", F.zeroifnull("shift") - offset)
+        )
+        stored, measured = self._patient_state.advance(shifted, origin=_losses_at(0.0), first=_losses_at(first_length))
+        self._patients = stored
+        ready = {0.0: measured["origin"], first_length: measured["first"]}
+        return cache(lambda length: _Losses(*(ready.get(length) or stored.agg(_losses_at(length)).first()[0])))
+
+    def _with_gradient(self, features: DataFrame, losses: _Losses) -> DataFrame:
+        residuals = self._patients.selectExpr("patient_id", f"{_residual('margin')} AS residual")
+        slopes = self._by_patient.join(residuals).groupBy("idx").agg(F.expr("sum(x * residual) AS slope"))
+        penalty = F.when(F.col("idx") == _INTERCEPT_IDX, 0.0).otherwise(self._settings.reg_param * F.col("weight"))
+        gradient = F.zeroifnull("slope") - losses.residual * F.col("centre") + penalty
+        return features.join(slopes, "idx", "left").withColumn("gradient", gradient)
+
+    def _store(self, features: DataFrame, vectors: Column, count: int) -> _Vectors:
+        pairs = list(combinations_with_replacement(range(count), 2))
+        table, measured = self._feature_state.advance(
+            features.select("idx", "centre", vectors.alias("vectors")),
+            products=_sums([f"vectors[{first}] * vectors[{second}]" for first, second in pairs]),
+            offsets=_sums([f"vectors[{at}] * centre" for at in range(count)]),
+            intercepts=F.max(F.when(F.col("idx") == _INTERCEPT_IDX, F.col("vectors"))),
+        )
+        products = np.zeros((count, count))
+        for (first, second), product in zip(pairs, measured["products"], strict=True):
+            products[first, second] = products[second, first] = product
+        return _Vectors(table, products, np.array(measured["offsets"]), np.array(measured["intercepts"] or [0] * count))
+
+
+def _sums(terms: list[str]) -> Column:
+    return F.expr(f"array({', '.join(f'coalesce(sum({term}), 0D)' for term in terms)})")
+
+
+def _residual(margin: str) -> str:
+    return f"share * (1 / (1 + exp(-{margin})) - label)"
+
+
+def _losses_at(length: float) -> Column:
+    margin = f"(margin + double('{length}') * shift)"
+    error = f"(1 - 2 * label) * {margin}"
+    loss = f"share * (greatest({error}, 0) + log1p(exp(-abs({error}))))"
+    return _sums([loss, f"{_residual(margin)} * shift", _residual(margin)])
 
 
 def _descent_direction(products: np.ndarray) -> np.ndarray:

@@ -4,21 +4,20 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenoloom.learning.specs import Settings, Solution
+from phenoloom.learning.specs import CERTAIN_MARGIN, Settings, Solution
 
-# Stands in for the infinite intercept of a one-class fit. It gives the same probabilities.
-_CERTAIN_MARGIN = 1000.0
 # Each partition yields a dense gradient; they are added up in a tree of about this width.
 _GRADIENTS_PER_TASK = 32
 
 
 def solve(rows: DataFrame, settings: Settings, partitions: int) -> Solution:
     """Fit rows of ``(label, row_weight, features)``, spread over at most this many partitions."""
-    model = LogisticRegression(
+    learner = LogisticRegression(
         weightCol="row_weight",
         family="binomial",
         regParam=settings.reg_param,
@@ -26,10 +25,17 @@ def solve(rows: DataFrame, settings: Settings, partitions: int) -> Solution:
         maxIter=settings.max_iter,
         tol=settings.tol,
         aggregationDepth=max(2, math.ceil(math.log(partitions, _GRADIENTS_PER_TASK))),
-    ).fit(rows.coalesce(partitions))
+    )
+    try:
+        model = learner.fit(rows.coalesce(partitions))
+    except IllegalArgumentException:
+        # MLlib refuses to fit on no rows. Asking beforehand would cost every fit a job.
+        if not rows.isEmpty():
+            raise
+        return Solution.constant(rows.sparkSession, intercept=0.0, objective=None)
     intercept = model.intercept
     if math.isinf(intercept):
-        intercept = math.copysign(_CERTAIN_MARGIN, intercept)
+        intercept = math.copysign(CERTAIN_MARGIN, intercept)
     weights = weight_rows(rows.sparkSession, model.coefficients.toArray())
     return Solution(weights, intercept, model.summary.objectiveHistory[-1])
 

@@ -1,41 +1,42 @@
 """Growing cohorts with the patients whom their own models recognise."""
 
 from collections import Counter
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phenoloom.learning.examples import TrainingData
 from phenoloom.learning.fitting import fit_models
-from phenoloom.learning.specs import MIN_CLASS_SIZE, PENALIZED, Fit
+from phenoloom.learning.specs import PENALIZED, Fit
 from phenoloom.operators.cohorts import cohorts
 from phenoloom.operators.scoring import with_predictions
-from phenoloom.sources.scratch import materialize
+from phenoloom.sources.scratch import IterationState, materialize
 
 
 def self_train(
     data: TrainingData,
     confidence: float = 0.5,
     settled_growth: float = 0.01,
-    max_passes: int = 5,
-    each_class: int = MIN_CLASS_SIZE,
+    each_class: int = 1,
 ) -> DataFrame:
     """The cohorts after repeatedly fitting and adding the negatives of probability ``confidence`` or more.
 
     A cohort has ``settled``, and is fitted no more, once a pass grows it by at most ``settled_growth`` of
     its size. Anchored patients have ``added_in_pass`` 0 and no ``probability``; nobody is ever removed,
-    and the anchors stay hidden throughout. A cohort too small to fit on is left as it is, unsettled.
+    so every fitted cohort settles. The anchors stay hidden throughout. Only a cohort that was never fitted,
+    for want of ``each_class`` examples of both classes, is left unsettled.
     """
     anchored = cohorts(data.features, data.dictionary)
     members = anchored.withColumns({"added_in_pass": F.lit(0), "probability": F.lit(None).cast("double")})
-    growing, settled = data.trainable(each_class), []
-    for number in range(1, max_passes + 1):
+    growing, settled, grown = data.trainable(each_class), [], IterationState()
+    for number in count(1):
         recruits = _confident_negatives(data, growing, confidence)
-        members = members.unionByName(recruits.withColumn("added_in_pass", F.lit(number)))
+        members, _ = grown.advance(members.unionByName(recruits.withColumn("added_in_pass", F.lit(number))))
         growth = Counter(dict(recruits.groupBy("phenotype").count().collect()))
         settled += [name for name in growing if growth[name] <= settled_growth * data.counts[name].positives]
         growing = [name for name in growing if name not in settled]
-        if not growing or number == max_passes:
+        if not growing:
             break
         data = data.relabelled(members)
     return members.withColumn("settled", F.col("phenotype").isin(settled))

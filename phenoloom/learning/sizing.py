@@ -28,6 +28,16 @@ def iteration_partitions(entries: int, cores: int) -> int:
     return max(1, busy, math.ceil(entries / _MAX_ENTRIES_PER_TASK))
 
 
+def gathering_partitions(entries: int, cores: int) -> int:
+    """The number of partitions to build vectors in. That costs more for each entry than a pass over them."""
+    return max(iteration_partitions(entries, cores), min(cores, math.ceil(10 * entries / _MIN_ENTRIES_PER_TASK)))
+
+
+def fixed_partitions(entries: int) -> int:
+    """A number of partitions that follows from the data alone, for learners whose result depends on it."""
+    return max(1, math.ceil(entries / _MIN_ENTRIES_PER_TASK / 4))
+
+
 def lay_out_fits(fits: int, entries: int, dense_weights: int, cores: int) -> FitLayout:
     """Small fits run side by side on a few cores each. Large ones take turns, as each caches its examples."""
     needed = math.ceil(_TASKS_PER_CORE * cores / iteration_partitions(entries, cores=1))

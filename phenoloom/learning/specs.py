@@ -1,9 +1,14 @@
 """What to fit, and what a solver gives back."""
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from phenoloom.sources.tables import local_table
+
+# Stands in for the infinite intercept of a one-class fit. It gives the same probabilities.
+CERTAIN_MARGIN = 1000.0
 
 
 @dataclass(frozen=True)
@@ -24,7 +29,7 @@ class Settings:
 UNPENALIZED = Settings()
 # The model to use where probabilities or comparable weights matter.
 PENALIZED = Settings(reg_param=0.1, fit_intercept=True)
-# With fewer examples of a class than this, a model is not worth validating or building on.
+# With fewer examples of a class than this, a model cannot be validated with any precision.
 MIN_CLASS_SIZE = 30
 
 
@@ -43,3 +48,8 @@ class Solution(NamedTuple):
     weights: DataFrame
     intercept: float
     objective: float | None
+
+    @classmethod
+    def constant(cls, spark: SparkSession, intercept: float, objective: float | None) -> Self:
+        """A model in which every feature weighs 0."""
+        return cls(local_table(spark, [], "idx int, weight double"), intercept, objective)

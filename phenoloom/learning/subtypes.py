@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from phenoloom.concurrency import run_concurrently
 from phenoloom.functions.sparse import sparse_vector, with_vector_type
-from phenoloom.learning.examples import iteration_partitions
+from phenoloom.learning.sizing import fixed_partitions
 from phenoloom.operators.cohorts import censor, cohorts
 from phenoloom.operators.joins import lookup_join
 from phenoloom.operators.vectors import sorted_entries
@@ -54,24 +54,22 @@ def find_subtypes(vectors: DataFrame, k: int = 3, misplaced_share: float = 0.02,
 def _propose(vectors: DataFrame, entries: int, k: int, seed: int) -> DataFrame:
     """A first ``subtype`` for each patient: the best of several k-means runs on hashed terms."""
     vector = sparse_vector(F.lit(_PROPOSAL_DIMENSIONS), F.col("entries.idx"), F.col("entries.value"))
-    partitions = iteration_partitions(entries, vectors.sparkSession.sparkContext.defaultParallelism)
-    # A fixed layout makes the seeded choice of first centres repeatable.
     folded = (
         vectors.groupBy("patient_id", F.pmod(F.hash("feature"), _PROPOSAL_DIMENSIONS).alias("idx"))
         .agg(F.sum("value").alias("value"))
         .groupBy("patient_id")
         .agg(sorted_entries().alias("entries"))
         .select("patient_id", vector.alias("features"))
-        .repartition(partitions, "patient_id")
-        .sortWithinPartitions("patient_id")
     )
-    points = materialize(folded, with_vector_type(folded.schema))
-    if points.select(F.hash("features")).distinct().limit(k + 1).count() <= k:
+    stored = materialize(folded, with_vector_type(folded.schema))
+    # The seeded choice of first centres follows the partitions, and how files are split follows the cluster's size.
+    points = stored.repartition(fixed_partitions(entries), "patient_id").sortWithinPartitions("patient_id")
+    if stored.select(F.hash("features")).distinct().limit(k + 1).count() <= k:
         # MLlib fails if it finds fewer than k different centres.
         return points.select("patient_id", F.lit(0).alias("subtype"))
     attempts = [KMeans(k=k, seed=seed + run, initSteps=3, predictionCol="subtype") for run in range(_PROPOSALS)]
     models = run_concurrently(vectors.sparkSession, lambda attempt: attempt.fit(points), attempts)
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     return best.transform(points).select("patient_id", "subtype")
 
 

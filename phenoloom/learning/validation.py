@@ -24,12 +24,8 @@ def out_of_fold(data: TrainingData, split: Split = DEFAULT_SPLIT, each_class: in
     fold_of = split.fold()
     cells = product(data.trainable(each_class), range(split.folds))
     fitted = fit_models(data, [Fit(name, PENALIZED, fold_of != fold) for name, fold in cells])
-    return (
-        data.scores(fitted)
-        .withColumn("fold", F.col("model") % split.folds)
-        .where(F.col("fold") == fold_of)
-        .select("phenotype", "patient_id", "label", "fold", probability("margin").alias("probability"))
-    )
+    unseen = data.scores(fitted, by_fold=split)
+    return unseen.select("phenotype", "patient_id", "label", "fold", probability("margin").alias("probability"))
 
 
 def validate_externally(data: TrainingData, external: DataFrame, each_class: int = MIN_CLASS_SIZE) -> DataFrame:
@@ -49,7 +45,7 @@ def validate_externally(data: TrainingData, external: DataFrame, each_class: int
     )
 
 
-def validate_on_newcomers(data: TrainingData, later: DataFrame, each_class: int = MIN_CLASS_SIZE) -> DataFrame:
+def validate_on_newcomers(data: TrainingData, later: DataFrame, each_class: int = 1) -> DataFrame:
     """Fit on all examples, and take the ROC area on those patients of a later feature table who are new."""
     newcomers = lookup_join(materialize(later), data.patients.select("patient_id"), "patient_id", "left_anti")
     names = {"external_examples": "later_examples", "external_positives": "later_positives"}

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phenoloom.functions.numeric import indicator
-from phenoloom.operators.dictionary import anchor_features, each_phenotype
-from phenoloom.operators.features import patient_count
+from phenoloom.operators.dictionary import anchor_features, each_phenotype, phenotypes_by_anchor
 from phenoloom.operators.joins import lookup_join
 
 
@@ -30,19 +29,11 @@ def matched_anchors(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     return anchor_hits(rows, dictionary).groupBy("phenotype", "patient_id").agg(matched)
 
 
-def per_phenotype(hits: DataFrame, aggregate: Column) -> DataFrame:
-    """Each cohort member's ``anchors``: a map from phenotype to an aggregate over their hits for it."""
-    return (
-        hits.groupBy("patient_id", "phenotype")
-        .agg(aggregate.alias("summary"))
-        .groupBy("patient_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("phenotype", "summary"))).alias("anchors"))
-    )
-
-
 def anchor_counts(features: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each cohort member's ``anchors``: a map from phenotype to how many of its anchors they have."""
-    return per_phenotype(anchor_hits(features, dictionary), F.count("*"))
+    held = anchor_hits(features, dictionary).groupBy("patient_id", "phenotype").count()
+    anchors = F.map_from_entries(F.collect_list(F.struct("phenotype", "count")))
+    return held.groupBy("patient_id").agg(anchors.alias("anchors"))
 
 
 def phenotypes_by_patient(members: DataFrame) -> DataFrame:
@@ -50,6 +41,13 @@ def phenotypes_by_patient(members: DataFrame) -> DataFrame:
     return members.groupBy("patient_id").agg(F.sort_array(F.collect_set("phenotype")).alias("phenotypes"))
 
 
+def everyones_phenotypes(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The sorted ``phenotypes``, possibly none, of every patient who has a row. The rows are read once."""
+    marked = anchor_hits(rows, dictionary, "left").select("patient_id", "phenotype")
+    # Lists are slow to aggregate, so the rows are first reduced to about one for each patient.
+    return phenotypes_by_patient(marked.distinct())
+
+
 def with_phenotypes(patients: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``phenotypes``, null outside all cohorts, to a table with few rows per patient."""
     return patients.join(phenotypes_by_patient(members), "patient_id", "left")
@@ -67,11 +65,16 @@ def positive_counts(members: DataFrame, dictionary: DataFrame) -> DataFrame:
     return everyone.groupBy("phenotype").agg(F.count("patient_id").alias("positives"))
 
 
-def prevalence(members: DataFrame, dictionary: DataFrame, patients: DataFrame) -> DataFrame:
-    """Each cohort's size, and its share of the patients."""
-    sized = positive_counts(members, dictionary).withColumn("population", patient_count(patients))
-    return sized.withColumns(
-        {"prevalence": F.try_divide("positives", "population"), "is_empty": F.col("positives") == 0}
+def prevalence(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each cohort's size, and its share of the patients who have a row."""
+    combinations = everyones_phenotypes(rows, dictionary).groupBy("phenotypes").count()
+    return (
+        labels(combinations, dictionary)
+        .unionByName(dictionary.select("phenotype"), allowMissingColumns=True)
+        .groupBy("phenotype")
+        .agg(F.expr("sum(label * count) AS positives"), F.sum("count").alias("population"))
+        .fillna(0)
+        .withColumns({"prevalence": F.try_divide("positives", "population"), "is_empty": F.col("positives") == 0})
     )
 
 
@@ -92,17 +95,25 @@ def overlap(events: DataFrame, dictionary: DataFrame) -> DataFrame:
     Patients are first counted by their combination of phenotypes, so the pairing is of dictionary entries
     and not of patients.
     """
-    combinations = phenotypes_by_patient(anchor_hits(events, dictionary)).groupBy("phenotypes").count()
-    # No cohort shares more patients with another than with itself.
-    size_b = F.max("shared").over(Window.partitionBy("phenotype_b"))
+    combinations = everyones_phenotypes(events, dictionary).groupBy("phenotypes").count()
+    # The null phenotype stands for everybody, who share with each cohort all of its patients.
+    with_everybody = F.explode(F.expr("array_append(phenotypes, string(NULL))"))
+    partners = Window.partitionBy("phenotype_b")
     return (
-        labels(combinations.withColumn("phenotype_a", F.explode("phenotypes")), dictionary)
+        labels(combinations.withColumn("phenotype_a", with_everybody), dictionary)
         .groupBy("phenotype_a", F.col("phenotype").alias("phenotype_b"))
         .agg(F.expr("sum(count) AS size_a"), F.expr("sum(label * count) AS shared"))
-        .select("phenotype_a", "phenotype_b", "size_a", size_b.alias("size_b"), "shared")
+        .withColumns({"size_b": F.max("shared").over(partners), "everybody": F.max("size_a").over(partners)})
         .where("phenotype_a < phenotype_b AND size_b > 0")
-        .withColumn("jaccard", F.expr("shared / (size_a + size_b - shared)"))
-        .withColumn("lift", F.expr("double(shared)") * patient_count(events) / F.expr("double(size_a) * size_b"))
+        .selectExpr(
+            "phenotype_a",
+            "phenotype_b",
+            "size_a",
+            "size_b",
+            "shared",
+            "shared / (size_a + size_b - shared) AS jaccard",
+            "double(shared) * everybody / (double(size_a) * size_b) AS lift",
+        )
     )
 
 
@@ -115,14 +126,19 @@ def movements(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def stay_labels(admissions: DataFrame, events: DataFrame, dictionary: DataFrame) -> DataFrame:
     """For each hospital stay, its number of distinct ``terms`` and the ``phenotypes`` that they anchor."""
-    charted = events.select("hadm_id", "feature").where(F.isnotnull("hadm_id"))
-    counts = charted.groupBy("hadm_id").agg(F.count_distinct("feature").alias("terms"))
-    found = anchor_hits(charted, dictionary).groupBy("hadm_id").agg(F.collect_set("phenotype").alias("found"))
+    charted = events.select("hadm_id", "feature").where(F.isnotnull("hadm_id")).distinct()
+    found = F.array_distinct(F.flatten(F.collect_set("anchor_of")))
+    summaries = (
+        lookup_join(charted, phenotypes_by_anchor(dictionary), "feature", "left")
+        .groupBy("hadm_id", "anchor_of")
+        .count()
+        .groupBy("hadm_id")
+        .agg(F.sum("count").alias("terms"), found.alias("found"))
+    )
     return (
         admissions.select("hadm_id", F.col("subject_id").alias("patient_id"))
         .distinct()
-        .join(counts, "hadm_id", "left")
-        .join(found, "hadm_id", "left")
+        .join(summaries, "hadm_id", "left")
         .select(
             "hadm_id",
             "patient_id",

@@ -12,10 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phenoloom.operators.joins import broadcast_if_small, lookup_join, shuffle_partitions
+from phenoloom.operators.joins import lookup_join, shuffle_partitions
 from phenoloom.sources.scratch import materialize
 
 WIDE_RECORD = 512
+HOLDERS_PER_PART = 256
 
 
 class PairRule(NamedTuple):
@@ -96,19 +97,28 @@ def _add_set_aside(met: DataFrame, catalog: DataFrame, wide: DataFrame, rule: Pa
     aside = wide.where("set_aside")
     spared = aside.groupBy("id").agg(F.count("*").alias("spared"), F.min("width").alias("narrowest"))
     described = materialize(catalog.join(spared, "id", "left").fillna(0, subset="spared"))
-    details = broadcast_if_small(described.select("id", F.struct("*")))
+    details = described.select("id", F.struct("*"))
     a_leads = "b.narrowest IS NULL OR a.narrowest <= b.narrowest"
-    holders = aside.selectExpr("id AS lead", "patient_id")
-    found = wide.selectExpr("id AS other", "patient_id", "true AS found")
+    pairs = met = materialize(met)
+    for name in ("a", "b"):
+        pairs = lookup_join(pairs, details.toDF(f"id_{name}", name), f"id_{name}", keys_like=met)
+    hopeful = materialize(
+        pairs.where(F.expr(f"met + IF({a_leads}, a.spared, b.spared)") >= rule.needed).selectExpr(
+            "*", f"IF({a_leads}, id_a, id_b) AS lead", f"IF({a_leads}, id_b, id_a) AS other"
+        )
+    )
+    # A term may have many holders and many pairs. Each pair meets its lead's holders in bounded parts.
+    parts = F.expr(f"greatest(1, ceil(IF({a_leads}, a.spared, b.spared) / {HOLDERS_PER_PART}))")
+    own_part = F.pmod(F.xxhash64("patient_id"), F.ceil(F.col("spared") / HOLDERS_PER_PART))
+    holders = lookup_join(aside, described.select("id", "spared"), "id").select(
+        F.col("id").alias("lead"), own_part.alias("part"), "patient_id"
+    )
+    by_part = hopeful.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    visits = lookup_join(by_part.drop("a", "b", "met"), materialize(holders), ["lead", "part"])
+    seen = lookup_join(visits, wide.selectExpr("id AS other", "patient_id"), ["other", "patient_id"], "left_semi")
     return (
-        met.join(details.toDF("id_a", "a"), "id_a")
-        .join(details.toDF("id_b", "b"), "id_b")
-        .where(F.expr(f"met + IF({a_leads}, a.spared, b.spared)") >= rule.needed)
-        .selectExpr("*", f"IF({a_leads}, id_a, id_b) AS lead", f"IF({a_leads}, id_b, id_a) AS other")
-        .join(broadcast_if_small(holders), "lead", "left")
-        .join(broadcast_if_small(found), ["other", "patient_id"], "left")
-        .groupBy("id_a", "id_b", "a", "b", "met")
-        .agg(F.expr("met + count(found) AS shared"))
+        hopeful.join(seen.groupBy("id_a", "id_b").count(), ["id_a", "id_b"], "left")
+        .withColumn("shared", F.col("met") + F.zeroifnull("count"))
         .where(F.col("shared") >= rule.needed)
         .select("a", "b", "shared")
     )

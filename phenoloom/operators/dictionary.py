@@ -36,6 +36,12 @@ def anchor_features(dictionary: DataFrame) -> DataFrame:
     return dictionary.select("phenotype", F.col("anchor").alias("feature"))
 
 
+def phenotypes_by_anchor(dictionary: DataFrame) -> DataFrame:
+    """One row for each ``feature`` that is an anchor, with the phenotypes that it is an ``anchor_of``."""
+    phenotypes = F.sort_array(F.collect_set("phenotype")).alias("anchor_of")
+    return anchor_features(dictionary).groupBy("feature").agg(phenotypes)
+
+
 def check_dictionary(dictionary: DataFrame) -> DataFrame:
     """Describe each entry by the traits that usually mean a mistake."""
     anchor = F.col("anchor")

@@ -52,12 +52,11 @@ def drift(terms_here: DataFrame, terms_there: DataFrame) -> DataFrame:
     """How many and what share of the patients have each term at two sites, and the ratio of the shares."""
     here = terms_here.select("patient_id", "feature", F.lit(True).alias("here"))
     there = terms_there.select("patient_id", "feature", F.lit(False).alias("here"))
+    both = materialize(here.union(there).distinct())
     return (
-        here.union(there)
-        .distinct()
-        .groupBy("feature")
+        both.groupBy("feature")
         .agg(F.count_if("here").alias("patients_here"), F.count_if(~F.col("here")).alias("patients_there"))
-        .withColumn("share_here", F.try_divide("patients_here", patient_count(terms_here)))
-        .withColumn("share_there", F.try_divide("patients_there", patient_count(terms_there)))
+        .withColumn("share_here", F.try_divide("patients_here", patient_count(both.where("here"))))
+        .withColumn("share_there", F.try_divide("patients_there", patient_count(both.where("NOT here"))))
         .withColumn("ratio", F.try_divide("share_there", "share_here"))
     )

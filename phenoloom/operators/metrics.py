@@ -52,7 +52,8 @@ def error_rates(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _margin_histogram(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def margin_histogram(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's ``positives`` and ``negatives`` at every distinct ``margin``."""
     counts = F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
     return scores.groupBy(*by, "margin").agg(*counts)
 
@@ -72,7 +73,7 @@ def roc_auc(scores: DataFrame, by: Sequence[str] = BY_PHENOTYPE) -> DataFrame:
     in_band = F.sum(negatives).over(Window.partitionBy(*by, "band").orderBy("margin")) - negatives / 2
     in_lower_bands = F.sum(negatives).over(Window.partitionBy(*by).orderBy("band")) - negatives
     return (
-        _margin_histogram(scores, by)
+        margin_histogram(scores, by)
         .withColumn("band", _band())
         .withColumn("wins", positives * in_band)
         .groupBy(*by, "band")
@@ -86,7 +87,7 @@ def roc_auc(scores: DataFrame, by: Sequence[str] = BY_PHENOTYPE) -> DataFrame:
 
 def _at_least(scores: DataFrame) -> DataFrame:
     """The margin histogram, with the positives ``tp`` and negatives ``fp`` that reach each margin."""
-    histogram = materialize(_margin_histogram(scores, BY_PHENOTYPE))
+    histogram = materialize(margin_histogram(scores, BY_PHENOTYPE))
     amounts = {"tp": F.col("positives"), "fp": F.col("negatives")}
     return running_totals(histogram, BY_PHENOTYPE, -_band(), [F.desc("margin")], amounts)
 

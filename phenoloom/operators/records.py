@@ -27,10 +27,14 @@ def code_events(diagnoses: DataFrame) -> DataFrame:
     return _terms(diagnoses, "icd9_code", "feature").withColumn("is_code", F.lit(True))
 
 
+def drug_events(prescriptions: DataFrame) -> DataFrame:
+    """Prescriptions in the form of :func:`code_events`."""
+    return _terms(prescriptions, "drug", "feature").withColumn("is_code", F.lit(False))
+
+
 def term_events(diagnoses: DataFrame, prescriptions: DataFrame) -> DataFrame:
     """Diagnoses and prescriptions together in the form of :func:`code_events`, told apart by ``is_code``."""
-    drugs = _terms(prescriptions, "drug", "feature").withColumn("is_code", F.lit(False))
-    return code_events(diagnoses).unionByName(drugs, allowMissingColumns=True)
+    return code_events(diagnoses).unionByName(drug_events(prescriptions), allowMissingColumns=True)
 
 
 def _terms(table: DataFrame, source: str, name: str) -> DataFrame:

@@ -65,10 +65,21 @@ class ModelSet(NamedTuple):
 
 def imported_models(weights: DataFrame, dictionary: DataFrame) -> ModelSet:
     """Models without intercepts from rows of ``(phenotype, idx, feature, weight)``."""
+    return _model_set([Model(name) for name in phenotype_names(weights)], weights, dictionary)
+
+
+def stored_models(weights: DataFrame, dictionary: DataFrame) -> ModelSet:
+    """Models from the rows of a model store, where the weight without an ``idx`` is the intercept."""
     names = phenotype_names(weights)
-    position = F.array_position(F.lit(names).cast("array<string>"), F.col("phenotype")) - 1
-    numbered = weights.withColumn("model", position.cast("int"))
-    return ModelSet([Model(name) for name in names], numbered, anchor_features(dictionary))
+    intercepts = dict(weights.where("idx IS NULL").select("phenotype", "weight").collect())
+    models = [Model(name, intercepts.get(name, 0.0)) for name in names]
+    return _model_set(models, weights.where("idx IS NOT NULL"), dictionary)
+
+
+def _model_set(models: list[Model], weights: DataFrame, dictionary: DataFrame) -> ModelSet:
+    names = F.lit([model.phenotype for model in models]).cast("array<string>")
+    position = F.array_position(names, F.col("phenotype")) - 1
+    return ModelSet(models, weights.withColumn("model", position.cast("int")), anchor_features(dictionary))
 
 
 def known_terms(events: DataFrame, known: DataFrame) -> DataFrame:
@@ -182,9 +193,9 @@ def explain_positives(features: DataFrame, model_set: ModelSet, k: int = 3) -> D
         model_set.visible_weights().groupBy("model", "phenotype", "feature").agg(F.sum("weight").alias("weight"))
     )
     product = F.col("weight") * F.col("value")
+    held = lookup_join(features, materialize(flagged), "patient_id")
     pushes = (
-        lookup_join(features, materialize(flagged), "patient_id")
-        .join(broadcast_if_small(weights), ["model", "feature"])
+        lookup_join(held, weights, ["model", "feature"])
         .where(product > 0)
         .withColumn("contribution", as_margin(product))
     )

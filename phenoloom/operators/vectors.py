@@ -11,6 +11,9 @@ from phenoloom.operators.cohorts import anchor_hits
 from phenoloom.operators.features import feature_support
 from phenoloom.operators.joins import lookup_join
 from phenoloom.operators.ordering import number_rows
+from phenoloom.sources.scratch import materialize
+
+POSITIONS_PER_BLOCK = 1024
 
 
 class Vocabulary(NamedTuple):
@@ -63,6 +66,29 @@ def patient_entries(features: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return indexed(features, vocabulary).groupBy("patient_id").agg(sorted_entries().alias("entries"))
 
 
+def entry_blocks(features: DataFrame, vocabulary: Vocabulary, width: int = POSITIONS_PER_BLOCK) -> DataFrame:
+    """Each patient's ``entries`` by ``block`` of ``width`` positions, so that no row grows with a record."""
+    block = F.expr(f"int(idx div {width}) AS block")
+    return indexed(features, vocabulary).groupBy("patient_id", block).agg(sorted_entries().alias("entries"))
+
+
+def single_labelled_vectors(features: DataFrame, vocabulary: Vocabulary, anchors: DataFrame) -> DataFrame:
+    """:func:`labelled_vectors` for one phenotype. Its final index is joined first, so no vector is renumbered."""
+    gaps = vocabulary.table.select("*", _each_trainable_phenotype(vocabulary, anchors))
+    position = F.when(~F.array_contains("gaps", F.col("idx")), _closing_gaps(F.col("idx")))
+    size = vocabulary.size - F.size("gaps")
+    index = materialize(gaps.select("feature", "phenotype", size.alias("size"), position.alias("idx")))
+    entry = F.when(F.isnotnull("idx"), F.struct(F.col("idx").cast("int").alias("idx"), "value"))
+    vector = sparse_vector(F.col("size"), F.col("entries.idx"), F.col("entries.value"))
+    return (
+        lookup_join(features, index, "feature")
+        .groupBy("phenotype", "size", "patient_id")
+        .agg(F.max(indicator(F.isnull("idx"))).alias("label"), F.sort_array(F.collect_list(entry)).alias("entries"))
+        .where(F.size("entries") > 0)
+        .select("phenotype", "patient_id", "label", vector.alias("features"))
+    )
+
+
 def labelled_vectors(features: DataFrame, vocabulary: Vocabulary, dictionary: DataFrame) -> DataFrame:
     """``(phenotype, patient_id, label, features)``: every trainable phenotype's censored examples.
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from phenoloom.functions.lines import tuple_line
-from phenoloom.operators import code_matching, cohorts, record_sizes, timeline
+from phenoloom.operators import code_matching, cohorts, matching, record_sizes, timeline
 from phenoloom.operators.dictionary import phenotype_names
-from phenoloom.operators.features import population
 from phenoloom.operators.report import empty_rows
 from phenoloom.plans.inputs import DEFAULT_PHENOTYPE, Inputs
 from phenoloom.sources.exports import write_labels
@@ -16,8 +15,8 @@ from phenoloom.sources.versions import publish
 def anchor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows that are anchors, with the phenotype that each marks."""
     inputs = Inputs(spark, data_dir)
-    hits = cohorts.anchor_hits(inputs.features, inputs.dictionary)
-    return hits.select("phenotype", "patient_id", "feature", "value")
+    hits = cohorts.anchor_hits(inputs.occurrences, inputs.dictionary)
+    return hits.select("phenotype", "patient_id", "feature", "value").distinct()
 
 
 def anchor_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,22 +42,20 @@ def code_aware_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phenotype's positives and prevalence, and whether its cohort is empty."""
     inputs = Inputs(spark, data_dir)
-    members = cohorts.cohorts(inputs.events, inputs.dictionary)
-    return cohorts.prevalence(members, inputs.dictionary, population(inputs.clinical))
+    return cohorts.prevalence(inputs.occurrences, inputs.dictionary)
 
 
 def untrainable_phenotypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report rows of the phenotypes that match nobody, known before anything is fitted."""
     inputs = Inputs(spark, data_dir)
-    sizes = cohorts.positive_counts(cohorts.cohorts(inputs.features, inputs.dictionary), inputs.dictionary)
+    sizes = cohorts.positive_counts(cohorts.cohorts(inputs.occurrences, inputs.dictionary), inputs.dictionary)
     return empty_rows(sizes.where("positives = 0").select("phenotype"))
 
 
 def patient_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's label, 1 or 0, for every phenotype."""
     inputs = Inputs(spark, data_dir)
-    hits = cohorts.anchor_hits(inputs.events, inputs.dictionary)
-    patients = materialize(cohorts.with_phenotypes(population(inputs.clinical), hits))
+    patients = materialize(cohorts.everyones_phenotypes(inputs.occurrences, inputs.dictionary))
     return cohorts.labels(patients, inputs.dictionary)
 
 
@@ -88,6 +85,12 @@ def cohort_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.prevalence_by_group(hits, inputs.dictionary, inputs.people)
 
 
+def matched_controls(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Pair each case with a random patient of the same sex and age decade who has none of the phenotype's anchors."""
+    inputs = Inputs(spark, data_dir)
+    return matching.match_controls(cohorts.anchor_hits(inputs.events, inputs.dictionary), inputs.people, seed)
+
+
 def cohort_monthly_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients who first show each phenotype's anchors, month by month."""
     inputs = Inputs(spark, data_dir)

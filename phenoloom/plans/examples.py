@@ -38,10 +38,10 @@ def indexed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_feature_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uncensored feature matrix row by row: each patient's ascending positions and their values."""
+    """The uncensored feature matrix row by row: each patient's ascending positions and values, in blocks."""
     features = materialize(Inputs(spark, data_dir).features)
-    return vectors.patient_entries(features, vectors.build_vocabulary(features)).select(
-        "patient_id", F.col("entries.idx").alias("indices"), F.col("entries.value").alias("feature_values")
+    return vectors.entry_blocks(features, vectors.build_vocabulary(features)).select(
+        "patient_id", "block", F.col("entries.idx").alias("indices"), F.col("entries.value").alias("feature_values")
     )
 
 
@@ -52,7 +52,9 @@ def training_set(
     inputs = Inputs(spark, data_dir)
     anchors = inputs.anchors_of(phenotype)
     features = materialize(inputs.features)
-    written = _write_sets(features, vectors.build_vocabulary(features), anchors, output_dir)
+    vocabulary = vectors.build_vocabulary(features)
+    examples = vectors.single_labelled_vectors(features, vocabulary, anchors)
+    written = _write_sets(examples, vocabulary, anchors, output_dir)
     return written.select(
         "patient_id",
         "label",
@@ -67,20 +69,18 @@ def training_sets_all_phenotypes(spark: SparkSession, data_dir: str, output_dir:
     inputs = Inputs(spark, data_dir)
     features = materialize(inputs.features)
     vocabulary = vectors.build_vocabulary(features)
-    written = _write_sets(features, vocabulary, inputs.dictionary, output_dir)
+    examples = vectors.labelled_vectors(features, vocabulary, inputs.dictionary)
+    written = _write_sets(examples, vocabulary, inputs.dictionary, output_dir)
     trainable = anchor_hits(vocabulary.table, inputs.dictionary)
     return vectors.describe_sets(written, trainable, patient_count(features))
 
 
 def _write_sets(
-    features: DataFrame, vocabulary: vectors.Vocabulary, dictionary: DataFrame, output_dir: str | None
+    examples: DataFrame, vocabulary: vectors.Vocabulary, dictionary: DataFrame, output_dir: str | None
 ) -> DataFrame:
-    spark = features.sparkSession
-    return TrainingSets(spark, output_dir or scratch_folder(spark)).write(
-        vectors.labelled_vectors(features, vocabulary, dictionary),
-        vectors.phenotype_indexes(vocabulary, dictionary),
-        phenotype_names(dictionary),
-    )
+    spark = examples.sparkSession
+    sets = TrainingSets(spark, output_dir or scratch_folder(spark))
+    return sets.write(examples, vectors.phenotype_indexes(vocabulary, dictionary), phenotype_names(dictionary))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

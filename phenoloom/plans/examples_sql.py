@@ -48,7 +48,8 @@ INDEXED_FEATURES = statement("SELECT * FROM indexed", _INDEXED)
 
 PATIENT_FEATURE_LISTS = statement(
     """
-SELECT patient_id, list(idx::INT ORDER BY idx) AS indices, list(value ORDER BY idx) AS feature_values
+SELECT patient_id, (idx // 1024)::INT AS block,
+       list(idx::INT ORDER BY idx) AS indices, list(value ORDER BY idx) AS feature_values
 FROM indexed GROUP BY ALL""",
     _INDEXED,
 )

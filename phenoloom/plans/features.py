@@ -13,6 +13,7 @@ from phenoloom.operators.features import (
     features_by_source,
     term_features,
 )
+from phenoloom.operators.records import code_events, drug_events
 from phenoloom.plans.inputs import Inputs
 from phenoloom.sources import feature_text
 from phenoloom.sources.feature_store import FeatureStore
@@ -21,12 +22,12 @@ from phenoloom.sources.scratch import scratch_folder
 
 def diagnosis_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature of value 1 for each patient and code."""
-    return term_features(Inputs(spark, data_dir).events.where("is_code"))
+    return term_features(code_events(Inputs(spark, data_dir).table("diagnoses")))
 
 
 def medication_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature of value 1 for each patient and drug."""
-    return term_features(Inputs(spark, data_dir).events.where("NOT is_code"))
+    return term_features(drug_events(Inputs(spark, data_dir).table("prescriptions")))
 
 
 def age_feature(spark: SparkSession, data_dir: str) -> DataFrame:

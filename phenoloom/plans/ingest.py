@@ -16,26 +16,28 @@ def load_clinical_tables(spark: SparkSession, data_dir: str, view_prefix: str =
     Each file is left available to SQL under its name with ``view_prefix`` in front.
     """
     folder = scratch_folder(spark)
-    csv_files.write_clinical_csv(Inputs(spark, data_dir).clinical, folder)
+    options = csv_files.write_clinical_csv(Inputs(spark, data_dir).clinical, folder)
     views = {name: view_prefix + name for name in csv_files.CLINICAL_FILES}
-    return records.clinical_records(csv_files.read_clinical_csv(spark, folder, views))
+    return records.clinical_records(csv_files.read_clinical_csv(spark, folder, views, options))
 
 
 def drug_orders_by_sql(spark: SparkSession, data_dir: str, view: str = "drug_orders") -> DataFrame:
     """Count the orders and patients of each drug, as spelt, by SQL over a CSV file under a given name."""
     path = f"{scratch_folder(spark)}/prescriptions.csv"
-    csv_files.write_csv(Inputs(spark, data_dir).table("prescriptions").select("subject_id", "drug"), path)
+    orders = Inputs(spark, data_dir).table("prescriptions").select("subject_id", "drug")
+    options = csv_files.write_csv(orders.dropna(subset="drug"), path)
     counts = "count(*) AS orders, count(DISTINCT subject_id) AS patients"
-    names = {"view": csv_files.quoted(csv_files.register_csv(spark, path, view))}
+    names = {"view": csv_files.quoted(csv_files.register_csv(spark, path, view, options))}
     return spark.sql(f"SELECT drug, {counts} FROM IDENTIFIER(:view) GROUP BY drug", names)
 
 
 def recorded_codes_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records of each code, as spelt, by SQL over a CSV file that is named after its path."""
     path = f"{scratch_folder(spark)}/diagnostics.csv"
-    csv_files.write_csv(Inputs(spark, data_dir).table("diagnoses").select("subject_id", "icd9_code"), path)
+    codes = Inputs(spark, data_dir).table("diagnoses").select("subject_id", "icd9_code")
+    options = csv_files.write_csv(codes.dropna(subset="icd9_code"), path)
     query = "SELECT :view AS table_name, icd9_code, count(*) AS records FROM IDENTIFIER(:view) GROUP BY icd9_code"
-    return spark.sql(query, {"view": csv_files.register_csv(spark, path)})
+    return spark.sql(query, {"view": csv_files.register_csv(spark, path, options=options)})
 
 
 def medication_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ UNION ALL SELECT 'diagnosis', patient_id, feature, NULL FROM code_events
 UNION ALL SELECT 'demographics', patient_id, coalesce(gender, ''), age FROM stays""")
 
 ORDERS_PER_DRUG = """
-SELECT coalesce(drug, '') AS drug, count(*) AS orders, count(DISTINCT subject_id) AS patients
-FROM prescriptions GROUP BY 1"""
+SELECT drug, count(*) AS orders, count(DISTINCT subject_id) AS patients
+FROM prescriptions WHERE drug IS NOT NULL GROUP BY 1"""
 
 RECORDS_PER_CODE = """
-SELECT 'diagnostics' AS table_name, coalesce(icd9_code, '') AS icd9_code, count(*) AS records
-FROM diagnoses GROUP BY 2"""
+SELECT 'diagnostics' AS table_name, icd9_code, count(*) AS records
+FROM diagnoses WHERE icd9_code IS NOT NULL GROUP BY 2"""
 
 MEDICATION_RECORDS = statement("SELECT patient_id, feature AS medicine FROM drug_events")
 

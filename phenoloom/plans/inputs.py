@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenoloom.operators.dictionary import select_phenotype
-from phenoloom.operators.features import demographics, feature_table, patient_terms
+from phenoloom.operators.features import demographic_features, demographics, feature_table, patient_terms
 from phenoloom.operators.records import term_events
-from phenoloom.operators.scoring import ModelSet, features_to_score, imported_models, labelled_scores
+from phenoloom.operators.scoring import ModelSet, features_to_score, imported_models, labelled_scores, stored_models
+from phenoloom.sources.csv_files import open_table
 from phenoloom.sources.feature_text import parse_feature_lines
 from phenoloom.sources.model_store import ModelStore
-from phenoloom.sources.tables import ClinicalTables, read_clinical_tables, read_table
+from phenoloom.sources.tables import ClinicalTables
 
 # The phenotype that jobs for a single phenotype take unless they are given another.
 DEFAULT_PHENOTYPE = "Marsh lung"
@@ -27,8 +28,8 @@ class Inputs:
     models_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
-        """One raw table."""
-        return read_table(self.spark, self.data_dir, name)
+        """One raw table, from Parquet or CSV."""
+        return open_table(self.spark, self.data_dir, name)
 
     def anchors_of(self, phenotype: str | None) -> DataFrame:
         """One phenotype's part of the dictionary, or all of it for ``None``.
@@ -43,7 +44,7 @@ class Inputs:
     @cached_property
     def clinical(self) -> ClinicalTables:
         """Patients, admissions, diagnoses and prescriptions."""
-        return read_clinical_tables(self.spark, self.data_dir)
+        return ClinicalTables(*map(self.table, ClinicalTables._fields))
 
     @cached_property
     def dictionary(self) -> DataFrame:
@@ -70,6 +71,12 @@ class Inputs:
         """Terms, age and sex, with one row for each patient and feature."""
         return feature_table(self.clinical)
 
+    @cached_property
+    def occurrences(self) -> DataFrame:
+        """The features with a row for every record of a term, for jobs that filter them before they shuffle."""
+        terms = self.events.select("patient_id", "feature", F.lit(1.0).alias("value"))
+        return terms.unionByName(demographic_features(self.people))
+
     @cached_property
     def external_lines(self) -> DataFrame:
         """The parsed lines of another hospital's text feature store."""
@@ -79,7 +86,7 @@ class Inputs:
     def saved_models(self) -> ModelSet:
         """The models in ``models_dir``, or else those that were supplied from outside."""
         if self.models_dir:
-            return imported_models(ModelStore(self.spark, self.models_dir).load_all(), self.dictionary)
+            return stored_models(ModelStore(self.spark, self.models_dir).load_all(), self.dictionary)
         return imported_models(self.table("imported_weights"), self.dictionary)
 
     @cached_property

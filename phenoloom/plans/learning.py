@@ -14,35 +14,39 @@ from phenoloom.operators.code_matching import covered_codes, widened_cohorts, wi
 from phenoloom.operators.cohorts import anchor_hits
 from phenoloom.operators.features import feature_table
 from phenoloom.plans.inputs import DEFAULT_PHENOTYPE, Inputs
-from phenoloom.sources.csv_files import write_clinical_csv
+from phenoloom.sources.csv_files import STRICT, write_clinical_csv
 from phenoloom.sources.feature_text import parsed_features
 from phenoloom.sources.model_store import ModelStore
-from phenoloom.sources.scratch import scratch_folder
-from phenoloom.workflow import ReportJob
+from phenoloom.sources.scratch import scratch_folder, scratch_scope, self_cleaning
+from phenoloom.workflow import ReportJob, TunedJob
 
 
 def phenotype_report_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main job: from the four clinical tables as CSV files, through the feature store, to the report."""
     inputs = Inputs(spark, data_dir)
-    folder, csv_folder = output_dir or scratch_folder(spark), scratch_folder(spark)
-    job = ReportJob(inputs.dictionary, f"{folder}/report")
-    write_clinical_csv(inputs.clinical, csv_folder)
-    return job.from_csv(csv_folder, f"{folder}/features")
+    return _by_way_of_csv(inputs, ReportJob(inputs.dictionary, output_dir or scratch_folder(spark)))
+
+
+def tuned_models_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From CSV files to labels, a saved cross-validated model of each phenotype, held-out predictions and a report."""
+    inputs = Inputs(spark, data_dir)
+    return _by_way_of_csv(inputs, TunedJob(inputs.dictionary, output_dir or scratch_folder(spark)))
 
 
 def learn_from_stored_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main job on another hospital's feature store, read from text files."""
     inputs = Inputs(spark, data_dir)
-    folder, text_folder = output_dir or scratch_folder(spark), scratch_folder(spark)
-    job = ReportJob(inputs.dictionary, f"{folder}/report")
-    inputs.table("feature_lines").select("line_text").write.text(text_folder)
-    return job.from_text_store(text_folder, f"{folder}/quarantine", line_ending="\n")
+    job = ReportJob(inputs.dictionary, output_dir or scratch_folder(spark))
+    with scratch_scope(spark):
+        text_folder = scratch_folder(spark)
+        inputs.table("feature_lines").select("line_text").write.text(text_folder)
+        return job.from_text_store(text_folder, line_ending="\n")
 
 
 def learn_phenotypes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and report every phenotype straight from the Parquet tables."""
     inputs = Inputs(spark, data_dir)
-    job = ReportJob(inputs.dictionary, f"{output_dir or scratch_folder(spark)}/report")
+    job = ReportJob(inputs.dictionary, output_dir or scratch_folder(spark))
     return job.from_features(inputs.features)
 
 
@@ -51,19 +55,21 @@ def learn_one_phenotype(
 ) -> DataFrame:
     """Learn and report the phenotype with exactly this name."""
     inputs = Inputs(spark, data_dir)
-    job = ReportJob(inputs.dictionary, f"{output_dir or scratch_folder(spark)}/report", phenotype)
+    job = ReportJob(inputs.dictionary, output_dir or scratch_folder(spark), phenotype)
     return job.from_features(inputs.features)
 
 
+@self_cleaning
 def learn_code_aware(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the phenotypes with positives when codes and ranges are read as meant, to label and to censor."""
     inputs = Inputs(spark, data_dir)
     covered = covered_codes(inputs.events, inputs.dictionary)
     data = TrainingData.prepare(inputs.features, widened_dictionary(inputs.dictionary, covered))
     members = widened_cohorts(inputs.events, covered, anchor_hits(data.features, inputs.dictionary))
-    return reporting.learn_report(data.relabelled(members)).where("positives > 0")
+    return reporting.learn_report(data.relabelled(members), report_untrained=True).where("positives > 0")
 
 
+@self_cleaning
 def fitted_weights(spark: SparkSession, data_dir: str, phenotype: str = DEFAULT_PHENOTYPE) -> DataFrame:
     """All the weights of the model behind one phenotype's report, with its training loss."""
     data = _training_data(spark, data_dir, phenotype)
@@ -72,12 +78,14 @@ def fitted_weights(spark: SparkSession, data_dir: str, phenotype: str = DEFAULT_
 
 def fit_and_save_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save every trainable phenotype that has no saved model yet, and return all as read back."""
-    data = _training_data(spark, data_dir)
     store = ModelStore(spark, output_dir or scratch_folder(spark))
-    fit_missing_models(data, reporting.standard_fits(data), store)
-    return store.load(data.trainable()).withColumn("idx", F.col("idx").cast("int"))
+    with scratch_scope(spark):
+        data = _training_data(spark, data_dir)
+        fit_missing_models(data, reporting.standard_fits(data), store)
+        return store.load(data.trainable()).withColumn("idx", F.col("idx").cast("int"))
 
 
+@self_cleaning
 def regularized_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every phenotype's penalized model, fitted on all examples to convergence so that it is reproducible."""
     data = _training_data(spark, data_dir)
@@ -86,48 +94,57 @@ def regularized_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.table().select("phenotype", "feature", "weight", "intercept", "objective")
 
 
+@self_cleaning
 def influential_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phenotype's predictors ranked so that very rare terms do not crowd out those that matter."""
     return reporting.influential_features(_training_data(spark, data_dir))
 
 
+@self_cleaning
 def cross_validate(spark: SparkSession, data_dir: str, phenotype: str = DEFAULT_PHENOTYPE) -> DataFrame:
     """One phenotype's three-fold search over penalty strengths, fold by fold."""
     return tuning.search_penalties(_training_data(spark, data_dir, phenotype), phenotype)
 
 
+@self_cleaning
 def train_tuned(spark: SparkSession, data_dir: str, phenotype: str = DEFAULT_PHENOTYPE) -> DataFrame:
     """The strongest predictors and held-out ROC area of one phenotype's model with the best penalty."""
     report = tuning.tuned_report(_training_data(spark, data_dir, phenotype), phenotype)
     return report.select("rank", "kind", "feature", "value", "reg_param", "positives")
 
 
+@self_cleaning
 def predict_probabilities(spark: SparkSession, data_dir: str, phenotype: str = DEFAULT_PHENOTYPE) -> DataFrame:
     """Each patient's probability and class under one phenotype's model with the best penalty."""
     return tuning.tuned_predictions(_training_data(spark, data_dir, phenotype), phenotype)
 
 
+@self_cleaning
 def weight_stability(spark: SparkSession, data_dir: str, phenotype: str = DEFAULT_PHENOTYPE) -> DataFrame:
     """One phenotype's report on five different splits, to show which predictors are more than chance."""
     return reporting.repeated_reports(_training_data(spark, data_dir, phenotype), phenotype)
 
 
+@self_cleaning
 def learn_class_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out outcomes when both classes weigh the same, so that rare phenotypes get predicted at all."""
     return balancing.balanced_outcomes(_training_data(spark, data_dir))
 
 
+@self_cleaning
 def out_of_fold_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's probability of every trainable phenotype, from a model that never saw the patient."""
     return validation.out_of_fold(_training_data(spark, data_dir))
 
 
+@self_cleaning
 def external_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well models fitted on the local records rank the other hospital's patients."""
     external = parsed_features(Inputs(spark, data_dir).external_lines.where("status = 'ok'"))
     return validation.validate_externally(_training_data(spark, data_dir), external)
 
 
+@self_cleaning
 def temporal_validation(spark: SparkSession, data_dir: str, trained_until: date = date(2024, 1, 1)) -> DataFrame:
     """How well models fitted on what had been received by a day rank the patients who first came after it."""
     inputs = Inputs(spark, data_dir)
@@ -136,22 +153,33 @@ def temporal_validation(spark: SparkSession, data_dir: str, trained_until: date
     return validation.validate_on_newcomers(data, feature_table(future))
 
 
+@self_cleaning
 def held_out_anchor_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether models find unlabelled cases, tested by withholding each phenotype's commonest anchor."""
     return validation.recover_withheld_anchor(_training_data(spark, data_dir))
 
 
+@self_cleaning
 def self_training_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohorts refined by adding confidently scored patients and refitting until they settle."""
     return self_training.self_train(_training_data(spark, data_dir))
 
 
+@self_cleaning
 def phenotype_subtypes(spark: SparkSession, data_dir: str, phenotype: str = DEFAULT_PHENOTYPE) -> DataFrame:
     """One cohort divided into three groups of patients with similar codes and drugs."""
     inputs = Inputs(spark, data_dir)
     return subtypes.find_subtypes(subtypes.cohort_vectors(inputs.terms, inputs.anchors_of(phenotype)))
 
 
+def _by_way_of_csv(inputs: Inputs, job: ReportJob) -> DataFrame:
+    """Run a job on the clinical tables as CSV files. They are not exported if its store is complete already."""
+    with scratch_scope(inputs.spark):
+        folder = scratch_folder(inputs.spark)
+        options = STRICT if job.feature_store().exists() else write_clinical_csv(inputs.clinical, folder)
+        return job.from_csv(folder, options=options)
+
+
 def _training_data(spark: SparkSession, data_dir: str, phenotype: str | None = None) -> TrainingData:
     inputs = Inputs(spark, data_dir)
     return TrainingData.prepare(inputs.features, inputs.anchors_of(phenotype))

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenoloom.operators import metrics, scoring
+from phenoloom.learning.recalibration import fit_recalibration, recalibrated
+from phenoloom.operators import detection, metrics, scoring
 from phenoloom.operators.report import build_report, strongest_weights
 from phenoloom.plans.inputs import Inputs
-from phenoloom.sources.exports import write_report
+from phenoloom.rescoring import RescoringJob
+from phenoloom.sources.exports import report_lines_path, write_report
 from phenoloom.sources.feature_text import read_text_lines
-from phenoloom.sources.scratch import scratch_folder
+from phenoloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from phenoloom.sources.versions import publish
 
 
@@ -30,6 +32,33 @@ def predict_labels(
     return publish(table, output_dir or scratch_folder(spark))
 
 
+def delivery_rescoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """Update stored features and predictions with the delivered files, and list whose label or prediction changed."""
+    inputs = Inputs(spark, data_dir, models_dir)
+    job = RescoringJob(spark, output_dir or scratch_folder(spark), inputs.clinical, inputs.saved_models)
+    return job.apply(inputs.table("extract_files"))
+
+
+def recalibrate_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """Fit and save a slope and intercept for each model's margins, and write the corrected probabilities."""
+    inputs, folder = Inputs(spark, data_dir, models_dir), output_dir or scratch_folder(spark)
+    with scratch_scope(spark):
+        scores = materialize(inputs.saved_scores.select("phenotype", "patient_id", "label", "margin"))
+        lines = publish(_for_every_model(inputs, fit_recalibration(scores)), f"{folder}/recalibration")
+        publish(recalibrated(scores, lines), f"{folder}/probabilities")
+    return lines
+
+
+def early_detection_times(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """When each model would first have flagged each patient, and how long before their first anchor that was."""
+    inputs = Inputs(spark, data_dir, models_dir)
+    return detection.detection_times(inputs.events, inputs.people, inputs.saved_models)
+
+
 def auc_hard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion counts, and the ROC area of its 0/1 predictions."""
     inputs = Inputs(spark, data_dir)
@@ -56,7 +85,7 @@ def approx_auc_scores(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _for_every_model(inputs: Inputs, measured: DataFrame) -> DataFrame:
     """Give a model its row of zero counts even if there is no patient to measure it on."""
-    counts = [name for name in measured.columns if name != "auc"]
+    counts = [name for name, kind in measured.dtypes if kind == "bigint"]
     return inputs.saved_models.heads().select("phenotype").join(measured, "phenotype", "left").fillna(0, counts)
 
 
@@ -73,7 +102,7 @@ def imported_report_lines(spark: SparkSession, data_dir: str, output_dir: str |
     """Write that report, and return the lines of its text file."""
     folder = output_dir or scratch_folder(spark)
     imported_model_report(spark, data_dir, folder)
-    return read_text_lines(spark, f"{folder}/report")
+    return read_text_lines(spark, report_lines_path(spark, f"{folder}/report"))
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +111,11 @@ def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screening_cutoffs(spark: SparkSession, data_dir: str, min_ppv: float = 0.5) -> DataFrame:
-    """For each model, the cut-off that finds the most positives while ``min_ppv`` of those flagged are positive."""
-    return metrics.best_cutoffs(threshold_curve(spark, data_dir), min_ppv)
+    """For each model, the cut-off that finds the most positives while ``min_ppv`` of those flagged are positive.
+
+    A model that is never so precise flags nobody, and has a null ``threshold``.
+    """
+    return _for_every_model(Inputs(spark, data_dir), metrics.best_cutoffs(threshold_curve(spark, data_dir), min_ppv))
 
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:

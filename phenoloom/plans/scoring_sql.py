@@ -82,8 +82,10 @@ FROM (SELECT DISTINCT phenotype, margin,
 THRESHOLD_CURVE = _over_scores(_CURVE)
 
 SCREENING_CUTOFFS = _over_scores(f"""
-SELECT * FROM ({_CURVE}) WHERE tp >= fp
-QUALIFY row_number() OVER (PARTITION BY phenotype ORDER BY tp DESC, threshold DESC) = 1""")
+SELECT * REPLACE (coalesce(tp, 0) AS tp, coalesce(fp, 0) AS fp)
+FROM models LEFT JOIN (
+    SELECT * FROM ({_CURVE}) WHERE tp >= fp
+    QUALIFY row_number() OVER (PARTITION BY phenotype ORDER BY tp DESC, threshold DESC) = 1) USING (phenotype)""")
 
 CALIBRATION_BINS = _over_scores("""
 SELECT phenotype, least(floor(probability * 10), 9)::INT AS bin, count(*) AS patients,
@@ -118,3 +120,22 @@ FROM scores
 JOIN (SELECT phenotype, avg(probability) AS anchor_rate FROM scores WHERE label = 1 GROUP BY ALL)
     USING (phenotype)
 GROUP BY phenotype, anchor_rate""")
+
+DETECTION_TIMES = statement(
+    """
+SELECT phenotype, patient_id, flagged_at, onset, (epoch_us(onset) - epoch_us(flagged_at)) / 3.6e9 AS lead_hours
+FROM (SELECT phenotype, patient_id, min(moment) AS flagged_at FROM running WHERE margin > 0 GROUP BY ALL)
+FULL JOIN (SELECT phenotype, patient_id, min(charttime) AS onset
+           FROM hits SEMI JOIN models USING (phenotype) WHERE charttime IS NOT NULL GROUP BY ALL)
+    USING (phenotype, patient_id)""",
+    SCORE_DEFINITIONS,
+    """
+moments AS (SELECT DISTINCT patient_id, charttime AS moment FROM term_events WHERE charttime IS NOT NULL),
+held AS (
+    SELECT patient_id, feature, min(charttime) AS since FROM term_events GROUP BY ALL
+    UNION ALL SELECT patient_id, unnest(['Age', 'Sex']), '-infinity'::TIMESTAMP FROM people),
+running AS (
+    SELECT phenotype, patient_id, moment, round(sum(product), 6) AS margin
+    FROM products JOIN held USING (patient_id, feature) JOIN moments USING (patient_id)
+    WHERE since <= moment GROUP BY ALL)""",
+)

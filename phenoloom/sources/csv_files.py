@@ -1,14 +1,23 @@
-"""Headed CSV files on a file system, with every column read as text."""
+"""Headed CSV files on a file system, with every column read as text.
 
+Records follow RFC 4180: a quote is escaped by doubling it, and spaces and backslashes are data. A record is
+*damaged* if its quoting is broken or its number of fields is not the header's. Spark's own parser would patch
+such a record up, and could so invent or lose a label. Here it fails the job or goes to a quarantine.
+"""
+
+import csv
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from phenoloom.concurrency import run_concurrently
-from phenoloom.functions.csv_text import table_name
+from phenoloom.functions.csv_text import csv_fields, csv_records, table_name
 from phenoloom.sources import files
-from phenoloom.sources.tables import ClinicalTables, local_table
+from phenoloom.sources.tables import SCHEMAS, ClinicalTables, local_table, read_table
+from phenoloom.sources.versions import publish
 
 # The name of each clinical file and the columns that it must have, in the order of ClinicalTables.
 CLINICAL_FILES = {
@@ -18,14 +27,25 @@ CLINICAL_FILES = {
     "prescriptions": ("subject_id", "drug"),
 }
 
-# RFC 4180: a quote is escaped by doubling it, and spaces and backslashes are data.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-WORTH_SPLITTING_BYTES = 32 << 20
+# With Unicode's noncharacters as its marks, Spark's reader yields whole lines, and still checks each file's header.
+_WHOLE_LINES = {"sep": "￿", "quote": "￾", "escape": "￾", "header": True, "mode": "FAILFAST"}
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+@dataclass(frozen=True)
+class CsvOptions:
+    """How to read.
+
+    By default LF, CRLF and CR all end a record, and a file of any size is split among tasks. ``multiline`` allows
+    line breaks in quoted fields, but then each file must fit into one task. With a ``quarantine_dir``, damaged
+    records are left out and replace the table there that is named after their file.
+    """
+
+    multiline: bool = False
+    quarantine_dir: str | None = None
+
+
+STRICT = CsvOptions()
 
 
 def quoted(name: str) -> str:
@@ -33,56 +53,86 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a file, or a folder of files with one header. Blank fields become ``''``.
+def read_csv(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, options: CsvOptions = STRICT
+) -> DataFrame:
+    """Read a file, or a folder of files with one header. Blank fields become ``''``, and blank lines are skipped.
 
     ``columns`` picks columns by name, in any case and order. A missing file raises
     ``FileNotFoundError`` and a missing column ``ValueError``.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"input file not found: {path}")
-    # With enforceSchema off, Spark fails on a file of a folder whose header differs from the first one's.
-    trust_header = files.is_file(spark, path)
-    raw = spark.read.csv(path, **_DIALECT, enforceSchema=trust_header, multiLine=_read_files_whole(spark, path))
-    spelling = {name.lower(): name for name in raw.columns}
-    wanted = columns or raw.columns
-    if missing := [name for name in wanted if name.lower() not in spelling]:
-        raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}; its header is {raw.columns}")
-    return raw.select(*(F.coalesce(quoted(spelling[name.lower()]), F.lit("")).alias(name) for name in wanted))
-
-
-def _read_files_whole(spark: SparkSession, path: str) -> bool:
-    """Splitting a file among tasks is safe only if no quoted field holds a line break."""
-    if files.total_bytes(spark, path) <= WORTH_SPLITTING_BYTES:
-        return True
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-
-
-def register_csv(spark: SparkSession, path: str, view: str | None = None) -> str:
+    header, records = (_multiline_records if options.multiline else _line_records)(spark, path)
+    names = next(csv.reader([header]))
+    lowered = [name.lower() for name in names]
+    wanted = columns or [name for at, name in enumerate(names) if name and lowered.index(name.lower()) == at]
+    if missing := [name for name in wanted if name.lower() not in lowered]:
+        raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}; its header is {names}")
+
+    # Filters stop at a generator. Pushed further down, each would parse the record again.
+    parsed = records.withColumn("fields", F.explode(F.array(csv_fields(F.col("record")))))
+    is_sound = F.size("fields").eqNullSafe(len(names))
+    if options.quarantine_dir:
+        publish(parsed.where(~is_sound).drop("fields"), f"{options.quarantine_dir}/{path.rstrip('/').split('/')[-1]}")
+    else:
+        complaint = F.format_string("damaged record in %s: %.200s", "file_path", "record")
+        is_sound = F.when(is_sound, True).otherwise(F.raise_error(complaint))
+    return parsed.where(is_sound).select(*(F.get("fields", lowered.index(name.lower())).alias(name) for name in wanted))
+
+
+def _line_records(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
+    """The header, and ``(file_path, record)`` for the other lines."""
+    lines = spark.read.csv(path, **_WHOLE_LINES, enforceSchema=files.is_file(spark, path))
+    if not lines.columns:
+        return "", local_table(spark, [], "file_path string, record string")
+    (header,) = lines.columns
+    return header, lines.select("_metadata.file_path", F.col(quoted(header)).alias("record"))
+
+
+def _multiline_records(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
+    whole = spark.read.text(path, wholetext=True)
+    records = whole.select("_metadata.file_path", F.posexplode(csv_records("value")).alias("position", "record"))
+    first = records.first()
+    header = first.record if first else ""
+    conflict = F.raise_error(F.format_string("the header does not conform to the other files' in %s", "file_path"))
+    is_data = F.when(F.col("position") > 0, True).when(F.col("record") == header, False).otherwise(conflict)
+    return header, records.where(is_data).drop("position")
+
+
+def register_csv(spark: SparkSession, path: str, view: str | None = None, options: CsvOptions = STRICT) -> str:
     """Make a file available to SQL, by default under the name in its path. Returns the view's name."""
     view = view or local_table(spark, [(path,)], "path string").select(table_name("path")).first()[0]
-    read_csv(spark, path).createOrReplaceTempView(quoted(view))
+    read_csv(spark, path, options=options).createOrReplaceTempView(quoted(view))
     return view
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a new folder of files that :func:`read_csv` reads back unchanged."""
-    frame.write.options(**_DIALECT, quoteAll=True).csv(path)
+def write_csv(frame: DataFrame, path: str) -> CsvOptions:
+    """Write a new folder of files, and return the options with which :func:`read_csv` reads them back unchanged."""
+    row = F.concat_ws("", *map(quoted, frame.columns))
+    watch = Observation()
+    watched = frame.observe(watch, F.count_if(row.contains("\n") | row.contains("\r")).alias("line_breaks"))
+    # Without quotes, a lone blank field would be a blank line.
+    watched.write.options(**_DIALECT, quoteAll=len(frame.columns) == 1).csv(path)
+    return CsvOptions(multiline=watch.get["line_breaks"] > 0)
 
 
 def read_clinical_csv(
-    spark: SparkSession, folder: str, views: Mapping[str, str] | None = None
+    spark: SparkSession, folder: str, views: Mapping[str, str] | None = None, options: CsvOptions = STRICT
 ) -> ClinicalTables:
     """Read the four clinical files of a folder. ``views`` maps file names to SQL view names."""
-    loaded = {name: read_csv(spark, f"{folder}/{name}.csv", needs) for name, needs in CLINICAL_FILES.items()}
+
+    def read(name: str) -> DataFrame:
+        return read_csv(spark, f"{folder}/{name}.csv", CLINICAL_FILES[name], options)
+
+    loaded = dict(zip(CLINICAL_FILES, run_concurrently(spark, read, list(CLINICAL_FILES)), strict=True))
     for name, view in (views or {}).items():
         loaded[name].createOrReplaceTempView(quoted(view))
     return ClinicalTables(*loaded.values())
 
 
-def write_clinical_csv(tables: ClinicalTables, folder: str) -> None:
-    """Export the four raw tables as the files that :func:`read_clinical_csv` expects.
+def write_clinical_csv(tables: ClinicalTables, folder: str) -> CsvOptions:
+    """Export the four raw tables as the files that :func:`read_clinical_csv` expects; see :func:`write_csv`.
 
     CSV cannot tell null from blank, and a blank code or drug is a feature, so rows without one are left out.
     """
@@ -92,7 +142,24 @@ def write_clinical_csv(tables: ClinicalTables, folder: str) -> None:
     )
     frames = dict(zip(CLINICAL_FILES, exported, strict=True))
 
-    def export(name: str) -> None:
-        write_csv(frames[name].select(*CLINICAL_FILES[name]), f"{folder}/{name}.csv")
-
-    run_concurrently(tables.patients.sparkSession, export, list(frames))
+    def export(name: str) -> CsvOptions:
+        return write_csv(frames[name].select(*CLINICAL_FILES[name]), f"{folder}/{name}.csv")
+
+    written = run_concurrently(tables.patients.sparkSession, export, list(frames))
+    return CsvOptions(multiline=any(options.multiline for options in written))
+
+
+def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of a folder's input tables: ``<name>.parquet``, or failing that its CSV file with the declared types."""
+    file_name = dict(zip(ClinicalTables._fields, CLINICAL_FILES, strict=True)).get(name, name)
+    path = f"{folder}/{file_name}.csv"
+    if files.exists(spark, f"{folder}/{name}.parquet") or not files.exists(spark, path):
+        return read_table(spark, folder, name)
+    texts = read_csv(spark, path)
+    present = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in map(str.lower, texts.columns)]
+    typed = {
+        field.name: F.nullif(field.name, F.lit("")).cast(field.dataType)
+        for field in present
+        if field.dataType != StringType()
+    }
+    return texts.select(*(field.name for field in present)).withColumns(typed)

@@ -128,8 +128,8 @@ class ExtractTables:
         self._spark = spark
         self._loads = VersionedFolder(spark, path)
 
-    def load(self, extracts: DataFrame) -> None:
-        """Load the files whose paths have not been loaded before."""
+    def load(self, extracts: DataFrame) -> int:
+        """Load the files whose paths have not been loaded before. Returns how many loads there have now been."""
         fresh = extracts.join(self._read(_HEADERS).select("file_path"), "file_path", "left_anti")
         destination = (
             F.when(F.col("status") == "ok", F.col("table_name"))
@@ -138,15 +138,16 @@ class ExtractTables:
         )
         routed = parse_extracts(fresh).withColumn("destination", destination)
         self._loads.write(routed.write.format("parquet").partitionBy("destination"), CHANGES)
+        return self._loads.next_number()
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, after_loads: int = 0) -> DataFrame:
         """The good rows of one kind of file, with the file and line that each came from."""
         columns = [F.get("fields", at).alias(column) for at, column in enumerate(CLINICAL_FILES[name])]
-        return self._read(name).select(*columns, "file_path", "line_no")
+        return self._read(name, after_loads=after_loads).select(*columns, "file_path", "line_no")
 
-    def clinical(self) -> ClinicalTables:
-        """All good rows, in the form that features are built from."""
-        return ClinicalTables(*(self.table(name) for name in CLINICAL_FILES))
+    def clinical(self, after_loads: int = 0) -> ClinicalTables:
+        """The good rows of all but the first ``after_loads`` loads, in the form that features are built from."""
+        return ClinicalTables(*(self.table(name, after_loads) for name in CLINICAL_FILES))
 
     def quarantine(self) -> DataFrame:
         """The lines that were not loaded, with the reason as ``status``."""
@@ -156,11 +157,11 @@ class ExtractTables:
         """What became of every data line."""
         return self._read(*CLINICAL_FILES, _QUARANTINE).drop("line_text")
 
-    def _read(self, *destinations: str) -> DataFrame:
+    def _read(self, *destinations: str, after_loads: int = 0) -> DataFrame:
         wanted = {f"destination={name}" for name in destinations}
         paths = [
             f"{load.path}/{child}"
-            for load in self._loads.current()
+            for load in self._loads.current()[after_loads:]
             for child in files.children(self._spark, load.path)
             if child in wanted
         ]

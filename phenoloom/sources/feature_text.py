@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenoloom.functions.lines import MISSING_NAME, breaks_line, decimal_number, feature_line, line_fields
@@ -10,9 +10,6 @@ from phenoloom.sources import files
 from phenoloom.sources.scratch import materialize
 from phenoloom.sources.versions import VersionedFolder, publish
 
-# A value such as 1e999 is well formed but overflows; models see it as this, whose square still fits.
-_LARGEST_VALUE = 1e100
-
 
 class TextExport(NamedTuple):
     """The folder that the lines went to, and the rows that the form could not carry."""
@@ -63,11 +60,16 @@ def parse_feature_lines(lines: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_values(parsed: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with the parsed lines whose value is not a number."""
-    return publish(parsed.where("status = 'bad_value'").drop("value"), path)
+    """Replace the table at ``path`` with the parsed lines whose value is no number, or one like 1e999."""
+    unusable = parsed.where((F.col("status") == "bad_value") | _overflows())
+    reason = F.when(_overflows(), "overflow").otherwise(F.col("status"))
+    return publish(unusable.withColumn("status", reason).drop("value"), path)
 
 
 def parsed_features(parsed: DataFrame) -> DataFrame:
-    """A feature table from the parsed lines that have a value; a repeated pair keeps its greatest."""
-    finite = F.greatest(F.least(F.max("value"), F.lit(_LARGEST_VALUE)), F.lit(-_LARGEST_VALUE))
-    return parsed.dropna(subset="value").groupBy("patient_id", "feature").agg(finite.alias("value"))
+    """A feature table from the parsed lines that have a finite value; a repeated pair keeps its greatest."""
+    return parsed.where(~_overflows()).groupBy("patient_id", "feature").agg(F.max("value").alias("value"))
+
+
+def _overflows() -> Column:
+    return F.abs("value") == float("inf")

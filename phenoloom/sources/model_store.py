@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from phenoloom.sources import files
+from phenoloom.sources.tables import local_table
 from phenoloom.sources.versions import VersionedFolder, publish, read_parquet_folders
 
 _SCHEMA = "phenotype string, feature string, idx bigint, weight double"
 
 
 class ModelStore:
-    """Weights with their feature names. They have the columns of imported models, and score the same way."""
+    """Weights with their feature names. They have the columns of imported models, and score the same way.
+
+    A model's intercept is stored with them, as the weight without an ``idx``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -21,9 +25,10 @@ class ModelStore:
         """Whether the phenotype has a completely written model."""
         return bool(self._folder(phenotype).current())
 
-    def save(self, phenotype: str, weights: DataFrame) -> None:
+    def save(self, phenotype: str, weights: DataFrame, intercept: float = 0.0) -> None:
         """Store a phenotype's model in place of any earlier one."""
-        publish(weights.select("phenotype", "feature", "idx", "weight"), self._folder(phenotype).path)
+        constant = local_table(self._spark, [(phenotype, None, None, intercept)] if intercept else [], _SCHEMA)
+        publish(weights.select(*constant.columns).union(constant), self._folder(phenotype).path)
 
     def load(self, phenotypes: Sequence[str]) -> DataFrame:
         """The weights of those of the phenotypes that have a completely written model."""

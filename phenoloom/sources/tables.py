@@ -50,11 +50,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_clinical_tables(spark: SparkSession, folder: str) -> ClinicalTables:
-    """Read the four raw tables from a folder of Parquet tables."""
-    return ClinicalTables(*(read_table(spark, folder, name) for name in ClinicalTables._fields))
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python rows as a DataFrame. Sent through Arrow, it needs no Python workers to be read."""
     fields = StructType.fromDDL(schema)

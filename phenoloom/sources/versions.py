@@ -99,8 +99,9 @@ class KeyedTable:
     """A Parquet table with one row per key, which is updated by writing only the changes.
 
     ``merge`` names the aggregate that settles each other column when a key was written more than once,
-    such as ``F.max`` or :func:`latest`. Readers apply it. Once ``compact_after`` versions have piled up
-    they are folded into a full one, so an update costs in proportion to its own size on all other occasions.
+    such as ``F.max`` or :func:`latest`. Readers apply it. Once ``compact_after`` versions have piled up,
+    and the changes have grown to a quarter of the rest, they are folded into a full one. Rewriting the table
+    therefore costs a fixed multiple of what was written to it, or comes only once in ``compact_after ** 2`` updates.
     """
 
     def __init__(
@@ -127,10 +128,11 @@ class KeyedTable:
         paths = [version.path for version in self.folder.current()]
         return read_parquet_folders(self.folder.spark, paths, self._schema)
 
-    def read(self) -> DataFrame:
-        """The table as it stands. Filters on key columns reach the scan."""
+    def read(self, keep_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table as it stands. Filters on key columns reach the scan, and ``keep_keys`` is applied there."""
+        rows = keep_keys(self.written_rows()) if keep_keys else self.written_rows()
         settled = [rule(column).alias(column) for column, rule in self._merge.items()]
-        merged = self.written_rows().groupBy(*self._keys).agg(*settled, latest("deleted").alias("deleted"))
+        merged = rows.groupBy(*self._keys).agg(*settled, latest("deleted").alias("deleted"))
         return merged.where("NOT deleted").drop("deleted")
 
     def replace(self, rows: DataFrame) -> None:
@@ -148,11 +150,17 @@ class KeyedTable:
         version = newest + 1 if version is None else version
         if version < newest:
             raise ValueError(f"{self.folder.path} is at version {newest}, which is past {version}")
-        if len(current) >= self._compact_after:
+        if self._is_worth_compacting(current):
             self._write(self.read(), FULL, newest)
         self._write(rows, CHANGES, version)
         return version
 
+    def _is_worth_compacting(self, current: list[Version]) -> bool:
+        if not current or len(current) % self._compact_after:
+            return False
+        oldest, *changes = (files.total_bytes(self.folder.spark, version.path) for version in current)
+        return 4 * sum(changes) >= oldest or len(current) >= self._compact_after**2
+
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         stamped = rows.select(

@@ -13,20 +13,27 @@ from phenoloom.sources.tables import SCHEMAS
 from phenoloom.sources.versions import VersionedFolder, published_path
 
 DELIVERIES = 3
+BATCH_BYTES_PER_CORE = 256 << 20
 
 
 class Inbox:
-    """A folder with one sub-folder per table, anywhere below which new files may appear."""
+    """A folder with one sub-folder per table, anywhere below which new files may appear.
 
-    def __init__(self, spark: SparkSession, path: str):
+    However large the backlog, a batch takes about ``batch_bytes`` of each table at most. By default that is in
+    proportion to the cluster's cores.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
         self._spark = spark
         self._path = path
+        self._batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
     def stream(self, table: str) -> DataFrame:
         """The table's arriving rows, with its declared schema."""
         folder = f"{self._path}/{table}"
         files.make_folder(self._spark, folder)
-        return self._spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+        reader = self._spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", self._batch_bytes)
+        return reader.parquet(folder, recursiveFileLookup=True)
 
     def replay(
         self, tables: Mapping[str, DataFrame], catch_up: Callable[[], None], deliveries: int = DELIVERIES

@@ -16,6 +16,14 @@ from phenoloom.streaming.inbox import DELIVERIES, Inbox
 _INPUT_BYTES_PER_PARTITION = 1 << 30
 _STARTING = threading.Lock()
 
+# State has no time limit, so it belongs on disk and not on the heap, unless the session has chosen otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob(ABC):
     """Keeps tables under ``path`` current with the records that arrive in an :class:`Inbox`.
@@ -57,7 +65,7 @@ class StreamingJob(ABC):
             .foreachBatch(self.apply)
         )
         # The query copies the session's settings as it starts.
-        with _shuffle_partitions(self.spark, partitions):
+        with _stream_settings(self.spark, partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def backfill(self, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -71,15 +79,19 @@ class StreamingJob(ABC):
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     setting = "spark.sql.shuffle.partitions"
     with _STARTING:
         usual = spark.conf.get(setting)
-        spark.conf.set(setting, partitions or usual)
+        defaults = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+        for name, value in {setting: partitions or usual, **defaults}.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
             spark.conf.set(setting, usual)
+            for name in defaults:
+                spark.conf.unset(name)
 
 
 def arriving_terms(inbox: Inbox) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from phenoloom.operators.features import AGE, SEX
 from phenoloom.operators.joins import broadcast_if_small
 from phenoloom.operators.scoring import ModelSet, known_terms, score
-from phenoloom.sources.scratch import materialize
+from phenoloom.sources.scratch import materialize, scratch_scope
 from phenoloom.sources.versions import KeyedTable, latest
 from phenoloom.streaming.inbox import Inbox
 from phenoloom.streaming.job import StreamingJob, arriving_terms
@@ -16,7 +16,8 @@ class FlaggedPatients(StreamingJob):
     """The patients with a code or drug whose ``margin`` is above 0. They leave when it falls back.
 
     The stream's state is each patient's set of the terms that the models know, which their size bounds however
-    many records the patient has. A batch rescores only the patients that it touches.
+    many records the patient has. A batch rescores only the patients that it touches, and writes a row only for
+    those who are or were on the list.
     """
 
     output_mode = "update"
@@ -38,15 +39,26 @@ class FlaggedPatients(StreamingJob):
         return known_terms(arriving_terms(inbox), self._known)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            batch = materialize(batch)
+            touched = broadcast_if_small(batch.select("patient_id"))
+            rescored = score(self._features(batch, touched), self._model_set)
+
+            def before_this_batch(rows: DataFrame) -> DataFrame:
+                return rows.where(F.col("version") < batch_id).join(touched, "patient_id", "left_semi")
+
+            listed = self._flagged.read(before_this_batch).selectExpr("phenotype", "patient_id", "true AS listed")
+            changes = rescored.join(listed, ["phenotype", "patient_id"], "left").where("margin > 0 OR listed")
+            self._flagged.upsert(changes.withColumn("deleted", F.col("margin") <= 0), batch_id)
+
+    def _features(self, batch: DataFrame, touched: DataFrame) -> DataFrame:
         feature = F.col("feature")
         value = F.when(feature == AGE, F.col("age")).when(feature == SEX, F.col("sex")).otherwise(1.0)
-        features = (
-            batch.join(broadcast_if_small(self._people), "patient_id", "left")
+        return (
+            batch.join(self._people.join(touched, "patient_id", "left_semi"), "patient_id", "left")
             .withColumn("feature", F.explode(F.concat("terms", F.lit([AGE, SEX]))))
             .select("patient_id", "feature", value.alias("value"))
         )
-        rescored = score(features, self._model_set)
-        self._flagged.upsert(rescored.withColumn("deleted", F.col("margin") <= 0), batch_id)
 
     def result(self) -> DataFrame:
         return self._flagged.read()

@@ -83,7 +83,7 @@ def newton_fit(
     """Logistic regression with an L2 penalty on standardized weights, by Newton's method."""
     share = np.ones(len(y)) if row_weights is None else row_weights
     share = share / share.sum()
-    penalty = reg_param * np.diag(np.cov(x.T, aweights=share))
+    penalty = reg_param * np.diag(np.atleast_2d(np.cov(x.T, aweights=share)))
     if intercept:
         x, penalty = np.column_stack([x, np.ones(len(y))]), np.append(penalty, 0.0)
     weights = np.zeros(x.shape[1])

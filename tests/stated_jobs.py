@@ -82,6 +82,7 @@ STATED_JOBS = {
     examples.example_row_ids: examples_sql.EXAMPLE_SPLIT,
     scoring.top_weights: scoring_sql.TOP_WEIGHTS,
     scoring.predict_labels: scoring_sql.PREDICTIONS,
+    scoring.early_detection_times: scoring_sql.DETECTION_TIMES,
     scoring.auc_hard: scoring_sql.HARD_AUC,
     scoring.auc_scores: scoring_sql.SCORE_AUC,
     scoring.auc_standard_errors: scoring_sql.AUC_STANDARD_ERRORS,

@@ -76,6 +76,12 @@ def text_lines(folder: str | Path) -> list[str]:
     return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
 
 
+def report_lines(output_dir: Path) -> list[str]:
+    """The lines of the one complete report in a job's output folder."""
+    (marker,) = output_dir.glob("report/lines/*/_SUCCESS")
+    return text_lines(marker.parent)
+
+
 class JobResults:
     """The results of many jobs on one data folder.
 

@@ -8,7 +8,7 @@ import pytest
 from phenoloom.cli import available_jobs, main
 from phenoloom.sources.versions import published_path
 from tests.planted import ANCHORS, feature_rows, planted_records
-from tests.support import rows_of, text_lines
+from tests.support import report_lines, rows_of, text_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -44,14 +44,14 @@ def csv_folder(tmp_path):
 
 def test_csv_files_become_a_report_and_a_store_that_the_next_run_reuses(learn, csv_folder, tmp_path):
     assert learn("--csv", csv_folder, "--output", tmp_path / "first") == 0
-    report = text_lines(tmp_path / "first" / "report")
+    report = report_lines(tmp_path / "first")
     assert len(report) == 43
     assert report[0].startswith("(Lung,cough,") and report[20].startswith("(Lung,AUC,0.")
     assert report[42] == "(Nobody,Nan,0.0)"
 
     reuse = ["--csv", "/no/such/folder", "--store", tmp_path / "first" / "features"]
     assert learn(*reuse, "--output", tmp_path / "second", "--phenotype", "Mood") == 0
-    assert text_lines(tmp_path / "second" / "report") == report[21:42]
+    assert report_lines(tmp_path / "second") == report[21:42]
 
 
 def test_a_text_store_is_learnt_from_and_its_bad_lines_are_quarantined(spark, learn, tmp_path):
@@ -59,14 +59,18 @@ def test_a_text_store_is_learnt_from_and_its_bad_lines_are_quarantined(spark, le
     (tmp_path / "store.txt").write_text("\r\n".join([*lines, "p1$cough$n/a", "cut", "p2$Age$1e999"]))
     assert learn("--text-store", tmp_path / "store.txt", "--output", tmp_path, "--top", 1) == 0
 
-    names = [line.split(",")[1] for line in text_lines(tmp_path / "report")]
+    names = [line.split(",")[1] for line in report_lines(tmp_path)]
     assert names == ["cough", "AUC", "insomnia", "AUC", "Nan"]
     quarantine = spark.read.parquet(published_path(spark, f"{tmp_path}/quarantine"))
-    assert rows_of(quarantine.select("line_text")) == [("p1$cough$n/a",)]
+    assert dict(rows_of(quarantine.select("status", "line_text"))) == {
+        "bad_value": "p1$cough$n/a",
+        "overflow": "p2$Age$1e999",
+    }
 
 
 def test_mistakes_are_refused_before_any_work(learn, csv_folder, tmp_path, capsys):
     (tmp_path / "taken" / "report").mkdir(parents=True)
+    (tmp_path / "taken" / "report" / "_SUCCESS").touch()
     assert learn("--csv", csv_folder, "--output", tmp_path / "taken") == 1
     assert learn("--csv", csv_folder, "--output", tmp_path / "new", "--phenotype", "lung") == 1
     assert learn("--csv", tmp_path / "nowhere", "--output", tmp_path / "new") == 1
@@ -76,6 +80,31 @@ def test_mistakes_are_refused_before_any_work(learn, csv_folder, tmp_path, capsy
     assert not list(tmp_path.glob("*/features"))
 
 
+def test_a_cut_line_stops_the_run_unless_it_may_be_quarantined(learn, csv_folder, tmp_path, capsys):
+    with open(csv_folder / "prescriptions.csv", "a") as file:
+        file.write("deliberately cut\n")
+    arguments = ["--csv", csv_folder, "--output", tmp_path / "run", "--phenotype", "Nobody"]
+    assert learn(*arguments) == 1
+    assert "prescriptions.csv: deliberately cut" in capsys.readouterr().err
+    assert learn(*arguments, "--quarantine") == 0
+
+
+def test_tuned_models_predict_the_same_once_loaded(spark, learn, csv_folder, tmp_path):
+    run = tmp_path / "run"
+    assert learn("--csv", csv_folder, "--output", run, "--tuned") == 0
+    assert [line.split(",")[1] for line in report_lines(run)[::21]] == ["cough", "insomnia", "Nan"]
+    assert [len(text_lines(folder)) for folder in run.glob("labels/*/name=*")] == [len(RECORDS) - 1] * 3
+
+    pairs = (f"{name},{anchor}\n" for name in ANCHORS for anchor in ANCHORS[name])
+    (csv_folder / "anchors.csv").write_text("phenotype,anchor\n" + "".join(pairs))
+    options = ["--data", csv_folder, "--models-dir", run / "models", "--result", tmp_path / "again"]
+    assert main(["run", "predict_labels", *map(str, options)]) == 0
+    held_out = rows_of(spark.read.parquet(published_path(spark, f"{run}/predictions")))
+    again = {row[:2]: row[2:] for row in rows_of(spark.read.parquet(f"{tmp_path}/again"))}
+    assert 50 < len(held_out) < 110
+    assert all(row[2:] == pytest.approx(again[row[:2]], abs=2e-6) for row in held_out)
+
+
 def test_a_ready_made_job_writes_its_result(spark, data_dirs, tmp_path):
     arguments = ["--data", data_dirs["awkward"], "--phenotype", "marsh Lung ", "--result", f"{tmp_path}/result"]
     assert main(["run", "one_cohort", *arguments]) == 0

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from phenoloom.functions.sampling import Split
-from phenoloom.learning import balancing, reporting, self_training, subtypes, tuning, validation
+from phenoloom.learning import balancing, reporting, self_training, sizing, subtypes, tuning, validation
 from phenoloom.learning.examples import ClassCounts, TrainingData
 from phenoloom.learning.fitting import fit_missing_models, fit_models
-from phenoloom.learning.specs import PENALIZED, Fit
+from phenoloom.learning.line_search import Trial, wolfe_step
+from phenoloom.learning.specs import PENALIZED, UNPENALIZED, Fit
+from phenoloom.operators.scoring import score, stored_models
 from phenoloom.sources.files import folder_name
 from phenoloom.sources.model_store import ModelStore
 from tests.planted import ANCHORS, dense_examples, draw, feature_rows, newton_fit, pairwise_auc, planted_records
@@ -68,6 +70,43 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model(prepare):
     assert fitted.models[0].objective == pytest.approx(exact.objective, rel=1e-5)
 
 
+@pytest.mark.parametrize("settings", [UNPENALIZED, PENALIZED], ids=["unpenalized", "penalized"])
+def test_both_solvers_take_the_same_steps(data, prepare, request, settings):
+    fit = Fit("Lung", replace(settings, max_iter=4))
+    expected = fit_models(data, [fit])
+    if settings.fit_intercept:
+        request.getfixturevalue("nothing_is_small")
+    wide = prepare(RECORDS, max_dense_weights=10)
+    fitted = fit_models(wide, [fit])
+    assert weights_of(fitted) == pytest.approx(weights_of(expected), abs=1e-9)
+    assert fitted.models[0][1:] == pytest.approx(expected.models[0][1:], abs=1e-9)
+    assert rows_of(wide.scores(fitted)) == rows_of(data.scores(expected))
+
+
+@pytest.mark.parametrize("first_length", [0.05, 1.0, 500.0])
+def test_the_line_search_grows_or_narrows_to_an_acceptable_step(first_length):
+    taken = wolfe_step(lambda length: Trial(length, (length - 3) ** 2, 2 * (length - 3)), first_length)
+    assert 0.3 <= taken.length <= 5.7
+    assert wolfe_step(lambda length: Trial(length, -length, -1.0), first_length) is None
+
+
+def test_huge_values_are_fitted_and_scored_as_they_are(data, prepare):
+    scaled = {name: record | {"cough": 1e200} if "cough" in record else record for name, record in RECORDS.items()}
+    huge, fits = prepare(scaled), [Fit("Lung", PENALIZED)]
+    usual, fitted = fit_models(data, fits), fit_models(huge, fits)
+    assert weights_of(fitted)["cough"] * 1e200 == pytest.approx(weights_of(usual)["cough"])
+    assert rows_of(huge.scores(fitted)) == rows_of(data.scores(usual))
+
+
+def test_small_cohorts_are_fitted_too(prepare, table):
+    records = planted_records(25, seed=7)
+    small = prepare(records)
+    later = table(FEATURES, feature_rows(planted_records(25, seed=8, prefix="new")))
+    for result in (reporting.influential_features(small), validation.validate_on_newcomers(small, later)):
+        assert {row.phenotype for row in result.collect()} == {"Lung", "Mood"}
+    assert all(row.settled for row in self_training.self_train(small).collect())
+
+
 def test_the_report_names_the_planted_signals_and_measures_held_out_patients(data):
     report = {(row.phenotype, row.rank): row for row in reporting.learn_report(data).collect()}
     assert len(report) == 21 + 21 + 1
@@ -104,6 +143,8 @@ def test_degenerate_cohorts_are_reported_and_do_not_fail(prepare):
         ("one class", 1, "weight", "y", 0.0, 2),
         ("one class", 2, "auc", "AUC", None, 2),
     ]
+    untrained = reporting.learn_report(data, report_untrained=True).where("phenotype = 'nothing left'")
+    assert rows_of(untrained) == [("nothing left", 1, "auc", "AUC", None, 2)]
     certain = data.scores(fit_models(data, [Fit("one class", PENALIZED)]))
     assert all(100 < row.margin < float("inf") for row in certain.collect())
 
@@ -118,6 +159,14 @@ def test_a_stopped_run_fits_only_the_models_that_are_missing(spark, data, tmp_pa
     assert rows_of(store.load(["Lung"]).select("idx", "feature")) == list(enumerate(LUNG.names))
 
 
+def test_a_saved_model_keeps_its_intercept(spark, data, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    fit_missing_models(data, [Fit("Lung", PENALIZED)], store)
+    loaded = score(data.features, stored_models(store.load_all(), data.dictionary)).where("is_example")
+    margins = np.array([margin for _, margin in rows_of(loaded.select("patient_id", "margin"))])
+    assert 1 / (1 + np.exp(-margins)) == pytest.approx(newton_fit(LUNG.x, LUNG.y).probabilities(LUNG.x), abs=1e-3)
+
+
 def test_each_fold_is_scored_by_a_model_of_the_other_training_folds(data):
     search = tuning.search_penalties(data, "Lung").collect()
     training, folds = ~LUNG.held_out, LUNG.folds
@@ -201,13 +250,24 @@ def test_self_training_adds_confident_patients_until_the_cohort_settles(data):
         added_in |= {LUNG.patients[at]: number for at in recruits}
     assert number > 2
 
-    grown = self_training.self_train(data, confidence=0.6, settled_growth=0, max_passes=number, each_class=180)
+    grown = self_training.self_train(data, confidence=0.6, settled_growth=0, each_class=180)
     lung = grown.where("phenotype = 'Lung'").collect()
     assert {row.patient_id: row.added_in_pass for row in lung if row.added_in_pass} == added_in
     assert len(lung) == data.counts["Lung"].positives + len(added_in)
     assert dict(grown.select("phenotype", "settled").distinct().collect()) == {"Lung": True, "Mood": False}
 
 
+def test_self_training_takes_as_many_passes_as_it_needs(data, table, monkeypatch):
+    waiting = [("Lung", LUNG.patients[at], 0.9) for at in np.flatnonzero(LUNG.y == 0)[:6]]
+
+    def one_at_a_time(*_):
+        return table("phenotype string, patient_id string, probability double", [waiting.pop()] if waiting else [])
+
+    monkeypatch.setattr(self_training, "_confident_negatives", one_at_a_time)
+    grown = self_training.self_train(data, settled_growth=0)
+    assert tuple(grown.agg(F.max("added_in_pass"), F.bool_and("settled")).first()) == (6, True)
+
+
 class TestSubtypes:
     @pytest.fixture
     def find(self, table):
@@ -233,6 +293,20 @@ class TestSubtypes:
             assert found[patient].terms == len(record)
             assert found[patient].distance == pytest.approx(((x[n] - x[n % 3 :: 3].mean(axis=0)) ** 2).sum())
 
+    def test_the_groups_do_not_depend_on_the_number_of_cores(self, spark, find, monkeypatch):
+        monkeypatch.setattr(sizing, "_MIN_ENTRIES_PER_TASK", 60)
+        chance = np.random.default_rng(4)
+        records = {f"p{n}": set(map(str, chance.integers(40, size=6))) for n in range(120)}
+        groupings = []
+        for cores in (2, 7):
+            monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", cores)
+            try:
+                groupings.append({patient: row.subtype for patient, row in find(records).items()})
+            finally:
+                spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+        assert groupings[0] == groupings[1]
+
     def test_a_useless_proposal_is_repaired(self, find, monkeypatch):
         monkeypatch.setattr(subtypes, "_PROPOSAL_DIMENSIONS", 1)
         found = find({f"p{n}": {"a"} for n in range(20)} | {"second": {"b"}, "third": {"c"}})

@@ -5,8 +5,10 @@ import pandas as pd
 import pytest
 
 from phenoloom.cli import available_jobs
+from phenoloom.learning.examples import TrainingData
+from phenoloom.learning.reporting import learn_report
 from phenoloom.plans import cohorts_sql, examples_sql, features_sql, learning
-from phenoloom.plans.inputs import DEFAULT_PHENOTYPE
+from phenoloom.plans.inputs import DEFAULT_PHENOTYPE, Inputs
 from phenoloom.plans.inputs_sql import statement
 from tests.planted import pairwise_auc
 from tests.support import JobResults, run_sql
@@ -75,6 +77,48 @@ def test_one_phenotype_is_reported_with_the_largest_of_its_weights(result, sql):
     assert list(report.sort_values("rank").value[:20]) == pytest.approx(list(weights.weight.nlargest(20)))
 
 
+def test_the_report_is_the_same_when_the_vocabulary_is_fitted_by_joins(spark, data_dirs, result):
+    inputs = Inputs(spark, data_dirs["medium"])
+    wide = TrainingData.prepare(inputs.features, inputs.anchors_of(DEFAULT_PHENOTYPE), max_dense_weights=0)
+    by_joins = learn_report(wide, k=wide.vocabulary.size).toPandas().sort_values("rank")
+    report, weights = result(learning.learn_one_phenotype).sort_values("rank"), result(learning.fitted_weights)
+    found = dict(zip(by_joins.feature, by_joins.value, strict=True))
+    assert found.pop("AUC") == report.value.iloc[20]
+    assert found == pytest.approx(dict(zip(weights.feature, weights.weight, strict=True)), rel=1e-6, abs=1e-6)
+    assert list(by_joins.feature[:20]) == list(report.feature[:20])
+
+
+def test_a_restart_with_a_complete_store_exports_no_files(spark, data_dirs, tmp_path, monkeypatch):
+    features_job = available_jobs()["build_feature_store"]
+    features_job(spark, data_dirs["awkward"], f"{tmp_path}/features")
+    monkeypatch.delattr(learning, "write_clinical_csv")
+    assert not learning.phenotype_report_end_to_end(spark, data_dirs["awkward"], str(tmp_path)).isEmpty()
+
+
+def test_every_phenotype_with_both_classes_is_tuned(result, sql, class_sizes):
+    report, sizes = result(learning.tuned_models_end_to_end), sql(cohorts_sql.COHORT_SIZES)
+    assert_well_formed(report, dict(zip(sizes.phenotype, sizes.positives, strict=True)))
+    assert set(report.dropna(subset="reg_param").phenotype) == set(class_sizes.index[class_sizes.smaller > 0])
+    assert report.merge(sql("SELECT phenotype, anchor AS feature FROM anchors")).empty
+    own = report[report.phenotype == DEFAULT_PHENOTYPE].sort_values("rank")
+    alone = result(learning.train_tuned).sort_values("rank")
+    assert own[["value", "reg_param"]].to_numpy() == pytest.approx(alone[["value", "reg_param"]].to_numpy())
+
+
+def test_large_cohorts_are_learnt_well(spark, data_dirs):
+    # Each job's rows for its large cohorts, its measure, and the value that this must exceed.
+    standards = {
+        learning.phenotype_report_end_to_end: ("kind == 'auc' and positives >= 2000", "value", 0.5),
+        learning.learn_class_balanced: ("positives >= 1000", "auc", 0.62),
+        learning.train_tuned: ("kind == 'auc'", "value", 0.75),
+        learning.external_validation: ("external_positives >= 100", "auc", 0.75),
+        learning.held_out_anchor_recovery: ("hidden >= 100 and positives >= 200", "auc", 0.65),
+    }
+    results = JobResults(spark, data_dirs["large"], standards)
+    for job, (large, measure, least) in standards.items():
+        assert results[job].to_pandas().query(large)[measure].min() > least, job.__name__
+
+
 def test_the_text_store_is_labelled_from_its_own_lines(result, sql):
     sizes = sql(
         statement("""

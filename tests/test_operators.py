@@ -120,6 +120,11 @@ class TestAssociations:
         assert len(sizes) > 1
         assert rows_of(found) == sorted((term, root, sizes[root], degrees[term]) for term, root in roots.items())
 
+    @pytest.mark.usefixtures("nothing_is_small")
+    def test_counts_stay_exact_when_a_terms_holders_are_looked_up_in_parts(self, table, monkeypatch):
+        monkeypatch.setattr("phenoloom.operators.cooccurrence.HOLDERS_PER_PART", 2)
+        self.test_code_drug_counts_are_exact_when_wide_records_are_set_aside(table, wide_record=3)
+
     def test_a_huge_group_of_identical_terms_is_not_paired(self, spark):
         terms = spark.range(500_000).selectExpr("string(id % 5) AS patient_id", "string(id div 5) AS feature")
         groups = redundancy.correlated_groups(terms).groupBy("representative", "group_size", "links").count()

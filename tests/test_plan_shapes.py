@@ -45,6 +45,22 @@ def test_cohorts_shuffle_only_the_anchor_hits(plan):
     assert "isnotnull(lower" not in shape
 
 
+@pytest.mark.parametrize(
+    "job",
+    [cohorts.anchor_rows, cohorts.untrainable_phenotypes, cohorts.cohort_sizes, cohorts.cohort_overlap],
+    ids=lambda job: job.__name__,
+)
+def test_terms_are_read_once_and_meet_the_anchors_before_any_shuffle(spark, data_dirs, job):
+    tree = job(spark, data_dirs["awkward"])._jdf.queryExecution().executedPlan().toString().splitlines()
+    (scan,) = (at for at, line in enumerate(tree) if "FileScan" in line and "drug#" in line)
+    join = max(at for at in range(scan) if "BroadcastHashJoin [feature" in tree[at])
+    assert not any("Exchange" in line for line in tree[join:scan])
+
+
+def test_stays_are_labelled_in_one_scan(plan):
+    assert plan(cohorts.admission_labels).count("prescriptions.parquet") == 1
+
+
 def test_all_models_are_scored_in_one_pass_and_top_lists_are_cut_before_the_shuffle(plan):
     shape = plan(scoring.hidden_cases)
     assert shape.count("prescriptions.parquet") == 1

@@ -16,10 +16,11 @@ from phenoloom.sources.feature_text import write_feature_text
 from phenoloom.sources.files import exists, folder_name
 from phenoloom.sources.versions import KeyedTable, VersionedFolder, latest, publish, published_path
 from tests.awkward_data import EXTRACT_FILES
-from tests.support import rows_of, text_lines
+from tests.support import report_lines, rows_of, text_lines
 
 FEATURES = "patient_id string, feature string, value double"
 EXTRACTS = "file_path string, file_text string"
+DAMAGED_LINES = ['p1,2" tape', 'p2,"never closed', "p3", "p4,saline, flush"]
 
 
 def interrupt_newest_write(folder: Path) -> None:
@@ -28,26 +29,54 @@ def interrupt_newest_write(folder: Path) -> None:
 
 
 class TestCsv:
-    @pytest.mark.parametrize("large", [False, True])
+    @pytest.fixture(params=["whole", "split"])
+    def reader(self, spark, request):
+        """A session that reads a file in one task, or in several."""
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", "1m" if request.param == "whole" else "40")
+        return session
+
     @pytest.mark.parametrize("with_line_breaks", [False, True])
-    def test_every_character_survives(self, spark, table, tmp_path, monkeypatch, large, with_line_breaks):
-        if large:
-            monkeypatch.setattr(csv_files, "WORTH_SPLITTING_BYTES", 0)
+    def test_every_character_survives(self, reader, table, tmp_path, with_line_breaks):
         texts = ["007", " padded ", "a,b", '2"', '"', "\\", '\\"', "", "#", "null", "µ\U0001f48a", "\t", "a"]
         texts += ["a\nb", "\r", "\r\n", '"\n"'] if with_line_breaks else []
         rows = [(text, other) for text in texts for other in (text, "b")]
-        csv_files.write_csv(table("a string, b string", rows), str(tmp_path / "x.csv"))
-        assert rows_of(csv_files.read_csv(spark, str(tmp_path / "x.csv"))) == sorted(rows)
+        options = csv_files.write_csv(table("a string, b string", rows), str(tmp_path / "x.csv"))
+        assert options.multiline == with_line_breaks
+        assert rows_of(csv_files.read_csv(reader, str(tmp_path / "x.csv"), options=options)) == sorted(rows)
+
+    @pytest.mark.parametrize("multiline", [False, True])
+    def test_line_endings_may_be_mixed_and_blank_lines_are_no_records(self, reader, tmp_path, multiline):
+        (tmp_path / "x.csv").write_bytes('\ufeff"id",drug\r\np1,aspirin\np2,b\r\n   \n\n#3,c\rp4,\r\n'.encode())
+        read = csv_files.read_csv(reader, str(tmp_path / "x.csv"), ["id", "drug"], csv_files.CsvOptions(multiline))
+        assert rows_of(read) == [("#3", "c"), ("p1", "aspirin"), ("p2", "b"), ("p4", "")]
+
+    @pytest.mark.parametrize("multiline", [False, True])
+    @pytest.mark.parametrize("line", DAMAGED_LINES)
+    def test_a_damaged_record_fails_the_job_whichever_columns_it_uses(self, spark, tmp_path, line, multiline):
+        (tmp_path / "x.csv").write_text(f"id,drug\n{line}\np9,aspirin\n")
+        with pytest.raises(Exception, match=f"damaged record in .*x.csv: {line}"):
+            csv_files.read_csv(spark, str(tmp_path / "x.csv"), ["id"], csv_files.CsvOptions(multiline)).count()
+
+    def test_damaged_records_can_be_quarantined_and_the_file_still_splits(self, reader, tmp_path, request):
+        (tmp_path / "x.csv").write_text("id,drug\n" + "".join(f"{line}\np9,aspirin\n" for line in DAMAGED_LINES))
+        options = csv_files.CsvOptions(quarantine_dir=f"{tmp_path}/held")
+        read = csv_files.read_csv(reader, str(tmp_path / "x.csv"), options=options)
+        assert rows_of(read) == [("p9", "aspirin")] * len(DAMAGED_LINES)
+        assert (read.select(F.spark_partition_id()).distinct().count() > 1) == ("[split]" in request.node.name)
+        held = reader.read.parquet(published_path(reader, f"{tmp_path}/held/x.csv"))
+        assert [record for (record,) in rows_of(held.select("record"))] == DAMAGED_LINES
 
     def test_unnamed_and_repeated_extra_columns_and_a_byte_order_mark_are_ignored(self, spark, tmp_path):
         (tmp_path / "x.csv").write_text("\ufeffdrug,,ward,Ward\naspirin,0,a,b\n")
         assert rows_of(csv_files.read_csv(spark, str(tmp_path / "x.csv"), ["drug"])) == [("aspirin",)]
 
-    def test_files_of_one_folder_must_agree_on_their_header(self, spark, tmp_path):
+    @pytest.mark.parametrize("multiline", [False, True])
+    def test_files_of_one_folder_must_agree_on_their_header(self, spark, tmp_path, multiline):
         (tmp_path / "1.csv").write_text("a,b\n1,2\n")
         (tmp_path / "2.csv").write_text("b,a\n2,1\n")
         with pytest.raises(Exception, match="header does not conform"):
-            csv_files.read_csv(spark, str(tmp_path)).collect()
+            csv_files.read_csv(spark, str(tmp_path), options=csv_files.CsvOptions(multiline)).collect()
 
     def test_a_missing_file_is_named(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError, match="patients.csv"):
@@ -109,6 +138,13 @@ class TestVersions:
             assert rows_of(stored.read()) == [item for item in sorted(expected.items()) if item[1] is not None]
             assert len(stored.folder.current()) <= 3
 
+    def test_small_changes_do_not_rewrite_a_large_table(self, spark, table, tmp_path):
+        stored = KeyedTable(spark, str(tmp_path), "k bigint", ["k"], {}, compact_after=3)
+        stored.replace(spark.range(50_000).toDF("k"))
+        for key in range(4):
+            stored.upsert(table("k bigint", [(-key,)]))
+        assert stored.folder.superseded() == []
+
     def test_an_outdated_version_is_refused(self, spark, table, tmp_path):
         stored = KeyedTable(spark, str(tmp_path), "k int", ["k"], {})
         stored.upsert(table("k int", [(1,)]), version=5)
@@ -180,13 +216,20 @@ class TestTextOutputs:
 
     def test_a_report_is_written_in_rank_order_and_never_overwritten(self, spark, data_dirs, tmp_path):
         report = rows_of(scoring.imported_model_report(spark, data_dirs["awkward"], str(tmp_path)))
-        lines = [line[1:-1].rsplit(",", 1) for line in text_lines(tmp_path / "report")]
+        lines = [line[1:-1].rsplit(",", 1) for line in report_lines(tmp_path)]
         assert [(names, float(value)) for names, value in lines] == [
             (f"{phenotype},{feature}", value) for phenotype, _, _, feature, value in report
         ]
         with pytest.raises(FileExistsError):
             scoring.imported_model_report(spark, data_dirs["awkward"], str(tmp_path))
 
+    def test_a_report_that_was_stopped_can_be_written_again_and_is_kept_as_a_table(self, spark, data_dirs, tmp_path):
+        report = rows_of(scoring.imported_model_report(spark, data_dirs["awkward"], str(tmp_path)))
+        interrupt_newest_write(tmp_path / "report" / "lines")
+        scoring.imported_model_report(spark, data_dirs["awkward"], str(tmp_path))
+        assert len(report_lines(tmp_path)) == len(report)
+        assert rows_of(spark.read.parquet(published_path(spark, f"{tmp_path}/report/table"))) == report
+
     def test_report_lines_are_read_back(self, spark, data_dirs):
         lines = rows_of(scoring.imported_report_lines(spark, data_dirs["awkward"]))
         assert {("(Marsh lung,Nan,5.0)",), ("(Not in the dictionary,Nan,0.0)",)} <= set(lines)
@@ -265,3 +308,24 @@ class TestScratch:
         monkeypatch.setattr(spark.sparkContext, "master", "yarn")
         with pytest.raises(RuntimeError, match="every executor"):
             scratch.scratch_folder(spark)
+
+
+def test_a_self_cleaning_function_leaves_only_its_result(spark):
+    on_the_way = []
+
+    @scratch.self_cleaning
+    def doubled(numbers):
+        stored = scratch.materialize(numbers)
+        on_the_way.extend(stored.inputFiles())
+        return stored.selectExpr("2 * id AS id")
+
+    assert rows_of(doubled(spark.range(2))) == [(0,), (2,)]
+    assert on_the_way and not any(exists(spark, path) for path in on_the_way)
+
+
+@pytest.mark.parametrize(
+    ("job", "name"), [(features.diagnosis_features, "diagnoses"), (features.medication_features, "prescriptions")]
+)
+def test_a_job_needs_only_the_table_that_it_reads(spark, data_dirs, tmp_path, job, name):
+    (tmp_path / f"{name}.parquet").symlink_to(f"{data_dirs['awkward']}/{name}.parquet")
+    assert rows_of(job(spark, str(tmp_path))) == rows_of(job(spark, data_dirs["awkward"]))

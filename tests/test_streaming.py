@@ -60,3 +60,20 @@ def test_a_patient_enters_and_leaves_the_flagged_list_while_the_stream_runs(spar
     finally:
         query.stop()
     assert flagged == [[("Marsh lung", "new", 0.3)], [("Marsh lung", "new", 0.3)], []]
+    written = spark.read.parquet(f"{tmp_path}/job/flagged/*").select("version", "phenotype", "deleted")
+    assert rows_of(written) == [(0, "Marsh lung", False), (1, "Marsh lung", False), (2, "Marsh lung", True)]
+
+
+def test_a_backlog_comes_in_bounded_batches_and_state_is_kept_on_disk(spark, data_dirs, tmp_path):
+    (tmp_path / "inbox" / "prescriptions").mkdir(parents=True)
+    for number in range(2):
+        rows = arrow_table("prescriptions", [(f"never flagged {number}", "Antidote", None, None, EARLY)])
+        pq.write_table(rows, tmp_path / "inbox" / "prescriptions" / f"{number}.parquet")
+    inputs = Inputs(spark, data_dirs["awkward"])
+    job = FlaggedPatients(spark, str(tmp_path / "job"), inputs.saved_models, inputs.people)
+    query = job.start(Inbox(spark, str(tmp_path / "inbox"), batch_bytes=1), partitions=2, availableNow=True)
+    query.awaitTermination()
+
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1]
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert spark.read.parquet(f"{tmp_path}/job/flagged/*").isEmpty()

@@ -72,6 +72,11 @@ def test_phenotype_names_are_exact(dictionary, name):
         select_phenotype(dictionary, name)
 
 
+def test_no_block_of_a_record_is_longer_than_its_width(features):
+    blocks = vectors.entry_blocks(features, vectors.build_vocabulary(features), width=4).where("patient_id = 'p1'")
+    assert rows_of(blocks.select("block", "entries.idx")) == [(1, [4, 5, 6, 7]), (2, [8])]
+
+
 def test_written_examples_read_back_as_mllib_vectors(spark, features, dictionary, tmp_path):
     vocabulary = vectors.build_vocabulary(features)
     sets = TrainingSets(spark, str(tmp_path))
