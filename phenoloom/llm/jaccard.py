@@ -20,7 +20,7 @@ from phenoloom.llm.columns import put_back, set_aside
 from phenoloom.llm.jaccard_candidates import Similarity, close_followers, isolated_documents, neighbourhoods
 from phenoloom.llm.shingles import parity_bitmap, shingle_sets
 from phenoloom.operators.components import connected_components
-from phenoloom.operators.joins import broadcast_if_small, lookup_join
+from phenoloom.operators.joins import broadcast_if_small, lookup_join, salted_join
 from phenoloom.operators.ordering import top_k
 from phenoloom.sources.scratch import materialize, materialize_with, self_cleaning
 
@@ -55,11 +55,11 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
         partners *= PARTNER_GROWTH
         rooted = materialize(_with_roots(followers.select("leader", "node"), components))
         close = close_followers(rooted, corpus.sets, similarity, partners).distinct()
-        pairs, seen = materialize_with(top_k(close, ["a"], ["distance", "b"], partners), deepest=F.max("rank"))
+        pairs, seen = materialize_with(top_k(close, ["b"], ["distance", "a"], partners), deepest=F.max("rank"))
         if seen["deepest"] is None:
             break
         untried_left = seen["deepest"] == partners
-        links = _links(_unordered(pairs), corpus, similarity).select("a", "b")
+        links = _links(_once_each(pairs), corpus, similarity).select("a", "b")
         if not links.isEmpty():
             components = connected_components(links.union(components))
 
@@ -78,7 +78,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     corpus = _prepare(docs, similarity)
     followers = neighbourhoods(corpus.sets, similarity)
     close = close_followers(followers.selectExpr("leader", "node", "node AS root"), corpus.sets, similarity, None)
-    pairs = materialize(_unordered(_with_leaders(followers, similarity).union(close.select("a", "b"))))
+    pairs = _once_each(_with_leaders(followers, similarity).union(close.select("a", "b")))
     links = _links(pairs, corpus, similarity)
     names = corpus.members.groupBy("node").agg(F.min("doc_id").alias("name"))
     for end in ("a", "b"):
@@ -133,20 +133,19 @@ def _numbered_sets(docs: DataFrame, words: int) -> DataFrame:
 
 @self_cleaning
 def _links(pairs: DataFrame, corpus: _Corpus, similarity: Similarity) -> DataFrame:
-    """``(a, b, jaccard)`` for those of some distinct pairs of nodes that are linked."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    segments = materialize(
-        corpus.sets.join(broadcast_if_small(ends), "node", "left_semi")
-        .select("node", "size", F.posexplode("segments").alias("fragment", "shingles"))
-        .where(F.size("shingles") > 0)
-    )
-    wanted = pairs.select("a", "b", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("fragment"))
-    parts = wanted
-    for end in ("a", "b"):
-        side = segments.toDF(end, f"{end}_size", "fragment", f"{end}_shingles")
-        parts = lookup_join(parts, side, [end, "fragment"], keys_like=wanted)
+    """``(a, b, jaccard)`` for those of some stored pairs of nodes that are linked. Only ``a`` may be hot."""
+
+    def segments(sets: DataFrame, end: str, *others: str) -> DataFrame:
+        parts = F.posexplode("segments").alias("fragment", f"{end}_shingles")
+        return sets.select(end, *others, F.col("size").alias(f"{end}_size"), parts).where(F.size(f"{end}_shingles") > 0)
+
+    wanted = broadcast_if_small(pairs)
+    a_parts = segments(corpus.sets.withColumnRenamed("node", "a").join(wanted, "a", "left_semi"), "a")
+    b_parts = segments(corpus.sets.withColumnRenamed("node", "b").join(wanted, "b"), "b", "a")
+    keys = pairs.select("a", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("fragment"))
     return (
-        parts.groupBy("a", "b", "a_size", "b_size")
+        salted_join(b_parts, a_parts, ["a", "fragment"], keys_like=keys)
+        .groupBy("a", "b", "a_size", "b_size")
         .agg(F.sum(F.size(F.array_intersect("a_shingles", "b_shingles"))).alias("overlap"))
         .withColumn("either", F.col("a_size") - F.col("overlap") + F.col("b_size"))
         .where(similarity.reached(F.col("overlap"), F.col("either")))
@@ -160,8 +159,10 @@ def _with_leaders(followers: DataFrame, similarity: Similarity) -> DataFrame:
     return followers.where(sizes_agree).selectExpr("leader AS a", "node AS b")
 
 
-def _unordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _once_each(pairs: DataFrame) -> DataFrame:
+    """The pairs, stored, without those that repeat or mirror another."""
+    either_way = pairs.groupBy(F.least("a", "b"), F.greatest("a", "b"))
+    return materialize(either_way.agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*"))
 
 
 def _with_roots(nodes: DataFrame, components: DataFrame) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from phenoloom.llm.batches import map_texts
 from phenoloom.llm.shingles import shingle_sets
-from phenoloom.operators.joins import lookup_join, measured
+from phenoloom.operators.joins import in_lanes, lanes_per_key, lookup_join, measured
 from phenoloom.sources.scratch import materialize, self_cleaning
 
 SETS_PER_BLOCK = 1024
 
+_ABOVE_ANY_COUNT = 2.0**32
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -72,11 +74,11 @@ def neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     group of near copies gets few leaders and about one row for each member.
     """
     postings = sets.select("node", "size", F.explode(F.flatten("segments")).alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     own = Window.partitionBy("node")
     from_commonest = F.row_number().over(own.orderBy(F.desc("holders"), "shingle"))
     prefixes = materialize(
-        lookup_join(postings, materialize(shared), "shingle")
+        _with_holders(postings)
+        .where("holders > 1")
         .withColumn("rank", from_commonest)
         .where(similarity.reached(F.col("rank"), F.col("size")))
         .select("node", "size", "shingle", (F.sum("holders").over(own) / F.col("size")).alias("typicality"))
@@ -91,12 +93,24 @@ def neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return followers.select("leader", "leader_size", "node", "size").distinct()
 
 
+def _with_holders(postings: DataFrame) -> DataFrame:
+    """Add each shingle's number of ``holders``, in one shuffle.
+
+    The filter is exact under any order that all sets share. So the few hot shingles are not counted but spread
+    over lanes, and given a figure that puts them after all the others.
+    """
+    lanes = lanes_per_key(postings, ["shingle"])
+    counted = F.count("*").over(Window.partitionBy("shingle", "lane"))
+    holders = F.when(lanes > 1, lanes * _ABOVE_ANY_COUNT).otherwise(counted)
+    return in_lanes(postings, lanes).withColumn("holders", holders).drop("lane")
+
+
 def close_followers(followers: DataFrame, sets: DataFrame, similarity: Similarity, most: int | None) -> DataFrame:
     """``(a, b, distance)`` for followers of one leader with different roots whose bitmaps allow a link.
 
     ``followers`` has ``leader``, ``node`` and ``root``. Those with a leader's commonest root need no comparing
     with each other, so the work grows only with the rest. It is cut into tiles of two blocks of sets. A tile
-    lists the ``most`` closest partners of each set, or all of them.
+    lists the ``most`` closest partners ``a`` of each set ``b``, or all of them.
     """
     commonest = F.max(F.struct("count", "root"))
     layouts = (
@@ -145,5 +159,5 @@ def _compare_bitmaps(tile: pa.Table, threshold: Fraction, most: int | None) -> p
         close = np.flatnonzero(distance * spare.denominator <= (size[others] + size[one]) * spare.numerator)
         if len(close):
             best = close[np.lexsort((node[others[close]], distance[close]))][:most]
-            found.append(np.stack([np.full(len(best), node[one]), node[others[best]], distance[best]]))
+            found.append(np.stack([node[others[best]], np.full(len(best), node[one]), distance[best]]))
     return pa.table(list(np.concatenate(found, axis=1)), names=["a", "b", "distance"])
