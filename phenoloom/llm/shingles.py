@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from phenoloom.llm.words import split_words
+from phenoloom.llm.words import as_bytes, split_words
 
 BITMAP_BITS = 8192
 
@@ -21,7 +21,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     Words are the runs between ASCII white space, with A to Z lower-cased.
     """
     words = split_words(pc.ascii_lower(texts))
-    hashes = np.fromiter(map(xxh3_64_intdigest, words.distinct), np.uint64, len(words.distinct))[words.codes]
+    hashes = np.fromiter(map(xxh3_64_intdigest, as_bytes(words.distinct)), np.uint64)[words.codes]
     runs = _run_hashes(hashes, width)
     return [
         _distinct(runs[start : end - width + 1])

@@ -95,15 +95,15 @@ class PieceCounter:
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """``(doc_id, n_tokens)`` for every row, repeated or not, without a shuffle. A null or empty text has none."""
-    counter = per_worker(docs.sparkSession, lambda: WordMemo(PieceCounter(vocabulary).count_each))
+    counter = per_worker(docs.sparkSession, lambda: WordMemo(PieceCounter(vocabulary).count_each, pa.int64()))
 
     def count(texts: pa.Array) -> list[np.ndarray]:
         spaced = pc.replace_substring(texts, WORD_START, " ")
         words = listed_words(pc.split_pattern(spaced, " "))
-        counts = np.array(counter()(words.distinct), np.int64)
+        counts = counter()(words.distinct).to_numpy()
         # Splitting puts an empty word before a leading space and in an empty text, where the tokenizer sees none.
         first_words = words.codes[words.bounds[:-1]]
-        is_empty = np.array([not words.distinct[code] for code in first_words])
+        is_empty = pc.binary_length(words.distinct.take(first_words)).to_numpy() == 0
         return [words.totals(counts) - counts[first_words] * is_empty]
 
     return map_texts(docs.select("doc_id", "text"), count, "n_tokens long")

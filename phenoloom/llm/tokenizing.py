@@ -1,19 +1,25 @@
 """Token ids of texts, by a tokenizer of the ``tokenizers`` library."""
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import batched, pairwise
+import json
+import re
+import struct
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
-from phenoloom.llm.words import WordMemo, offsets_of, split_words
+from phenoloom.llm.words import WordMemo, as_bytes, split_words
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 256
+# Visible Latin characters and common punctuation, which are in normal form however they are combined.
+_LATIN = re.compile(r"[!-~¡-ɏ‐-‧]+")
+
+# Byte-level vocabularies spell a visible byte as itself, and the others as the characters from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = {byte: 0x100 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 class TextEncoder:
@@ -24,26 +30,63 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str, by_word: bool = False):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._word_ids = WordMemo(partial(_encode_words, self._tokenizer)) if by_word else None
+        self._tokenizer = _Tokenizer(definition)
+        self._word_ids = WordMemo(self._tokenizer.encode_words, pa.large_binary()) if by_word else None
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         if self._word_ids is None:
-            return [self._encode_text(text) for text in texts.cast(pa.large_binary()).to_pylist()]
+            decoded = (text.decode(errors="replace") for text in as_bytes(texts.cast(pa.large_binary())))
+            return list(map(self._tokenizer.encode, decoded))
         words = split_words(texts)
-        ids = pa.array(self._word_ids(words.distinct), pa.large_binary()).take(words.codes)
-        return pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, ids), pa.scalar(b"", ids.type)).to_pylist()
+        ids = self._word_ids(words.distinct).take(words.codes)
+        return as_bytes(pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, ids), pa.scalar(b"", ids.type)))
+
+
+class _Tokenizer:
+    """A tokenizer spends most of its time on offsets that are not needed here, so simple words skip to its model."""
+
+    def __init__(self, definition: str):
+        parts = json.loads(definition)
+        pattern = _piece_pattern(parts)
+        self._pieces = pattern and regex.compile(pattern)
+        added = (re.escape(token["content"].lower()) for token in parts["added_tokens"])
+        self._added_tokens = re.compile("|".join(added))
+        self._whole = Tokenizer.from_str(definition)
+        self._whole.no_truncation()
+        self._whole.no_padding()
+        self._model = self._whole.model
+
+    def encode(self, text: str) -> bytes:
+        """Any text's ids."""
+        return _packed(self._whole.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each of some texts without ASCII white space."""
+        return [self._encode_word(word.decode(errors="replace")) for word in words]
+
+    def _encode_word(self, word: str) -> bytes:
+        lowered = word.lower()
+        if not (self._pieces and _LATIN.fullmatch(word)) or any(self._added_tokens.findall(lowered)):
+            return self.encode(word)
+        pieces = self._pieces.findall(lowered)
+        if not lowered.isascii():
+            pieces = [piece.encode().decode("latin-1").translate(_BYTE_SPELLING) for piece in pieces]
+        return _packed([token.id for piece in pieces for token in self._model.tokenize(piece)])
+
 
-    def _encode_text(self, text: bytes) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN_TYPE).tobytes()
+def _piece_pattern(parts: dict) -> str | None:
+    """The tokenizer's pattern, if all it does to a Latin word is to lower it and spell the matches as bytes."""
+    single_spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    if (parts["normalizer"] or {}).get("normalizers") != [{"type": "NFC"}, single_spaces, {"type": "Lowercase"}]:
+        return None
+    match (parts["pre_tokenizer"] or {}).get("pretokenizers"):
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ]:
+            return pattern
+    return None
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[bytes]:
-    for some in batched((word.decode(errors="replace") for word in words), _WORDS_PER_CALL):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_TYPE).tobytes()
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-        yield from [ids[start:end] for start, end in pairwise((offsets_of(counts) * TOKEN_TYPE.itemsize).tolist())]
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

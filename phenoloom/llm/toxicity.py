@@ -102,7 +102,7 @@ def _count_flags(
 
     def count(texts: pa.Array) -> list:
         words = plain_words(texts)
-        masks = np.array(flagger()(words.distinct), np.int32)[words.codes]
+        masks = flagger()(words.distinct).to_numpy()[words.codes]
         places = np.flatnonzero(masks)
         owners = np.searchsorted(words.bounds, places, side="right") - 1
         flagged = [
@@ -126,7 +126,7 @@ def _flagger(dictionaries: Dictionaries, candidates: Sequence[Thresholds]) -> Wo
         saving = ordinary_size(window) - size
         return sum((excess <= limit.excess and saving >= limit.saving) << bit for bit, limit in enumerate(candidates))
 
-    return WordMemo(lambda windows: map(mask, windows))
+    return WordMemo(lambda windows: map(mask, windows), pa.int32())
 
 
 def _calibrate(labelled: DataFrame, dictionaries: Dictionaries) -> ToxicityModel:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import zstandard
 
 from phenoloom.llm.shingles import shingle_sets
-from phenoloom.llm.words import plain_words
+from phenoloom.llm.words import as_bytes, plain_words
 
 DICTIONARY_BYTES = 512 << 10
 
@@ -66,14 +66,15 @@ def train_dictionaries(texts: pa.Array, is_toxic: np.ndarray) -> Dictionaries:
     """Train both dictionaries on a sample of labelled texts. Near copies count once."""
     chosen = _without_near_copies(texts)
     words = plain_words(texts.take(chosen))
-    holders = np.zeros((2, len(words.distinct)))
+    windows = as_bytes(words.distinct)
+    holders = np.zeros((2, len(windows)))
     for toxic, (start, end) in zip(is_toxic[chosen], pairwise(words.bounds), strict=True):
         holders[int(toxic), words.codes[start:end]] += 1
     in_ordinary, in_toxic = holders
-    telling = _has_telling_stem(words.distinct, in_toxic, in_ordinary) & (in_toxic > in_ordinary)
+    telling = _has_telling_stem(windows, in_toxic, in_ordinary) & (in_toxic > in_ordinary)
 
     def commonest_first(counts: np.ndarray) -> list[bytes]:
-        return [words.distinct[at] for at in np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]] or [b""]
+        return [windows[at] for at in np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]] or [b""]
 
     toxic_windows = commonest_first(in_toxic * telling)
     toxic = _train(toxic_windows)

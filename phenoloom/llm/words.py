@@ -14,7 +14,7 @@ LETTERS_AND_DIGITS = bytes(code if code > 127 or chr(code).isalnum() else 32 for
 class Words(NamedTuple):
     """Text ``i`` consists of the words at positions ``codes[bounds[i]:bounds[i + 1]]`` of ``distinct``."""
 
-    distinct: list[bytes]
+    distinct: pa.LargeBinaryArray
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -52,30 +52,44 @@ def plain_words(texts: pa.Array) -> Words:
 
 def _encode(words: pa.Array, bounds: np.ndarray) -> Words:
     encoded = words.dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
-    return Words(distinct, encoded.indices.to_numpy(), bounds)
+    return Words(encoded.dictionary.cast(pa.large_binary()), encoded.indices.to_numpy(), bounds)
+
+
+def as_bytes(words: pa.LargeBinaryArray) -> list[bytes]:
+    """The words as Python objects. Going through NumPy is much faster than ``to_pylist``."""
+    return words.to_numpy(zero_copy_only=False).tolist()
 
 
 class WordMemo:
-    """Remembers a function's results for the words seen lately, in two generations of bounded size."""
+    """Remembers a function's results, of Arrow type ``kind``, for the words seen most recently.
+
+    They are kept in Arrow arrays of about ``capacity_bytes`` at most, a fraction of what a dict would take.
+    """
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable], generation: int = 340_000, longest_word: int = 64):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable], kind: pa.DataType, capacity_bytes: int = 64 << 20):
         self._compute = compute
-        self._generation = generation
-        self._longest_word = longest_word
-        self._recent: dict = {}
-        self._older: dict = {}
+        self._capacity_bytes = capacity_bytes
+        self._words, self._results = pa.array([], pa.large_binary()), pa.array([], kind)
+        self._idle_for = np.zeros(0, np.int32)
 
-    def __call__(self, words: list[bytes]) -> list:
+    def __call__(self, words: pa.LargeBinaryArray) -> pa.Array:
         """The result for each of some distinct words."""
-        results = list(map(self._recent.get, words))
-        missed = [at for at, result in enumerate(results) if result is None]
-        for at in missed:
-            results[at] = self._older.get(words[at])
-        unseen = [at for at in missed if results[at] is None]
-        for at, result in zip(unseen, self._compute([words[at] for at in unseen]), strict=True):
-            results[at] = result
-        if len(self._recent) + len(missed) > self._generation:
-            self._older, self._recent = self._recent, {}
-        self._recent.update((words[at], results[at]) for at in missed if len(words[at]) <= self._longest_word)
-        return results
+        if self._words.nbytes + self._results.nbytes > self._capacity_bytes:
+            kept = np.sort(np.argsort(self._idle_for, kind="stable")[: len(self._words) * 2 // 3])
+            self._words, self._results = self._words.take(kept), self._results.take(kept)
+            self._idle_for = self._idle_for[kept]
+
+        # The hash table is built on the chunk's words, which are far fewer than the remembered ones.
+        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked_as >= 0)
+        places = np.full(len(words), -1)
+        places[asked_as[known]] = known
+        unseen = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unseen))
+
+        computed = pa.array(list(self._compute(as_bytes(unseen))), self._results.type)
+        self._words = pa.concat_arrays([self._words, unseen])
+        self._results = pa.concat_arrays([self._results, computed])
+        self._idle_for = np.pad(self._idle_for + 1, (0, len(unseen)))
+        self._idle_for[known] = 0
+        return self._results.take(places)
