@@ -8,7 +8,7 @@ The dictionaries are trained on a bounded sample. The thresholds for flagging an
 all labelled documents.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
@@ -68,10 +68,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_bytes: int = DEFAULT
         )
         share = sample_bytes / F.when(toxic, total["toxic"] or 1).otherwise(total["ordinary"] or 1)
         drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
-        sample = drawn.where((F.col("draw") < share * _DRAWS) & (size <= sample_bytes // 16)).distinct().toArrow()
-        sample = sample.sort_by([("draw", "ascending"), ("toxic", "ascending")])
-        dictionaries = train_dictionaries(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
-        return _calibrate(labelled, dictionaries)
+        sample = drawn.where((F.col("draw") < share * _DRAWS) & (size <= sample_bytes // 16)).distinct()
+        return _calibrate(labelled, _train_on(sample))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -87,6 +85,20 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, cutoff: float = DEFAULT_CU
     return put_back(_scored(set_aside(docs), model, keep_text=True).where(F.col("score") < cutoff), docs.columns)
 
 
+def _train_on(sample: DataFrame) -> Dictionaries:
+    """Train in one task, so that only the dictionaries are collected and not the texts."""
+
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            rows = pa.Table.from_batches(received)
+            trained = train_dictionaries(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
+            yield pa.RecordBatch.from_pylist([trained._asdict()])
+
+    in_order = sample.repartition(1).sortWithinPartitions("draw", "toxic")
+    results = in_order.mapInArrow(train, "toxic binary, ordinary binary, best_size long").collect()
+    return Dictionaries(*results[0]) if results else train_dictionaries(pa.array([], pa.string()), np.zeros(0, bool))
+
+
 def _scored(rows: DataFrame, model: ToxicityModel, keep_text: bool) -> DataFrame:
     counted = _count_flags(rows, model.dictionaries, [model.thresholds], keep_text)
     intercept, per_flagged, per_window = model.weights
