@@ -66,7 +66,7 @@ class WordMemo:
     They are kept in Arrow arrays of about ``capacity_bytes`` at most, a fraction of what a dict would take.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable], kind: pa.DataType, capacity_bytes: int = 64 << 20):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable], kind: pa.DataType, capacity_bytes: int = 32 << 20):
         self._compute = compute
         self._capacity_bytes = capacity_bytes
         self._words, self._results = pa.array([], pa.large_binary()), pa.array([], kind)
