@@ -25,7 +25,7 @@ from phenoloom.operators.joins import RepeatedJoin, lookup_join
 from phenoloom.sources.scratch import IterationState, materialize, materialize_with
 
 _REMEMBERED_STEPS = 10
-# The fit has converged when this many successive objectives lie within the tolerance.
+# The fit has converged when this many successive objectives lie within the tolerance, relative to the first.
 _COMPARED_OBJECTIVES = 20
 _SMALLEST_GRADIENT = 1e-8
 _SMALLEST_STEP = 1e-10
@@ -110,25 +110,24 @@ class _Descent:
         """Descend from each feature's ``weight``, and return the last vectors and their objective."""
         at_start = _Losses(*self._patients.withColumn("shift", F.lit(0.0)).agg(_losses_at(0.0)).first()[0])
         vectors = self._store(self._with_gradient(start, at_start), F.array("weight", "gradient"), count=2)
-        objective, recent = at_start.loss, [math.inf]
-        iteration, retrying = 0, False
-        while iteration < self._settings.max_iter and not self._has_converged(vectors, recent):
+        objectives, retrying = [at_start.loss], False
+        while len(objectives) <= self._settings.max_iter and not self._has_converged(vectors, objectives):
             known = 2 if retrying else len(vectors.products)
-            step = self._step(vectors, known, is_first=iteration == 0)
+            step = self._step(vectors, known, is_first=len(objectives) == 1)
             # After a failed search the history is forgotten, and a second failure in a row ends the fit.
             if step is None and retrying:
                 break
             retrying = step is None
             if step is not None:
                 vectors, objective = step
-                recent = [*recent, objective][-_COMPARED_OBJECTIVES:]
-                iteration += 1
-        return vectors, objective
-
-    def _has_converged(self, vectors: _Vectors, recent: list[float]) -> bool:
-        tolerance = self._settings.tol
-        is_flat = math.sqrt(vectors.products[_GRADIENT, _GRADIENT]) <= max(tolerance, _SMALLEST_GRADIENT)
-        return is_flat or (len(recent) > 1 and max(recent) - recent[-1] <= tolerance)
+                objectives.append(objective)
+        return vectors, objectives[-1]
+
+    def _has_converged(self, vectors: _Vectors, objectives: list[float]) -> bool:
+        tolerance, recent = self._settings.tol, objectives[1:][-_COMPARED_OBJECTIVES:]
+        steepness = math.sqrt(vectors.products[_GRADIENT, _GRADIENT])
+        has_stalled = len(recent) == _COMPARED_OBJECTIVES and max(recent) - recent[-1] <= tolerance * objectives[0]
+        return has_stalled or steepness <= max(tolerance * objectives[-1], _SMALLEST_GRADIENT)
 
     def _step(self, vectors: _Vectors, known: int, is_first: bool) -> tuple[_Vectors, float] | None:
         """Take a step that uses the first ``known`` vectors, unless no length is acceptable."""

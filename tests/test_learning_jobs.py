@@ -84,7 +84,7 @@ def test_the_report_is_the_same_when_the_vocabulary_is_fitted_by_joins(spark, da
     report, weights = result(learning.learn_one_phenotype).sort_values("rank"), result(learning.fitted_weights)
     found = dict(zip(by_joins.feature, by_joins.value, strict=True))
     assert found.pop("AUC") == report.value.iloc[20]
-    assert found == pytest.approx(dict(zip(weights.feature, weights.weight, strict=True)), rel=1e-6, abs=1e-6)
+    assert found == pytest.approx(dict(zip(weights.feature, weights.weight, strict=True)), abs=1e-4)
     assert list(by_joins.feature[:20]) == list(report.feature[:20])
 
 
