@@ -15,7 +15,7 @@ from phenoloom.llm.words import WordMemo, as_bytes, split_words
 TOKEN_TYPE = np.dtype("<u4")
 
 # Visible Latin characters and common punctuation, which are in normal form however they are combined.
-_LATIN = re.compile(r"[!-~¡-ɏ‐-‧]+")
+_LATIN = re.compile(r"[!-~\u00a1-\u024f\u2010-\u2027]+")
 
 # Byte-level vocabularies spell a visible byte as itself, and the others as the characters from U+0100 on.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]

@@ -54,6 +54,7 @@ def write_archives(
     that tie for the greatest are all responses. A repeated row gets a record of its own. ``level`` is gzip's.
     """
     spark = pages.sparkSession
+    files.make_folder(spark, folder)
     location = files.full_uri(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 

@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 
 from phenoloom.llm import chat
-from phenoloom.llm.chat import CHATML, ChatTemplate, Segment, format_conversations, read_back
+from phenoloom.llm.chat import ChatTemplate, Segment, format_conversations, read_back
 from tests.llm.support import with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -54,7 +54,7 @@ def test_any_turns_are_read_back_exactly(table, monkeypatch):
     audits = {row.conv_id: row for row in read_back(format_conversations(table(TURNS, rows))).collect()}
     assert audits.keys() == {row[0] for row in rows}
     for conv_id, audit in audits.items():
-        own = sorted((turn is None, turn or 0, role or "", text or "") for at, turn, role, text in rows if at == conv_id)
+        own = sorted((no is None, no or 0, role or "", text or "") for at, no, role, text in rows if at == conv_id)
         learned = "".join(text for *_, role, text in own if role == "assistant")
         everything = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         assert (audit.n_turns, audit.turns_sha256) == (len(own), sha256(everything.encode()).hexdigest())

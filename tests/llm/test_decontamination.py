@@ -42,8 +42,8 @@ def test_the_automaton_finds_every_window(texts, words, window):
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 300])
 def test_findings_do_not_depend_on_the_shards(table, shard_bytes):
     draw = random.Random(0)
-    items = [*((at, prose(draw, 20)) for at in range(7, 13)), (13, "Short_item!"), (14, None), (15, "..."), (None, "É x")]
-    items += items[:1]
+    items = [(at, prose(draw, 20)) for at in range(7, 13)]
+    items += [(13, "Short_item!"), (14, None), (15, "..."), (None, "É x"), items[0]]
     quotes = [" ".join(text.upper().split()[: draw.randrange(11, 21)]) for _, text in items[:6] * 3]
     texts = [f"{prose(draw, draw.randrange(400))} {draw.choice(quotes)}, {draw.choice(quotes)}" for _ in range(40)]
     texts += [None, "", "short item", "é x É-X", f"{prose(draw, 50_000)} {items[0][1]}"]
@@ -62,7 +62,7 @@ def test_findings_do_not_depend_on_the_shards(table, shard_bytes):
 
 
 def test_covered_documents_go_and_short_spans_are_cut(table):
-    rows = [(1, "Thé answer; " + "x " * 38, 0), (2, "é (Thé, ANSWER) " + "x " * 38, 0), (3, None, None), (3, None, None)]
+    rows = [(1, "Thé answer; " + "x " * 38, 0), (2, "é (Thé, ANSWER) " + "x " * 38, 0), *[(3, None, None)] * 2]
     docs = with_clashing_columns(table(f"{DOCS}, n_chars long", rows))
     kept = decontaminate(docs, table(ITEMS, [(1, "thé answer")]))
     assert_passed_on(kept, docs)

@@ -51,7 +51,8 @@ def test_every_frequent_digest_is_found_with_its_exact_count(table):
     keys = [b"a"] * 900 + [b"b"] * 340 + [b"c"] * 330 + [str(draw.random()).encode() for _ in range(1430)]
     draw.shuffle(keys)
     digests = table("doc_id long, digest binary", list(enumerate(keys))).repartition(7)
-    assert bag(heavy_hitters(digests, len(keys), counters=8), "digest", "group_size").keys() == {(b"a", 900), (b"b", 340)}
+    found = heavy_hitters(digests, len(keys), counters=8)
+    assert bag(found, "digest", "group_size").keys() == {(b"a", 900), (b"b", 340)}
 
 
 def test_frequent_copies_are_removed_before_the_shuffle(spark):

@@ -26,8 +26,9 @@ def training(table):
     rows = [(at, text(draw, toxic, draw.randrange(20, 400))) for at, toxic in labels]
     # One toxic text with hundreds of near copies must not make its ordinary words toxic.
     copies = [(at, f"{rows[0][1]} {at}") for at in range(400, 700)]
+    labels += [(at, 1) for at, _ in copies]
     odd_labels = [(None, 1), (1, None), (5, 0), (700, 0)]
-    return table(DOCS, [*rows, *copies, (700, None)]), table(LABELS, labels + [(at, 1) for at, _ in copies] + odd_labels)
+    return table(DOCS, [*rows, *copies, (700, None)]), table(LABELS, labels + odd_labels)
 
 
 @pytest.fixture(scope="module")
