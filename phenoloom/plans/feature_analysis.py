@@ -7,7 +7,7 @@ from phenoloom.operators import associations, feature_audit, redundancy
 from phenoloom.operators.features import AGE, SEX, patient_count, patient_terms, population
 from phenoloom.operators.records import code_events
 from phenoloom.plans.inputs import Inputs
-from phenoloom.sources.scratch import materialize
+from phenoloom.sources.scratch import materialize, self_cleaning
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,16 +16,19 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_audit.statistics(inputs.features, patient_count(population(inputs.clinical)))
 
 
+@self_cleaning
 def feature_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes and drugs that stray dots or spaces split into several features, with the usual spelling."""
     return feature_audit.spelling_variants(Inputs(spark, data_dir).terms)
 
 
+@self_cleaning
 def identical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes and drugs that exactly the same patients have, so that no model can tell them apart."""
     return redundancy.identical_terms(materialize(Inputs(spark, data_dir).terms))
 
 
+@self_cleaning
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How common each code and drug is here and at the other hospital, before a model moves between them."""
     inputs = Inputs(spark, data_dir)
@@ -33,16 +36,19 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_audit.drift(inputs.events, there)
 
 
+@self_cleaning
 def code_drug_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes and drugs that five or more patients share, as leads for drug anchors."""
     return associations.code_drug_pairs(Inputs(spark, data_dir).events)
 
 
+@self_cleaning
 def correlated_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of terms that nearly always come together, such as order sets, whose weights belong together."""
     return redundancy.correlated_groups(materialize(Inputs(spark, data_dir).terms))
 
 
+@self_cleaning
 def frequent_code_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of diagnoses that many patients share, as leads for phenotypes that have no entry yet."""
     return associations.frequent_sets(patient_terms(code_events(Inputs(spark, data_dir).table("diagnoses"))))

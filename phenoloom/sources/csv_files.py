@@ -28,7 +28,7 @@ CLINICAL_FILES = {
 }
 
 # With Unicode's noncharacters as its marks, Spark's reader yields whole lines, and still checks each file's header.
-_WHOLE_LINES = {"sep": "￿", "quote": "￾", "escape": "￾", "header": True, "mode": "FAILFAST"}
+_WHOLE_LINES = {"sep": "\uffff", "quote": "\ufffe", "escape": "\ufffe", "header": True, "mode": "FAILFAST"}
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 

@@ -53,11 +53,12 @@ def self_cleaning(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a frame or a session store its result, and free the tables that led to it."""
 
     @wraps(build)
-    def run(source: DataFrame | SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+    def run(*arguments: Any, **options: Any) -> DataFrame:
+        source = next(given for given in (*arguments, *options.values()) if isinstance(given, DataFrame | SparkSession))
         spark = source if isinstance(source, SparkSession) else source.sparkSession
         result_folder = scratch_folder(spark)
         with scratch_scope(spark):
-            return _write(build(source, *arguments, **options), result_folder)
+            return _write(build(*arguments, **options), result_folder)
 
     return run
 

@@ -133,5 +133,5 @@ def results(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 def test_job_gives_the_worked_result(results, job):
-    expected = [tuple(pytest.approx(cell) if isinstance(cell, float) else cell for cell in row) for row in EXPECTED[job]]
-    assert rows_of(results[job]) == expected
+    rows = [tuple(pytest.approx(cell) if isinstance(cell, float) else cell for cell in row) for row in EXPECTED[job]]
+    assert rows_of(results[job]) == rows

@@ -1,6 +1,7 @@
 """Properties of the physical plans that the results cannot show, but that decide how they scale."""
 
 import contextlib
+import inspect
 import io
 import re
 
@@ -25,7 +26,8 @@ def nodes(plan: str, name: str) -> int:
 
 @pytest.fixture
 def plan(spark, data_dirs):
-    return lambda job: plan_of(job(spark, data_dirs["awkward"]))
+    """A job's plan. For one that stores its result, that is the plan that computes it."""
+    return lambda job: plan_of(inspect.unwrap(job)(spark, data_dirs["awkward"]))
 
 
 def test_features_take_two_shuffles_and_read_only_their_columns(plan):
