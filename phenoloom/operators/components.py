@@ -14,9 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for both ends of every ``(a, b)`` link; a component's root is its least node.
 
     Long chains shrink geometrically, the number of edges never grows, and each step is stored, so a lost
-    executor costs one step at most.
+    executor costs one step at most. Links with a null end, or from a node to itself, are ignored.
     """
-    edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     for step in cycle((_large_star, _small_star)):
         edges = step(edges)
         if _is_star_forest(edges):

@@ -130,6 +130,10 @@ class TestAssociations:
         groups = redundancy.correlated_groups(terms).groupBy("representative", "group_size", "links").count()
         assert rows_of(groups) == [("0", 100_000, 99_999, 100_000)]
 
+    def test_links_to_oneself_or_to_null_are_ignored(self, table):
+        links = table("a int, b int", [(1, 1), (2, 1), (3, 3), (4, None)])
+        assert dict(connected_components(links).collect()) == {1: 1, 2: 1}
+
     def test_components_of_a_long_chain_a_star_and_a_loop(self, table):
         chain = random.Random(5).sample(range(100), 100)
         links = [*pairwise(chain), *((199, leaf) for leaf in range(100, 199)), (200, 201), (201, 202), (202, 200)]
