@@ -72,7 +72,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, allow_sprea
 def _decide(addresses: DataFrame, rules: DataFrame, links: DataFrame, allow_spreads: bool) -> DataFrame:
     """What is known about each address that has a rule or an alias."""
     edges = links.select(_address(F.col("source")), _address(F.col("target"))).toDF("a", "b")
-    aliases = connected_components(materialize(edges).where("a != b")).toDF("address", "alias_class")
+    aliases = connected_components(materialize(edges)).toDF("address", "alias_class")
     everywhere = addresses.where("address IS NOT NULL").unionByName(aliases, allowMissingColumns=True)
     ruled = materialize(_with_best_rule(everywhere, rules).where("rule IS NOT NULL OR alias_class IS NOT NULL"))
 

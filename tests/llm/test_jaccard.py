@@ -32,6 +32,9 @@ def families():
         texts += family
     passage, long_text = prose(draw, 80), prose(draw, 40_000)
     texts += [f"{passage} {prose(draw, draw.randrange(25))}" for _ in range(40)]
+    # These link with each other but not with their leader, the short text that they all quote.
+    quoted = prose(draw, 42)
+    texts += [quoted, *(f"{quoted} {prose(draw, 1 + at % 9)} {passage}" for at in range(30))]
     texts += [long_text, edited(draw, long_text, 300), f"{long_text} {prose(draw, 12_000)}"]
     texts += [prose(draw, 40, vocabulary=8) for _ in range(30)]
     draw.shuffle(texts)
@@ -50,6 +53,19 @@ def brute_force(rows, similarity):
     return sets, {pair: float(index) for pair, index in indexes.items() if index >= similarity.threshold}
 
 
+@pytest.fixture
+def counted(monkeypatch):
+    """The number of pairs whose overlap each pass counts."""
+    sizes, count_overlaps = [], jaccard._links
+
+    def watched(pairs, *others):
+        sizes.append(pairs.count())
+        return count_overlaps(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "_links", watched)
+    return sizes
+
+
 def assert_exact_components(table, similarity):
     rows = families()
     sets, links = brute_force(rows, similarity)
@@ -63,11 +79,12 @@ def test_components_equal_brute_force(table, similarity):
     assert_exact_components(table, similarity)
 
 
-def test_components_with_shuffled_joins_small_tiles_and_weak_bitmaps(table, monkeypatch, nothing_is_small):
+def test_components_with_shuffled_joins_small_tiles_and_weak_bitmaps(table, monkeypatch, nothing_is_small, counted):
     monkeypatch.setattr(jaccard_candidates, "SETS_PER_BLOCK", 5)
     monkeypatch.setattr(shingles, "BITMAP_BITS", 64)
     monkeypatch.setattr(jaccard, "PARTNER_GROWTH", 3)
     assert_exact_components(table, STRICT)
+    assert len(counted) > 2
 
 
 def test_every_link_between_different_sets_is_listed(table, monkeypatch):
@@ -81,17 +98,10 @@ def test_every_link_between_different_sets_is_listed(table, monkeypatch):
     assert bag(pairs, "first_id", "second_id", "jaccard") == expected
 
 
-def test_a_large_group_costs_about_one_pair_for_each_member(table, monkeypatch):
+def test_a_large_group_costs_about_one_pair_for_each_member(table, counted):
     draw = random.Random(0)
     original = prose(draw, 200)
     rows = [(at, f"{original} {prose(draw, 3)}") for at in range(1500)]
-    counted, count_overlaps = [], jaccard._links
-
-    def watched(pairs, *others):
-        counted.append(pairs.count())
-        return count_overlaps(pairs, *others)
-
-    monkeypatch.setattr(jaccard, "_links", watched)
     assert bag(similarity_components(table(DOCS, rows)), "component_id") == {(0,): len(rows)}
     assert sum(counted) < 2 * len(rows)
 
