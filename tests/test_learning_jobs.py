@@ -77,11 +77,12 @@ def test_one_phenotype_is_reported_with_the_largest_of_its_weights(result, sql):
     assert list(report.sort_values("rank").value[:20]) == pytest.approx(list(weights.weight.nlargest(20)))
 
 
-def test_the_report_is_the_same_when_the_vocabulary_is_fitted_by_joins(spark, data_dirs, result):
+def test_the_report_is_the_same_when_the_vocabulary_is_fitted_by_joins(spark, data_dirs):
     inputs = Inputs(spark, data_dirs["medium"])
     wide = TrainingData.prepare(inputs.features, inputs.anchors_of(DEFAULT_PHENOTYPE), max_dense_weights=0)
     by_joins = learn_report(wide, k=wide.vocabulary.size).toPandas().sort_values("rank")
-    report, weights = result(learning.learn_one_phenotype).sort_values("rank"), result(learning.fitted_weights)
+    report = learning.learn_one_phenotype(spark, inputs.data_dir).toPandas().sort_values("rank")
+    weights = learning.fitted_weights(spark, inputs.data_dir).toPandas()
     found = dict(zip(by_joins.feature, by_joins.value, strict=True))
     assert found.pop("AUC") == report.value.iloc[20]
     assert found == pytest.approx(dict(zip(weights.feature, weights.weight, strict=True)), abs=1e-4)
