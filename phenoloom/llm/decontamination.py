@@ -4,8 +4,9 @@ Words are the runs between ASCII characters that are no letter or digit, with A
 builds a suffix automaton of the items' words and streams the documents through it. A word is *hit* if it lies
 in an occurrence of ``window`` consecutive words of an item, or of a whole item that is shorter.
 
-A benchmark that fits one automaton needs no shuffle. A larger one is dealt into shards, the corpus is scanned
-once for each, and only the hits are combined.
+A benchmark that fits one automaton needs no shuffle. A larger one is dealt into shards, and still costs only two
+scans of the corpus: one through the first shard's automaton, and one that finds the few texts that the other
+shards' automata need to see.
 """
 
 import re
@@ -24,9 +25,10 @@ from pyspark.sql.types import StructType
 from phenoloom.llm.batches import as_batch, per_worker, text_chunks
 from phenoloom.llm.columns import or_empty, put_back, set_aside
 from phenoloom.llm.suffix_automaton import Span, WindowAutomaton, add_span
+from phenoloom.llm.window_screen import suspect_texts
 from phenoloom.llm.words import LETTERS_AND_DIGITS
 from phenoloom.operators.joins import lookup_join
-from phenoloom.sources.scratch import materialize
+from phenoloom.sources.scratch import materialize, self_cleaning
 
 _FINDINGS = pa.schema(
     {
@@ -44,12 +46,15 @@ _FINDINGS = pa.schema(
 class Limits:
     """Shared runs of ``window`` words count, and a document with ``coverage`` of its words hit is contaminated.
 
-    One automaton takes about ``shard_bytes`` of items, and about a hundred times as much memory.
+    One automaton takes about ``shard_bytes`` of items, and about a hundred times as much memory. The filter that
+    picks the texts for further shards takes at most ``screen_bytes``, and works best with a byte or more for each
+    byte of items. Neither size affects the result.
     """
 
     window: int = 13
     coverage: Fraction = Fraction(1, 20)
     shard_bytes: int = 2 << 20
+    screen_bytes: int = 64 << 20
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -89,23 +94,35 @@ def _scan_all(rows: DataFrame, benchmark: DataFrame, limits: Limits, keep_text:
     ).distinct()
     (total_bytes,) = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()
     shard_count = ceil((total_bytes or 1) / limits.shard_bytes)
-    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shard_count))
-    first, *others = (items.where(shard == number) for number in range(shard_count))
-    if others:
-        rows = rows.withColumn("digest", F.unhex(F.sha2(or_empty("text"), 256)))
-        hits = reduce(DataFrame.union, [_hits(rows.select("digest", "text"), other, limits) for other in others])
-        earlier = hits.groupBy("digest").agg(F.collect_list("hits").alias("earlier"))
-        rows = lookup_join(rows, earlier, "digest", "left").drop("digest")
-    return _scan(rows, first, limits.window, keep_text)
+    dealt = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shard_count)))
+    if shard_count > 1:
+        dealt = materialize(dealt)
+        earlier = _hits_of_further_shards(rows, dealt, shard_count, limits)
+        rows = lookup_join(rows.withColumn("digest", _digest()), earlier, "digest", "left").drop("digest")
+    return _scan(rows, dealt.where("shard = 0"), limits.window, keep_text)
+
+
+@self_cleaning
+def _hits_of_further_shards(rows: DataFrame, dealt: DataFrame, shard_count: int, limits: Limits) -> DataFrame:
+    """``(digest, earlier)``: for each text, the hits of every shard but the first that has any."""
+    screen_bytes = min(limits.screen_bytes, 4 * shard_count * limits.shard_bytes)
+    suspects = suspect_texts(rows, dealt.where("shard > 0"), limits.window, screen_bytes)
+    texts = materialize(suspects.withColumn("digest", _digest()))
+    hits = [_hits(texts, dealt.where(F.col("shard") == number), limits) for number in range(1, shard_count)]
+    return reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_list("hits").alias("earlier"))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(or_empty("text"), 256))
 
 
 def _hits(texts: DataFrame, shard: DataFrame, limits: Limits) -> DataFrame:
     found = _scan(texts, shard, limits.window, keep_text=False).where("n_hit > 0")
-    return materialize(found.select("digest", F.struct("longest_match", "item_ids", "spans").alias("hits")).distinct())
+    return materialize(found.select("digest", F.struct("longest_match", "item_ids", "spans").alias("hits")))
 
 
 def _scan(rows: DataFrame, shard: DataFrame, window: int, keep_text: bool) -> DataFrame:
-    items = [(item_id, bytes(text)) for item_id, text in shard.collect()]
+    items = [(item_id, bytes(text)) for item_id, text in shard.select("item_id", "text").collect()]
     automaton = per_worker(
         rows.sparkSession, lambda: WindowAutomaton([(item_id, _words(text)) for item_id, text in items], window)
     )

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from phenoloom.llm.words import as_bytes, split_words
+from phenoloom.llm.words import Words, as_bytes, split_words
 
 BITMAP_BITS = 8192
 
@@ -21,12 +21,12 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     Words are the runs between ASCII white space, with A to Z lower-cased.
     """
     words = split_words(pc.ascii_lower(texts))
-    hashes = np.fromiter(map(xxh3_64_intdigest, as_bytes(words.distinct)), np.uint64)[words.codes]
-    runs = _run_hashes(hashes, width)
+    hashes = word_hashes(words)
+    runs = run_hashes(hashes, width)
     return [
         _distinct(runs[start : end - width + 1])
         if end - start >= width
-        else _run_hashes(hashes[start:end], max(1, end - start))
+        else run_hashes(hashes[start:end], max(1, end - start))
         for start, end in pairwise(words.bounds.tolist())
     ]
 
@@ -39,7 +39,13 @@ def parity_bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount(shingles % BITMAP_BITS, minlength=BITMAP_BITS) & 1).tobytes()
 
 
-def _run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+def word_hashes(words: Words) -> np.ndarray:
+    """A hash for every word of the texts, in order."""
+    return np.fromiter(map(xxh3_64_intdigest, as_bytes(words.distinct)), np.uint64)[words.codes]
+
+
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash for every run of ``width`` words, given the words' own."""
     runs = np.zeros(max(0, len(hashes) - width + 1), np.uint64)
     for position in range(width):
         runs += hashes[position : position + len(runs)]

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from phenoloom.llm.decontamination import Limits, decontaminate, find_contamination
 from phenoloom.llm.suffix_automaton import WindowAutomaton
+from phenoloom.llm.window_screen import suspect_texts
 from tests.llm.support import DOCS, assert_passed_on, bag, prose, with_clashing_columns
 
 ITEMS = "item_id long, text string"
@@ -39,8 +40,8 @@ def test_the_automaton_finds_every_window(texts, words, window):
     assert ([at for start, end in spans for at in range(start, end)], ids) == (sorted(hit), expected_ids)
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 300])
-def test_findings_do_not_depend_on_the_shards(table, shard_bytes):
+@pytest.mark.parametrize("limits", [Limits(), Limits(shard_bytes=300), Limits(shard_bytes=500, screen_bytes=8)])
+def test_findings_do_not_depend_on_the_shards(table, limits):
     draw = random.Random(0)
     items = [(at, prose(draw, 20)) for at in range(7, 13)]
     items += [(13, "Short_item!"), (14, None), (15, "..."), (None, "É x"), items[0]]
@@ -49,7 +50,7 @@ def test_findings_do_not_depend_on_the_shards(table, shard_bytes):
     texts += [None, "", "short item", "é x É-X", f"{prose(draw, 50_000)} {items[0][1]}"]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
     docs = with_clashing_columns(table(DOCS, rows))
-    found = find_contamination(docs, table(ITEMS, items), Limits(shard_bytes=shard_bytes)).collect()
+    found = find_contamination(docs, table(ITEMS, items), limits).collect()
 
     assert len(found) == len(rows)
     split_items = [("" if at is None else str(at), words_of(text)) for at, text in items]
@@ -61,6 +62,17 @@ def test_findings_do_not_depend_on_the_shards(table, shard_bytes):
     assert {row.doc_id: row.longest_match for row in found}[len(texts) - 1] == 20
 
 
+def test_the_screen_passes_every_quoting_text_once_and_hardly_any_other(table):
+    draw = random.Random(0)
+    items = [*((at, prose(draw, 3 + at % 30)) for at in range(300)), (300, None), (301, "?")]
+    quoting = {f"{prose(draw, at % 3)} {'-'.join(text.upper().split()[-13:])}" for at, text in items[:300]}
+    texts = [*quoting, *quoting, None, "", *(prose(draw, 200) for _ in range(1000))]
+    draw.shuffle(texts)
+    passed = bag(suspect_texts(table(DOCS, list(enumerate(texts))), table(ITEMS, items), 13, 1 << 16), "text")
+    assert all(passed[(text,)] == 1 for text in quoting)
+    assert len(passed) < len(quoting) + 10
+
+
 def test_covered_documents_go_and_short_spans_are_cut(table):
     rows = [(1, "Thé answer; " + "x " * 38, 0), (2, "é (Thé, ANSWER) " + "x " * 38, 0), *[(3, None, None)] * 2]
     docs = with_clashing_columns(table(f"{DOCS}, n_chars long", rows))
