@@ -22,18 +22,21 @@ _NAMES = {
 # The usual forms of a one-line notice.
 _NOTICES = ("Distributed under {}", "Licensed under {}", "Released under {}", "This work is licensed under {}")
 
-_GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version {} of the License, or (at your
+_GNU_HEADER = """This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}
+Public License as published by the Free Software Foundation, either version {} of the License, or (at your
 option) any later version."""
 
 # The paragraph that grants the licence, from its own text or from its standard file header.
 _GRANTS = {
+    "AGPL-3.0": _GNU_HEADER.format("program", "Affero General", 3),
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
         in compliance with the License. You may obtain a copy of the License at""",
-    "GPL-2.0": _GPL_HEADER.format(2),
-    "GPL-3.0": _GPL_HEADER.format(3),
+    "GPL-2.0": _GNU_HEADER.format("program", "General", 2),
+    "GPL-3.0": _GNU_HEADER.format("program", "General", 3),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "LGPL-2.1": _GNU_HEADER.format("library", "Lesser General", 2.1),
+    "LGPL-3.0": _GNU_HEADER.format("library", "Lesser General", 3),
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including
@@ -45,10 +48,36 @@ _GRANTS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+
+_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission."""
+
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+# The licences that no single paragraph tells apart, and the disclaimer that they share.
+_WHOLE_TEXTS = (
+    ("BSD-2-Clause", f"{_BSD_CONDITIONS}\n\n{_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"{_BSD_CONDITIONS}\n{_BSD_THIRD_CLAUSE}\n\n{_BSD_DISCLAIMER}"),
+    (None, _BSD_DISCLAIMER),
+)
+
 TEMPLATE_SCHEMA = "license string, text string"
 
 COMMON_TEMPLATES = (
     *_GRANTS.items(),
+    *_WHOLE_TEXTS,
     *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in _NAMES),
     *((spdx_id, notice.format(name)) for spdx_id, names in _NAMES.items() for name in names for notice in _NOTICES),
 )

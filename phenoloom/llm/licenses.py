@@ -1,13 +1,14 @@
 """Recognising licences by the Dice coefficient of word bigrams. Everything here is built-in DataFrame functions.
 
-A notice is usually a small part of a document, so each line, each paragraph and the whole text are compared
-with the templates. Words are the lower-cased runs of letters and digits.
+A notice is usually a small part of a document, so each line, each paragraph, each source code comment and the
+whole text are compared with the templates. Words are the lower-cased runs of letters and digits.
 
-Sets of ``a`` and ``b`` bigrams have a coefficient of at most ``2 * min(a, b) / (a + b)``. A passage therefore
-meets only the templates of a size close to its own, and only through the bigrams that they share.
+Sets of ``a`` and ``b`` bigrams have a coefficient of at most ``2 * min(a, b) / (a + b)``. Sizes are therefore
+cut into bands, and a template is listed only under the bands that could match it. A passage looks its bigrams
+up in its own band, or not at all if that is empty.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenoloom.llm.columns import or_empty
@@ -16,6 +17,18 @@ from phenoloom.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.8
 
+_BANDS_PER_DOUBLING = 4
+# A comment in the style of C or HTML, or a run of lines that each begin with a comment sign.
+_COMMENT = r"(?dms)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|^(?:[ \t]*+(?:#|//|--|;)[^\n]*+\n?)++"
+
+
+def read_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """``(license, text)`` from a folder with one file for each licence, named after it with or without ``.txt``."""
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.text(folder, wholetext=True).select(
+        F.regexp_replace(name, r"\.txt$", "").alias("license"), F.col("value").alias("text")
+    )
+
 
 def scan_licenses(docs: DataFrame, templates: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """``(doc_id, license, dice, licenses)`` for every row, given templates of ``(license, text)``.
@@ -23,7 +36,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, threshold: float = DEFA
     Each passage counts for its closest template, if that reaches ``threshold``. ``licenses`` lists all that a
     document has, and ``license`` is the closest of them; ties go to the first name. A document with none, such
     as a null, empty or one-word text, has nulls and an empty list. Rows that share a ``doc_id``, null or not,
-    share their result. Templates without a name or without two words match nothing.
+    share their result. A template without two words matches nothing. One without a name stands for wording that
+    identifies no licence, such as a common disclaimer: the passages closest to it count for none.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -34,6 +48,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, threshold: float = DEFA
         _matches(keyed, templates, threshold)
         .groupBy("doc", "passage")
         .agg(closest)
+        .where("closest.license IS NOT NULL")
         .groupBy("doc")
         .agg(F.min("closest").alias("closest"), F.sort_array(F.collect_set("closest.license")).alias("licenses"))
     )
@@ -44,18 +59,21 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, threshold: float = DEFA
 
 def _matches(docs: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
     """``(doc, passage, license, dice)`` for every passage and template that reach the threshold."""
-    wordings = templates.where("license IS NOT NULL").select("license", _normalised("text").alias("text")).distinct()
-    index = materialize(_bigrams(wordings, "license").toDF("license", "template", "template_size", "bigram"))
-
-    text = F.col("text")
-    passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, "\n ?\n"), F.array(text)))
-    cut = docs.select("doc", _once(_normalised("text"), "text")).select("doc", F.explode(passages).alias("text"))
+    index = materialize(_index(templates, threshold))
+    # Bands grow geometrically, so there are about a hundred at most.
+    bands = [band for (band,) in index.select("band").distinct().collect()]
+    bigrams = (
+        _bigram_sets(_passages(docs), "doc")
+        .withColumn("band", _band(F.col("size")))
+        .where(F.col("band").isin(bands))
+        .select("doc", "passage", "size", "band", F.explode("bigrams").alias("bigram"))
+    )
 
     def dice(shared: Column) -> Column:
         return 2 * shared / (F.col("size") + F.col("template_size"))
 
     return (
-        lookup_join(_bigrams(cut, "doc"), index, "bigram")
+        lookup_join(bigrams, index, ["band", "bigram"])
         .where(dice(F.least("size", "template_size")) >= threshold)
         .groupBy("doc", "passage", "size", "license", "template", "template_size")
         .agg(F.count_distinct("bigram").alias("shared"))
@@ -64,13 +82,38 @@ def _matches(docs: DataFrame, templates: DataFrame, threshold: float) -> DataFra
     )
 
 
-def _normalised(text: str) -> Column:
+def _index(templates: DataFrame, threshold: float) -> DataFrame:
+    """Each template's bigrams, under every ``band`` in which a passage could reach the threshold with it."""
+    wordings = templates.select("license", _normalised("text").alias("text")).distinct()
+    size, spread = F.col("size"), (2 - threshold) / threshold
+    bands = F.sequence(_band(F.floor(size / spread)), _band(F.ceil(size * spread)))
+    return (
+        _bigram_sets(wordings, "license")
+        .withColumn("band", F.explode(bands))
+        .selectExpr("license", "passage AS template", "size AS template_size", "band", "explode(bigrams) AS bigram")
+    )
+
+
+def _band(size: Column) -> Column:
+    return F.floor(_BANDS_PER_DOUBLING * F.log2(size + 1))
+
+
+def _passages(docs: DataFrame) -> DataFrame:
+    """``(doc, text)`` for the distinct normalised passages of each document."""
+    text = F.col("text")
+    comments = F.transform(F.regexp_extract_all(or_empty(text), F.lit(_COMMENT), 0), _normalised)
+    passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, "\n ?\n"), "comments", F.array(text)))
+    normalised = docs.select("doc", comments.alias("comments"), _once(_normalised(text), "text"))
+    return normalised.select("doc", F.explode(passages).alias("text"))
+
+
+def _normalised(text: Column | str) -> Column:
     """Lower-cased words between single spaces, with the line breaks kept. Lone spaces need no replacing."""
     return F.regexp_replace(F.lower(or_empty(text)), r"[^\p{L}\p{N}\n]{2,}|[^\p{L}\p{N}\n ]", " ")
 
 
-def _bigrams(passages: DataFrame, owner: str) -> DataFrame:
-    """``(owner, passage, size, bigram)`` for each distinct bigram of a normalised ``text``, as hashes."""
+def _bigram_sets(passages: DataFrame, owner: str) -> DataFrame:
+    """``(owner, passage, size, bigrams)``: the distinct bigrams of each normalised ``text``, as hashes."""
     words = F.array_remove(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " "), "")
     count = F.greatest(F.size("words") - 1, F.lit(0))
     bigrams = F.zip_with(F.slice("words", 1, count), F.slice("words", 2, count), lambda a, b: F.xxhash64(a, b))
@@ -78,7 +121,6 @@ def _bigrams(passages: DataFrame, owner: str) -> DataFrame:
         passages.select(owner, F.xxhash64("text").alias("passage"), _once(words, "words"))
         .select(owner, "passage", _once(F.array_distinct(bigrams), "bigrams"))
         .select(owner, "passage", F.size("bigrams").alias("size"), "bigrams")
-        .select(owner, "passage", "size", F.explode("bigrams").alias("bigram"))
     )
 
 

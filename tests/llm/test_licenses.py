@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from phenoloom.llm.license_templates import COMMON_TEMPLATES, TEMPLATE_SCHEMA
-from phenoloom.llm.licenses import scan_licenses
+from phenoloom.llm.licenses import read_templates, scan_licenses
 from tests.llm.support import DOCS, bag, prose, with_clashing_columns
 
 
@@ -56,6 +56,33 @@ def test_common_notices_and_odd_rows(table):
     }
 
 
+def test_licences_of_several_paragraphs_are_found_in_comments(table):
+    wording = {name: text for name, text in sorted(COMMON_TEMPLATES, key=lambda template: len(template[1]))}
+    code = prose(random.Random(0), 2000)
+
+    def commented(name, sign):
+        return textwrap.indent(f"Copyright 2001 A Made-Up Name\n\n{wording[name]}", sign, lambda _: True)
+
+    cases = {
+        f"/*\n{commented('BSD-3-Clause', ' * ')}\n */\n{code}": ["BSD-3-Clause"],
+        f"{code}\n{commented('BSD-2-Clause', '  // ')}\n{code}": ["BSD-2-Clause"],
+        f"{code} <!-- {wording['BSD-3-Clause']} -->\n{commented('LGPL-2.1', '# ')}": ["BSD-3-Clause", "LGPL-2.1"],
+        f"{commented('AGPL-3.0', '-- ')}\n\n{code}": ["AGPL-3.0"],
+        f"{wording[None]}\n\n{code}": [],
+        "# a remark\n" * 50_000 + "/* " * 50_000: [],
+    }
+    found = scan_licenses(table(DOCS, list(enumerate(cases))), table(TEMPLATE_SCHEMA, COMMON_TEMPLATES))
+    assert [row.licenses for row in sorted(found.collect())] == list(cases.values())
+
+
+def test_templates_are_read_from_a_folder(spark, tmp_path):
+    # Made-up licences.
+    (tmp_path / "Own-1.0+.txt").write_text("Do as\nyou please.")
+    (tmp_path / "House rules").write_text("Ask first.")
+    found = bag(read_templates(spark, str(tmp_path)), "license", "text")
+    assert found == {("Own-1.0+", "Do as\nyou please."): 1, ("House rules", "Ask first."): 1}
+
+
 def test_empty_tables(table):
     assert scan_licenses(table(DOCS, []), table(TEMPLATE_SCHEMA, COMMON_TEMPLATES)).count() == 0
     assert scan_licenses(table(DOCS, [(1, "a b")]), table(TEMPLATE_SCHEMA, [])).first() == (1, None, None, [])
