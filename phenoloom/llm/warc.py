@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from phenoloom.llm.batches import as_batches, as_rows
 from phenoloom.llm.columns import or_empty
 from phenoloom.llm.warc_records import Capture, Record, parse_record, response_record, revisit_record
-from phenoloom.operators.joins import lookup_join, shuffle_partitions
+from phenoloom.operators.joins import lookup_join, measured, shuffle_partitions
 from phenoloom.sources import files
 from phenoloom.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def read_records(selected: DataFrame, folder: str, max_gap: int = 64 << 10, max_read: int = 4 << 20) -> DataFrame:
     """``(page_id, url, record_type, refers_to, payload_bytes, payload_digest, payload)`` for rows of the index.
 
-    Every column comes from the archive. A revisit's payload is null; select its ``refers_to`` to get that.
+    Every column comes from the archive. A revisit's payload is null; :func:`read_pages` fetches it.
     Records up to ``max_gap`` bytes apart are fetched in one read, as long as that stays within ``max_read``.
     """
     location = files.full_uri(selected.sparkSession, folder)
@@ -92,6 +92,24 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = 64 << 10, max_
     )
 
 
+def read_pages(selected: DataFrame, folder: str) -> DataFrame:
+    """``(page_id, url, html)`` for rows of the index, as they were written but with null HTML made empty.
+
+    A revisit gets its response's payload, whether or not that is selected. Each payload is fetched only once.
+    """
+    responses = read_index(selected.sparkSession, folder).where("record_type = 'response'")
+    wanted = measured(selected.select("payload_digest").distinct())
+    places = (
+        lookup_join(responses, wanted, "payload_digest", "left_semi")
+        .groupBy("payload_digest")
+        .agg(F.min(F.struct("archive", "offset", "length")).alias("place"))
+    )
+    # Until they are stored, Spark takes the payloads to be as small as their index rows.
+    payloads = materialize(read_records(places.select("place.*"), folder).select("payload_digest", "payload"))
+    pages = lookup_join(selected.select("page_id", "url", "payload_digest"), payloads, "payload_digest")
+    return pages.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+
+
 def coalesce_ranges(ranges: Iterable[ByteRange], max_gap: int, max_read: int) -> Iterator[list[ByteRange]]:
     """Group sorted ``(start, end)`` ranges into the runs that are worth fetching at once."""
     run: list[ByteRange] = []

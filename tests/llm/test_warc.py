@@ -8,7 +8,7 @@ from hashlib import sha1
 import pytest
 from pyspark.errors import PythonException
 
-from phenoloom.llm.warc import coalesce_ranges, read_index, read_records, write_archives
+from phenoloom.llm.warc import coalesce_ranges, read_index, read_pages, read_records, write_archives
 from tests.llm.support import bag, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -43,6 +43,12 @@ def test_pages_are_read_back(spark, nothing_is_small, folder):
     assert records.where("page_id = 10").first().url == "http://c.org/%C3%A9%0D%0AWARC-Type:%20revisit"
 
 
+def test_revisits_get_the_payload_of_a_response_that_is_not_selected(spark, folder):
+    selected = read_index(spark, str(folder)).where("NOT page_id <=> 3")
+    expected = Counter((page_id, url, html or "") for (page_id, url, html), _ in CASES if page_id != 3)
+    assert bag(read_pages(selected, str(folder)), "page_id", "url", "html") == expected
+
+
 def test_archives_can_be_scanned_without_the_index(folder):
     heads = []
     for archive in folder.glob("*.warc.gz"):
@@ -78,4 +84,5 @@ def test_near_ranges_are_read_together():
 
 
 def test_empty_table(table, tmp_path):
-    assert read_records(write_archives(table(PAGES, []), str(tmp_path)), str(tmp_path)).count() == 0
+    index = write_archives(table(PAGES, []), str(tmp_path))
+    assert read_records(index, str(tmp_path)).count() == read_pages(index, str(tmp_path)).count() == 0
