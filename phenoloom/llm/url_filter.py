@@ -33,7 +33,7 @@ def url_path(url: Column) -> Column:
 def declared_links(pages: DataFrame) -> DataFrame:
     """``(source, target)`` for the first canonical link and the first refresh in each page's ``html``.
 
-    Relative targets are resolved against the page's ``url``; dot segments are left in them.
+    Relative targets are resolved against the page's ``url``, and the segments ``.`` and ``..`` are followed.
     """
     targets = [
         F.regexp_extract(F.regexp_extract("html", tag, 0), target, 1)
@@ -41,7 +41,7 @@ def declared_links(pages: DataFrame) -> DataFrame:
     ]
     found = pages.select(F.col("url").alias("source"), F.explode(F.array(*targets)).alias("target"))
     target = _resolve(F.col("source"), F.replace("target", F.lit("&amp;"), F.lit("&")))
-    return found.where("target != ''").withColumn("target", target)
+    return found.where("target != ''").withColumn("target", target).withColumn("target", _without_dots("target"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, allow_spreads: bool = True) -> DataFrame:
@@ -144,3 +144,16 @@ def _resolve(base: Column, target: Column) -> Column:
         .when(target.startswith("#"), after("^[^#]*"))
         .otherwise(F.concat(folder, target))
     )
+
+
+def _without_dots(url: str) -> Column:
+    """A URL with the dot segments of its path followed, as in RFC 3986. None leads above the root."""
+    origin, path, rest = (F.regexp_extract(url, "(?s)^([^:]*://[^/?#]*)([^?#]*)(.*)", group) for group in (1, 2, 3))
+    segments = F.regexp_extract_all(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit("/[^/]*"), 0)
+
+    def follow(so_far: Column, segment: Column) -> Column:
+        parent = F.regexp_replace(so_far, r"/[^/]*\z", "")
+        return F.when(segment == "/.", so_far).when(segment == "/..", parent).otherwise(F.concat(so_far, segment))
+
+    followed = F.concat(origin, F.aggregate(segments, F.lit(""), follow), rest)
+    return F.when(path.contains("/."), followed).otherwise(F.col(url))

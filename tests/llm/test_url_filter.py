@@ -1,6 +1,7 @@
 """All addresses here are made up for the tests."""
 
 from collections import Counter
+from urllib.parse import urljoin
 
 import pytest
 
@@ -61,6 +62,13 @@ def test_links_are_read_from_pages(table):
     assert bag(declared_links(pages), "target") == Counter((target,) for target in cases.values())
 
 
+def test_relative_links_are_resolved_as_a_browser_does(table):
+    base = "http://a.org/b/c/d?q"
+    targets = [".", "..", "./g", "../g", "../../../../g", "/./g", "g/.", "g/../h/", "g.", "..g", "g?y/../x", "g#s/./x"]
+    pages = table("url string, html string", [(base, f'<link rel=canonical href="{target}">') for target in targets])
+    assert bag(declared_links(pages), "target") == Counter((urljoin(base, target),) for target in targets)
+
+
 def test_empty_tables_and_unknown_verdicts(table):
     pages, links = table(PAGES, [(1, "http://a.org/")]), table(LINKS, [])
     assert judge_urls(table(PAGES, []), table(RULE_SCHEMA, URL_RULES), links).count() == 0
