@@ -49,7 +49,7 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     """
     corpus = _prepare(docs, similarity)
     followers = neighbourhoods(corpus.sets, similarity)
-    components = connected_components(_links(_with_leaders(followers, similarity), corpus, similarity))
+    components = connected_components(_links(_with_leaders(followers), corpus, similarity))
     partners, untried_left = 1, True
     while untried_left:
         partners *= PARTNER_GROWTH
@@ -78,7 +78,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     corpus = _prepare(docs, similarity)
     followers = neighbourhoods(corpus.sets, similarity)
     close = close_followers(followers.selectExpr("leader", "node", "node AS root"), corpus.sets, similarity, None)
-    pairs = _once_each(_with_leaders(followers, similarity).union(close.select("a", "b")))
+    pairs = _once_each(_with_leaders(followers).union(close.select("a", "b")))
     links = _links(pairs, corpus, similarity)
     names = corpus.members.groupBy("node").agg(F.min("doc_id").alias("name"))
     for end in ("a", "b"):
@@ -153,10 +153,9 @@ def _links(pairs: DataFrame, corpus: _Corpus, similarity: Similarity) -> DataFra
     )
 
 
-def _with_leaders(followers: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each follower paired with its leader, if their sizes allow a link."""
-    sizes_agree = similarity.reached(F.least("size", "leader_size"), F.greatest("size", "leader_size"))
-    return followers.where(sizes_agree).selectExpr("leader AS a", "node AS b")
+def _with_leaders(followers: DataFrame) -> DataFrame:
+    """Each follower paired with its leader, if the filters allow a link."""
+    return followers.where("fits_leader").selectExpr("leader AS a", "node AS b")
 
 
 def _once_each(pairs: DataFrame) -> DataFrame:

@@ -33,6 +33,11 @@ class Similarity:
         """Whether ``part / whole`` reaches the threshold, in exact arithmetic."""
         return part.cast("long") * self.threshold.denominator >= whole.cast("long") * self.threshold.numerator
 
+    def largest_partner(self, size: Column, overlap: Column) -> Column:
+        """The size of the largest set that ``overlap`` shared shingles can link with a set of ``size``."""
+        largest_union = F.floor(overlap.cast("long") * self.threshold.denominator / self.threshold.numerator)
+        return largest_union - size + overlap
+
 
 def isolated_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``(doc_id, size)`` of documents with so many shingles that occur nowhere else that they link to nothing.
@@ -67,30 +72,45 @@ def isolated_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 @self_cleaning
 def neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(leader, leader_size, node, size)``: linked sets have a leader in common, or one leads the other.
+    """``(leader, node, fits_leader)``: linked sets have a leader in common, or one leads the other and fits it.
 
     With each set's shingles ordered from rare to common, linked sets share one of their first few (the prefix
     filter of Chaudhuri et al., ICDE 2006). The holders of such a shingle follow the most typical of them, so a
     group of near copies gets few leaders and about one row for each member.
+
+    Two sets share nothing before their first common shingle, so its position limits the size of the partner
+    that each has ``room`` for (the positional filter of Xiao et al., WWW 2008). A holder that fits none of the
+    others follows nobody. That disbands groups that share a long passage but have too much else to be linked.
     """
     postings = sets.select("node", "size", F.explode(F.flatten("segments")).alias("shingle"))
     own = Window.partitionBy("node")
     from_commonest = F.row_number().over(own.orderBy(F.desc("holders"), "shingle"))
+    rank, size = F.col("rank"), F.col("size")
     prefixes = materialize(
         _with_holders(postings)
         .where("holders > 1")
         .withColumn("rank", from_commonest)
-        .where(similarity.reached(F.col("rank"), F.col("size")))
-        .select("node", "size", "shingle", (F.sum("holders").over(own) / F.col("size")).alias("typicality"))
+        .where(similarity.reached(rank, size))
+        .withColumns({"room": similarity.largest_partner(size, rank), "typicality": F.sum("holders").over(own) / size})
+        .select("node", "size", "shingle", "room", "typicality")
     )
     leaders = (
         prefixes.groupBy("shingle")
-        .agg(F.max(F.struct("typicality", "node", "size")).alias("best"), F.count("*").alias("holders"))
-        .where("holders > 1")
-        .selectExpr("shingle", "best.node AS leader", "best.size AS leader_size")
+        .agg(
+            F.max(F.struct("typicality", "node", "size", "room")).dropFields("typicality").alias("best"),
+            F.min("size").alias("least_size"),
+            F.max("room").alias("most_room"),
+            F.count("*").alias("holders"),
+        )
+        .where("holders > 1 AND least_size <= most_room")
+        .drop("holders")
+    )
+    return (
+        lookup_join(prefixes.drop("typicality"), leaders, "shingle")
+        .where("node != best.node AND least_size <= room AND size <= most_room")
+        .groupBy(F.col("best.node").alias("leader"), "node")
+        .agg(F.expr("bool_or(best.size <= room AND size <= best.room) AS fits_leader"))
     )
-    followers = lookup_join(prefixes.drop("typicality"), leaders, "shingle").where("node != leader")
-    return followers.select("leader", "leader_size", "node", "size").distinct()
 
 
 def _with_holders(postings: DataFrame) -> DataFrame:

@@ -106,6 +106,24 @@ def test_a_large_group_costs_about_one_pair_for_each_member(table, counted):
     assert sum(counted) < 2 * len(rows)
 
 
+def test_a_large_group_just_under_the_threshold_is_not_compared(table, monkeypatch, counted):
+    compared, compare = [], jaccard.close_followers
+
+    def watched(followers, *others):
+        compared.append(followers.count())
+        return compare(followers, *others)
+
+    monkeypatch.setattr(jaccard, "close_followers", watched)
+    draw = random.Random(0)
+    passage = prose(draw, 204)
+    # With 200 shingles in common, two texts are linked if their endings have at most 50 words together.
+    endings = [10, 20, 40, *(41 + at % 9 for at in range(1500))]
+    rows = [(at, " ".join([passage, *(f"{at}.{word}" for word in range(size))])) for at, size in enumerate(endings)]
+    found = similarity_components(table(DOCS, rows))
+    assert bag(found, "doc_id", "component_id") == Counter((at, 0 if at < 3 else at) for at, _ in rows)
+    assert sum(counted) + sum(compared) < 10
+
+
 def test_the_threshold_is_inclusive(table):
     words = [f"w{at}" for at in range(22)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:20])), (3, " ".join(words[3:]))]
