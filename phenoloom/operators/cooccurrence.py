@@ -25,12 +25,16 @@ class PairRule(NamedTuple):
     ``least_shared``, over a term's ``patients``, is the fewest patients that any of its qualifying pairs
     shares. ``comparable`` and ``needed`` are over the structs ``a`` and ``b`` of ``(id, patients, side)``:
     the first admits a pair, in one order only, and the second is how many patients it must share.
+
+    If ``least_shared`` is ``proportional`` to the patients, a term can spare that share of all its holders, so
+    records of any width are set aside. Otherwise it can spare only a few, and only wide records are worth it.
     """
 
     min_patients: int
     least_shared: Column
     comparable: Column
     needed: Column
+    proportional: bool = False
 
 
 def frequent_pairs(terms: DataFrame, rule: PairRule, wide_record: int = WIDE_RECORD) -> DataFrame:
@@ -47,57 +51,64 @@ def frequent_pairs(terms: DataFrame, rule: PairRule, wide_record: int = WIDE_REC
     )
     holdings = lookup_join(terms, catalog, ["feature", "side"]).drop("feature")
     widths = holdings.groupBy("patient_id").agg(F.count("*").alias("width"))
-    wide_patients = materialize(widths.where(F.col("width") > wide_record))
-    wide = _mark_set_aside(materialize(lookup_join(holdings, wide_patients, "patient_id")), rule)
+    sparable = materialize(widths if rule.proportional else widths.where(F.col("width") > wide_record))
+    sized = materialize(lookup_join(holdings, sparable, "patient_id"))
+    catalog = materialize(catalog.join(_spared(sized, rule), "id", "left").fillna(0, subset="spared"))
+    marked = lookup_join(sized, catalog.select("id", "spared", "narrowest"), "id").withColumn(
+        "set_aside", F.expr("ifnull(width >= narrowest, false)")
+    )
 
-    ordinary = lookup_join(holdings, wide_patients, "patient_id", "left_anti").withColumn("tiles", F.lit(1))
-    tiled = wide.where("NOT set_aside").withColumn("tiles", F.ceil(F.col("width") / wide_record).cast("int"))
-    met = _count_meetings(ordinary.unionByName(tiled.select(*ordinary.columns)), rule)
-    return _add_set_aside(met, catalog, wide, rule)
+    tiles = F.ceil(F.col("width") / wide_record).cast("int")
+    paired = marked.where("NOT set_aside").select(*holdings.columns, tiles.alias("tiles"))
+    if not rule.proportional:
+        ordinary = lookup_join(holdings, sparable, "patient_id", "left_anti")
+        paired = paired.unionByName(ordinary.withColumn("tiles", F.lit(1)))
+    met = _meetings(paired, rule).groupBy("id_a", "id_b").agg(F.count("*").alias("met"))
+    return _add_set_aside(met, catalog, marked.where("set_aside"), sized, rule)
 
 
-def _mark_set_aside(wide: DataFrame, rule: PairRule) -> DataFrame:
-    """Mark each term's widest holders, as many as it can spare. Equally wide ones go or stay together."""
+def _spared(sized: DataFrame, rule: PairRule) -> DataFrame:
+    """How many of its widest holders each term has ``spared``, and the ``narrowest``. Equals go or stay together."""
     widest_first = Window.partitionBy("id").orderBy(F.desc("width"))
-    verdicts = (
-        wide.groupBy("id", "patients", "width")
+    return (
+        sized.groupBy("id", "patients", "width")
         .count()
-        .select("id", "width", (F.sum("count").over(widest_first) < rule.least_shared).alias("set_aside"))
+        .withColumn("as_wide", F.sum("count").over(widest_first))
+        .where(F.col("as_wide") < rule.least_shared)
+        .groupBy("id")
+        .agg(F.max("as_wide").alias("spared"), F.min("width").alias("narrowest"))
     )
-    return materialize(wide.join(verdicts, ["id", "width"]))
 
 
-def _count_meetings(holdings: DataFrame, rule: PairRule) -> DataFrame:
-    """For the ids of comparable terms, in how many records they ``met``."""
+def _meetings(holdings: DataFrame, rule: PairRule) -> DataFrame:
+    """``(id_a, id_b)`` of two comparable terms, once for each record that has both."""
     own_tile = F.pmod(F.hash("id"), F.col("tiles"))
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    keys = ["patient_id", "tile_a", "tile_b"]
+    tasks, keys = shuffle_partitions(holdings), ["task", "patient_id", "tile"]
 
     def side(name: str, tile_a: Column, tile_b: Column) -> DataFrame:
         term = F.struct("id", "patients", "side").alias(name)
-        rows = holdings.select("patient_id", tile_a.alias("tile_a"), tile_b.alias("tile_b"), term)
-        # The join's output dwarfs its input, so partitions must not be merged by input size.
-        return rows.repartition(shuffle_partitions(rows), *keys)
+        tiled = holdings.select("patient_id", "tiles", tile_a.alias("tile_a"), tile_b.alias("tile_b"), term)
+        rows = tiled.selectExpr("patient_id", "bigint(tile_a) * tiles + tile_b AS tile", name)
+        # A record's tiles go to the tasks in turn. The join's output dwarfs its input, so tasks must not be merged.
+        task = F.pmod(F.hash("patient_id") + F.col("tile"), F.lit(tasks)).cast("int")
+        return rows.withColumn("task", task).repartitionById(tasks, "task")
 
     return (
         side("a", own_tile, every_tile)
         .join(side("b", every_tile, own_tile).hint("merge"), keys)
         .where(rule.comparable)
-        .groupBy(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
-        .agg(F.count("*").alias("met"))
+        .selectExpr("a.id AS id_a", "b.id AS id_b")
     )
 
 
-def _add_set_aside(met: DataFrame, catalog: DataFrame, wide: DataFrame, rule: PairRule) -> DataFrame:
+def _add_set_aside(met: DataFrame, catalog: DataFrame, aside: DataFrame, sized: DataFrame, rule: PairRule) -> DataFrame:
     """Complete the counts of the pairs that can still qualify, and keep those that do.
 
     Of two terms, the one that set aside narrower records has set aside every common holder in whose record
     the two did not meet. It is enough to look for the other term in those records.
     """
-    aside = wide.where("set_aside")
-    spared = aside.groupBy("id").agg(F.count("*").alias("spared"), F.min("width").alias("narrowest"))
-    described = materialize(catalog.join(spared, "id", "left").fillna(0, subset="spared"))
-    details = described.select("id", F.struct("*"))
+    details = catalog.select("id", F.struct("*"))
     a_leads = "b.narrowest IS NULL OR a.narrowest <= b.narrowest"
     pairs = met = materialize(met)
     for name in ("a", "b"):
@@ -110,12 +121,10 @@ def _add_set_aside(met: DataFrame, catalog: DataFrame, wide: DataFrame, rule: Pa
     # A term may have many holders and many pairs. Each pair meets its lead's holders in bounded parts.
     parts = F.expr(f"greatest(1, ceil(IF({a_leads}, a.spared, b.spared) / {HOLDERS_PER_PART}))")
     own_part = F.pmod(F.xxhash64("patient_id"), F.ceil(F.col("spared") / HOLDERS_PER_PART))
-    holders = lookup_join(aside, described.select("id", "spared"), "id").select(
-        F.col("id").alias("lead"), own_part.alias("part"), "patient_id"
-    )
+    holders = aside.select(F.col("id").alias("lead"), own_part.alias("part"), "patient_id")
     by_part = hopeful.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     visits = lookup_join(by_part.drop("a", "b", "met"), materialize(holders), ["lead", "part"])
-    seen = lookup_join(visits, wide.selectExpr("id AS other", "patient_id"), ["other", "patient_id"], "left_semi")
+    seen = lookup_join(visits, sized.selectExpr("id AS other", "patient_id"), ["other", "patient_id"], "left_semi")
     return (
         hopeful.join(seen.groupBy("id_a", "id_b").count(), ["id_a", "id_b"], "left")
         .withColumn("shared", F.col("met") + F.zeroifnull("count"))

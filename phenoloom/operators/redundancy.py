@@ -93,6 +93,7 @@ def _jaccard_rule(similarity: Fraction, min_patients: int) -> PairRule:
         least_shared=F.expr(f"ceil(patients * {part} / {whole})"),
         comparable=F.expr(f"a.id < b.id AND {similar_sizes}"),
         needed=F.expr(f"ceil((a.patients + b.patients) * {part} / {part + whole})"),
+        proportional=True,
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from phenoloom.operators import associations, joins, metrics, redundancy, scoring, timeline
+from phenoloom.operators import associations, cooccurrence, joins, metrics, redundancy, scoring, timeline
 from phenoloom.operators.anchor_cover import greedy_cover
 from phenoloom.operators.components import connected_components
 from phenoloom.operators.ordering import number_rows, running_totals
@@ -125,6 +125,34 @@ class TestAssociations:
         monkeypatch.setattr("phenoloom.operators.cooccurrence.HOLDERS_PER_PART", 2)
         self.test_code_drug_counts_are_exact_when_wide_records_are_set_aside(table, wide_record=3)
 
+    @pytest.fixture
+    def pairs_per_task(self, monkeypatch):
+        """How many pairs of terms each task of the pairing makes. Spark may not shuffle the tiles again."""
+        made, meetings = [], cooccurrence._meetings
+
+        def watched(*arguments):
+            pairs = meetings(*arguments)
+            assert "ENSURE_REQUIREMENTS" not in pairs._jdf.queryExecution().executedPlan().toString()
+            made.extend(row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect())
+            return pairs
+
+        monkeypatch.setattr(cooccurrence, "_meetings", watched)
+        return made
+
+    def test_a_wide_record_that_cannot_be_spared_is_paired_in_even_tasks(self, spark, pairs_per_task):
+        events = spark.range(400).selectExpr("'hot' AS patient_id", "string(id) AS feature", "id < 200 AS is_code")
+        assert associations.code_drug_pairs(events, min_shared=1, wide_record=20).count() == 200 * 200
+        assert len(pairs_per_task) == 8 and max(pairs_per_task) < 1.5 * 200 * 200 / 8
+
+    def test_similar_terms_are_paired_only_in_their_narrowest_records(self, table, pairs_per_task):
+        draw = random.Random(0)
+        records = [draw.sample(range(100), 2 + at % 40) for at in range(400)]
+        rows = [(f"p{at}", f"t{term}") for at, record in enumerate(records) for term in record]
+        rows += [(patient, "twin") for patient, term in rows if term == "t0"][5:]
+        groups = redundancy.correlated_groups(table(TERMS, rows))
+        assert rows_of(groups) == [("t0", "t0", 2, 1), ("twin", "t0", 2, 1)]
+        assert sum(pairs_per_task) < sum(len(record) * (len(record) - 1) / 2 for record in records) / 3
+
     def test_a_huge_group_of_identical_terms_is_not_paired(self, spark):
         terms = spark.range(500_000).selectExpr("string(id % 5) AS patient_id", "string(id div 5) AS feature")
         groups = redundancy.correlated_groups(terms).groupBy("representative", "group_size", "links").count()
