@@ -11,13 +11,30 @@ from phenoloom.sources.scratch import materialize
 
 def statistics(features: DataFrame, population: Column) -> DataFrame:
     """Each feature's support, and its moments and range over a ``population`` where absence counts as 0."""
-    present = features.groupBy("feature").agg(
+    return _over_everyone(_among_holders(features), population)
+
+
+def occurrence_statistics(occurrences: DataFrame) -> DataFrame:
+    """:func:`statistics` over everyone with a feature, in one scan. Of repeated rows the greatest value counts."""
+    # Everybody also gets a feature without a name, whose support is then the population.
+    with_nameless = occurrences.withColumn("feature", F.explode(F.array("feature", F.lit(None))))
+    features = with_nameless.groupBy("patient_id", "feature").agg(F.max("value").alias("value"))
+    present = materialize(_among_holders(features))
+    population = present.where("feature IS NULL").agg(F.max("patients")).scalar()
+    return _over_everyone(present.where("feature IS NOT NULL"), population)
+
+
+def _among_holders(features: DataFrame) -> DataFrame:
+    return features.groupBy("feature").agg(
         F.count("*").alias("patients"),
         F.sum("value").alias("total"),
         F.var_pop("value").alias("variance"),
         F.min("value").alias("least"),
         F.max("value").alias("greatest"),
     )
+
+
+def _over_everyone(present: DataFrame, population: Column) -> DataFrame:
     patients, total, everyone = F.col("patients"), F.col("total"), F.col("everyone")
     absent = everyone - patients
     # The spread within the holders, plus that between their mean and the zeros of everybody else.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenoloom.operators import associations, feature_audit, redundancy
-from phenoloom.operators.features import AGE, SEX, patient_count, patient_terms, population
+from phenoloom.operators.features import AGE, SEX, patient_terms
 from phenoloom.operators.records import code_events
 from phenoloom.plans.inputs import Inputs
 from phenoloom.sources.scratch import materialize, self_cleaning
@@ -12,8 +12,7 @@ from phenoloom.sources.scratch import materialize, self_cleaning
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's support, mean, spread and range, for scaling it and for spotting rare ones."""
-    inputs = Inputs(spark, data_dir)
-    return feature_audit.statistics(inputs.features, patient_count(population(inputs.clinical)))
+    return feature_audit.occurrence_statistics(Inputs(spark, data_dir).occurrences)
 
 
 @self_cleaning

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from phenoloom.learning.sizing import MAX_DENSE_WEIGHTS, lay_out_fits
+from phenoloom.operators import feature_audit
 from phenoloom.operators.features import feature_table
 from phenoloom.plans import cohorts, feature_analysis, features, scoring
 from phenoloom.plans.inputs import Inputs
@@ -63,6 +64,17 @@ def test_stays_are_labelled_in_one_scan(plan):
     assert plan(cohorts.admission_labels).count("prescriptions.parquet") == 1
 
 
+def test_feature_statistics_count_the_population_in_the_same_scan(plan, monkeypatch):
+    stored, materialize = [], feature_audit.materialize
+
+    def watched(frame):
+        stored.append(plan_of(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(feature_audit, "materialize", watched)
+    assert "".join([plan(feature_analysis.feature_statistics), *stored]).count("prescriptions.parquet") == 1
+
+
 def test_all_models_are_scored_in_one_pass_and_top_lists_are_cut_before_the_shuffle(plan):
     shape = plan(scoring.hidden_cases)
     assert shape.count("prescriptions.parquet") == 1
