@@ -22,15 +22,18 @@ from phenoloom.sources.versions import read_parquet_folders
 _WEIGHTS_SCHEMA = "model int, phenotype string, feature string, idx bigint, weight double"
 
 
-def fit_models(data: TrainingData, fits: Sequence[Fit]) -> ModelSet:
-    """Fit the models and return them in the same order. Their ``idx`` is that of the whole vocabulary."""
+def fit_models(data: TrainingData, fits: Sequence[Fit], earlier_fits: int = 0) -> ModelSet:
+    """Fit the models and return them in the same order. Their ``idx`` is that of the whole vocabulary.
+
+    A loop that fits again and again gives its number of ``earlier_fits``, which bounds what it collects in all.
+    """
     paths = [scratch_folder(data.spark) for _ in fits]
 
     def keep(number: int, model: Model, weights: DataFrame) -> None:
         tags = {"model": F.lit(number), "phenotype": F.lit(model.phenotype)}
         weights.withColumns(tags).write.parquet(paths[number])
 
-    models = _fit_each(data, fits, keep)
+    models = _fit_each(data, fits, keep, earlier_fits)
     weights = read_parquet_folders(data.spark, paths, _WEIGHTS_SCHEMA)
     return ModelSet(models, weights, anchor_features(data.dictionary))
 
@@ -60,7 +63,9 @@ def _save(data: TrainingData, store: ModelStore, model: Model, weights: DataFram
     store.save(model.phenotype, index.join(weights.select("feature", "weight"), "feature"), model.intercept)
 
 
-def _fit_each(data: TrainingData, fits: Sequence[Fit], save: Callable[[int, Model, DataFrame], None]) -> list[Model]:
+def _fit_each(
+    data: TrainingData, fits: Sequence[Fit], save: Callable[[int, Model, DataFrame], None], earlier_fits: int = 0
+) -> list[Model]:
     """Run the fits, handing ``save`` each one's position, its model and its ``(feature, idx, weight)``."""
     dense_weights = data.vocabulary.size if data.has_vectors else 0
 
@@ -71,7 +76,7 @@ def _fit_each(data: TrainingData, fits: Sequence[Fit], save: Callable[[int, Mode
         save(number, model, data.units.divide(weights, "weight"))
         return model
 
-    if needs_panels(len(fits), data.entries, dense_weights):
+    if fits and needs_panels(earlier_fits + len(fits), data.entries, dense_weights):
         return _fit_in_panels(data, fits, finish)
     layout = lay_out_fits(len(fits), data.entries, dense_weights, data.spark.sparkContext.defaultParallelism)
 

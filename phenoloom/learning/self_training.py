@@ -30,8 +30,10 @@ def self_train(
     anchored = cohorts(data.features, data.dictionary)
     members = anchored.withColumns({"added_in_pass": F.lit(0), "probability": F.lit(None).cast("double")})
     growing, settled, grown = data.trainable(each_class), [], IterationState()
+    earlier_fits = 0
     for number in count(1):
-        recruits = _confident_negatives(data, growing, confidence)
+        recruits = _confident_negatives(data, growing, confidence, earlier_fits)
+        earlier_fits += len(growing)
         members, _ = grown.advance(members.unionByName(recruits.withColumn("added_in_pass", F.lit(number))))
         growth = Counter(dict(recruits.groupBy("phenotype").count().collect()))
         settled += [name for name in growing if growth[name] <= settled_growth * data.counts[name].positives]
@@ -42,7 +44,7 @@ def self_train(
     return members.withColumn("settled", F.col("phenotype").isin(settled))
 
 
-def _confident_negatives(data: TrainingData, phenotypes: list[str], confidence: float) -> DataFrame:
-    scores = data.scores(fit_models(data, [Fit(name, PENALIZED) for name in phenotypes]))
+def _confident_negatives(data: TrainingData, phenotypes: list[str], confidence: float, earlier_fits: int) -> DataFrame:
+    scores = data.scores(fit_models(data, [Fit(name, PENALIZED) for name in phenotypes], earlier_fits))
     negatives = with_predictions(scores.where("label = 0")).select("phenotype", "patient_id", "probability")
     return materialize(negatives.where(F.col("probability") >= confidence))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phenoloom.functions.sampling import DEFAULT_SPLIT
-from phenoloom.learning import mllib_solver, panel_solver, sizing, tuning
+from phenoloom.learning import mllib_solver, panel_solver, self_training, sizing, tuning
 from phenoloom.learning.examples import TrainingData
 from phenoloom.learning.fitting import fit_models
 from phenoloom.learning.specs import PENALIZED, UNPENALIZED, Fit
@@ -73,3 +73,17 @@ def test_panels_give_the_models_of_mllib(spark, table, dictionary, monkeypatch):
 def test_a_search_over_many_names_collects_no_gradients(wide):
     search = tuning.search_penalties(wide, "Lung", reg_params=[1.0, 0.1]).collect()
     assert len(search) == 6 and min(row.mean_auc for row in search) > 0.6
+
+
+def test_the_passes_of_self_training_share_one_allowance_of_gradients(table, dictionary, monkeypatch):
+    data = TrainingData.prepare(table(FEATURES, feature_rows(RECORDS)), dictionary.where("phenotype = 'Lung'"))
+    expected = rows_of(self_training.self_train(data, settled_growth=0.05))
+    assert max(added_in_pass for _, _, added_in_pass, *_ in expected) > 1
+
+    collecting, solve = [], mllib_solver.solve
+    monkeypatch.setattr(mllib_solver, "solve", lambda *arguments: collecting.append(1) or solve(*arguments))
+    monkeypatch.setattr(sizing, "MAX_COLLECTED_WEIGHTS", data.vocabulary.size)
+    monkeypatch.setattr(sizing, "_SMALL_DATA_ALLOWANCE", 1)
+    found = rows_of(self_training.self_train(data, settled_growth=0.05))
+    assert found == [pytest.approx(row) for row in expected]
+    assert len(collecting) == 1
