@@ -187,9 +187,10 @@ class TrainingData:
         runs = ModelSet([Model(model.phenotype) for model in model_set.models[::folds]], weights, weights.limit(0))
         intercepts = F.lit([model.intercept for model in model_set.models]).cast("array<double>")
         name, model = F.col("phenotype"), F.col("model") * folds + F.col("fold")
+        # Without their vectors the records look small enough to broadcast, which would collect every patient.
         return (
             score(features, runs)
-            .join(chosen.drop("features"), "patient_id")
+            .join(chosen.drop("features").hint("merge"), "patient_id")
             .where(_is_example(name))
             .select(
                 "patient_id",

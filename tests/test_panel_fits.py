@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phenoloom.functions.sampling import DEFAULT_SPLIT
-from phenoloom.learning import mllib_solver, panel_solver, self_training, sizing, tuning
+from phenoloom.learning import mllib_solver, panel_solver, self_training, sizing, tuning, validation
 from phenoloom.learning.examples import TrainingData
 from phenoloom.learning.fitting import fit_models
 from phenoloom.learning.specs import PENALIZED, UNPENALIZED, Fit
@@ -87,3 +87,12 @@ def test_the_passes_of_self_training_share_one_allowance_of_gradients(table, dic
     found = rows_of(self_training.self_train(data, settled_growth=0.05))
     assert found == [pytest.approx(row) for row in expected]
     assert len(collecting) == 1
+
+
+@pytest.mark.usefixtures("no_collected_gradients")
+def test_out_of_fold_scores_collect_neither_gradients_nor_patients(wide, capsys):
+    scored = validation.out_of_fold(wide)
+    scored.explain()
+    assert "BroadcastHashJoin [patient_id" not in capsys.readouterr().out
+    examples = wide.labels(["Lung", "Mood"])
+    assert rows_of(scored.where("probability BETWEEN 0 AND 1").select(*examples.columns)) == rows_of(examples)
