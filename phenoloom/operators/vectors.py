@@ -1,5 +1,6 @@
 """The feature index, and labelled sparse vectors built on it."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from phenoloom.operators.ordering import number_rows
 from phenoloom.sources.scratch import materialize
 
 POSITIONS_PER_BLOCK = 1024
+# A task that writes vectors by phenotype first sorts all of its own. This many entries take about 150 MB there.
+_VECTOR_ENTRIES_PER_TASK = 6_000_000
 
 
 class Vocabulary(NamedTuple):
@@ -61,9 +64,19 @@ def phenotype_indexes(vocabulary: Vocabulary, dictionary: DataFrame) -> DataFram
     )
 
 
-def patient_entries(features: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def patient_entries(features: DataFrame, vocabulary: Vocabulary, partitions: int | None = None) -> DataFrame:
     """One row per patient, with their ``entries`` of ``(idx, value)`` in index order."""
-    return indexed(features, vocabulary).groupBy("patient_id").agg(sorted_entries().alias("entries"))
+    rows = indexed(features, vocabulary)
+    dealt = rows.repartition(partitions, "patient_id") if partitions else rows
+    return dealt.groupBy("patient_id").agg(sorted_entries().alias("entries"))
+
+
+def _vector_partitions(vocabulary: Vocabulary, dictionary: DataFrame) -> int:
+    """Enough tasks for all phenotypes' vectors. Spark would size them by the shuffle, before the rows multiply."""
+    phenotypes = anchor_hits(vocabulary.table, dictionary).agg(F.count_distinct("phenotype")).scalar()
+    (entries,) = vocabulary.table.agg(F.zeroifnull(F.sum("patients")) * phenotypes).first()
+    cores = vocabulary.table.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(entries / _VECTOR_ENTRIES_PER_TASK))
 
 
 def entry_blocks(features: DataFrame, vocabulary: Vocabulary, width: int = POSITIONS_PER_BLOCK) -> DataFrame:
@@ -100,7 +113,7 @@ def labelled_vectors(features: DataFrame, vocabulary: Vocabulary, dictionary: Da
         vocabulary.size - F.size("gaps"), F.transform("kept.idx", _closing_gaps), F.col("kept.value")
     )
     return (
-        patient_entries(features, vocabulary)
+        patient_entries(features, vocabulary, _vector_partitions(vocabulary, dictionary))
         .select("*", _each_trainable_phenotype(vocabulary, dictionary))
         .withColumn("label", indicator(F.arrays_overlap("entries.idx", "gaps")))
         .withColumn("kept", F.when(F.col("label") == 1, kept).otherwise(F.col("entries")))

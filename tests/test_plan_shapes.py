@@ -6,9 +6,10 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from phenoloom.learning.sizing import MAX_DENSE_WEIGHTS, lay_out_fits
-from phenoloom.operators import feature_audit
+from phenoloom.operators import feature_audit, vectors
 from phenoloom.operators.features import feature_table
 from phenoloom.plans import cohorts, feature_analysis, features, scoring
 from phenoloom.plans.inputs import Inputs
@@ -100,3 +101,13 @@ def test_small_fits_run_side_by_side_and_large_ones_take_turns():
     assert lay_out_fits(fits=1, entries=4_000_000, dense_weights=10_000, cores=8) == (1, 4)
     assert lay_out_fits(fits=10, entries=16 * 10**11, dense_weights=10_000, cores=8000) == (1, 100_000)
     assert lay_out_fits(fits=10, entries=4_000_000, dense_weights=MAX_DENSE_WEIGHTS // 2, cores=8).at_once == 2
+
+
+def test_a_task_gets_a_bounded_share_of_all_phenotypes_vectors(spark, table, monkeypatch):
+    monkeypatch.setattr(vectors, "_VECTOR_ENTRIES_PER_TASK", 1000)
+    rows = spark.range(5000).selectExpr("string(id div 5) AS patient_id", "string(id % 50) AS feature", "1D AS value")
+    dictionary = table("phenotype string, anchor string", [(f"phenotype {n}", str(n)) for n in range(6)])
+    examples = vectors.labelled_vectors(rows, vectors.build_vocabulary(rows), dictionary)
+    sizes = examples.select(F.spark_partition_id().alias("task"), F.size("features.indices").alias("entries"))
+    shares = [entries for _, entries in sizes.groupBy("task").sum("entries").collect()]
+    assert sum(shares) == 6 * 4900 and max(shares) < 2000
