@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from phenoloom.functions.numeric import as_margin, indicator
 from phenoloom.functions.sampling import Split
 from phenoloom.functions.sparse import sparse_vector, with_vector_type
-from phenoloom.learning.sizing import MAX_DENSE_WEIGHTS, gathering_partitions
+from phenoloom.learning.sizing import MAX_DENSE_WEIGHTS, gathering_partitions, needs_panels
 from phenoloom.learning.specs import Fit
 from phenoloom.learning.units import Units
 from phenoloom.operators.cohorts import anchor_counts, anchor_hits, with_phenotypes
@@ -39,7 +39,8 @@ class TrainingData:
     that the patient is ``anchored_for`` and ``positive_for``, and those whose anchors are all that they have
     (``emptied_by``). If the vocabulary is small enough, it also has the patient's vector of ``features``.
     An anchored patient then has a further row ``censored_for`` each of their phenotypes, without its anchors,
-    while the other patients' single row serves all phenotypes.
+    while the other patients' single row serves all phenotypes. Panels hide the anchors themselves, so data that
+    is large enough to be fitted ``in_panels_only`` has no censored rows.
     """
 
     features: DataFrame
@@ -48,6 +49,7 @@ class TrainingData:
     dictionary: DataFrame
     records: DataFrame
     units: Units
+    in_panels_only: bool = False
 
     @classmethod
     def prepare(cls, features: DataFrame, dictionary: DataFrame, max_dense_weights: int = MAX_DENSE_WEIGHTS) -> Self:
@@ -74,14 +76,18 @@ class TrainingData:
     ) -> Self:
         """``rows`` are stored and may repeat a patient's feature; ``features`` has the greatest value of each."""
         vocabulary, units = build_vocabulary(rows), Units.of(rows, largest)
+        in_panels_only = False
         if vocabulary.size <= max_dense_weights:
+            phenotypes = anchor_hits(vocabulary.table, dictionary).select("phenotype").distinct().count()
+            in_panels_only = needs_panels(phenotypes, entries, vocabulary.size)
             marked = lookup_join(units.divide(rows, "value"), phenotypes_by_anchor(dictionary), "feature", "left")
-            records = _records_with_vectors(_by_patient(indexed(marked, vocabulary), entries), vocabulary.size)
+            dealt = _by_patient(indexed(marked, vocabulary), entries)
+            records = _records_with_vectors(dealt, vocabulary.size, censored_copies=not in_panels_only)
         else:
             features = features if features is rows else materialize(features)
             records = _records_without_vectors(features, dictionary)
         labelled = records.withColumn("positive_for", F.col("anchored_for"))
-        return cls(features, entries, vocabulary, dictionary, _store(labelled), units)
+        return cls(features, entries, vocabulary, dictionary, _store(labelled), units, in_panels_only)
 
     def relabelled(self, members: DataFrame) -> Self:
         """The same examples, with the given ``(phenotype, patient_id)`` as the positives."""
@@ -139,10 +145,10 @@ class TrainingData:
         return rows.where(_is_example(name)).select("phenotype", "patient_id", _label(name).alias("label"))
 
     def training_rows(self, fit: Fit) -> DataFrame:
-        """A fit's ``(patient_id, label, row_weight)``, with the censored ``features`` if there are vectors."""
+        """A fit's ``(patient_id, label, row_weight)``, with the censored ``features`` if those are stored."""
         name = F.lit(fit.phenotype)
         rows = self.records.where(_is_example(name)).withColumn("label", _label(name))
-        if self.has_vectors:
+        if self.has_vectors and not self.in_panels_only:
             own_copy = F.col("censored_for").eqNullSafe(F.when(F.array_contains("anchored_for", name), name))
             rows = rows.where(own_copy).select("patient_id", "label", "features")
         else:
@@ -226,7 +232,7 @@ def _stake(fit: Fit) -> Column:
     return F.when(is_example if fit.trains_on is None else fit.trains_on & is_example, signed).otherwise(0.0)
 
 
-def _records_with_vectors(entries: DataFrame, size: int) -> DataFrame:
+def _records_with_vectors(entries: DataFrame, size: int, censored_copies: bool) -> DataFrame:
     """Gather rows of ``(patient_id, idx, value, anchor_of)``. Of repeated positions the greatest value stays."""
 
     def anchors_for(phenotype: str) -> str:
@@ -235,22 +241,28 @@ def _records_with_vectors(entries: DataFrame, size: int) -> DataFrame:
     hits = F.collect_set(F.when(F.isnotnull("anchor_of"), F.struct(F.col("idx").cast("int").alias("idx"), "anchor_of")))
     visible = "IF(size(hidden) = 0, entries, filter(entries, entry -> NOT array_contains(hidden, entry.idx)))"
     vector = sparse_vector(F.lit(size), F.col("visible.idx"), F.col("visible.value"))
-    return (
+    greatest = "filter(listed, (entry, at) -> NOT entry.idx <=> get(listed, at + 1).idx)"
+    records = (
         entries.groupBy("patient_id")
         .agg(sorted_entries().alias("listed"), hits.alias("hits"))
         .selectExpr(
             "patient_id",
             "hits",
-            "filter(listed, (entry, at) -> NOT entry.idx <=> get(listed, at + 1).idx) AS entries",
+            f"IF(size(array_distinct(listed.idx)) = size(listed), listed, {greatest}) AS entries",
             "array_sort(array_distinct(flatten(hits.anchor_of))) AS anchored_for",
         )
         .withColumn("emptied_by", F.expr(f"filter(anchored_for, name -> size({anchors_for('name')}) = size(entries))"))
-        # The row with a null phenotype is the uncensored one.
-        .withColumn("censored_for", F.explode(F.expr("array_append(anchored_for, string(NULL))")))
-        .withColumn("hidden", F.expr(anchors_for("censored_for")))
-        .withColumn("visible", F.expr(visible))
-        .select("patient_id", "anchored_for", "emptied_by", "censored_for", vector.alias("features"))
     )
+    if censored_copies:
+        # The row with a null phenotype is the uncensored one.
+        records = (
+            records.withColumn("censored_for", F.explode(F.expr("array_append(anchored_for, string(NULL))")))
+            .withColumn("hidden", F.expr(anchors_for("censored_for")))
+            .withColumn("visible", F.expr(visible))
+        )
+    else:
+        records = records.withColumns({"censored_for": F.expr("string(NULL)"), "visible": F.col("entries")})
+    return records.select("patient_id", "anchored_for", "emptied_by", "censored_for", vector.alias("features"))
 
 
 def _records_without_vectors(features: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def _fit_each(
         save(number, model, data.units.divide(weights, "weight"))
         return model
 
-    if fits and needs_panels(earlier_fits + len(fits), data.entries, dense_weights):
+    if fits and (data.in_panels_only or needs_panels(earlier_fits + len(fits), data.entries, dense_weights)):
         return _fit_in_panels(data, fits, finish)
     layout = lay_out_fits(len(fits), data.entries, dense_weights, data.spark.sparkContext.defaultParallelism)
 

@@ -96,3 +96,12 @@ def test_out_of_fold_scores_collect_neither_gradients_nor_patients(wide, capsys)
     assert "BroadcastHashJoin [patient_id" not in capsys.readouterr().out
     examples = wide.labels(["Lung", "Mood"])
     assert rows_of(scored.where("probability BETWEEN 0 AND 1").select(*examples.columns)) == rows_of(examples)
+
+
+def test_data_for_panels_keeps_one_vector_per_patient_and_still_hides_the_anchors(table, dictionary, monkeypatch):
+    features, fits = table(FEATURES, feature_rows(RECORDS)), [Fit("Lung", replace(UNPENALIZED, max_iter=3))]
+    expected = rows_of(fit_models(TrainingData.prepare(features, dictionary), fits).weights)
+    monkeypatch.setattr(sizing, "MAX_COLLECTED_WEIGHTS", 0)
+    data = TrainingData.prepare(features.union(features.withColumn("value", F.col("value") - 1)), dictionary)
+    assert data.records.count() == len(RECORDS)
+    assert rows_of(fit_models(data, fits).weights) == [pytest.approx(row, abs=1e-9) for row in expected]
