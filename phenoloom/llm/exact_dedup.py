@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from phenoloom.llm.batches import map_batches
 from phenoloom.llm.columns import ascii_lower, or_empty, put_back, set_aside
 from phenoloom.sources.scratch import materialize, materialize_counted, self_cleaning
 
@@ -57,7 +58,7 @@ def heavy_hitters(digests: DataFrame, rows: int, counters: int) -> DataFrame:
     There are at most ``counters``. Adding up summaries and keeping the largest counts preserves their
     guarantee (Agarwal et al., "Mergeable summaries", PODS 2012).
     """
-    summaries = digests.select("digest").mapInArrow(partial(_summarize, counters), "digest binary, seen long")
+    summaries = map_batches(digests.select("digest"), partial(_summarize, counters), "digest binary, seen long")
     candidates = summaries.groupBy("digest").agg(F.sum("seen").alias("seen")).orderBy(F.desc("seen"), "digest")
     return (
         digests.join(F.broadcast(candidates.limit(counters)), "digest", "left_semi")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from phenoloom.llm.batches import as_batches, per_worker, text_chunks
+from phenoloom.llm.batches import as_batches, map_batches, per_worker, text_chunks
 from phenoloom.llm.tokenizing import TOKEN_TYPE, TextEncoder
 
 _PLACED_PIECE = pa.schema(
@@ -140,7 +140,7 @@ def pack_documents(
         placed = _place(packer.sequences(documents(batches)), first_id)
         return as_batches(placed, _PLACED_PIECE, size=lambda row: len(row[-1]))
 
-    return docs.select("doc_id", "text").mapInArrow(pack, from_arrow_schema(_PLACED_PIECE))
+    return map_batches(docs.select("doc_id", "text"), pack, from_arrow_schema(_PLACED_PIECE))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phenoloom.llm.batches import map_texts, per_worker
+from phenoloom.llm.batches import map_batches, map_texts, per_worker
 from phenoloom.llm.columns import or_empty, put_back, set_aside
 from phenoloom.llm.toxicity_dictionaries import Dictionaries, WindowSizer, train_dictionaries
 from phenoloom.llm.words import WordMemo, plain_words
@@ -95,7 +95,7 @@ def _train_on(sample: DataFrame) -> Dictionaries:
             yield pa.RecordBatch.from_pylist([trained._asdict()])
 
     in_order = sample.repartition(1).sortWithinPartitions("draw", "toxic")
-    results = in_order.mapInArrow(train, "toxic binary, ordinary binary, best_size long").collect()
+    results = map_batches(in_order, train, "toxic binary, ordinary binary, best_size long").collect()
     return Dictionaries(*results[0]) if results else train_dictionaries(pa.array([], pa.string()), np.zeros(0, bool))
 
 

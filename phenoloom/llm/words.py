@@ -1,5 +1,6 @@
 """The words of a chunk of texts, arranged so that costly work is done once for each distinct word."""
 
+from collections import deque
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
@@ -10,6 +11,8 @@ import pyarrow.compute as pc
 # A table for bytes.translate: A-Z to a-z, and ASCII that is no letter or digit to a space.
 LETTERS_AND_DIGITS = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
 
+_MEMO_PAGES = 32
+
 
 class Words(NamedTuple):
     """Text ``i`` consists of the words at positions ``codes[bounds[i]:bounds[i + 1]]`` of ``distinct``."""
@@ -63,33 +66,48 @@ def as_bytes(words: pa.LargeBinaryArray) -> list[bytes]:
 class WordMemo:
     """Remembers a function's results, of Arrow type ``kind``, for the words seen most recently.
 
-    They are kept in Arrow arrays of about ``capacity_bytes`` at most, a fraction of what a dict would take.
+    They are kept in Arrow arrays of about ``capacity_bytes`` at most, a fraction of what a dict would take. These
+    are cut into pages, the most recently used last, so that adding or forgetting words never needs a second copy.
     """
 
     def __init__(self, compute: Callable[[list[bytes]], Iterable], kind: pa.DataType, capacity_bytes: int = 32 << 20):
         self._compute = compute
+        self._kind = kind
         self._capacity_bytes = capacity_bytes
-        self._words, self._results = pa.array([], pa.large_binary()), pa.array([], kind)
-        self._idle_for = np.zeros(0, np.int32)
+        self._pages: deque[pa.RecordBatch] = deque()
 
     def __call__(self, words: pa.LargeBinaryArray) -> pa.Array:
         """The result for each of some distinct words."""
-        if self._words.nbytes + self._results.nbytes > self._capacity_bytes:
-            kept = np.sort(np.argsort(self._idle_for, kind="stable")[: len(self._words) * 2 // 3])
-            self._words, self._results = self._words.take(kept), self._results.take(kept)
-            self._idle_for = self._idle_for[kept]
+        while sum(page.nbytes for page in self._pages) > self._capacity_bytes:
+            self._pages.popleft()
 
-        # The hash table is built on the chunk's words, which are far fewer than the remembered ones.
-        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_as >= 0)
+        known, remembered = self._take_out(words)
         places = np.full(len(words), -1)
-        places[asked_as[known]] = known
+        places[known] = np.arange(len(known))
         unseen = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unseen))
-
-        computed = pa.array(list(self._compute(as_bytes(unseen))), self._results.type)
-        self._words = pa.concat_arrays([self._words, unseen])
-        self._results = pa.concat_arrays([self._results, computed])
-        self._idle_for = np.pad(self._idle_for + 1, (0, len(unseen)))
-        self._idle_for[known] = 0
-        return self._results.take(places)
+        places[places < 0] = len(known) + np.arange(len(unseen))
+
+        computed = pa.array(list(self._compute(as_bytes(unseen))), self._kind)
+        results = pa.concat_arrays([*remembered, computed]).take(places)
+        self._append(pa.record_batch({"word": words, "result": results}))
+        return results
+
+    def _take_out(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, list[pa.Array]]:
+        """Remove these words from the pages. Gives the positions of those found, and their results in that order."""
+        # The hash table is built on the chunk's words, which are far fewer than the remembered ones.
+        asked_as = pc.index_in(pa.chunked_array([page["word"] for page in self._pages], words.type), words)
+        asked = asked_as.is_valid().to_numpy()
+        waiting, self._pages, results = self._pages, deque(), []
+        while waiting:
+            page = waiting.popleft()
+            found, asked = asked[: len(page)], asked[len(page) :]
+            results.append(page["result"].filter(found))
+            self._append(page.filter(~found) if found.any() else page)
+        return asked_as.drop_null().to_numpy(), results
+
+    def _append(self, page: pa.RecordBatch) -> None:
+        """Small neighbours are joined, so pages stay few however small the chunks are."""
+        if self._pages and self._pages[-1].nbytes + page.nbytes <= self._capacity_bytes // _MEMO_PAGES:
+            columns = zip(self._pages.pop().columns, page.columns, strict=True)
+            page = pa.record_batch(list(map(pa.concat_arrays, columns)), schema=page.schema)
+        self._pages.append(page)
